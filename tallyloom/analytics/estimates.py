@@ -90,8 +90,10 @@ def heavy_hitters(rows: DataFrame, key: str, share: float = 0.001) -> DataFrame:
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate({key}, {tracked}) AS sketch"), F.count("*").alias("n"))
     )
+    # Spark cannot combine no sketches. Under a grouping key, no input gives no group instead.
     return (
-        sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS total")
+        sketches.groupBy(F.col("n") > 0)
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {listed}))", "total")
         .where(F.col("count") >= F.col("total") * share * 0.75)
         .toDF(key, "estimated_rows", "total_rows")

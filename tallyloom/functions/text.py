@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 
@@ -9,7 +10,8 @@ def literal(value: str | int) -> str:
     """A value as a SQL literal."""
     if isinstance(value, int):
         return str(value)
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\$") + "'"
+    # Braces are escaped too, or Spark would replace ${...} by a setting.
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
 
 
 def one_of(value: str, allowed: Iterable[str | int]) -> str:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.model import CHANNELS
+from tallyloom.operators.keys import sequence_key
 from tallyloom.session import concurrently
 from tallyloom.sources.scratch import materialize
 
@@ -31,12 +32,21 @@ def cluster_by_channel(transactions: DataFrame, clusters: int = 5, starts: int =
     Many customers have the same shares, so the fits iterate over distinct shares with weights.
     """
     shares = materialize(channel_shares(transactions), "shares")
-    if shares.isEmpty():
-        return shares.withColumn("cluster_no", F.lit(0))
-    as_vector = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform
-    points = as_vector(materialize(shares.groupBy(*SHARES).count(), "points"))
-    attempts = (KMeans(k=clusters, weightCol="count", tol=1e-3, seed=seed) for seed in range(starts))
-    fits = concurrently(shares.sparkSession, *(partial(kmeans.fit, points) for kmeans in attempts))
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    assigned = best.transform(as_vector(shares))
-    return assigned.select(*shares.columns, F.col("prediction").alias("cluster_no"))
+    points = materialize(shares.groupBy(*SHARES).count(), "points")
+    if points.count() <= clusters:
+        own_clusters = sequence_key(points, "prediction", list(SHARES), after=-1)
+        assigned = shares.join(own_clusters, list(SHARES))
+    else:
+        as_vectors = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform
+        assigned = _best_fit(as_vectors(points), clusters, starts).transform(as_vectors(shares))
+    return assigned.select(*shares.columns, F.col("prediction").cast("int").alias("cluster_no"))
+
+
+def _best_fit(points: DataFrame, clusters: int, starts: int) -> KMeansModel:
+    # A fit fails if its seeding finds too few centres, so it gets a seeding step for each.
+    attempts = (
+        KMeans(k=clusters, initSteps=clusters - 1, weightCol="count", tol=1e-3, seed=seed)
+        for seed in range(starts)
+    )
+    fits = concurrently(points.sparkSession, *(partial(kmeans.fit, points) for kmeans in attempts))
+    return min(fits, key=lambda fit: fit.summary.trainingCost)

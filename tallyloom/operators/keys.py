@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.relational import union_all
 from tallyloom.sources.scratch import materialize
 
 # monotonically_increasing_id() holds a row's position within its partition in its low 33 bits.
@@ -36,9 +37,9 @@ def sequence_key(rows: DataFrame, name: str, order: Sequence[str], after: int =
     return numbered.withColumn(name, first_keys[F.col("_range")] + F.col(name)).drop("_range")
 
 
-def hash_key(natural_key: Column | str) -> Column:
-    """The first 60 bits of the SHA-256 digest of a text, as a non-negative integer."""
-    return F.conv(F.substring(F.sha2(natural_key, 256), 1, 15), 16, 10).cast("bigint")
+def hash_key(natural_key: Column | str, digits: int = 15, skip: int = 0) -> Column:
+    """Leading hexadecimal digits of the SHA-256 digest of a text, as a non-negative integer."""
+    return F.conv(F.substring(F.sha2(natural_key, 256), skip + 1, digits), 16, 10).cast("bigint")
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
@@ -47,21 +48,21 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
 
 
 def unique_hash_key(
-    rows: DataFrame, name: str, natural_key: str, digest: Callable[[str], Column] = hash_key
+    rows: DataFrame, name: str, natural_key: str, others: DataFrame | None = None, digits: int = 15
 ) -> DataFrame:
     """Key rows by the hash of their unique natural key, which needs no global sort.
 
-    Among billions of rows a few hashes do collide. Those rows are numbered -1, -2 and so on
-    instead, so no key repeats. ``rows`` is read more than once and should be stored.
+    Among billions of rows a few hashes do collide, with each other or with those of ``others`` that
+    share the table. Those rows get a negative key from the next 60 bits of their digest instead.
+    ``rows`` is read twice and should be stored.
     """
-    hashed = rows.withColumn(name, digest(natural_key))
-    collisions = materialize(repeated_values(hashed, name), "collisions")
-    if collisions.isEmpty():
-        return hashed
-    colliding = hashed.join(collisions, name, "left_semi").select(natural_key)
-    spare_keys = sequence_key(colliding, "_spare", [natural_key])
+    hashed = hash_key(natural_key, digits).alias(name)
+    in_use = union_all(table.select(hashed) for table in (rows, others) if table is not None)
+    collisions = materialize(repeated_values(in_use, name), "collisions")
+    spare = -1 - hash_key(natural_key, skip=digits)
     return (
-        hashed.join(spare_keys, natural_key, "left")
-        .withColumn(name, F.coalesce(-F.col("_spare"), F.col(name)))
-        .drop("_spare")
+        rows.select("*", hashed)
+        .join(collisions.withColumn("_collides", F.lit(True)), name, "left")
+        .withColumn(name, F.when(F.col("_collides"), spare).otherwise(F.col(name)))
+        .drop("_collides")
     )

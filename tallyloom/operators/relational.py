@@ -46,6 +46,18 @@ def align_schema(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
 
 
+def flatten_struct(rows: DataFrame, *structs: str) -> DataFrame:
+    """Replace each named struct by its fields, as columns named ``<struct>_<field>``."""
+    columns = []
+    for column in rows.schema:
+        name = column.name
+        if name in structs:
+            columns += [f"`{name}`.`{part}` AS `{name}_{part}`" for part in column.dataType.names]
+        else:
+            columns.append(f"`{name}`")
+    return rows.selectExpr(*columns)
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Prepare computed rows, one per key, to be joined to a table in which one key may dominate.
 

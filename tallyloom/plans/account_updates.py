@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tallyloom import model
 from tallyloom.operators.dedup import dedup_latest
 from tallyloom.operators.keys import sequence_key
-from tallyloom.operators.relational import derive
 from tallyloom.plans.assessment import Assessor
 from tallyloom.plans.entities import ACCOUNTS
 from tallyloom.plans.silver import account_owners
@@ -35,17 +34,14 @@ ACCOUNT_KEYS = model.Table(
 )
 
 
-def _assess(records: DataFrame, customers: DataFrame, book: RuleBook) -> tuple[Assessor, DataFrame]:
-    """Judge updates by the account rules, but each on its own: accounts are meant to recur."""
-    assessor = Assessor(ACCOUNT_UPDATES, book, book.sources[ACCOUNTS.name])
-    rows = derive(assessor.inspect(records), {"has_copies": "false", "is_extra_copy": "false"})
-    return assessor, assessor.decide(assessor.link(rows, customers))
+def _assessor(book: RuleBook) -> Assessor:
+    return Assessor(ACCOUNT_UPDATES, book, book.sources[ACCOUNTS.name])
 
 
 def usable_updates(records: DataFrame, customers: DataFrame, book: RuleBook) -> DataFrame:
-    """The update rows that the rules load, typed like silver accounts."""
-    assessor, assessed = _assess(records, customers, book)
-    return assessor.loaded(assessed)
+    """The updates that the account rules load, each on its own, typed like silver accounts."""
+    assessor = _assessor(book)
+    return assessor.loaded(assessor.assess_singly(records, customers))
 
 
 def merge_account_updates(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -55,10 +51,10 @@ def merge_account_updates(warehouse: Warehouse, records: DataFrame) -> DataFrame
     any order and more than once. Unusable rows are quarantined.
     """
     silver = warehouse.silver
-    customers = silver.read(model.SILVER_CUSTOMERS)
-    assessor, assessed = _assess(records, customers, warehouse.settings.rules)
-    assessed = materialize(assessor.compact(assessed), "account-updates")
-    updates, stored = assessor.loaded(assessed), silver.read(model.SILVER_ACCOUNTS)
+    assessor = _assessor(warehouse.settings.rules)
+    assessed = assessor.assess_singly(records, silver.read(model.SILVER_CUSTOMERS))
+    updates = materialize(assessor.loaded(assessed), "account-updates")
+    stored = silver.read(model.SILVER_ACCOUNTS)
 
     contested = stored.join(updates, "account_id", "left_semi").unionByName(updates)
     newest = dedup_latest(contested, ["account_id"], ["extract_date", "line_no"])

@@ -35,6 +35,7 @@ class Assessor:
     rules: RuleSet
 
     def __post_init__(self) -> None:
+        self.rules.require_columns(self.entity.text_fields)
         self.rules.require_unique_key(self.entity.key)
 
     @classmethod
@@ -51,6 +52,11 @@ class Assessor:
         marked = winning_copies(self.inspect(records), self.entity.key, self.entity.preference)
         return self.decide(self.link(marked, parents))
 
+    def assess_singly(self, records: DataFrame, parents: DataFrame | None = None) -> DataFrame:
+        """Every record, assessed as if no other had its key."""
+        alone = derive(self.inspect(records), {"has_copies": "false", "is_extra_copy": "false"})
+        return self.decide(self.link(alone, parents))
+
     def inspect(self, records: DataFrame) -> DataFrame:
         """Type the records and check their own values, before any shuffle has to carry them."""
         found = {_found(rule): rule.condition() for rule in self.rules if rule.reads_values}

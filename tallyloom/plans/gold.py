@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,14 +65,21 @@ def unknown_member(spark: SparkSession, table: model.Table) -> DataFrame:
     return align_schema(member, table.columns)
 
 
-def keeps_orphans(book: RuleBook) -> bool:
+def keeps_orphans(book: RuleBook, sources: Sequence[str] = ("accounts", "transactions")) -> bool:
     """Whether the rules load any row whose parent is unknown."""
     return not all(
         any(rule.check in ("unknown_parent", "no_parent") for rule in book.sources[name].excluding)
-        for name in ("accounts", "transactions")
+        for name in sources
     )
 
 
+def with_known_owners(accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """The accounts, with the unknown member in place of any owner who is not a customer."""
+    known = customers.selectExpr("customer_id AS customer_ref", "customer_id AS owner")
+    owner = F.coalesce("owner", F.lit(UNKNOWN_MEMBER_ID))
+    return accounts.join(known, "customer_ref", "left").withColumn("customer_ref", owner)
+
+
 def resolve_keys(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Add ``account_sk``, ``customer_id`` and ``customer_sk`` from the dimensions, null if absent.
 
@@ -90,8 +98,9 @@ def fact_transactions(keyed: DataFrame, accounts: DataFrame, customers: DataFram
     return as_table(resolved, model.FACT_TRANSACTIONS)
 
 
-def transaction_keys(transactions: DataFrame) -> DataFrame:
-    return unique_hash_key(transactions, "transaction_sk", "transaction_id")
+def transaction_keys(transactions: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """Add ``transaction_sk``, unique among these stored transactions and any ``others``."""
+    return unique_hash_key(transactions, "transaction_sk", "transaction_id", others)
 
 
 def publish_dim_customers(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
@@ -113,6 +122,8 @@ def publish_star(
     warehouse: Warehouse, customers: DataFrame, accounts: DataFrame, transactions: DataFrame
 ) -> None:
     """Replace the star by that of the given silver rows, and open its tables to SQL."""
+    if keeps_orphans(warehouse.settings.rules, ["accounts"]):
+        accounts = with_known_owners(accounts, customers)
     customer_dimension, account_dimension, keyed = concurrently(
         warehouse.spark,
         lambda: publish_dim_customers(warehouse, customers),

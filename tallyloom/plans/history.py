@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom import model
 from tallyloom.plans.warehouse import Warehouse
+from tallyloom.sources.layers import as_table
 
 # One row per merged event: whether the batch had it too, and whether the two then disagree.
 MERGED_EVENTS = model.Table(
@@ -20,7 +21,7 @@ def merge_events(warehouse: Warehouse, events: DataFrame) -> None:
     Each event's origin is logged before anything is inserted, so that a repeated or resumed merge
     cannot mistake its own rows for the batch's.
     """
-    silver = warehouse.silver
+    silver, events = warehouse.silver, as_table(events, model.SILVER_TRANSACTIONS)
     content = F.struct("account_id", "transaction_timestamp", "transaction_type", "amount")
     in_batch = (
         silver.read(model.SILVER_TRANSACTIONS)

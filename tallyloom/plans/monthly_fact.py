@@ -12,26 +12,37 @@ from tallyloom.functions.calendar import month_start
 from tallyloom.functions.measures import money_total
 from tallyloom.plans import gold
 from tallyloom.plans.warehouse import Warehouse
+from tallyloom.sources.scratch import materialize
 
 
-def store_by_month(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
-    """Replace the monthly fact. Rebalancing gives a small month one file and a large one many."""
-    by_month = fact.select("*", month_start()).hint("rebalance", "month_start")
-    return warehouse.gold.write(model.MONTHLY_FACT, by_month)
+def publish_by_month(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
+    """Replace the monthly fact by that of stored silver transactions and the stored dimensions.
 
+    Rebalancing gives a small month one file, and splits a large one over many tasks.
+    """
+    fact = _fact(warehouse, gold.transaction_keys(transactions))
+    return warehouse.gold.write(model.MONTHLY_FACT, fact.hint("rebalance", "month_start"))
 
-def refresh_month(warehouse: Warehouse, fact: DataFrame, month: date) -> DataFrame:
-    """Replace one month by its rows in ``fact``, and return the whole stored table."""
-    layer = warehouse.gold
+
+def refresh_month(warehouse: Warehouse, transactions: DataFrame, month: date) -> DataFrame:
+    """Replace one month by its share of the given silver rows, and return the whole table."""
+    layer, first_day = warehouse.gold, month.replace(day=1)
     if gold.keeps_orphans(warehouse.settings.rules):
         for table in (model.DIM_CUSTOMERS, model.DIM_ACCOUNTS):
             member = gold.unknown_member(warehouse.spark, table)
             layer.append_new(table, member, member.columns[0])
-    rows = fact.select("*", month_start()).where(F.col("month_start") == F.lit(month))
-    layer.replace_partition(model.MONTHLY_FACT, month, rows)
+    rows = materialize(transactions.where(month_start() == F.lit(first_day)), "month")
+    other_months = layer.read(model.MONTHLY_FACT).where(F.col("month_start") != F.lit(first_day))
+    fact = _fact(warehouse, gold.transaction_keys(rows, other_months))
+    layer.replace_partition(model.MONTHLY_FACT, first_day, fact)
     return layer.read(model.MONTHLY_FACT)
 
 
+def _fact(warehouse: Warehouse, keyed: DataFrame) -> DataFrame:
+    dimensions = map(warehouse.gold.read, (model.DIM_ACCOUNTS, model.DIM_CUSTOMERS))
+    return gold.fact_transactions(keyed, *dimensions).select("*", month_start())
+
+
 def month_totals(monthly_fact: DataFrame) -> DataFrame:
     """Rows, money and orphans of each stored month."""
     return monthly_fact.groupBy("month_start").agg(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.measures import money_total
 from tallyloom.functions.text import literal
 from tallyloom.model import MONEY, Table
+from tallyloom.operators.relational import any_of
 from tallyloom.plans.assessment import Assessor
 from tallyloom.quality.rules import DISPOSITIONS, IGNORE, RuleSet
 from tallyloom.sources.layers import as_table
@@ -63,12 +64,15 @@ def route_by_rule_sets(
 ) -> DataFrame:
     """Each assessed transaction once per rule set. ``route`` separates loaded from excluded rows."""
     verdicts = [_verdict(name, rules) for name, rules in candidates.items()]
-    routed = assessed.where(F.lit(bool(verdicts))).selectExpr(
-        "* EXCEPT (dq_flag, excluded)",
-        f"inline(array({', '.join(verdicts or [_verdict('', assessor.rules)])}))",
+    troubled = any_of(rule.column for rule in assessor.rules)
+    described = assessed.where(F.lit(bool(verdicts))).selectExpr(
+        "* EXCEPT (dq_flag, excluded)", f"IF({troubled}, {assessor.raw_record()}, NULL) AS content"
+    )
+    routed = described.selectExpr(
+        "*", f"inline(array({', '.join(verdicts or [_verdict('', assessor.rules)])}))"
     )
     storage = {
-        "raw_record": f"IF(excluded, {assessor.raw_record()}, NULL)",
+        "raw_record": "IF(excluded, content, NULL)",
         "route": "rule_set || IF(excluded, '-excluded', '-loaded')",
     }
     return as_table(routed, ROUTED_TRANSACTIONS, storage)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from typing import Any
 
@@ -19,12 +20,14 @@ from tallyloom.streaming.view import View
 
 STANDARD_VIEWS = (CurrentBalances, RecentTransactions, RefusedEvents, FileLog)
 
+log = logging.getLogger(__name__)
+
 
 def run_batch(warehouse: Warehouse) -> dict[str, Any]:
     """Take the deliveries through bronze, silver and gold, and return the written report."""
-    load_bronze(warehouse)
-    build_silver(warehouse)
-    build_gold(warehouse)
+    for layer in (load_bronze, build_silver, build_gold):
+        layer(warehouse)
+        log.info("Finished %s after %.0f s", layer.__name__, warehouse.elapsed_seconds())
     return write_report(warehouse)
 
 

@@ -18,11 +18,12 @@ from tallyloom.functions.text import literal, normalize_code
 from tallyloom.model import MONEY, Table
 from tallyloom.operators.dedup import dedup_latest
 from tallyloom.operators.relational import derive, require_key
-from tallyloom.plans.entities import TRANSACTIONS
+from tallyloom.plans.entities import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Entity
 from tallyloom.plans.gold import numbered_dimension, resolve_keys
+from tallyloom.plans.report import write_document
+from tallyloom.plans.silver import RecordReader, stored_bronze
 from tallyloom.plans.warehouse import Warehouse
 from tallyloom.quality.checks import text
-from tallyloom.plans.report import write_document
 from tallyloom.quality.rules import RuleBook
 from tallyloom.session import concurrently
 
@@ -91,6 +92,12 @@ WIDE_FACT_TRANSACTIONS = Table(
 )
 
 
+def latest_copies(entity: Entity, records: DataFrame, book: RuleBook) -> DataFrame:
+    """The last delivered copy of each key, typed. No other check is made."""
+    keyed, _ = require_key(entity.conform(records, book), entity.key)
+    return dedup_latest(keyed, [entity.key], ["line_no"])
+
+
 def validity_flags(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
     """Add ``dq_valid_<name>`` for each SQL condition, never null, and ``dq_is_valid`` for all."""
     flags = {f"dq_valid_{name}": f"({condition}) IS TRUE" for name, condition in checks.items()}
@@ -101,7 +108,7 @@ def marked_transactions(records: DataFrame, book: RuleBook) -> DataFrame:
     """The last delivered copy of each transaction, typed and flat, with its validity flags."""
     day = parse_iso_date(text("transaction_date"))
     location = TRANSACTIONS.details
-    typed = TRANSACTIONS.conform(records, book).selectExpr(
+    latest = latest_copies(TRANSACTIONS, records, book).selectExpr(
         "transaction_id",
         "account_id",
         f"{day} AS transaction_date",
@@ -116,10 +123,7 @@ def marked_transactions(records: DataFrame, book: RuleBook) -> DataFrame:
         f"{location['city']} AS location_city",
         f"{location['latitude']} AS latitude",
         f"{location['longitude']} AS longitude",
-        "line_no",
     )
-    keyed, _ = require_key(typed, "transaction_id")
-    latest = dedup_latest(keyed, ["transaction_id"], ["line_no"]).drop("line_no")
     required = ("transaction_id", "account_id", "transaction_date", "amount")
     checks = {name: f"{name} IS NOT NULL" for name in required}
     return validity_flags(latest, {**checks, "currency": f"currency = {literal(book.currency)}"})
@@ -162,15 +166,16 @@ def wide_dim_accounts(accounts: DataFrame) -> DataFrame:
     return numbered_dimension(owned, WIDE_DIM_ACCOUNTS)
 
 
-def publish_wide_star(
-    warehouse: Warehouse, customers: DataFrame, accounts: DataFrame, marked: DataFrame
-) -> DataFrame:
+def build_wide_star(warehouse: Warehouse, read: RecordReader = stored_bronze) -> DataFrame:
     """Replace both wide dimensions and the fact of valid transactions, and return the fact."""
-    gold, as_of = warehouse.gold, warehouse.settings.run_date
+    gold, settings = warehouse.gold, warehouse.settings
+    customers = latest_copies(CUSTOMERS, read(warehouse, CUSTOMERS), settings.rules)
+    accounts = latest_copies(ACCOUNTS, read(warehouse, ACCOUNTS), settings.rules)
     customer_dimension, account_dimension = concurrently(
         warehouse.spark,
-        lambda: gold.write(WIDE_DIM_CUSTOMERS, wide_dim_customers(customers, as_of)),
+        lambda: gold.write(WIDE_DIM_CUSTOMERS, wide_dim_customers(customers, settings.run_date)),
         lambda: gold.write(WIDE_DIM_ACCOUNTS, wide_dim_accounts(accounts)),
     )
-    fact = resolve_keys(keep_valid(marked), account_dimension, customer_dimension)
+    valid = keep_valid(marked_transactions(read(warehouse, TRANSACTIONS), settings.rules))
+    fact = resolve_keys(valid, account_dimension, customer_dimension)
     return gold.write(WIDE_FACT_TRANSACTIONS, fact)

@@ -13,6 +13,8 @@ from tallyloom.functions.dates import date_form, parse_mixed_date
 from tallyloom.functions.measures import count_total, money_total
 from tallyloom.functions.text import literal, normalize_text
 from tallyloom.operators.relational import constant_rows, derive, union_all
+from tallyloom.quality.checks import raw
+from tallyloom.quality.rules import Rule
 
 
 def _cells(rows: DataFrame, source: str, columns: Sequence[str]) -> DataFrame:
@@ -91,6 +93,17 @@ def currency_spellings(conformed: DataFrame) -> DataFrame:
     )
 
 
+def faulty_values(conformed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each value that one of the rules finds at fault: its line, issue, column and delivered text."""
+    findings = ", ".join(
+        f"""struct({condition} AS found, {literal(rule.issue_type)} AS issue_type,
+            {literal(name)} AS column_name, {raw(name)} AS raw_value)"""
+        for rule in rules
+        for name, condition in rule.column_conditions().items()
+    )
+    return conformed.selectExpr("line_no", f"inline(array({findings}))").where("found").drop("found")
+
+
 def duplicate_groups(conformed: DataFrame, preference: Sequence[str]) -> DataFrame:
     """Each repeated transaction id: the kept copy, the spread in time, and any conflict.
 

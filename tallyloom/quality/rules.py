@@ -64,9 +64,13 @@ class Rule:
         """SQL that is true for the rows that have the issue."""
         if self.check in checks.MARK_CHECKS:
             return checks.MARK_CHECKS[self.check]
+        return any_of(self.column_conditions().values())
+
+    def column_conditions(self) -> dict[str, str]:
+        """For each column that the rule looks at, SQL that is true where its value is at fault."""
         if self.check == "domain":
-            return any_of(checks.is_outside(name, values) for name, values in self.allowed.items())
-        return any_of(map(checks.COLUMN_CHECKS[self.check], self.columns))
+            return {name: checks.is_outside(name, values) for name, values in self.allowed.items()}
+        return {name: checks.COLUMN_CHECKS[self.check](name) for name in self.columns}
 
 
 @dataclass(frozen=True)
@@ -93,6 +97,13 @@ class RuleSet:
             raise ValueError(f"No rule to change for {sorted(unknown)}")
         return RuleSet(tuple(replace(rule, **changes.get(rule.issue_type, {})) for rule in self))
 
+    def require_columns(self, known: Sequence[str]) -> None:
+        """Refuse rules that look at a column which the source doesn't have."""
+        for rule in self:
+            unknown = {*rule.columns, *rule.allowed} - set(known)
+            if unknown:
+                raise ValueError(f"{rule.issue_type}: unknown columns {sorted(unknown)}")
+
     def require_unique_key(self, key: str) -> None:
         """Refuse rules that would load a row without ``key``, or two rows with the same one."""
         if not any(rule.check == "required" and key in rule.columns for rule in self.excluding):

@@ -104,7 +104,7 @@ class Archive:
         assessor = self.warehouse.assessor(entity)
         return assessor.assess_winners(self.records(entity), self._parents(entity))
 
-    def _loaded(self, entity: Entity) -> DataFrame:
+    def loaded(self, entity: Entity) -> DataFrame:
         return self.warehouse.assessor(entity).loaded(self.winners(entity))
 
     def _parents(self, entity: Entity) -> DataFrame | None:
@@ -114,7 +114,7 @@ class Archive:
 
     @cached_property
     def customers(self) -> DataFrame:
-        return self._loaded(CUSTOMERS)
+        return self.loaded(CUSTOMERS)
 
     @cached_property
     def banded_customers(self) -> DataFrame:
@@ -135,7 +135,7 @@ class Archive:
 
     @cached_property
     def transactions(self) -> DataFrame:
-        return self._loaded(TRANSACTIONS)
+        return self.loaded(TRANSACTIONS)
 
     @cached_property
     def update_records(self) -> DataFrame:

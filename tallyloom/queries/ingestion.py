@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallyloom import model
 from tallyloom.functions.numbers import parse_money
 from tallyloom.functions.text import is_quoted, normalize_text, unquote
-from tallyloom.operators.relational import union_all
+from tallyloom.operators.relational import flatten_struct, union_all
 from tallyloom.plans.bronze import load_bronze
-from tallyloom.plans.entities import CUSTOMERS, ENTITIES, TRANSACTIONS
+from tallyloom.plans.entities import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS
 from tallyloom.queries.archive import Archive
-from tallyloom.sources.deliveries import Form
+from tallyloom.sources.deliveries import Form, Layout, restore_files
 from tallyloom.sources.json_lines import schema_drift
 
 
@@ -37,6 +37,22 @@ def read_transactions_jsonl(spark: SparkSession, folder: str) -> DataFrame:
     return records.selectExpr("line_no", "malformed", *fields)
 
 
+def _from_text_files(archive: Archive, table: str, layout: Layout) -> DataFrame:
+    files = restore_files(archive.table(table), f"{archive.output}/delivery")
+    return files.records(archive.spark, layout).drop(*model.ORIGIN)
+
+
+def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Restore the account extract as CSV files, and read each record from them by its header."""
+    return _from_text_files(Archive(spark, folder), "account_lines", ACCOUNTS.layout)
+
+
+def scan_jsonl(spark: SparkSession, folder: str) -> DataFrame:
+    """Restore the transaction extract as JSON-lines files, and read each record as bronze has it."""
+    records = _from_text_files(Archive(spark, folder), "transaction_lines", TRANSACTIONS.layout)
+    return flatten_struct(records, "location", "metadata")
+
+
 def jsonl_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per transaction file, which keys appear, vanish or change their JSON type."""
     return schema_drift(Archive(spark, folder).table("transaction_lines"), model.TRANSACTION_FIELDS)

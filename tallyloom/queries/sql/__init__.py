@@ -1,7 +1,7 @@
 """What each query returns, stated independently in DuckDB SQL for the tests to compare with.
 
 ``<query>.sql`` is one ``SELECT`` over the archive's tables. Its ``-- uses:`` line names the files,
-here or in ``steps/``, that it reads as tables. ``a as b`` lets file ``a`` stand in for table ``b``.
+here or in ``shared/``, that it reads as tables. ``a as b`` lets file ``a`` stand in for table ``b``.
 """
 
 from __future__ import annotations
@@ -37,4 +37,4 @@ def statement(query: str) -> str:
 def _read(name: str) -> str:
     folder = resources.files(__name__)
     file = folder / f"{name}.sql"
-    return (file if file.is_file() else folder / "steps" / f"{name}.sql").read_text("utf-8")
+    return (file if file.is_file() else folder / "shared" / f"{name}.sql").read_text("utf-8")

@@ -1,18 +1,11 @@
 -- The records, malformed records and distinct keys of each delivered source.
--- uses: read_customers_csv, parsed_accounts, read_transactions_jsonl
-WITH account_records AS (
-    SELECT account_id, p.line_no IS NULL AS malformed
-    FROM account_lines l
-    LEFT JOIN parsed_accounts p ON l.line_no = p.line_no
-    WHERE trim(line, ' ') != ''
-        AND line != 'account_id,customer_ref,account_type,account_status,open_date,product_tier'
-            || ',mobile_number,digital_channel,credit_limit,current_balance,last_activity_date'
-), measured (source_table, records, malformed_records, distinct_keys) AS (
+-- uses: read_customers_csv, scan_csv, read_transactions_jsonl
+WITH measured (source_table, records, malformed_records, distinct_keys) AS (
     SELECT 'customers', count(*), count(*) FILTER (malformed), count(DISTINCT customer_id)
     FROM read_customers_csv
     UNION ALL
     SELECT 'accounts', count(*), count(*) FILTER (malformed), count(DISTINCT account_id)
-    FROM account_records
+    FROM scan_csv
     UNION ALL
     SELECT 'transactions', count(*), count(*) FILTER (malformed), count(DISTINCT transaction_id)
     FROM read_transactions_jsonl

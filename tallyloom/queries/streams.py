@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.measures import money_total
-from tallyloom.plans.run import stream_job
+from tallyloom.plans.run import STANDARD_VIEWS, stream_job
 from tallyloom.queries.archive import Archive
 from tallyloom.session import concurrently
 from tallyloom.sources.deliveries import Form
 from tallyloom.streaming import freshness, ingest, monitors
+from tallyloom.streaming.audit import audit_stream
 from tallyloom.streaming.job import StreamJob
 from tallyloom.streaming.logs import FileLog, RefusedEvents
 from tallyloom.streaming.replay import Replay
@@ -101,6 +102,12 @@ def stream_freshness_buckets(spark: SparkSession, folder: str) -> DataFrame:
     return freshness.freshness_on_arrival(replay_into(Archive(spark, folder), *SERVING))
 
 
+def audit_stream_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole stream job, and check its tables against their schemas and the event logs."""
+    archive = Archive(spark, folder)
+    return audit_stream(replay_into(archive, *STANDARD_VIEWS))
+
+
 def stream_ingest_files(spark: SparkSession, folder: str) -> DataFrame:
     """Land the transaction files as text, stream them into bronze, and sum up each file."""
     archive = Archive(spark, folder)

@@ -85,21 +85,17 @@ def refresh_fact_month(spark: SparkSession, folder: str) -> DataFrame:
     """Store the fact by month, then rebuild the latest month alone with orphans kept."""
     archive, lenient = Archive(spark, folder), Archive(spark, folder, rules=orphans_flagged())
     warehouse = archive.warehouse
-    customers, accounts, strict_rows, lenient_rows = concurrently(
+    transactions, *_ = concurrently(
         spark,
+        archive.store_transactions,
         lambda: gold.publish_dim_customers(warehouse, archive.customers),
         lambda: gold.publish_dim_accounts(warehouse, archive.accounts),
-        lambda: gold.transaction_keys(archive.store_transactions()),
-        lambda: gold.transaction_keys(lenient.store_transactions()),
-    )
-    stored = monthly_fact.store_by_month(
-        warehouse, gold.fact_transactions(strict_rows, accounts, customers)
     )
+    stored = monthly_fact.publish_by_month(warehouse, transactions)
     latest = stored.agg(F.max("month_start")).first()[0]
     if latest is not None:
         changed = Warehouse(spark, replace(warehouse.settings, rules=lenient.settings.rules))
-        rebuilt = gold.fact_transactions(lenient_rows, accounts, customers)
-        stored = monthly_fact.refresh_month(changed, rebuilt, latest)
+        stored = monthly_fact.refresh_month(changed, lenient.transactions, latest)
     totals = monthly_fact.month_totals(stored)
     return totals.withColumn("refreshed", F.col("month_start") == F.lit(latest))
 

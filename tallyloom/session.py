@@ -15,10 +15,15 @@ Action = Callable[[], Any]
 _MAX_CONCURRENT_ACTIONS = 16
 
 _JOB_DEFAULTS = {
-    # Otherwise a skewed join stays unsplit when the next step groups by the join key.
+    # Split a hot join key early, also if the next step groups by it or the result is cached.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Otherwise the last join of a cached plan is neither split when skewed nor merged when small.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Spare the transactions a sort when the other side of a join is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Cached rows are mostly unique ids, for which building dictionaries is slow and gains nothing.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 _NEW_SESSION_DEFAULTS = {

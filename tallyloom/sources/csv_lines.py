@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import matches
@@ -21,14 +21,13 @@ def parse_csv_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     number of fields is ``malformed``: its fields are null and ``raw_line`` keeps its text.
     """
     line = F.col("line")
-    headers = [",".join(header), ",".join(f'"{name}"' for name in header)]
     complete = F.expr(matches("line", f"{_FIELD}(?:,{_FIELD}){{{len(header) - 1}}}"))
     malformed = F.col("malformed")
     fields = F.from_csv(
         F.when(~malformed, line), ddl(dict.fromkeys(header, "string")), {"escape": '"'}
     )
     return (
-        lines.where((F.trim(line) != "") & ~line.isin(headers))
+        lines.where((F.trim(line) != "") & ~_is_header(header))
         .withColumn("malformed", ~complete)
         .withColumn("_fields", fields)
         .select(
@@ -38,3 +37,16 @@ def parse_csv_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
             F.when(malformed, line).alias("raw_line"),
         )
     )
+
+
+def require_header(lines: DataFrame, header: Sequence[str]) -> DataFrame:
+    """Fail on a line that names the columns differently, rather than misread the lines after it."""
+    names = F.split(F.translate("line", '"', ""), ",")
+    mostly_names = F.size(F.array_intersect(names, F.lit(list(header)))) > len(header) / 2
+    differs = F.col("line").contains(header[0]) & ~_is_header(header) & mostly_names
+    failure = F.raise_error(F.concat("file_name", F.lit(" has another header than the first file")))
+    return lines.withColumn("line", F.when(differs, failure).otherwise(F.col("line")))
+
+
+def _is_header(header: Sequence[str]) -> Column:
+    return F.col("line").isin(",".join(header), ",".join(f'"{name}"' for name in header))

@@ -6,6 +6,7 @@ Every form gives the same records: ``line_no`` (the position in delivery order,
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
@@ -17,14 +18,14 @@ from pyspark.sql import functions as F
 from tallyloom import model
 from tallyloom.operators.keys import position_in_partition
 from tallyloom.operators.relational import align_schema, constant_rows
-from tallyloom.sources.csv_lines import parse_csv_lines
+from tallyloom.sources.csv_lines import parse_csv_lines, require_header
 from tallyloom.sources.json_lines import parse_json_lines
 
 LINE_COLUMNS = model.ORIGIN | {"line": "string"}
 
 # The line_no of a text file's line holds the file's rank above 40 bits of position in the file.
-_POSITION_BITS = 40
-_MAX_FILES = 1 << (63 - _POSITION_BITS)
+POSITION_BITS = 40
+_MAX_FILES = 1 << (63 - POSITION_BITS)
 
 
 class Form(StrEnum):
@@ -113,45 +114,47 @@ class Delivery:
             spark, enumerate(names, files_before), {"_rank": "bigint", "file_name": "string"}
         )
         text = spark.read.text(self.path if only is None else [files[name] for name in names])
-        lines = (
-            number_lines(text.selectExpr("value", "_metadata AS file"))
-            .join(F.broadcast(ranks), "file_name", "left")
-            .withColumn("line_no", F.shiftleft("_rank", _POSITION_BITS) + F.col("line_no"))
+        lines = number_lines(text.selectExpr("value", "_metadata AS file"))
+        header = _csv_header(spark, files[names[0]], layout) if layout.is_csv and names else []
+        if header:
+            lines = require_header(lines, header)
+        ranked = lines.join(F.broadcast(ranks), "file_name", "left").withColumn(
+            "line_no", F.shiftleft("_rank", POSITION_BITS) + F.col("line_no")
         )
-        header = _csv_header(spark, files[names[0]], layout) if layout.is_csv and names else ()
-        return layout.parse(lines, header)
+        return layout.parse(ranked, header)
 
 
 def number_lines(text: DataFrame) -> DataFrame:
-    """Turn a text scan's ``value`` and ``file`` metadata into ``line_no``, ``file_name``, ``line``.
+    """Add ``line_no`` and ``file_name`` to a text scan whose metadata is selected as ``file``.
 
     Numbers rise through each file without a shuffle or a second read: every split of a file counts
-    its lines up from its own byte offset, and has fewer lines than bytes.
+    its lines up from its own byte offset, and has no more lines than bytes.
     """
     offset, length = F.col("file.file_block_start"), F.col("file.file_block_length")
     position = F.col("_position")
     overruns = (position >= length) & (offset + length < F.col("file.file_size"))
     failure = F.raise_error("Lines cannot be numbered under spark.sql.files.maxPartitionNum")
-    return text.withColumn("_position", position_in_partition()).select(
-        F.when(overruns, failure).otherwise(offset + position + 1).alias("line_no"),
-        _delivered_name(F.col("file.file_path")).alias("file_name"),
-        F.col("value").alias("line"),
-        *(name for name in text.columns if name not in ("value", "file")),
+    return (
+        text.withColumn("_position", position_in_partition())
+        .withColumn("line_no", F.when(overruns, failure).otherwise(offset + position + 1))
+        .withColumn("file_name", percent_decode(F.substring_index("file.file_path", "/", -1)))
+        .withColumnRenamed("value", "line")
     )
 
 
-def _delivered_name(uri: Column) -> Column:
-    """A file's own name, or that of the ``file_name=...`` folder of which it is a part."""
+def percent_decode(text: Column) -> Column:
+    """Undo the escaping of a path, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    def decode(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    folder = F.substring_index(F.substring_index(uri, "/file_name=", -1), "/", 1)
-    own = decode(F.substring_index(uri, "/", -1))
-    return F.when(uri.contains("/file_name="), decode(decode(folder))).otherwise(own)
+def restore_files(lines: DataFrame, path: str) -> Delivery:
+    """Write an archive of lines to a new folder, as text files whose names keep the lines' order."""
+    lines.orderBy("line_no").select("line").write.text(path)
+    return Delivery(path)
 
 
 def _csv_header(spark: SparkSession, path: str, layout: Layout) -> list[str]:
-    """The columns that a file names, or none if its first line is not a header."""
-    header = spark.read.csv(path, header=True).columns
-    return header if set(header) & set(layout.fields) else []
+    """The columns that a file names, or the declared ones if its first line is not a header."""
+    first = spark.read.text(path).where("trim(value) != ''").take(1)
+    header = next(csv.reader(row.value for row in first), [])
+    return header if set(header) & set(layout.fields) else list(layout.fields)

@@ -4,17 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.text import literal, one_of
 from tallyloom.model import ddl
-
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "refused",
-}
-_NUMBER = r"-?[0-9][0-9.eE+-]*"
+from tallyloom.operators.relational import derive
+
+# Spark's JSON parsers stop after the first value and ignore whatever follows it. So a line is
+# parsed inside an envelope that ends with the line's own hash, and it counts as one complete object
+# only if the parser finds a single object there and then reaches that seal.
+_SEALED = """concat('{"content":[', line, '],"seal":', xxhash64(line), '}')"""
+_UNSEALED = r"""IF(
+    _parsed.seal = xxhash64(line) AND size(_parsed.content) = 1
+        AND btrim(line, ' \t\r\n') LIKE '{%}',
+    get(_parsed.content, 0),
+    NULL)"""
+
+_STRICT = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'refused')"""
+
+_TOKEN_KIND = """CASE substring_index(coalesce(schema_of_variant(token), 'VOID'), '<', 1)
+    WHEN 'STRING' THEN 'string'
+    WHEN 'VOID' THEN 'null'
+    WHEN 'OBJECT' THEN 'object'
+    WHEN 'ARRAY' THEN 'array'
+    WHEN 'BOOLEAN' THEN 'boolean'
+    ELSE 'number'
+END"""
 
 
 def parse_json_lines(
@@ -26,30 +45,23 @@ def parse_json_lines(
     token as written, with quotes if it was a string. Blank lines are no records. A line that isn't
     one complete object is ``malformed``: its fields are null and ``raw_line`` keeps its text.
     """
-    line = F.col("line")
-    envelope = f"record struct<{ddl({**fields, **dict.fromkeys(tokens, 'variant')})}>, seal bigint"
+    envelope = _envelope(f"struct<{ddl({**fields, **dict.fromkeys(tokens, 'variant')})}>")
     # from_json is much the faster parser, but it refuses a line over one value of an unexpected
     # type just as it refuses broken syntax. The few refused lines get a second, exact reading.
-    quick = F.col("_quick")
-    exact = F.try_variant_get(F.try_parse_json(_sealed(line)), "$", f"struct<{envelope}>")
-    parsed = F.when(quick["refused"].isNull(), quick.dropFields("refused")).otherwise(exact)
-
-    record = F.col("_record")
-    values = (
-        (_token_text(line, name, record[name]) if name in tokens else record[name]).alias(name)
-        for name in fields
-    )
-    return (
-        lines.where(F.trim(line) != "")
-        .withColumn("_quick", F.from_json(_sealed(line), f"{envelope}, refused string", _STRICT))
-        .withColumn("_parsed", parsed)
-        .withColumn("_record", _unsealed(line, F.col("_parsed")))
-        .select(
-            *(name for name in lines.columns if name != "line"),
-            *values,
-            record.isNull().alias("malformed"),
-            F.when(record.isNull(), line).alias("raw_line"),
-        )
+    exact = _read_exactly(envelope)
+    steps = {
+        "_quick": f"from_json({_SEALED}, '{envelope}, refused string', {_STRICT})",
+        "_parsed": f"IF(_quick.refused IS NULL, struct(_quick.content, _quick.seal), {exact})",
+        "_record": _UNSEALED,
+    }
+    parsed = lines.where("trim(line) != ''")
+    for name, sql in steps.items():
+        parsed = derive(parsed, {name: sql})
+    return parsed.selectExpr(
+        *(name for name in lines.columns if name != "line"),
+        *(_token_text(name) if name in tokens else f"_record.{name}" for name in fields),
+        "_record IS NULL AS malformed",
+        "IF(_record IS NULL, line, NULL) AS raw_line",
     )
 
 
@@ -59,61 +71,35 @@ def schema_drift(lines: DataFrame, expected: Collection[str]) -> DataFrame:
     An ``expected`` key that an object lacks counts under the kind ``absent``. Objects are first
     counted by shape, of which a file has few, so that keys are spread out only once per shape.
     """
-    line = F.col("line")
-    envelope = "struct<record:map<string,variant>,seal:bigint>"
-    parsed = F.try_variant_get(F.try_parse_json(_sealed(line)), "$", envelope)
-    kinds = F.transform_values(_unsealed(line, F.col("_parsed")), lambda _, token: _kind(token))
-    shapes = (
-        lines.withColumn("_parsed", parsed)
-        .groupBy("file_name", F.map_entries(kinds).alias("shape"))
-        .count()
-    )
-    absent = F.transform(
-        F.array_except(F.lit(list(expected)), "shape.key"),
-        lambda key: F.struct(key.alias("key"), F.lit("absent").alias("value")),
-    )
-    keys = F.inline(F.concat("shape", absent)).alias("field_name", "token_kind")
+    parsed = derive(lines, {"_parsed": _read_exactly(_envelope("map<string,variant>"))})
+    shape = f"map_entries(transform_values({_UNSEALED}, (name, token) -> {_TOKEN_KIND})) AS shape"
+    absent = f"""transform(
+        array_except(array({", ".join(map(literal, expected))}), shape.key),
+        name -> struct(name AS key, 'absent' AS value))"""
     return (
-        shapes.select("file_name", keys, "count")
-        .withColumn("expected", F.col("field_name").isin(list(expected)))
+        parsed.groupBy("file_name", F.expr(shape))
+        .count()
+        .selectExpr("file_name", f"inline(shape || {absent}) AS (field_name, token_kind)", "count")
+        .withColumn("expected", F.expr(one_of("field_name", expected)))
         .groupBy("file_name", "field_name", "token_kind", "expected")
         .agg(F.sum("count").alias("records"))
     )
 
 
-def _sealed(line: Column) -> Column:
-    """The line inside an envelope that ends with the line's own hash.
+def _envelope(content: str) -> str:
+    return f"content array<{content}>, seal bigint"
 
-    Spark's parsers stop after the first value and ignore what follows it. They reach the seal only
-    if the line held exactly one value.
-    """
-    seal = F.xxhash64(line).cast("string")
-    return F.concat(F.lit('{"record":'), line, F.lit(',"seal":'), seal, F.lit("}"))
 
+def _read_exactly(envelope: str) -> str:
+    return f"try_variant_get(try_parse_json({_SEALED}), '$', 'struct<{envelope}>')"
 
-def _unsealed(line: Column, envelope: Column) -> Column:
-    braced = F.btrim(line, F.lit(" \t\r\n")).like("{%}")
-    return F.when(braced & (envelope["seal"] == F.xxhash64(line)), envelope["record"])
 
-
-def _kind(token: Column) -> Column:
-    spark_type = F.schema_of_variant(token)
-    return (
-        F.when(spark_type == "STRING", "string")
-        .when(token.isNull() | (spark_type == "VOID"), "null")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .otherwise("number")
-    )
-
-
-def _token_text(line: Column, name: str, token: Column) -> Column:
+def _token_text(name: str) -> str:
     """A string in quotes, or a number in its delivered spelling, which parsing does not keep."""
-    value = token.try_cast("string")
-    spelling = F.regexp_extract(line, rf'"{name}"\s*:\s*({_NUMBER})', 1)
-    return (
-        F.when(F.schema_of_variant(token) == "STRING", F.concat(F.lit('"'), value, F.lit('"')))
-        .when(spelling.try_cast("double") == value.try_cast("double"), spelling)
-        .otherwise(value)
-    )
+    value = f"try_cast(_record.{name} AS string)"
+    spelling = rf"""regexp_extract(line, r'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)')"""
+    return f"""CASE
+        WHEN schema_of_variant(_record.{name}) = 'STRING' THEN concat('"', {value}, '"')
+        WHEN try_cast({spelling} AS double) = try_cast({value} AS double) THEN {spelling}
+        ELSE {value}
+    END AS {name}"""

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyloom import model
-from tallyloom.functions.text import literal
+from tallyloom.functions.text import literal, normalize_text
 from tallyloom.operators.dedup import dedup_earliest
-from tallyloom.operators.relational import derive
 from tallyloom.plans.assessment import Assessor
 from tallyloom.plans.entities import TRANSACTIONS
 from tallyloom.plans.silver import account_owners
@@ -45,24 +44,22 @@ class Admission:
         self._assessor = Assessor(TRANSACTIONS, book, book.events)
         self._owners = account_owners(accounts)
 
-    def check(self, records: DataFrame) -> DataFrame:
-        """Each record, assessed on its own."""
-        assessor = self._assessor
-        alone = derive(assessor.inspect(records), {"has_copies": "false", "is_extra_copy": "false"})
-        return assessor.decide(assessor.link(alone, self._owners))
-
-    def accepted(self, checked: DataFrame, earlier: DataFrame) -> DataFrame:
+    def accepted(self, records: DataFrame, earlier: DataFrame) -> DataFrame:
         """The first valid copy of each id that is not among the ``earlier`` accepted events.
 
         Of those, only the id column is read, and only the ids that come again are shuffled.
         """
         key = TRANSACTIONS.key
-        repeats = earlier.select(key).join(checked.select(key).distinct(), key, "left_semi")
-        first = dedup_earliest(checked.where("NOT excluded"), [key], EVENT_ORDER)
+        ids = records.selectExpr(f"{normalize_text(key)} AS {key}").distinct()
+        repeats = earlier.select(key).join(ids, key, "left_semi")
+        # Invalid copies rank last instead of being filtered out first. Spark would push that filter
+        # below the typing, and parse each value again for every check.
+        first = dedup_earliest(self._check(records), [key], ["excluded", *EVENT_ORDER])
         details = {**TRANSACTIONS.details, "ingestion_timestamp": "current_timestamp()"}
-        return as_table(first.join(repeats, key, "left_anti"), ACCEPTED_EVENTS, details)
+        new = first.where("NOT excluded").join(repeats, key, "left_anti")
+        return as_table(new, ACCEPTED_EVENTS, details)
 
-    def refused(self, checked: DataFrame, accepted: DataFrame) -> DataFrame:
+    def refused(self, records: DataFrame, accepted: DataFrame) -> DataFrame:
         """Every other event, once, with its first reason and all that was delivered."""
         rules = self._assessor.rules
         outranked = next(rule.issue_type for rule in rules if rule.check == "extra_copy")
@@ -70,5 +67,8 @@ class Admission:
             "reason": f"coalesce({rules.first_reason()}, {literal(outranked)})",
             "raw_record": self._assessor.raw_record(),
         }
-        others = checked.join(accepted, list(model.ORIGIN), "left_anti")
-        return as_table(others, REFUSED_EVENTS, explanation).distinct()
+        others = records.join(accepted, list(model.ORIGIN), "left_anti").distinct()
+        return as_table(self._check(others), REFUSED_EVENTS, explanation)
+
+    def _check(self, records: DataFrame) -> DataFrame:
+        return self._assessor.assess_singly(records, self._owners)

@@ -16,10 +16,12 @@ from tallyloom.functions.calendar import from_utc_clock
 from tallyloom.operators.relational import align_schema
 from tallyloom.sources.deliveries import (
     LINE_COLUMNS,
+    POSITION_BITS,
     TRANSACTION_JSON,
     Delivery,
     Form,
     number_lines,
+    percent_decode,
 )
 
 EVENT_COLUMNS = {**TRANSACTION_JSON.record_columns, "arrived_at": "timestamp"}
@@ -98,5 +100,22 @@ class Feed:
     def _records(self, files: DataFrame) -> DataFrame:
         if self.source.form is Form.FIELDS:
             return align_schema(files.withColumn("malformed", F.lit(False)), EVENT_COLUMNS)
-        lines = number_lines(files) if self.source.form is Form.TEXT else files
+        lines = _gather_parts(number_lines(files)) if self.source.form is Form.TEXT else files
         return align_schema(TRANSACTION_JSON.parse(lines), EVENT_COLUMNS)
+
+
+def _gather_parts(lines: DataFrame) -> DataFrame:
+    """Treat the numbered parts in a ``file_name=...`` folder as the one file of that name."""
+    uri, marker = F.col("file.file_path"), "/file_name="
+    folder = F.substring_index(F.substring_index(uri, marker, -1), "/", 1)
+    part = F.split_part("file_name", F.lit("-"), F.lit(2)).try_cast("bigint")
+    as_one_file = {
+        "file_name": percent_decode(percent_decode(folder)),
+        "line_no": F.shiftleft(part, POSITION_BITS) + F.col("line_no"),
+    }
+    return lines.withColumns(
+        {
+            name: F.coalesce(F.when(uri.contains(marker), value), name)
+            for name, value in as_one_file.items()
+        }
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from functools import partial
@@ -18,6 +19,8 @@ from tallyloom.streaming.admission import ACCEPTED_EVENTS, Admission
 from tallyloom.streaming.feed import Feed
 from tallyloom.streaming.view import MicroBatch, View
 
+log = logging.getLogger(__name__)
+
 
 class StreamJob:
     """Applies a feed to a set of views. All its state is in storage, under the output path.
@@ -40,7 +43,7 @@ class StreamJob:
         self.accepted = AppendTable(spark, settings.output_path, ACCEPTED_EVENTS)
         kinds = dict.fromkeys(kind for view in views for kind in (*view.requires, view))
         self.views = {kind: kind(spark, settings) for kind in kinds}
-        self._accounts = accounts
+        self.accounts = accounts
         self._admission = Admission(accounts, book)
 
         checkpoint = StoragePath(spark, settings.output_path) / "_checkpoint"
@@ -56,6 +59,7 @@ class StreamJob:
 
         def handle(records: DataFrame, number: int) -> None:
             self._apply(records, number)
+            log.info("Applied micro-batch %d", number)
             after_batch()
 
         if self.settings.idle_seconds is None:
@@ -68,13 +72,12 @@ class StreamJob:
         with ExitStack() as caches:
             if self.settings.feed.form is not Form.FIELDS:
                 caches.callback(records.persist().unpersist)
-            checked = self._admission.check(records)
             earlier = self.accepted.read(through=number - 1)
-            self.accepted.append(number, self._admission.accepted(checked, earlier))
+            self.accepted.append(number, self._admission.accepted(records, earlier))
 
             accepted = self.accepted.read(after=number - 1, through=number)
-            refused = partial(self._admission.refused, checked, accepted)
-            batch = MicroBatch(number, checked, accepted, refused, self._accounts)
+            refused = partial(self._admission.refused, records, accepted)
+            batch = MicroBatch(number, records, accepted, refused, self.accounts)
             writes = [partial(view.apply, batch) for view in due]
             if self.settings.parallel_writes:
                 concurrently(self.spark, *writes)

@@ -37,7 +37,7 @@ class FileLog(LogView):
     )
 
     def new_rows(self, batch: MicroBatch) -> DataFrame:
-        seen = batch.checked.groupBy("file_name").agg(F.count_distinct("line_no").alias("events"))
+        seen = batch.records.groupBy("file_name").agg(F.count_distinct("line_no").alias("events"))
         applied = batch.accepted.groupBy("file_name").agg(
             F.count("*").alias("accepted"),
             F.count("dq_flag").alias("repaired"),

@@ -16,10 +16,10 @@ from tallyloom.sources.versioned import AppendTable, KeyedTable
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """A batch's ``checked`` records, which are accepted or refused, and the silver accounts."""
+    """A batch's ``records``, which are accepted or refused, and the silver accounts."""
 
     number: int
-    checked: DataFrame
+    records: DataFrame
     accepted: DataFrame
     refused: Callable[[], DataFrame]
     accounts: DataFrame
