@@ -11,7 +11,7 @@ from tallyloom.functions.calendar import month_number, month_start
 from tallyloom.functions.measures import amount_of, money_in, money_total, or_zero, signed_amount
 from tallyloom.model import MONEY_TOTAL
 from tallyloom.operators.ordered import look_back, sum_before
-from tallyloom.operators.relational import lookup_table
+from tallyloom.operators.relational import lookup
 
 
 def running_balance(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -28,17 +28,14 @@ def running_balance(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
         .select("account_id", (or_zero("current_balance") - F.col("net")).alias("opening"))
     )
     so_far = {"entries": sum_before(F.lit(1)), "moved": sum_before(F.col("signed_amount"))}
-    return (
-        look_back(entries, ["account_id"], order, so_far)
-        .join(lookup_table(openings), "account_id")
-        .selectExpr(
-            "transaction_id",
-            "account_id",
-            "entries + 1 AS entry_no",
-            "transaction_timestamp",
-            "signed_amount",
-            f"CAST(opening + moved + signed_amount AS {MONEY_TOTAL}) AS balance_after",
-        )
+    history = look_back(entries, ["account_id"], order, so_far)
+    return lookup(history, openings, "account_id").selectExpr(
+        "transaction_id",
+        "account_id",
+        "entries + 1 AS entry_no",
+        "transaction_timestamp",
+        "signed_amount",
+        f"CAST(opening + moved + signed_amount AS {MONEY_TOTAL}) AS balance_after",
     )
 
 
@@ -82,6 +79,7 @@ def activity_review(
     lives = accounts.select("account_id", "account_status", "open_date", "last_activity_date")
     days = transactions.groupBy("account_id", "transaction_date").count()
     last_sign_of_life = F.coalesce("last_transaction_date", "open_date")
+    active = F.col("account_status") == "ACTIVE"
     idle = last_sign_of_life < F.lit(as_of - timedelta(days=idle_days))
     return (
         lives.join(days, "account_id", "left")
@@ -91,7 +89,7 @@ def activity_review(
             F.expr("sum(IF(transaction_date < open_date, count, 0)) AS before_opening"),
             F.expr("sum(IF(transaction_date > last_activity_date, count, 0)) after_last_activity"),
         )
-        .withColumn("idle_but_active", (F.expr("account_status = 'ACTIVE'") & idle).eqNullSafe(True))
+        .withColumn("idle_but_active", (active & idle).eqNullSafe(True))
         .where("before_opening > 0 OR after_last_activity > 0 OR idle_but_active")
         .drop("open_date", "last_activity_date")
     )

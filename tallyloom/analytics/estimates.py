@@ -88,12 +88,12 @@ def heavy_hitters(rows: DataFrame, key: str, share: float = 0.001) -> DataFrame:
         rows.where(F.isnotnull(key))
         .withColumn("merge_group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate({key}, {tracked}) AS sketch"), F.count("*").alias("n"))
+        .agg(F.expr(f"approx_top_k_accumulate({key}, {tracked}) sketch"), F.expr("count(*) n"))
     )
     # Spark cannot combine no sketches. Under a grouping key, no input gives no group instead.
     return (
         sketches.groupBy(F.col("n") > 0)
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) sketch"), F.expr("sum(n) total"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {listed}))", "total")
         .where(F.col("count") >= F.col("total") * share * 0.75)
         .toDF(key, "estimated_rows", "total_rows")
@@ -114,12 +114,15 @@ def audit_sample(transactions: DataFrame, records: DataFrame, per_stratum: int =
     )
     sizes = rows.groupBy("stratum").agg(F.count("*").alias("stratum_size"))
     by_digest = [F.sha2("transaction_id", 256), "transaction_id"]
-    drawn = top_n(rows, ["stratum"], by_digest, per_stratum, rank="sample_no").join(sizes, "stratum")
+    drawn = top_n(rows, ["stratum"], by_digest, per_stratum, rank="sample_no")
     delivered = records.selectExpr(
-        "line_no", "transaction_date AS raw_date", "amount AS raw_amount", "currency AS raw_currency"
+        "line_no",
+        "transaction_date AS raw_date",
+        "amount AS raw_amount",
+        "currency AS raw_currency",
     )
     return (
-        materialize(drawn, "sample")
+        materialize(drawn.join(sizes, "stratum"), "sample")
         .join(delivered, "line_no")
         .select(
             "transaction_id",

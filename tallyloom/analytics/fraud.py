@@ -14,7 +14,7 @@ from tallyloom.functions.dates import SECONDS_PER_DAY
 from tallyloom.functions.geo import great_circle_km
 from tallyloom.model import MONEY_TOTAL
 from tallyloom.operators.ordered import asof_join, last_before, look_back, sum_before
-from tallyloom.operators.relational import lookup_table
+from tallyloom.operators.relational import lookup
 from tallyloom.sources.scratch import materialize
 
 _TIME, _ID = "transaction_timestamp", "transaction_id"
@@ -25,7 +25,7 @@ IN_PERSON_CHANNELS = ("POS", "ATM")
 def _latest_within(
     probes: DataFrame, candidates: DataFrame, keys: list[str], seconds: int
 ) -> DataFrame:
-    """Each probe with the ``match_id`` and ``gap`` of its latest candidate, null if too long ago."""
+    """Each probe with the ``match_id`` and ``gap`` of its latest candidate, if recent enough."""
     matched = asof_join(probes.select(*keys, _TIME, _ID), candidates, keys, _TIME, _ID)
     gap = seconds_between(f"match.{_TIME}", _TIME)
     return matched.select(
@@ -45,7 +45,7 @@ def reversal_matches(transactions: DataFrame, seconds: int = 30 * SECONDS_PER_DA
     )
     matches = materialize(matches, "reversals")
     named = matches.groupBy("debit_id").agg(F.count("*").alias("reversals_of_debit"))
-    counted = matches.join(lookup_table(named), "debit_id", "left")
+    counted = lookup(matches, named, "debit_id", "left")
     return counted.select(*matches.columns, "reversals_of_debit")
 
 

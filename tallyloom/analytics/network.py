@@ -6,37 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.graph import component_roots, nearest_sources
-from tallyloom.operators.relational import lookup_table
+from tallyloom.operators.relational import lookup
 from tallyloom.sources.scratch import materialize
 
 
 def shared_identifiers(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each ``customer_id`` with each ``identifier`` it shares, and that one's ``first_user``."""
     devices = transactions.selectExpr("customer_id", "'device:' || device_id AS identifier")
-    numbers = accounts.selectExpr("customer_ref customer_id", "'mobile:' || mobile_number identifier")
+    numbers = accounts.selectExpr(
+        "customer_ref AS customer_id", "'mobile:' || mobile_number AS identifier"
+    )
     uses = materialize(devices.unionByName(numbers).dropna().distinct(), "identifiers")
     shared = (
         uses.groupBy("identifier")
         .agg(F.min("customer_id").alias("first_user"), F.count("*").alias("users"))
         .where("users > 1")
     )
-    return materialize(uses.join(lookup_table(shared), "identifier"), "shared-identifiers")
+    return materialize(lookup(uses, shared, "identifier"), "shared-identifiers")
 
 
 def linked_groups(customers: DataFrame, shared: DataFrame) -> DataFrame:
     """Each customer with the smallest id and the size of the group that links lead to."""
     roots = component_roots(shared.select("customer_id", "first_user")).toDF("customer_id", "root")
     sizes = roots.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("others"))
-    return (
-        customers.join(roots, "customer_id", "left")
-        .selectExpr("customer_id", "coalesce(root, customer_id) AS group_id")
-        .join(lookup_table(sizes), "group_id", "left")
-        .selectExpr("customer_id", "group_id", "coalesce(others, 0) + 1 AS group_size")
+    members = customers.join(roots, "customer_id", "left").selectExpr(
+        "customer_id", "coalesce(root, customer_id) AS group_id"
     )
+    sized = lookup(members, sizes, "group_id", "left")
+    return sized.selectExpr(*members.columns, "coalesce(others, 0) + 1 AS group_size")
 
 
 def failed_kyc_distance(customers: DataFrame, shared: DataFrame) -> DataFrame:
-    """Each customer who failed the identity check or is linked to one, with the nearest such one."""
+    """Each customer who is, or is linked to, one who failed the identity check: the nearest."""
     failed = customers.where("kyc_status = 'FAILED'").selectExpr("customer_id AS node")
     memberships = shared.selectExpr("customer_id AS node", "identifier AS hub")
     return nearest_sources(memberships, failed).toDF("customer_id", "hops", "nearest_failed_id")

@@ -22,7 +22,6 @@ from tallyloom.plans.warehouse import Warehouse
 from tallyloom.quality.audits import load_expectations
 from tallyloom.session import build_session
 from tallyloom.settings import load_settings, parse_run_time
-from tallyloom.sources.versioned import KeyedTable
 from tallyloom.streaming.audit import audit_stream
 
 EXIT_FAILED = 1
@@ -75,12 +74,15 @@ def _load_new_files(warehouse: Warehouse) -> None:
 
 
 def _merge_accounts(warehouse: Warehouse, path: str) -> None:
-    """Merge daily account extracts into silver, and release the orphans that they resolve."""
-    extracts = replace(warehouse.settings.deliveries[ACCOUNTS.name], path=path)
+    """Merge daily account extracts, key new accounts, and release the orphans they resolve."""
+    settings = warehouse.settings
+    extracts = replace(settings.deliveries[ACCOUNTS.name], path=path)
     records = extracts.records(warehouse.spark, account_updates.ACCOUNT_UPDATES.layout)
-    account_updates.merge_account_updates(
-        warehouse, stamp_ingestion(records, warehouse.settings.run_time)
+    accounts = account_updates.merge_account_updates(
+        warehouse, stamp_ingestion(records, settings.run_time)
     )
+    if warehouse.gold.has(model.DIM_ACCOUNTS):
+        account_updates.refresh_dim_accounts(warehouse, accounts)
     log.info("Released %d transactions", release_orphans(warehouse).count())
 
 
@@ -90,7 +92,7 @@ def _merge_events(warehouse: Warehouse) -> None:
 
 
 def _by_month(warehouse: Warehouse, only: str | None) -> None:
-    """Store the fact by month, or rebuild --only one month, given as yyyy-MM, from stored silver."""
+    """Store the fact by month from stored silver, or rebuild --only one month (yyyy-MM)."""
     transactions = warehouse.silver.read(model.SILVER_TRANSACTIONS)
     if only:
         monthly_fact.refresh_month(warehouse, transactions, date.fromisoformat(f"{only}-01"))
@@ -103,14 +105,16 @@ def _audit(warehouse: Warehouse, expectations: str | None) -> int:
     audits = audit_warehouse(warehouse, load_expectations(expectations))
     if warehouse.settings.stream is not None:
         audits["stream"] = audit_stream(run.stream_job(warehouse))
-    failures = [(name, row) for name in audits for row in audits[name].where("NOT passed").collect()]
+    failures = [
+        (name, row) for name, rows in audits.items() for row in rows.where("NOT passed").collect()
+    ]
     for name, row in failures:
         print(name, *(f"{column}={value}" for column, value in row.asDict().items()))
     return EXIT_AUDIT_FINDINGS if failures else 0
 
 
 def _sql(warehouse: Warehouse, statement: str, output: str | None) -> None:
-    """Query the star and the feed's tables. Shows the first rows, or writes all to a new --output."""
+    """Query the star and the feed's tables. Shows some rows, or writes all to a new --output."""
     warehouse.gold.expose(*gold.STAR)
     if warehouse.settings.stream is not None:
         for view in run.stream_job(warehouse).views.values():
@@ -124,12 +128,11 @@ def _sql(warehouse: Warehouse, statement: str, output: str | None) -> None:
 
 def _superseded(warehouse: Warehouse) -> None:
     """List the folders of old table versions that may be removed."""
-    stores = [IncrementalLoad(warehouse).winners]
+    folders = IncrementalLoad(warehouse).winners.superseded()
     if warehouse.settings.stream is not None:
-        stores += [view.store for view in run.stream_job(warehouse).views.values()]
-    for store in stores:
-        for folder in store.superseded() if isinstance(store, KeyedTable) else ():
-            print(folder)
+        folders += run.stream_job(warehouse).superseded()
+    for folder in folders:
+        print(folder)
 
 
 # Each command's function and its arguments.

@@ -65,7 +65,7 @@ def score_anomalies(transactions: DataFrame) -> DataFrame:
 
 
 def _describe(transactions: DataFrame) -> DataFrame:
-    """Add the habit slots, and ``size``: the log amount in standard deviations from its type's mean."""
+    """Add the habit slots, and ``size``: the log amount as a standard score within its type."""
     rows = derive(
         transactions.withColumn("hour", utc_hour("transaction_timestamp")),
         {

@@ -32,7 +32,7 @@ _WEIGHT_DECIMALS = 6
 def snapshots(
     accounts: DataFrame, transactions: DataFrame, cutoffs: list[date], horizon_days: int
 ) -> DataFrame:
-    """Each account's features at each ``cutoff`` that it precedes, and whether it ``went_inactive``."""
+    """Each account's features at each ``cutoff``, and whether it then ``went_inactive``."""
     activity = (
         transactions.withColumn("cutoff", F.explode(F.lit(cutoffs)))
         .withColumn("ago", F.datediff("cutoff", "transaction_date"))
@@ -52,7 +52,7 @@ def snapshots(
 
 
 def fit_score(training: DataFrame) -> Column:
-    """A logistic regression as an expression, or the smoothed base rate if one outcome is unseen."""
+    """A logistic regression as an expression, or the smoothed base rate without both outcomes."""
     total, inactive = training.selectExpr("count(*)", "count_if(went_inactive)").first()
     if inactive in (0, total):
         return F.lit((inactive + 1) / (total + 2))
@@ -73,7 +73,7 @@ def predict_inactivity(
     score_cutoff: date,
     horizon_days: int = 180,
 ) -> DataFrame:
-    """Learn at one cut-off which accounts then go inactive, and score the accounts at a later one."""
+    """Learn at one cut-off which accounts then go inactive, and score them at a later one."""
     if (score_cutoff - train_cutoff).days < horizon_days:
         raise ValueError("The training outcomes must all be known by the cut-off that is scored")
     both = snapshots(accounts, transactions, [train_cutoff, score_cutoff], horizon_days)

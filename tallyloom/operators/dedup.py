@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.relational import lookup_table
+from tallyloom.operators.relational import lookup
 
 _MAP_SIDE_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 _SALTS = 1024
@@ -67,7 +67,7 @@ def mark_copies(rows: DataFrame, key: str, preference: Sequence[str]) -> DataFra
         .where(f"{key} IS NOT NULL AND _copies > 1")
     )
     # Winners grow with the data, so they are never broadcast. A hash join spares sorting wide rows.
-    return rows.join(lookup_table(winners).hint("shuffle_hash"), key, "left").selectExpr(
+    return lookup(rows, winners.hint("shuffle_hash"), key, "left").selectExpr(
         "* EXCEPT (_winner, _copies)",
         "_winner IS NOT NULL AS has_copies",
         f"_winner IS NOT NULL AND _winner != {standing} AS is_extra_copy",

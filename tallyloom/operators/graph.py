@@ -1,16 +1,17 @@
 """Connected components and shortest paths, by joins and grouped minima.
 
-No node's neighbours are ever gathered in one place, so a hub with millions of them is harmless.
+A pass never gathers a node's neighbours in one place, so a hub with millions of them is harmless.
 Every pass is stored in the shared working folder, which keeps plans short and survives the loss of
 executors.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.relational import lookup_table, union_all
+from tallyloom.operators.relational import lookup, union_all
 from tallyloom.sources.scratch import materialize
 
 
@@ -29,19 +30,20 @@ def component_roots(edges: DataFrame) -> DataFrame:
             return links.toDF("node", "root")
 
 
-def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return lookup_table(links.groupBy("high").agg(F.min("low")).toDF(node, "lowest"))
+def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
+    """Add the ``lowest`` of the lower neighbours of each link's ``end``, null if it has none."""
+    return lookup(links, links.groupBy("high").agg(F.min("low")).toDF(end, "lowest"), end, "left")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link to its own lowest neighbour."""
-    moved = links.join(_lowest_neighbours(links, "low"), "low", "left")
+    moved = _with_lowest_neighbour(links, "low")
     return moved.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and all its lower neighbours to the lowest of them."""
-    tied = links.join(_lowest_neighbours(links, "high"), "high")
+    tied = _with_lowest_neighbour(links, "high")
     return tied.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
@@ -52,22 +54,63 @@ def _are_stars(links: DataFrame) -> bool:
     return crowded.where("crowded").isEmpty()
 
 
-def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
+def nearest_sources(
+    memberships: DataFrame, sources: DataFrame, patience: int = 12, task_rows: int = 200_000
+) -> DataFrame:
     """Each ``node`` that can reach a source, its ``hops`` from the nearest, and that ``source``.
 
-    ``memberships`` is a stored table of ``node`` and ``hub``, and nodes with a hub in common are one
-    hop apart. Ties go to the smallest source. The search passes through the hubs, so it never pairs
-    their members, and it goes on until no new node is found.
+    ``memberships`` is a stored table of ``node`` and ``hub``, and nodes with a hub in common are
+    one hop apart. Ties go to the smallest source. The search passes through the hubs, so it never
+    pairs their members.
+
+    A pass covers one hop, which is slow on long chains. So every ``patience`` hops, what is left of
+    the graph is split into components. If none has more than ``task_rows`` memberships, each is
+    finished within a task. Otherwise the passes go on.
     """
     levels = [materialize(sources.selectExpr("node", "0 AS hops", "node AS source"), "frontier")]
     while not levels[-1].isEmpty():
+        if len(levels) > patience and (len(levels) - 1) % patience == 0:
+            rest = _by_component(memberships.join(union_all(levels[:-1]), "node", "left_anti"))
+            if rest.groupBy("root").count().where(F.col("count") > task_rows).isEmpty():
+                return union_all([*levels, _search_in_tasks(rest, levels[-1])])
         hubs = memberships.join(levels[-1], "node").groupBy("hub").agg(F.min("source").alias("via"))
         neighbours = (
-            memberships.join(lookup_table(hubs), "hub")
+            lookup(memberships, hubs, "hub")
             .groupBy("node")
             .agg(F.lit(len(levels)).alias("hops"), F.min("via").alias("source"))
         )
-        # Links run both ways, so a neighbour that was found before is in one of the last two levels.
+        # Links run both ways, so a neighbour that was found before is in the last two levels.
         found = neighbours.join(union_all(levels[-2:]), "node", "left_anti")
         levels.append(materialize(found, "frontier"))
     return union_all(levels)
+
+
+def _by_component(memberships: DataFrame) -> DataFrame:
+    rows = materialize(memberships, "unreached")
+    anchors = rows.groupBy("hub").agg(F.min("node").alias("anchor"))
+    roots = component_roots(lookup(rows, anchors, "hub").select("node", "anchor"))
+    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _search_in_tasks(components: DataFrame, frontier: DataFrame) -> DataFrame:
+    def search(component: pd.DataFrame) -> pd.DataFrame:
+        hubs_of = component.groupby("node")["hub"].agg(list).to_dict()
+        members_of = component.groupby("hub")["node"].agg(list).to_dict()
+        starts = component[component["is_start"]].sort_values("source")
+        # Nodes are queued by distance and then by source, so the first visit is the best one.
+        queue = list(dict.fromkeys(zip(starts["node"], starts["hops"], starts["source"])))
+        seen, known = set(starts["node"]), len(queue)
+        for node, hops, source in queue:
+            reached = {other for hub in hubs_of[node] for other in members_of.pop(hub, ())} - seen
+            queue.extend((other, hops + 1, source) for other in reached)
+            seen |= reached
+        return pd.DataFrame(queue[known:], columns=["node", "hops", "source"])
+
+    # Nulls are filled in because pandas would turn a column of integers with nulls into floats.
+    marked = components.join(frontier, "node", "left").selectExpr(
+        *components.columns,
+        "hops IS NOT NULL AS is_start",
+        "coalesce(hops, 0) AS hops",
+        "coalesce(source, node) AS source",
+    )
+    return marked.groupBy("root").applyInPandas(search, frontier.schema)

@@ -33,7 +33,8 @@ def sequence_key(rows: DataFrame, name: str, order: Sequence[str], after: int =
     )
     sizes = dict(numbered.groupBy("_range").count().collect())
     earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    first_keys = F.lit(list(accumulate(earlier, initial=after + 1)))
+    starts = ",".join(map(str, accumulate(earlier, initial=after + 1)))
+    first_keys = F.split(F.lit(starts), ",").cast("array<bigint>")
     return numbered.withColumn(name, first_keys[F.col("_range")] + F.col(name)).drop("_range")
 
 

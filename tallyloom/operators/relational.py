@@ -58,14 +58,20 @@ def flatten_struct(rows: DataFrame, *structs: str) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
+def lookup_table(rows: DataFrame, key: str) -> DataFrame:
     """Prepare computed rows, one per key, to be joined to a table in which one key may dominate.
 
     Spark broadcasts them if they are few, and otherwise splits a hot key over many tasks. It can
-    only split when both sides come straight from a shuffle, which rows that were just grouped by
-    the join key do not. Rebalancing gives them a shuffle of their own. Stored tables need none.
+    only split when both sides come straight from a shuffle, and it skips that shuffle for rows that
+    were just grouped by the key. An expression that equals the key hides the grouping from it.
+    Stored tables don't need this.
     """
-    return rows.hint("rebalance")
+    return rows.withColumn(key, F.greatest(key, key))
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a computed :func:`lookup_table`."""
+    return rows.join(lookup_table(table, key), key, how)
 
 
 def without_known(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:

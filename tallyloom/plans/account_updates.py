@@ -13,6 +13,7 @@ from tallyloom.operators.dedup import dedup_latest
 from tallyloom.operators.keys import sequence_key
 from tallyloom.plans.assessment import Assessor
 from tallyloom.plans.entities import ACCOUNTS
+from tallyloom.plans.gold import publish_dimension, published_accounts, with_known_owners
 from tallyloom.plans.silver import account_owners
 from tallyloom.plans.warehouse import Warehouse
 from tallyloom.quality.checks import raw
@@ -87,12 +88,17 @@ def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def extend_account_keys(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Give the next keys to updated accounts that have none, and return the whole key table.
 
-    The table starts from the account dimension and is only ever added to, so stored facts stay
-    valid. New accounts are numbered by their first extract, then by id.
+    Existing keys never change, so stored facts stay valid. New accounts are numbered by their
+    first extract, then by id. The table starts from the account dimension, and starts again after
+    a full rebuild has renumbered that.
     """
     gold = warehouse.gold
-    if not gold.has(ACCOUNT_KEYS):
-        gold.write(ACCOUNT_KEYS, gold.read(model.DIM_ACCOUNTS).withColumn("added_on", F.lit(None)))
+    published = gold.read(model.DIM_ACCOUNTS).select("account_id", "account_sk")
+    in_step = gold.has(ACCOUNT_KEYS) and (
+        published.join(gold.read(ACCOUNT_KEYS), published.columns, "left_anti").isEmpty()
+    )
+    if not in_step:
+        gold.write(ACCOUNT_KEYS, published.withColumn("added_on", F.lit(None)))
     keys = gold.read(ACCOUNT_KEYS)
     greatest = keys.agg(F.greatest(F.max("account_sk"), F.lit(0))).first()[0]
     newcomers = (
@@ -104,6 +110,14 @@ def extend_account_keys(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     return gold.append(ACCOUNT_KEYS, numbered)
 
 
+def refresh_dim_accounts(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
+    """Publish merged silver accounts as the dimension, under the keys that the fact knows."""
+    keys = extend_account_keys(warehouse, accounts)
+    owned = with_known_owners(accounts, warehouse.silver.read(model.SILVER_CUSTOMERS))
+    rows = published_accounts(owned).join(keys, "account_id")
+    return publish_dimension(warehouse, model.DIM_ACCOUNTS, rows)
+
+
 def status_history(accounts: DataFrame, updates: DataFrame, full_extract_on: date) -> DataFrame:
     """Dated versions of each account's status and tier.
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -60,7 +59,7 @@ class Entity:
         return [name for name, kind in self.layout.fields.items() if kind == "string"]
 
     def conform(self, records: DataFrame, book: RuleBook) -> DataFrame:
-        """Type every field ``x``, and keep it as delivered in ``raw_x`` and cleaned in ``text_x``."""
+        """Type every field ``x``, keeping it as delivered (``raw_x``) and clean (``text_x``)."""
         fields, readers = self.layout.fields, self.readers(book)
         said = {n: unquote(n) if n in model.TOKEN_FIELDS else n for n in self.text_fields}
         cleaned = records.selectExpr(
@@ -93,7 +92,7 @@ def _transaction_readers(book: RuleBook) -> dict[str, Reader]:
         "transaction_date": parse_mixed_date,
         "transaction_time": parse_time,
         "amount": parse_money,
-        "currency": partial(normalize_currency, target=book.currency, aliases=book.currency_aliases),
+        "currency": lambda value: normalize_currency(value, book.currency, book.currency_aliases),
     }
 
 

@@ -37,15 +37,15 @@ def dim_customers(customers: DataFrame, as_of: date) -> DataFrame:
     return numbered_dimension(banded, model.DIM_CUSTOMERS)
 
 
+def published_accounts(accounts: DataFrame) -> DataFrame:
+    """Silver accounts with the dimension's attributes. Only credit accounts have a limit."""
+    limit = F.when(F.col("account_type") == "CREDIT", F.col("credit_limit"))
+    return accounts.withColumns({"customer_id": F.col("customer_ref"), "credit_limit": limit})
+
+
 def dim_accounts(accounts: DataFrame) -> DataFrame:
-    """The account dimension, numbered by id. Only credit accounts have a limit."""
-    published = accounts.withColumns(
-        {
-            "customer_id": F.col("customer_ref"),
-            "credit_limit": F.when(F.col("account_type") == "CREDIT", F.col("credit_limit")),
-        }
-    )
-    return numbered_dimension(published, model.DIM_ACCOUNTS)
+    """The account dimension, numbered by id."""
+    return numbered_dimension(published_accounts(accounts), model.DIM_ACCOUNTS)
 
 
 def numbered_dimension(rows: DataFrame, table: model.Table) -> DataFrame:
@@ -105,16 +105,17 @@ def transaction_keys(transactions: DataFrame, others: DataFrame | None = None) -
 
 def publish_dim_customers(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     dimension = dim_customers(customers, warehouse.settings.run_date)
-    return _publish_dimension(warehouse, model.DIM_CUSTOMERS, dimension)
+    return publish_dimension(warehouse, model.DIM_CUSTOMERS, dimension)
 
 
 def publish_dim_accounts(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
-    return _publish_dimension(warehouse, model.DIM_ACCOUNTS, dim_accounts(accounts))
+    return publish_dimension(warehouse, model.DIM_ACCOUNTS, dim_accounts(accounts))
 
 
-def _publish_dimension(warehouse: Warehouse, table: model.Table, rows: DataFrame) -> DataFrame:
+def publish_dimension(warehouse: Warehouse, table: model.Table, rows: DataFrame) -> DataFrame:
+    """Replace a dimension. It gets an unknown member if the rules load orphans."""
     if keeps_orphans(warehouse.settings.rules):
-        rows = rows.unionByName(unknown_member(warehouse.spark, table))
+        rows = as_table(rows, table).unionByName(unknown_member(warehouse.spark, table))
     return warehouse.gold.write(table, rows)
 
 

@@ -39,7 +39,7 @@ def merge_events(warehouse: Warehouse, events: DataFrame) -> None:
 
 
 def history_with_origin(warehouse: Warehouse) -> DataFrame:
-    """The stored transactions, each with its ``origin`` (batch, stream or both) and ``disagrees``."""
+    """The stored transactions with their ``origin`` (batch, stream or both) and ``disagrees``."""
     silver = warehouse.silver
     return (
         silver.read(model.SILVER_TRANSACTIONS)

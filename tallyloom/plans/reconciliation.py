@@ -47,13 +47,14 @@ def row_balance(warehouse: Warehouse, read: RecordReader = stored_bronze) -> Dat
         if entity is not TRANSACTIONS:
             loaded = loaded.where(loaded[0] != model.UNKNOWN_MEMBER_KEY)
         copies = [r.issue_type for r in book.sources[entity.name] if r.check == "extra_copy"]
+        is_duplicate = F.col("reasons").isin(copies).alias("is_duplicate")
         removed = entity.conform(as_records(held_rows(warehouse, entity), entity), book)
         findings.append(
             audits.audit_row_balance(
                 entity.name,
                 raw=entity.conform(read(warehouse, entity), book).select(measure),
                 loaded=loaded.select(measure),
-                removed=removed.select(measure, F.col("reasons").isin(copies).alias("is_duplicate")),
+                removed=removed.select(measure, is_duplicate),
             )
         )
     return union_all(findings)
@@ -68,7 +69,7 @@ def acceptance_gate(
     """The counts of the validation reports against the configured distributions."""
     unlinked = validation.unlinked_accounts(accounts, customers)
     reports = {
-        "volume_by_type": validation.volume_by_type(fact).select("transaction_type", "record_count"),
+        "volume_by_type": validation.volume_by_type(fact).drop("total_amount", "pct_of_total"),
         "accounts_by_province": validation.accounts_by_province(accounts, customers),
         "unlinked_accounts": unlinked.select(F.lit("gold"), "unlinked_accounts"),
     }

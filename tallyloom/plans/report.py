@@ -88,7 +88,8 @@ def read_report_counts(spark: SparkSession, path: str) -> DataFrame:
         *_COUNT_SECTIONS,
         f"map({', '.join(f'{name!r}, {name}' for name in _SUMMARY)}) AS summary",
         """map_from_entries(transform(dq_issues, issue ->
-            (issue.source_table || '.' || issue.issue_type, issue.records_affected))) AS dq_issues""",
+            (issue.source_table || '.' || issue.issue_type, issue.records_affected)
+        )) AS dq_issues""",
     )
     return sections.unpivot([], None, "section", "counts").select(
         "section", F.explode("counts").alias("name", "record_count")

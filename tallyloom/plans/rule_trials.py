@@ -62,7 +62,7 @@ def rule_sets(rule_table: DataFrame, detectors: RuleSet) -> dict[str, RuleSet]:
 def route_by_rule_sets(
     assessor: Assessor, assessed: DataFrame, candidates: Mapping[str, RuleSet]
 ) -> DataFrame:
-    """Each assessed transaction once per rule set. ``route`` separates loaded from excluded rows."""
+    """Each assessed transaction once per rule set. ``route`` parts loaded from excluded rows."""
     verdicts = [_verdict(name, rules) for name, rules in candidates.items()]
     troubled = any_of(rule.column for rule in assessor.rules)
     described = assessed.where(F.lit(bool(verdicts))).selectExpr(

@@ -94,14 +94,15 @@ def currency_spellings(conformed: DataFrame) -> DataFrame:
 
 
 def faulty_values(conformed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each value that one of the rules finds at fault: its line, issue, column and delivered text."""
+    """Each value that one of the rules finds at fault: its line, issue, column and raw text."""
     findings = ", ".join(
         f"""struct({condition} AS found, {literal(rule.issue_type)} AS issue_type,
             {literal(name)} AS column_name, {raw(name)} AS raw_value)"""
         for rule in rules
         for name, condition in rule.column_conditions().items()
     )
-    return conformed.selectExpr("line_no", f"inline(array({findings}))").where("found").drop("found")
+    checked = conformed.selectExpr("line_no", f"inline(array({findings}))")
+    return checked.where("found").drop("found")
 
 
 def duplicate_groups(conformed: DataFrame, preference: Sequence[str]) -> DataFrame:

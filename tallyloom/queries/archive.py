@@ -110,12 +110,16 @@ class Archive:
     def _parents(self, entity: Entity) -> DataFrame | None:
         if entity is TRANSACTIONS:
             return self.owners
-        return lookup_table(self.customers) if entity is ACCOUNTS else None
+        return self.customer_lookup if entity is ACCOUNTS else None
 
     @cached_property
     def customers(self) -> DataFrame:
         return self.loaded(CUSTOMERS)
 
+    @cached_property
+    def customer_lookup(self) -> DataFrame:
+        return lookup_table(self.customers, "customer_id")
+
     @cached_property
     def banded_customers(self) -> DataFrame:
         return self.customers.withColumn("age_band", gold.customer_age_band(self.settings.run_date))
@@ -131,7 +135,7 @@ class Archive:
 
     @cached_property
     def owners(self) -> DataFrame:
-        return lookup_table(account_owners(self.accounts))
+        return lookup_table(account_owners(self.accounts), "account_id")
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -147,10 +151,10 @@ class Archive:
     @cached_property
     def updates(self) -> DataFrame:
         """The usable rows of the daily account extracts, typed."""
-        return usable_updates(self.update_records, lookup_table(self.customers), self.settings.rules)
+        return usable_updates(self.update_records, self.customer_lookup, self.settings.rules)
 
     def store_columns(self, *columns: str) -> DataFrame:
-        """Some columns of the silver transactions, stored for a report that reads them repeatedly."""
+        """Some columns of the silver transactions, stored for a report that rereads them."""
         return materialize(self.transactions.select(*columns), "transactions")
 
     def store_customers(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.analytics import validation
-from tallyloom.operators.relational import lookup_table, union_all
+from tallyloom.operators.relational import union_all
 from tallyloom.plans import reconciliation
 from tallyloom.plans.bronze import delivered
 from tallyloom.plans.entities import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS
@@ -28,7 +28,7 @@ def volume_by_type(spark: SparkSession, folder: str) -> DataFrame:
 def unlinked_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts without a known customer: as delivered, and in gold, where there must be none."""
     archive = Archive(spark, folder)
-    customers = lookup_table(archive.customers)
+    customers = archive.customer_lookup
     stages = {"delivered": archive.delivered_accounts, "gold": archive.accounts}
     return union_all(
         validation.unlinked_accounts(account_owners(accounts), customers).select(
@@ -42,7 +42,7 @@ def accounts_by_province(spark: SparkSession, folder: str) -> DataFrame:
     """The number of published accounts in each customer province."""
     archive = Archive(spark, folder)
     accounts = account_owners(archive.accounts)
-    return validation.accounts_by_province(accounts, lookup_table(archive.customers))
+    return validation.accounts_by_province(accounts, archive.customer_lookup)
 
 
 def flagged_vs_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,6 +100,6 @@ def audit_count_tolerance(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.acceptance_gate(
         archive.transactions,
         account_owners(archive.accounts),
-        lookup_table(archive.customers),
+        archive.customer_lookup,
         audits.load_expectations(),
     )

@@ -48,7 +48,7 @@ def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_jsonl(spark: SparkSession, folder: str) -> DataFrame:
-    """Restore the transaction extract as JSON-lines files, and read each record as bronze has it."""
+    """Restore the transaction extract as JSON-lines files, and read each record as text."""
     records = _from_text_files(Archive(spark, folder), "transaction_lines", TRANSACTIONS.layout)
     return flatten_struct(records, "location", "metadata")
 

@@ -18,7 +18,8 @@ _DESCRIPTION = ("transaction_id", "transaction_timestamp", "transaction_type", "
 
 def predict_merchant_category(spark: SparkSession, folder: str) -> DataFrame:
     """A suggested category for each unlabelled or held-out transaction."""
-    rows = Archive(spark, folder).store_columns(*_DESCRIPTION, "transaction_date", "merchant_category")
+    columns = (*_DESCRIPTION, "transaction_date", "merchant_category")
+    rows = Archive(spark, folder).store_columns(*columns)
     return categories.predict_categories(rows, HELD_OUT_FROM)
 
 

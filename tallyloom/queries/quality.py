@@ -20,11 +20,12 @@ def dq_transaction_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw transaction with all its issues."""
     archive = Archive(spark, folder)
     issues = archive.warehouse.assessor(TRANSACTIONS).rules.issues()
-    return archive.assessed(TRANSACTIONS).selectExpr("line_no", "transaction_id", f"{issues} issues")
+    assessed = archive.assessed(TRANSACTIONS)
+    return assessed.selectExpr("line_no", "transaction_id", f"{issues} AS issues")
 
 
 def dq_route_by_rule_set(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the loaded and the excluded transactions under each set of the rule table, and compare."""
+    """Store the loaded and the excluded transactions under each rule set, and compare the sets."""
     archive = Archive(spark, folder)
     assessor = archive.warehouse.assessor(TRANSACTIONS)
     candidates = rule_trials.rule_sets(archive.table("dq_rules"), assessor.rules)

@@ -29,7 +29,7 @@ def kyc_exposure(spark: SparkSession, folder: str) -> DataFrame:
 def credit_utilisation(spark: SparkSession, folder: str) -> DataFrame:
     """Drawn against approved credit, by risk score and income band."""
     archive = Archive(spark, folder)
-    return customers.credit_utilisation(archive.customers, archive.accounts)
+    return customers.credit_utilisation(archive.customer_lookup, archive.accounts)
 
 
 def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +131,8 @@ def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated median and upper percentiles of amounts per type and category."""
-    amounts = Archive(spark, folder).store_columns("transaction_type", "merchant_category", "amount")
+    columns = ("transaction_type", "merchant_category", "amount")
+    amounts = Archive(spark, folder).store_columns(*columns)
     return estimates.amount_percentiles(amounts)
 
 

@@ -104,13 +104,14 @@ def _gold_cut_short(warehouse: Warehouse) -> None:
 
 
 def _star_keys(warehouse: Warehouse, attempt: str) -> DataFrame:
+    summed_keys = {"dim_customers": "customer_sk"}
     return union_all(
         rows.agg(
             F.lit(attempt).alias("attempt"),
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_distinct(rows.columns[0]).alias("distinct_keys"),
-            count_total("customer_sk" if name == "dim_customers" else "account_sk").alias("key_sum"),
+            count_total(summed_keys.get(name, "account_sk")).alias("key_sum"),
         )
         for name, rows in stored_star(warehouse).items()
     )

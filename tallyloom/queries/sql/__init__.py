@@ -1,7 +1,7 @@
 """What each query returns, stated independently in DuckDB SQL for the tests to compare with.
 
 ``<query>.sql`` is one ``SELECT`` over the archive's tables. Its ``-- uses:`` line names the files,
-here or in ``shared/``, that it reads as tables. ``a as b`` lets file ``a`` stand in for table ``b``.
+here or in ``shared/``, that it reads as tables. ``a as b`` puts file ``a`` in place of table ``b``.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def statement(query: str) -> str:
         tables.setdefault(alias, text)
 
     include(query, query)
-    definitions = ",\n".join(f"{alias} AS MATERIALIZED (\n{text})" for alias, text in tables.items())
+    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in tables.items())
     return f"WITH {definitions}\nSELECT * FROM {query}"
 
 

@@ -3,7 +3,8 @@ WITH split AS (
     SELECT line_no, regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS pieces
     FROM account_lines
     WHERE line != 'account_id,customer_ref,account_type,account_status,open_date'
-        || ',product_tier,mobile_number,digital_channel,credit_limit,current_balance,last_activity_date'
+        || ',product_tier,mobile_number,digital_channel,credit_limit,current_balance'
+        || ',last_activity_date'
 ), unquoted AS (
     SELECT line_no, list_transform(pieces, lambda piece:
         nullif(if(piece LIKE '"%"', replace(piece[2:-2], '""', '"'), piece), '')) AS fields

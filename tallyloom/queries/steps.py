@@ -35,7 +35,7 @@ def stamp_ingestion(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def align_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """The full and the daily account extracts under one schema, though only the latter are dated."""
+    """The full and the daily account extracts in one schema, though only the latter are dated."""
     archive = Archive(spark, folder)
     columns = {"line_no": "bigint", "extract_date": "date", **model.ACCOUNT_FIELDS}
     extracts = map(archive.table, ("raw_accounts", "account_updates"))
@@ -52,7 +52,7 @@ def write_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_layer(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the star and ask it in SQL for the volume of each customer segment and account type."""
+    """Publish the star, and ask it in SQL for the volume of each segment and account type."""
     customers, accounts, fact = map(Archive(spark, folder).store_star().gold.read, gold.STAR)
     return spark.sql(
         """SELECT segment, account_type, count(*) AS record_count, sum(amount) AS total_amount
@@ -262,7 +262,7 @@ def keep_valid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The dimension keys that each transaction row's account leads to, null where there are none."""
+    """The dimension keys to which each transaction row's account leads, if any."""
     archive = Archive(spark, folder)
     accounts = gold.dim_accounts(archive.accounts)
     customers = gold.dim_customers(archive.customers, archive.settings.run_date)
@@ -290,4 +290,5 @@ def share_of_total(spark: SparkSession, folder: str) -> DataFrame:
     """Each channel's percentage of the published transactions, in order of channel."""
     channels = Archive(spark, folder).transactions.groupBy("channel")
     counts = channels.agg(F.count("*").alias("record_count"))
-    return counts.withColumn("pct_of_total", relational.share_of_total("record_count")).sort("channel")
+    shares = counts.withColumn("pct_of_total", relational.share_of_total("record_count"))
+    return shares.orderBy("channel")

@@ -7,7 +7,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom import model
 from tallyloom.plans import account_updates, gold, history, monthly_fact
 from tallyloom.plans.bronze import delivered
 from tallyloom.plans.entities import ACCOUNTS

@@ -148,7 +148,7 @@ def percent_decode(text: Column) -> Column:
 
 
 def restore_files(lines: DataFrame, path: str) -> Delivery:
-    """Write an archive of lines to a new folder, as text files whose names keep the lines' order."""
+    """Write an archive of lines to a new folder, as text files named in the lines' order."""
     lines.orderBy("line_no").select("line").write.text(path)
     return Delivery(path)
 

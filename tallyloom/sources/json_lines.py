@@ -15,11 +15,8 @@ from tallyloom.operators.relational import derive
 # parsed inside an envelope that ends with the line's own hash, and it counts as one complete object
 # only if the parser finds a single object there and then reaches that seal.
 _SEALED = """concat('{"content":[', line, '],"seal":', xxhash64(line), '}')"""
-_UNSEALED = r"""IF(
-    _parsed.seal = xxhash64(line) AND size(_parsed.content) = 1
-        AND btrim(line, ' \t\r\n') LIKE '{%}',
-    get(_parsed.content, 0),
-    NULL)"""
+_UNSEALED = """IF(
+    _parsed.seal = xxhash64(line) AND size(_parsed.content) = 1, get(_parsed.content, 0), NULL)"""
 
 _STRICT = """map(
     'allowSingleQuotes', 'false',

@@ -15,7 +15,7 @@ from tallyloom.sources.scratch import materialize
 
 
 def as_table(rows: DataFrame, table: Table, derived: Mapping[str, str] | None = None) -> DataFrame:
-    """Exactly the table's columns, in its order and with its types. ``derived`` gives some as SQL."""
+    """The table's columns, in its order and with its types. ``derived`` gives some as SQL."""
     values = {name: f"`{name}`" for name in table.columns} | dict(derived or {})
     return rows.selectExpr(
         *(f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in table.columns.items())

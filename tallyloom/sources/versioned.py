@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.model import Table
-from tallyloom.operators.relational import constant_rows
+from tallyloom.operators.relational import constant_rows, derive
 from tallyloom.sources.files import StoragePath
 from tallyloom.sources.layers import as_table
 
@@ -34,11 +34,18 @@ class BatchedTable:
         self.spark = spark
         self.table = table
         self.folder = StoragePath(spark, root) / table.name
-        self._known: dict[str, _Commit] = {}
+        self._known: list[_Commit] = []
+        found = filter(None, map(_FOLDER.fullmatch, self.folder.names()))
+        for batch, kind in sorted((int(parts[2]), parts[1]) for parts in found):
+            self._notice(kind, batch)
 
     def last_batch(self) -> int:
         """The number of the newest committed batch, -1 before the first."""
-        return max((commit.batch for commit in self._commits()), default=-1)
+        # Batches follow one another, so looking for the next spares listing the folder again.
+        last = self._known[-1].batch if self._known else -1
+        while self._notice("batch", last + 1) or self._notice("snapshot", last + 1):
+            last += 1
+        return last
 
     def commit_times(self) -> Mapping[int, int]:
         """When each batch became visible to readers, in Unix milliseconds."""
@@ -47,28 +54,34 @@ class BatchedTable:
             for commit in self._commits()
         }
 
+    def _path(self, kind: str, batch: int) -> str:
+        return f"{self.folder}/{kind}-{batch:08d}"
+
+    def _notice(self, kind: str, batch: int) -> bool:
+        """Whether a folder is committed. If so, it is known from now on."""
+        path = self._path(kind, batch)
+        committed = StoragePath(self.spark, f"{path}/_SUCCESS").exists()
+        if committed:
+            self._known.append(_Commit(batch, kind == "snapshot", path))
+        return committed
+
     def _commits(self, through: int | None = None) -> list[_Commit]:
-        for name in self.folder.names():
-            parts = _FOLDER.fullmatch(name)
-            if parts and name not in self._known and (self.folder / f"{name}/_SUCCESS").exists():
-                path = f"{self.folder}/{name}"
-                self._known[name] = _Commit(int(parts[2]), parts[1] == "snapshot", path)
-        return sorted(c for c in self._known.values() if through is None or c.batch <= through)
+        last = self.last_batch()
+        return [c for c in self._known if c.batch <= (last if through is None else through)]
 
     def _scan(self, commits: Sequence[_Commit], batch_column: str | None = None) -> DataFrame:
         if commits:
             rows = self.spark.read.schema(self.table.ddl).parquet(*(c.path for c in commits))
-            folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-            batch = F.substring_index(folder, "-", -1)
+            batch = "split_part(split_part(_metadata.file_path, '/', -2), '-', 2)"
         else:
-            rows, batch = constant_rows(self.spark, [], self.table.columns).limit(0), F.lit(None)
-        return rows.withColumn(batch_column, batch.cast("bigint")) if batch_column else rows
+            rows, batch = constant_rows(self.spark, [], self.table.columns).limit(0), "NULL"
+        return derive(rows, {batch_column: f"bigint({batch})"}) if batch_column else rows
 
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
         if batch > self.last_batch():
-            path = f"{self.folder}/{kind}-{batch:08d}"
+            path = self._path(kind, batch)
             as_table(rows, self.table).write.parquet(path, mode="overwrite")
-            if self.last_batch() != batch:
+            if not self._notice(kind, batch):
                 raise RuntimeError(f"{path} lacks the _SUCCESS file that commits it")
 
 
@@ -109,7 +122,7 @@ class KeyedTable(BatchedTable):
         self.snapshot_every = snapshot_every
 
     def read(self, touched: DataFrame | None = None, through: int | None = None) -> DataFrame:
-        """The current rows, or those after an earlier batch; of the keys in ``touched`` if given."""
+        """The rows now, or as of an earlier batch; only of the keys in ``touched`` if given."""
         commits = self._live_commits(through)
         if touched is not None:
             return self._newest(commits, touched.select(*self.keys).distinct())
@@ -121,11 +134,15 @@ class KeyedTable(BatchedTable):
         """Make ``rows`` the only rows of their keys, unless that batch is committed already."""
         commits = self._live_commits()
         if not commits:
-            self._write("snapshot", batch, rows)
+            self.replace(batch, rows)
         elif len(commits) < self.snapshot_every:
             self._write("batch", batch, rows)
         else:
-            self._write("snapshot", batch, self._overlay(self.read(), as_table(rows, self.table)))
+            self.replace(batch, self._overlay(self.read(), as_table(rows, self.table)))
+
+    def replace(self, batch: int, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, unless that batch is committed already."""
+        self._write("snapshot", batch, rows)
 
     def superseded(self) -> list[str]:
         """The folders that neither a reader nor a replay needs, for a retention job to remove."""

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.model import Table
 from tallyloom.quality.rules import RuleBook
 from tallyloom.session import concurrently, prepare
 from tallyloom.settings import StreamSettings
 from tallyloom.sources.deliveries import Form
 from tallyloom.sources.files import StoragePath
-from tallyloom.sources.versioned import AppendTable
+from tallyloom.sources.versioned import AppendTable, KeyedTable
 from tallyloom.streaming.admission import ACCEPTED_EVENTS, Admission
-from tallyloom.streaming.feed import Feed
+from tallyloom.streaming.feed import EVENT_COLUMNS, Feed
 from tallyloom.streaming.view import MicroBatch, View
 
+_RECEIVED_EVENTS = Table("received_events", EVENT_COLUMNS)
+_OLDER_IDS = Table("accepted_ids", {"transaction_id": "string"})
+
 log = logging.getLogger(__name__)
 
 
@@ -41,6 +44,8 @@ class StreamJob:
         self.spark = prepare(spark)
         self.settings = settings
         self.accepted = AppendTable(spark, settings.output_path, ACCEPTED_EVENTS)
+        self.older_ids = KeyedTable(spark, settings.output_path, _OLDER_IDS, ["transaction_id"])
+        self._received = AppendTable(spark, settings.output_path, _RECEIVED_EVENTS)
         kinds = dict.fromkeys(kind for view in views for kind in (*view.requires, view))
         self.views = {kind: kind(spark, settings) for kind in kinds}
         self.accounts = accounts
@@ -54,6 +59,11 @@ class StreamJob:
     def read(self, view: type[View]) -> DataFrame:
         return self.views[view].read()
 
+    def superseded(self) -> list[str]:
+        """The folders of old table versions, for a retention job to remove."""
+        stores = [self.older_ids, *(view.store for view in self.views.values())]
+        return [path for s in stores if isinstance(s, KeyedTable) for path in s.superseded()]
+
     def run(self, after_batch: Callable[[], None] = lambda: None) -> None:
         """Apply the waiting files, and go on until the feed is idle if the settings say so."""
 
@@ -69,21 +79,31 @@ class StreamJob:
 
     def _apply(self, records: DataFrame, number: int) -> None:
         due = self._views_due(number)
-        with ExitStack() as caches:
-            if self.settings.feed.form is not Form.FIELDS:
-                caches.callback(records.persist().unpersist)
-            earlier = self.accepted.read(through=number - 1)
-            self.accepted.append(number, self._admission.accepted(records, earlier))
-
-            accepted = self.accepted.read(after=number - 1, through=number)
-            refused = partial(self._admission.refused, records, accepted)
-            batch = MicroBatch(number, records, accepted, refused, self.accounts)
-            writes = [partial(view.apply, batch) for view in due]
-            if self.settings.parallel_writes:
-                concurrently(self.spark, *writes)
-            else:
-                for write in writes:
-                    write()
+        if self.settings.feed.form is not Form.FIELDS:
+            # Text is parsed once, and keeps its line numbers if a replay splits its files anew.
+            self._received.append(number, records)
+            records = self._received.read(after=number - 1, through=number)
+        self.accepted.append(number, self._admission.accepted(records, self._ids_before(number)))
+
+        accepted = self.accepted.read(after=number - 1, through=number)
+        refused = partial(self._admission.refused, records, accepted)
+        batch = MicroBatch(number, records, accepted, refused, self.accounts)
+        writes = [partial(view.apply, batch) for view in due]
+        if self.settings.parallel_writes:
+            concurrently(self.spark, *writes)
+        else:
+            for write in writes:
+                write()
+
+    def _ids_before(self, number: int) -> DataFrame:
+        """The ids that earlier batches accepted. Now and then they are gathered into one folder."""
+        gathered = self.older_ids.last_batch()
+        recent = self.accepted.read(after=gathered, through=number - 1).select(*_OLDER_IDS.columns)
+        ids = recent if gathered < 0 else recent.unionByName(self.older_ids.read())
+        if number - 1 - gathered < self.settings.snapshot_every:
+            return ids
+        self.older_ids.replace(number - 1, ids)
+        return self.older_ids.read()
 
     def _views_due(self, number: int) -> list[View]:
         progress = {view: view.store.last_batch() for view in self.views.values()}

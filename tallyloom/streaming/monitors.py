@@ -12,7 +12,7 @@ from tallyloom.functions.calendar import seconds_between
 from tallyloom.functions.measures import or_zero, signed_amount
 from tallyloom.model import MONEY, MONEY_TOTAL, Table
 from tallyloom.operators.ordered import look_back, sum_before
-from tallyloom.operators.relational import lookup_table
+from tallyloom.operators.relational import lookup
 from tallyloom.streaming.admission import EVENT_ORDER
 from tallyloom.streaming.serving import CurrentBalances, with_opening_balance
 from tallyloom.streaming.view import LogView, MergedView, MicroBatch
@@ -160,7 +160,8 @@ class LimitAlerts(LogView):
     def new_rows(self, batch: MicroBatch) -> DataFrame:
         change = signed_amount(self.settings.signs).alias("change")
         events = batch.accepted.select("transaction_id", "account_id", *EVENT_ORDER, change)
-        moved = look_back(events, ["account_id"], EVENT_ORDER, {"moved": sum_before(F.col("change"))})
+        so_far = {"moved": sum_before(F.col("change"))}
+        moved = look_back(events, ["account_id"], EVENT_ORDER, so_far)
 
         balances = CurrentBalances(self.spark, self.settings).store
         stored = balances.read(touched=events, through=batch.number - 1)
@@ -169,7 +170,7 @@ class LimitAlerts(LogView):
             events.select("account_id").distinct(), stored, batch.accounts
         ).select("account_id", "opening", (-credit).alias("balance_floor"))
         return (
-            moved.join(lookup_table(accounts), "account_id")
+            lookup(moved, accounts, "account_id")
             .withColumn("balance_before", F.expr("opening + moved"))
             .withColumn("balance_after", F.expr("balance_before + change"))
             .where("balance_before >= balance_floor AND balance_after < balance_floor")

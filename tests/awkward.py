@@ -26,7 +26,10 @@ ODD_MONEY = [
     *("0", "-0.004", "1.005", "-1.005", "+7", "1e2", "1.5E-1", "123456789012345.67", "1e17"),
     *("10000000000000000", "1,000.5", "n/a", "NaN", "Infinity", "1_000", "0x10", "1d", "١٢"),
 ]
-ODD_TOKENS = ['"12.50"', '" 25 "', '""', '" "', '"n/a"', '"1e2"', '"-5.00"', "-5.00", "1.005", "1e2"]
+ODD_TOKENS = [
+    *('"12.50"', '" 25 "', '""', '" "', '"n/a"', '"1e2"', '"-5.00"'),
+    *("-5.00", "1.005", "1e2"),
+]
 
 
 class _Maker:
@@ -41,7 +44,8 @@ class _Maker:
         return self.random.choice([*odd, None, "", "  ", f" {value}  ", value.lower()])
 
     def customer(self) -> dict:
-        births = ["2008-01-01", "2008-01-02", "2000-01-01", "1961-01-01", "1960-12-31", "2027-06-01"]
+        births = ["2008-01-01", "2008-01-02", "2000-01-01", "1961-01-01", "1960-12-31"]
+        births.append("2027-06-01")
         return customer(
             self.pick(CUSTOMER_IDS),
             first_name=self.pick(["Test", 'Te"st', "Test, Jnr", "Tést😀"]),
@@ -51,7 +55,7 @@ class _Maker:
             segment=self.pick(["MASS", "PRIVATE"], rate=0.3),
             risk_score=self.pick(["1", "10"], ["0", "+3", "007", "2.0", "2147483648", "high"], 0.5),
             kyc_status=self.pick([*model.KYC_STATUSES, "VERIFIED", "VERIFIED"], ["LAPSED"], 0.3),
-            product_flags=self.pick(["SA", "ca|SA|sa", " HL | PL ||", "|", "ZZ|CA|HL|SA"], rate=0.2),
+            product_flags=self.pick(["SA", "ca|SA|sa", " HL | PL ||", "|", "ZZ|CA|HL|SA"], (), 0.2),
         )
 
     def account(self, ids=ACCOUNT_IDS) -> dict:
@@ -72,7 +76,8 @@ class _Maker:
     def transaction(self, days: list[str], ids: int) -> dict:
         draw = self.random
         times = ["08:00:00", "08:00:00", "08:04:59", "08:05:00", "08:05:01", "08:10:01", "08:30:00"]
-        points = ["-26.5,28.25", "-33.9, 18.4", "26.5,-151.75", "90,0", "91,0", "-26.5", ",28", "1,2,3"]
+        points = ["-26.5,28.25", "-33.9, 18.4", "26.5,-151.75", "90,0"]
+        points += ["91,0", "-26.5", ",28", "1,2,3"]
         location = {
             "province": self.pick(model.PROVINCES[:4], rate=0.2),
             "city": self.pick(["Testville", "Tëst\\ville"], rate=0.2),
@@ -121,12 +126,13 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     transactions = [make.transaction(days, 1500) for _ in range(900)]
 
     files = ["feed_1.jsonl", "feed_10.jsonl", "feed_2.jsonl", "feed 3%20+é=.jsonl", "_feed*4:"]
+    arrival = datetime(2026, 1, 1, 8, 10)
     events = make.numbered(
         [
             make.transaction(["2026-01-01"], 700)
             | {
                 "file_name": draw.choice(files),
-                "arrived_at": datetime(2026, 1, 1, 8, 10) + timedelta(seconds=draw.randrange(4) / 2),
+                "arrived_at": arrival + timedelta(seconds=draw.randrange(4) / 2),
             }
             for _ in range(600)
         ]
@@ -144,8 +150,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         return [header, *broken, *(csv_line(record.values()) for record in records)]
 
     whole = json_line(transaction("whole", "busy"))
+    valid_tokens = (None, "25.00", "25.0", *ODD_TOKENS)
     json_lines = [
-        *(json_line(t) for t in transactions if t["amount"] in (None, "25.00", "25.0", *ODD_TOKENS)),
+        *(json_line(record) for record in transactions if record["amount"] in valid_tokens),
         *("", "  ", "[]", "null", "7", '"text"', "{}", whole[:-9], f"{whole} x", f"{whole}{whole}"),
         *(f"[{whole}]", f"  {whole} ", '{"Amount": 1, "tags": [1], "on": true, "location": null}'),
         whole.replace('"ZAR"', "710").replace('"2025-03-10"', "1741564800").replace("whole", "n"),

@@ -50,7 +50,8 @@ def test_a_day_in_the_life_of_the_warehouse(spark, tmp_path, capsys):
         return cli.main(["--config", settings, "--run-time", "2026-02-03T04:05:06", *words])
 
     assert command("run") == 0
-    assert json.loads((tmp_path / "dq_report").read_text())["run_timestamp"] == "2026-02-03T04:05:06Z"
+    report = json.loads((tmp_path / "dq_report").read_text())
+    assert report["run_timestamp"] == "2026-02-03T04:05:06Z"
 
     # One transaction cannot have the expected distributions, but everything else must be sound.
     assert command("audit") == cli.EXIT_AUDIT_FINDINGS

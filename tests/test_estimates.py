@@ -66,7 +66,8 @@ def test_percentiles_keep_digits_that_a_double_cannot(spark):
             explode(array(1.00, 1234567890123456.78, 9999999999999999.99)) AS amount"""
     )
     found = estimates.amount_percentiles(rows).first()
-    assert (found.p50, found.p99) == (Decimal("1234567890123456.78"), Decimal("9999999999999999.99"))
+    assert found.p50 == Decimal("1234567890123456.78")
+    assert found.p99 == Decimal("9999999999999999.99")
 
 
 def assert_heavy_hitters(found: dict, exact: Counter) -> None:

@@ -133,7 +133,8 @@ def test_ages_and_bands_at_their_edges(spark):
 
 
 def test_percentages_round_half_up(spark):
-    shares = evaluate(spark, measures.percentage(F.lit(1), F.col("value")), [0, 1, 3, 800], "bigint")
+    one_in = measures.percentage(F.lit(1), F.col("value"))
+    shares = evaluate(spark, one_in, [0, 1, 3, 800], "bigint")
     assert shares == {0: None, 1: Decimal("100.00"), 3: Decimal("33.33"), 800: Decimal("0.13")}
 
 

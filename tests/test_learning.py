@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
@@ -137,5 +137,6 @@ def test_planted_takeovers_rank_near_the_top(transactions):
     }
     changed = {name: F.when(planted, new).otherwise(F.col(name)) for name, new in takeover.items()}
     scored = anomalies.score_anomalies(transactions.withColumns(changed))
-    odd, usual = (np.array(scored.where(side).select("anomaly_score").collect()) for side in (planted, ~planted))
+    odd = np.array(scored.where(planted).select("anomaly_score").collect())
+    usual = np.array(scored.where(~planted).select("anomaly_score").collect())
     assert len(odd) > 20 and (odd > usual.T).mean() >= 0.95

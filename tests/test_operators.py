@@ -62,7 +62,8 @@ def test_asof_join_takes_the_latest_strictly_earlier_candidate(rows):
     for timeline in timelines().values():
         offers = [(time, at) for at, _, time, value in timeline if None not in (time, value)]
         for at, _, time, _ in timeline:
-            expected[at] = max((o for o in offers if time is not None and o[0] < time), default=None)
+            earlier = (offer for offer in offers if time is not None and offer[0] < time)
+            expected[at] = max(earlier, default=None)
     found = ordered.asof_join(rows, rows.where("value IS NOT NULL"), ["key"], "time", "id")
     assert by_key(found, "id", "match") == expected
 
@@ -128,7 +129,12 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
     assert by_key(roots, "node", "root") == expected
 
 
-def test_nearest_sources_break_ties_towards_the_smallest(spark):
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"patience": 1}, {"patience": 3, "task_rows": 2}],
+    ids=["passes", "tasks", "too large"],
+)
+def test_nearest_sources_break_ties_towards_the_smallest(spark, limits):
     chain = [(node, f"link {n}") for n in range(10) for node in (n, n + 1)]
     hub = [(node, "hub") for node in (5, 20, 21)]
     apart = [(30, "elsewhere"), (31, "elsewhere")]
@@ -136,4 +142,11 @@ def test_nearest_sources_break_ties_towards_the_smallest(spark):
     sources = constant_rows(spark, [(0,), (10,), (99,)], {"node": "int"})
     expected = {n: min((n, 0), (10 - n, 10)) for n in range(11)}
     expected |= {20: (6, 0), 21: (6, 0), 99: (0, 99)}
-    assert by_key(graph.nearest_sources(memberships, sources), "node", "hops", "source") == expected
+    found = graph.nearest_sources(memberships, sources, **limits)
+    assert by_key(found, "node", "hops", "source") == expected
+
+
+def test_a_very_long_chain_is_followed_to_its_end(spark):
+    chain = spark.range(2000).selectExpr("explode(array(id, id + 1)) AS node", "id AS hub")
+    found = graph.nearest_sources(chain, spark.range(1).toDF("node"), patience=2)
+    assert by_key(found, "node", "hops") == {n: n for n in range(2001)}

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import importlib
 import inspect
 import pkgutil
 from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
 
 import pytest
 
@@ -16,7 +16,7 @@ from tests.support import bag, stated
 QUERIES = {
     name: function
     for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-    for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+    for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
     if list(inspect.signature(function).parameters) == ["spark", "folder"]
 }
 ORDERED = {"volume_by_type", "accounts_by_province", "flagged_vs_clean", "share_of_total"}

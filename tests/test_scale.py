@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators import dedup, ordered
-from tallyloom.operators.relational import lookup_table
+from tallyloom.operators.relational import lookup
 from tallyloom.plans.entities import TRANSACTIONS
 from tallyloom.queries import audits, quality, reports
 from tallyloom.queries.archive import Archive
@@ -21,6 +21,7 @@ ROWS = 120_000
 AS_IF_HUGE = {
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
@@ -42,7 +43,7 @@ def skewed(spark):
 
 
 def _join_totals(rows):
-    return rows.join(lookup_table(rows.groupBy("key").count()), "key", "left")
+    return lookup(rows, rows.groupBy("key").count(), "key", "left")
 
 
 @pytest.mark.parametrize(
@@ -55,7 +56,7 @@ def _join_totals(rows):
         ),
         _join_totals,
     ],
-    ids=["mark_copies", "asof_join", "look_back", "lookup_table"],
+    ids=["mark_copies", "asof_join", "look_back", "lookup"],
 )
 def test_no_task_gets_a_whole_hot_key(spark, skewed, operator):
     with session_conf(spark, AS_IF_HUGE):

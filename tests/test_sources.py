@@ -137,7 +137,8 @@ def test_a_keyed_table_replaces_whole_keys_across_snapshots(spark, tmp_path):
         table.upsert(number, pairs(spark, *rows))
         expected = [row for row in expected if row[0] not in dict(rows)] + rows
         assert bag(table.read()) == bag(expected)
-    assert bag(table.read(pairs(spark, (None, 0), ("a", 0)), through=1)) == bag([(None, 3), ("a", 4)])
+    touched = pairs(spark, (None, 0), ("a", 0))
+    assert bag(table.read(touched, through=1)) == bag([(None, 3), ("a", 4)])
     old = ["snapshot-00000000", "batch-00000001", "batch-00000002"]
     assert [Path(folder).name for folder in table.superseded()] == old
 

@@ -67,7 +67,7 @@ def test_late_repeated_evicted_and_unknown_events(new_job, feed):
         ([first, second], 130, {"t1", "t2"}),
         ([event("t3", "FEE", 5, "10:05", channel=None), second], 125, {"t2", "t3"}),
         ([event("t4", "REVERSAL", 20, "09:00"), event("t1", "FEE", 9, "11:00")], 145, {"t2", "t3"}),
-        ([event("t5", "FEE", 1, "12:00", account_id="A9"), "made-up broken line"], 145, {"t2", "t3"}),
+        ([event("t5", "FEE", 1, "12:00", account_id="A9"), "made-up junk"], 145, {"t2", "t3"}),
     ]
     stamps = []
     for number, (events, expected_balance, expected_recent) in enumerate(steps):
@@ -109,7 +109,8 @@ def test_a_failure_between_the_two_writes_loses_and_doubles_nothing(new_job, fee
         new_job().run()
     assert (balance(new_job()), new_job().read(RecentTransactions).count()) == (150, 0)
 
-    write_jsonl(feed / "2.jsonl", [event("t1", "CREDIT", 50, "10:00"), event("t2", "FEE", 1, "10:00")])
+    more = [event("t1", "CREDIT", 50, "10:00"), event("t2", "FEE", 1, "10:00")]
+    write_jsonl(feed / "2.jsonl", more)
     job = new_job()
     job.run()
     assert (balance(job), job.read(RecentTransactions).count()) == (149, 2)
@@ -197,9 +198,11 @@ def test_the_stream_audit_passes_sound_tables_and_notices_a_cent(file_by_file, m
 
 
 def test_measured_latency_adds_processing_time_to_the_suppliers_delay(spark, awkward):
-    buckets = {r[1]: r[2] for r in stated(awkward, "stream_freshness_buckets")[1] if r[0] == "events"}
+    _, graded = stated(awkward, "stream_freshness_buckets")
+    buckets = {bucket: count for subject, bucket, count, _ in graded if subject == "events"}
     for table in stream_live_latency(spark, awkward).collect():
         assert table.up_to_300 + table.up_to_600 + table.over_600 == sum(buckets.values())
-        assert table.late_on_arrival + table.late_through_processing == table.events - table.up_to_300
+        late = table.late_on_arrival + table.late_through_processing
+        assert late == table.events - table.up_to_300
         assert table.late_through_processing > 0 and table.up_to_300 < buckets["up_to_300"]
         assert not table.target_met

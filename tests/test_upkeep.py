@@ -37,7 +37,8 @@ from tests.support import (
 def extract(spark, folder: Path, day: int, *accounts: dict):
     rows = [{"extract_date": f"2026-01-{day:02d}"} | row for row in accounts]
     delivery = Delivery(write_csv(folder / f"extract-{day}.csv", rows))
-    return stamp_ingestion(delivery.records(spark, account_updates.ACCOUNT_UPDATES.layout), RUN_TIME)
+    records = delivery.records(spark, account_updates.ACCOUNT_UPDATES.layout)
+    return stamp_ingestion(records, RUN_TIME)
 
 
 def test_an_older_or_repeated_extract_never_overwrites_a_newer_one(spark, tmp_path):
@@ -70,6 +71,18 @@ def test_account_keys_are_only_ever_added(spark, tmp_path):
     assert by_key(keys, "account_id", "account_sk") == {"M": 1, "B": 2, "Z": 3, "A": 4}
 
 
+def test_the_dimension_keeps_its_keys_until_a_full_rebuild(spark, tmp_path):
+    warehouse = text_warehouse(spark, tmp_path, accounts=[account("M")])
+    build_silver(warehouse, delivered, through=ACCOUNTS)
+    accounts = warehouse.silver.read(model.SILVER_ACCOUNTS)
+    for day, newcomer, expected in ((2, "B", {"M": 1, "B": 2}), (3, "A", {"B": 1, "M": 2, "A": 3})):
+        gold.publish_dim_accounts(warehouse, accounts)
+        records = extract(spark, tmp_path, day, account(newcomer))
+        accounts = account_updates.merge_account_updates(warehouse, records)
+        dimension = account_updates.refresh_dim_accounts(warehouse, accounts)
+        assert by_key(dimension, "account_id", "account_sk") == expected
+
+
 def test_orphans_are_released_once(spark, tmp_path):
     orphans = [
         transaction("T1", "A2"),
