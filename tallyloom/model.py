@@ -115,6 +115,9 @@ ORIGIN = {"line_no": "bigint", "file_name": "string"}
 PARSING = {"malformed": "boolean", "raw_line": "string"}
 INGESTION = {"ingestion_timestamp": "timestamp"}
 
+# What the rules found in a record, kept with it in silver or in the quarantine.
+FINDINGS = {"issues": "string", "has_copies": "boolean"}
+
 BRONZE_CUSTOMERS = Table("customers", ORIGIN | CUSTOMER_FIELDS | PARSING | INGESTION)
 BRONZE_ACCOUNTS = Table("accounts", ORIGIN | ACCOUNT_FIELDS | PARSING | INGESTION)
 BRONZE_TRANSACTIONS = Table("transactions", ORIGIN | TRANSACTION_FIELDS | PARSING | INGESTION)
@@ -127,7 +130,7 @@ QUARANTINE = Table(
         "reasons": "string",
         "outcome": "string",
         "handling_action": "string",
-        "has_copies": "boolean",
+        **FINDINGS,
         "malformed": "boolean",
         "raw_record": "string",
         **INGESTION,
@@ -137,7 +140,10 @@ QUARANTINE = Table(
 
 # Silver: typed, deduplicated and linked.
 
-SILVER_CUSTOMERS = Table("customers", CUSTOMER_FIELDS | {"dob": "date", "risk_score": "int"})
+SILVER_CUSTOMERS = Table(
+    "customers",
+    {**CUSTOMER_FIELDS, "dob": "date", "risk_score": "int", "line_no": "bigint", **FINDINGS},
+)
 SILVER_ACCOUNTS = Table(
     "accounts",
     {
@@ -148,6 +154,7 @@ SILVER_ACCOUNTS = Table(
         "last_activity_date": "date",
         "extract_date": "date",
         "line_no": "bigint",
+        **FINDINGS,
     },
 )
 SILVER_TRANSACTIONS = Table(
@@ -172,6 +179,7 @@ SILVER_TRANSACTIONS = Table(
         "retry_flag": "boolean",
         "dq_flag": "string",
         "line_no": "bigint",
+        **FINDINGS,
         **INGESTION,
     },
 )
@@ -188,7 +196,6 @@ ISSUE_SUMMARY = Table(
         "handling_action": "string",
         "records_in_output": "bigint",
     },
-    partition_by="source_table",
 )
 
 # Gold: the published star schema.

@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from tallyloom.functions.measures import percentage
 from tallyloom.model import ddl
 
+MAX_BROADCAST_BYTES = 64 << 20
+
+# What a row of a few columns takes in a broadcast table, beside its text.
+_ROW_OVERHEAD = 64
+
 
 def any_of(conditions: Iterable[str]) -> str:
     """SQL for whether one of the conditions holds; false if there are none."""
@@ -74,6 +79,19 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return rows.join(lookup_table(table, key), key, how)
 
 
+def fits_in_broadcast(stored: DataFrame) -> bool:
+    """Whether stored rows are small enough to send to every executor, by measuring them.
+
+    Spark's own estimate only trusts files of a few megabytes, and by the time that it has measured
+    a larger side, it has shuffled the other one as well.
+    """
+    if stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    texts = (name for name, kind in stored.dtypes if kind == "string")
+    row_bytes = " + ".join([str(_ROW_OVERHEAD), *(f"nvl(octet_length({t}), 0)" for t in texts)])
+    return (stored.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def without_known(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys a much larger ``history`` lacks.
 

@@ -1,18 +1,18 @@
 """Judging bronze records by the rules: which are loaded, which are excluded, and why.
 
 An *assessed* row has the typed and the delivered values of its record, one boolean column for each
-rule, its ``dq_flag``, and whether it is ``excluded``.
+rule, its ``issues`` and ``dq_flag``, and whether it is ``excluded``.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom import model
-from tallyloom.functions.measures import percentage
 from tallyloom.functions.text import literal
 from tallyloom.operators.dedup import mark_copies, winning_copies
 from tallyloom.operators.relational import derive
@@ -54,8 +54,23 @@ class Assessor:
 
     def assess_singly(self, records: DataFrame, parents: DataFrame | None = None) -> DataFrame:
         """Every record, assessed as if no other had its key."""
-        alone = derive(self.inspect(records), {"has_copies": "false", "is_extra_copy": "false"})
-        return self.decide(self.link(alone, parents))
+        alone = derive(records, {"has_copies": "false", "is_extra_copy": "false"})
+        return self.assess_marked(alone, parents)
+
+    def assess_marked(self, records: DataFrame, parents: DataFrame | None = None) -> DataFrame:
+        """Records that already tell ``has_copies`` and ``is_extra_copy``, assessed."""
+        # Besides counting for listeners, the observation divides the plan as a shuffle would.
+        # Without it Spark pushes filters below the typing, parses each value again for every check,
+        # and generates one method that is too large for the JVM to compile.
+        counted = F.count("*").alias("records")
+        inspected = self.inspect(records).observe(f"{self.entity.name}-{uuid4().hex}", counted)
+        return self.decide(self.link(inspected, parents))
+
+    def copies(self, records: DataFrame) -> DataFrame:
+        """The ``line_no`` of each record whose key repeats, and whether it ``is_extra_copy``."""
+        entity = self.entity
+        marked = mark_copies(entity.conform(records, self.book), entity.key, entity.preference)
+        return marked.where("has_copies").select("line_no", "is_extra_copy")
 
     def inspect(self, records: DataFrame) -> DataFrame:
         """Type the records and check their own values, before any shuffle has to carry them."""
@@ -81,7 +96,11 @@ class Assessor:
             issues[rule.column] = " AND ".join([found, *undecided])
             if rule.exclusive and rule.excludes:
                 undecided.append(f"NOT {found}")
-        verdict = {"excluded": self.rules.excluded(), "dq_flag": self.rules.dq_flag()}
+        verdict = {
+            "issues": self.rules.issues(),
+            "dq_flag": self.rules.dq_flag(),
+            "excluded": self.rules.excluded(),
+        }
         return derive(derive(rows, issues), verdict)
 
     def loaded(self, assessed: DataFrame) -> DataFrame:
@@ -109,28 +128,3 @@ class Assessor:
             "raw_record": self.raw_record(),
         }
         return as_table(assessed.where("excluded"), model.QUARANTINE, description)
-
-    def issue_summary(self, assessed: DataFrame) -> DataFrame:
-        """One row per issue that occurs: how many rows have it, and how many of those are loaded.
-
-        An extra copy is never loaded, so that issue counts the loaded rows that had copies.
-        """
-        entries = [
-            f"""struct(
-                {literal(rule.issue_type)} AS issue_type,
-                {literal(rule.handling_action)} AS handling_action,
-                count_if({rule.column}) AS records_affected,
-                count_if({cohort} AND NOT excluded) AS records_in_output)"""
-            for rule in self.rules.active
-            for cohort in ["has_copies" if rule.check == "extra_copy" else rule.column]
-            if rule.check != "has_copies"
-        ]
-        affected = F.col("records_affected")
-        summary = (
-            assessed.selectExpr("count(*) AS raw_rows", f"array({', '.join(entries)}) AS issues")
-            .select("raw_rows", F.inline("issues"))
-            .where(affected > 0)
-            .withColumn("source_table", F.lit(self.entity.name))
-            .withColumn("percentage_of_total", percentage(affected, F.col("raw_rows")))
-        )
-        return as_table(summary, model.ISSUE_SUMMARY)

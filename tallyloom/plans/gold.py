@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom import model
 from tallyloom.functions.calendar import age_band, age_in_mean_years
 from tallyloom.operators.keys import sequence_key, unique_hash_key
-from tallyloom.operators.relational import align_schema, constant_rows
+from tallyloom.operators.relational import align_schema, constant_rows, fits_in_broadcast
 from tallyloom.plans.warehouse import Warehouse
 from tallyloom.quality.rules import RuleBook
 from tallyloom.session import concurrently
@@ -83,11 +83,13 @@ def with_known_owners(accounts: DataFrame, customers: DataFrame) -> DataFrame:
 def resolve_keys(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Add ``account_sk``, ``customer_id`` and ``customer_sk`` from the dimensions, null if absent.
 
-    The dimensions are joined to each other first, so the transactions are joined only once.
+    The stored dimensions are joined to each other first, so the transactions are joined only once.
     """
     keys = accounts.select("account_id", "account_sk", "customer_id").join(
         customers.select("customer_id", "customer_sk"), "customer_id", "left"
     )
+    if fits_in_broadcast(accounts.select("account_id", "customer_id")):
+        keys = F.broadcast(keys)
     return transactions.drop("customer_id").join(keys, "account_id", "left")
 
 

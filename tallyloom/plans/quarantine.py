@@ -26,7 +26,7 @@ def as_records(held: DataFrame, entity: Entity) -> DataFrame:
     fields = F.from_json(F.expr("IF(malformed, NULL, raw_record)"), model.ddl(entity.layout.fields))
     raw_line = F.expr("IF(malformed, raw_record, NULL)")
     restored = held.withColumns({"_fields": fields, "raw_line": raw_line})
-    return restored.select(*held.columns, "_fields.*", "raw_line")
+    return restored.select(*held.drop("issues").columns, "_fields.*", "raw_line")
 
 
 def release_orphans(warehouse: Warehouse) -> DataFrame:
@@ -41,8 +41,8 @@ def release_orphans(warehouse: Warehouse) -> DataFrame:
         F.col("reasons").isin(orphan_issues) & (F.col("outcome") == "quarantine")
     )
     records = as_records(candidates, TRANSACTIONS).withColumn("is_extra_copy", F.lit(False))
-    linked = assessor.link(assessor.inspect(records), silver.read(model.ACCOUNT_CUSTOMER_LINK))
-    released = materialize(assessor.loaded(assessor.decide(linked)), "released")
+    assessed = assessor.assess_marked(records, silver.read(model.ACCOUNT_CUSTOMER_LINK))
+    released = materialize(assessor.loaded(assessed), "released")
 
     silver.append_new(model.SILVER_TRANSACTIONS, released, "transaction_id")
     releases = candidates.join(released, "line_no", "left_semi").withColumns(

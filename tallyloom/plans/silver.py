@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import ExitStack
 from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom import model
-from tallyloom.plans.entities import ACCOUNTS, ENTITIES, TRANSACTIONS, Entity
+from tallyloom.operators.relational import fits_in_broadcast, union_all
+from tallyloom.plans.entities import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS, Entity
 from tallyloom.plans.warehouse import Warehouse
+from tallyloom.quality.summary import issue_summary
 from tallyloom.session import background
+from tallyloom.sources.scratch import materialize
 
 RecordReader = Callable[[Warehouse, Entity], DataFrame]
 
@@ -33,29 +34,57 @@ def build_silver(
     """Replace the silver tables, the quarantine and the issue summary.
 
     Customers come first, then accounts, then transactions, each checked against the stored table
-    before it, so that exclusions carry over. ``through`` stops after an earlier one. Each entity
-    is assessed once for all its outputs, so every record lands in exactly one place.
+    before it, so that exclusions carry over. ``through`` stops after an earlier one.
+
+    Copies are settled beforehand on a few narrow columns, and joined back by line number. Whole
+    records are therefore never shuffled by their key, and nothing needs to be cached.
     """
-    silver = warehouse.silver
+    entities = ENTITIES[: ENTITIES.index(through) + 1]
     parents = None
-    with ExitStack() as caches, background(warehouse.spark) as start:
-        for entity in ENTITIES[: ENTITIES.index(through) + 1]:
-            assessor = warehouse.assessor(entity)
-            assessed = assessor.compact(assessor.assess(read(warehouse, entity), parents))
-            caches.callback(assessed.persist(StorageLevel.DISK_ONLY).unpersist)
-            parents = silver.write(entity.silver, assessor.loaded(assessed))
-            start(partial(_write_quarantine, warehouse, assessor, assessed))
-            start(partial(_write_issue_summary, warehouse, assessor, assessed))
-            if entity is ACCOUNTS:
-                parents = account_owners(parents)
-                start(partial(silver.write, model.ACCOUNT_CUSTOMER_LINK, parents))
-
-
-def _write_quarantine(warehouse: Warehouse, assessor: Assessor, assessed: DataFrame) -> None:
-    rows = assessor.quarantined(assessed)
-    warehouse.bronze.replace_partition(model.QUARANTINE, assessor.entity.name, rows)
-
-
-def _write_issue_summary(warehouse: Warehouse, assessor: Assessor, assessed: DataFrame) -> None:
-    rows = assessor.issue_summary(assessed)
-    warehouse.silver.replace_partition(model.ISSUE_SUMMARY, assessor.entity.name, rows)
+    with background(warehouse.spark) as start:
+        marking = [start(partial(_with_copies_marked, warehouse, e, read)) for e in entities]
+        for entity, marked in zip(entities, marking, strict=True):
+            assessor, records = warehouse.assessor(entity), marked.result()
+            loaded = assessor.loaded(assessor.assess_marked(records, parents))
+            stored = warehouse.silver.write(entity.silver, loaded)
+            start(partial(_quarantine_the_rest, warehouse, entity, records, parents))
+            if entity is CUSTOMERS:
+                parents = stored
+            elif entity is ACCOUNTS:
+                owners = account_owners(stored)
+                start(partial(warehouse.silver.write, model.ACCOUNT_CUSTOMER_LINK, owners))
+                parents = F.broadcast(owners) if fits_in_broadcast(owners) else owners
+
+    verdicts = union_all(_stored_verdicts(warehouse, entity) for entity in entities)
+    warehouse.silver.write(model.ISSUE_SUMMARY, issue_summary(verdicts, warehouse.settings.rules))
+
+
+def _with_copies_marked(warehouse: Warehouse, entity: Entity, read: RecordReader) -> DataFrame:
+    records = read(warehouse, entity)
+    copies = materialize(warehouse.assessor(entity).copies(records), "copies")
+    return records.join(copies, "line_no", "left").selectExpr(
+        "* EXCEPT (is_extra_copy)",
+        "is_extra_copy IS NOT NULL AS has_copies",
+        "is_extra_copy IS TRUE AS is_extra_copy",
+    )
+
+
+def _quarantine_the_rest(
+    warehouse: Warehouse, entity: Entity, records: DataFrame, parents: DataFrame | None
+) -> None:
+    """Explain the lines that stored silver lacks. Only those are typed a second time."""
+    assessor = warehouse.assessor(entity)
+    lines = records.select("line_no")
+    missing = lines.join(warehouse.silver.read(entity.silver), "line_no", "left_anti")
+    rest = records.join(materialize(missing, "excluded"), "line_no", "left_semi")
+    rows = assessor.quarantined(assessor.assess_marked(rest, parents))
+    warehouse.bronze.replace_partition(model.QUARANTINE, entity.name, rows)
+
+
+def _stored_verdicts(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    held = warehouse.bronze.read(model.QUARANTINE).where(F.col("source_table") == entity.name)
+    fates = {"false": warehouse.silver.read(entity.silver), "true": held}
+    return union_all(
+        rows.selectExpr(f"'{entity.name}' AS source_table", *model.FINDINGS, f"{fate} AS excluded")
+        for fate, rows in fates.items()
+    )

@@ -12,7 +12,7 @@ from tallyloom.operators.relational import flatten_struct, union_all
 from tallyloom.plans.bronze import load_bronze
 from tallyloom.plans.entities import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS
 from tallyloom.queries.archive import Archive
-from tallyloom.sources.deliveries import Form, Layout, restore_files
+from tallyloom.sources.deliveries import Form, Layout, restore_files, spread
 from tallyloom.sources.json_lines import schema_drift
 
 
@@ -55,7 +55,8 @@ def scan_jsonl(spark: SparkSession, folder: str) -> DataFrame:
 
 def jsonl_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per transaction file, which keys appear, vanish or change their JSON type."""
-    return schema_drift(Archive(spark, folder).table("transaction_lines"), model.TRANSACTION_FIELDS)
+    lines = spread(Archive(spark, folder).table("transaction_lines"))
+    return schema_drift(lines, model.TRANSACTION_FIELDS)
 
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:

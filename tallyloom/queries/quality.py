@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom import model
 from tallyloom.operators.relational import union_all
@@ -13,15 +14,14 @@ from tallyloom.plans.gold import build_gold
 from tallyloom.plans.report import read_report_counts, write_report
 from tallyloom.plans.silver import build_silver
 from tallyloom.quality import profile
+from tallyloom.quality.summary import VERDICT_COLUMNS, issue_summary
 from tallyloom.queries.archive import Archive
 
 
 def dq_transaction_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw transaction with all its issues."""
-    archive = Archive(spark, folder)
-    issues = archive.warehouse.assessor(TRANSACTIONS).rules.issues()
-    assessed = archive.assessed(TRANSACTIONS)
-    return assessed.selectExpr("line_no", "transaction_id", f"{issues} AS issues")
+    assessed = Archive(spark, folder).assessed(TRANSACTIONS)
+    return assessed.select("line_no", "transaction_id", "issues")
 
 
 def dq_route_by_rule_set(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,8 +46,11 @@ def dq_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def dq_issue_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each kind of issue: the rows affected, their handling, and how many were still loaded."""
     archive = Archive(spark, folder)
-    warehouse = archive.warehouse
-    return union_all(warehouse.assessor(e).issue_summary(archive.assessed(e)) for e in ENTITIES)
+    verdicts = union_all(
+        archive.assessed(e).withColumn("source_table", F.lit(e.name)).select(*VERDICT_COLUMNS)
+        for e in ENTITIES
+    )
+    return issue_summary(verdicts, archive.settings.rules)
 
 
 def dq_report(spark: SparkSession, folder: str) -> DataFrame:

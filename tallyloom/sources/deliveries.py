@@ -19,6 +19,7 @@ from tallyloom import model
 from tallyloom.operators.keys import position_in_partition
 from tallyloom.operators.relational import align_schema, constant_rows
 from tallyloom.sources.csv_lines import parse_csv_lines, require_header
+from tallyloom.sources.files import StoragePath
 from tallyloom.sources.json_lines import parse_json_lines
 
 LINE_COLUMNS = model.ORIGIN | {"line": "string"}
@@ -27,6 +28,10 @@ LINE_COLUMNS = model.ORIGIN | {"line": "string"}
 POSITION_BITS = 40
 _MAX_FILES = 1 << (63 - POSITION_BITS)
 
+# An extra shuffle pays if it gives this many times the tasks, each with this much input.
+_WORTHWHILE_GAIN = 4
+_LEAST_TASK_BYTES = 256 << 10
+
 
 class Form(StrEnum):
     TEXT = "text"
@@ -93,7 +98,7 @@ class Delivery:
     def _archive(
         self, spark: SparkSession, columns: Mapping[str, str], only: Sequence[str] | None
     ) -> DataFrame:
-        rows = spark.read.schema(model.ddl(columns)).parquet(self.path)
+        rows = spread(spark.read.schema(model.ddl(columns)).parquet(self.path))
         return rows if only is None else rows.where(F.col("file_name").isin(list(only)))
 
     def _text_files(self, spark: SparkSession) -> dict[str, str]:
@@ -124,6 +129,21 @@ class Delivery:
         return layout.parse(ranked, header)
 
 
+def spread(archive: DataFrame) -> DataFrame:
+    """Share out an archive that has too few row groups to keep the cores busy. Large ones don't."""
+    spark = archive.sparkSession
+    files, cores = archive.inputFiles(), spark.sparkContext.defaultParallelism
+    if len(files) * _WORTHWHILE_GAIN > cores:
+        return archive
+    size = sum(StoragePath(spark, unquote(uri)).size() for uri in files)
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    if tasks < _WORTHWHILE_GAIN:
+        return archive
+    # This reads no column, only the files' own row counts.
+    busy = len(archive.select(position_in_partition().alias("at")).where("at = 0").collect())
+    return archive.repartition(tasks, "line_no") if busy * _WORTHWHILE_GAIN <= tasks else archive
+
+
 def number_lines(text: DataFrame) -> DataFrame:
     """Add ``line_no`` and ``file_name`` to a text scan whose metadata is selected as ``file``.
 

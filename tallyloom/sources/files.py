@@ -29,6 +29,9 @@ class StoragePath:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
+    def size(self) -> int:
+        return self._system.getFileStatus(self._path).getLen()
+
     def modified_millis(self) -> int:
         return self._system.getFileStatus(self._path).getModificationTime()
 

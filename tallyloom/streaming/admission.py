@@ -52,12 +52,9 @@ class Admission:
         key = TRANSACTIONS.key
         ids = records.selectExpr(f"{normalize_text(key)} AS {key}").distinct()
         repeats = earlier.select(key).join(ids, key, "left_semi")
-        # Invalid copies rank last instead of being filtered out first. Spark would push that filter
-        # below the typing, and parse each value again for every check.
-        first = dedup_earliest(self._check(records), [key], ["excluded", *EVENT_ORDER])
+        first = dedup_earliest(self._check(records).where("NOT excluded"), [key], EVENT_ORDER)
         details = {**TRANSACTIONS.details, "ingestion_timestamp": "current_timestamp()"}
-        new = first.where("NOT excluded").join(repeats, key, "left_anti")
-        return as_table(new, ACCEPTED_EVENTS, details)
+        return as_table(first.join(repeats, key, "left_anti"), ACCEPTED_EVENTS, details)
 
     def refused(self, records: DataFrame, accepted: DataFrame) -> DataFrame:
         """Every other event, once, with its first reason and all that was delivered."""
