@@ -11,8 +11,8 @@ from datetime import date
 
 from tallyloom import model
 from tallyloom.plans import account_updates, gold, history, monthly_fact, run, wide
-from tallyloom.plans.bronze import delivered, load_bronze, stamp_ingestion
-from tallyloom.plans.entities import ACCOUNTS
+from tallyloom.plans.bronze import load_bronze, stamp_ingestion
+from tallyloom.plans.entities import ACCOUNTS, CUSTOMERS
 from tallyloom.plans.incremental import IncrementalLoad
 from tallyloom.plans.quarantine import release_orphans
 from tallyloom.plans.reconciliation import audit_warehouse
@@ -66,7 +66,8 @@ def _stream(warehouse: Warehouse) -> None:
 
 def _load_new_files(warehouse: Warehouse) -> None:
     """Merge the transaction files not loaded before into silver, and publish the star."""
-    build_silver(warehouse, read=delivered, through=ACCOUNTS)
+    load_bronze(warehouse, (CUSTOMERS, ACCOUNTS))
+    build_silver(warehouse, through=ACCOUNTS)
     load = IncrementalLoad(warehouse)
     log.info("Loaded %d new files", len(load.load()))
     dimensions = map(warehouse.silver.read, (model.SILVER_CUSTOMERS, model.SILVER_ACCOUNTS))

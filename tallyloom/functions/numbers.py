@@ -10,18 +10,15 @@ _FIXED_POINT = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 _DECIMAL = _FIXED_POINT + r"(?:[eE][+-]?[0-9]+)?"
 
 
-def _cast_if(text: str, pattern: str, kind: str) -> str:
-    return f"IF({matches(text, pattern)}, try_cast({text} AS {kind}), NULL)"
-
-
 def parse_integer(text: str) -> str:
     """An optional sign and digits as a 32-bit integer."""
-    return _cast_if(text, _INTEGER, "int")
+    return f"IF({matches(text, _INTEGER)}, try_cast({text} AS int), NULL)"
 
 
 def parse_double(text: str) -> str:
-    """A decimal number as a double. Words that a cast would accept, such as NaN, give null."""
-    return _cast_if(text, _DECIMAL, "double")
+    """A decimal number as a finite double. Words that a cast accepts, such as NaN, give null."""
+    value = f"try_cast({text} AS double)"
+    return f"IF({matches(text, _DECIMAL)} AND abs({value}) < double('inf'), {value}, NULL)"
 
 
 def parse_money(text: str) -> str:

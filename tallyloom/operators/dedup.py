@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.relational import lookup
+from tallyloom.operators.relational import lookup, reshuffled
 
 _MAP_SIDE_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 _SALTS = 1024
@@ -32,7 +32,8 @@ def top_n(
 
     if n >= int(rows.sparkSession.conf.get(_MAP_SIDE_LIMIT)):
         rows = first_of(rows, [*keys, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))])
-    ranked = first_of(rows, keys)
+    # After a join on the keys Spark would plan no shuffle, and so no limit before it either.
+    ranked = first_of(rows, [reshuffled(key) for key in keys])
     return ranked.withColumnRenamed("_position", rank) if rank else ranked.drop("_position")
 
 

@@ -63,15 +63,19 @@ def flatten_struct(rows: DataFrame, *structs: str) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
+def reshuffled(key: str) -> Column:
+    """An expression that equals a key, but hides from Spark that rows are grouped by it already."""
+    return F.greatest(key, key)
+
+
 def lookup_table(rows: DataFrame, key: str) -> DataFrame:
     """Prepare computed rows, one per key, to be joined to a table in which one key may dominate.
 
     Spark broadcasts them if they are few, and otherwise splits a hot key over many tasks. It can
-    only split when both sides come straight from a shuffle, and it skips that shuffle for rows that
-    were just grouped by the key. An expression that equals the key hides the grouping from it.
-    Stored tables don't need this.
+    only split when both sides come straight from a shuffle, and it would skip that shuffle for rows
+    that were just grouped by the key. Stored tables don't need this.
     """
-    return rows.withColumn(key, F.greatest(key, key))
+    return rows.withColumn(key, reshuffled(key))
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -54,12 +54,11 @@ def merge_account_updates(warehouse: Warehouse, records: DataFrame) -> DataFrame
     silver = warehouse.silver
     assessor = _assessor(warehouse.settings.rules)
     assessed = assessor.assess_singly(records, silver.read(model.SILVER_CUSTOMERS))
-    updates = materialize(assessor.loaded(assessed), "account-updates")
+    updates = materialize(_newest(assessor.loaded(assessed)), "account-updates")
     stored = silver.read(model.SILVER_ACCOUNTS)
 
     contested = stored.join(updates, "account_id", "left_semi").unionByName(updates)
-    newest = dedup_latest(contested, ["account_id"], ["extract_date", "line_no"])
-    merged = stored.join(updates, "account_id", "left_anti").unionByName(newest)
+    merged = stored.join(updates, "account_id", "left_anti").unionByName(_newest(contested))
 
     def store_accounts() -> None:
         accounts = silver.rewrite(model.SILVER_ACCOUNTS, merged)
@@ -73,6 +72,10 @@ def merge_account_updates(warehouse: Warehouse, records: DataFrame) -> DataFrame
     return silver.read(model.SILVER_ACCOUNTS)
 
 
+def _newest(states: DataFrame) -> DataFrame:
+    return dedup_latest(states, ["account_id"], ["extract_date", "line_no"])
+
+
 def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each account of ``after`` with its ``change_kind``: inserted, updated or unchanged."""
     state = F.struct(*model.ACCOUNT_FIELDS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from tallyloom.plans.entities import ENTITIES, Entity
 from tallyloom.plans.warehouse import Warehouse
 from tallyloom.session import concurrently
+from tallyloom.sources.deliveries import Form
+from tallyloom.sources.scratch import materialize
 
 
 def stamp_ingestion(records: DataFrame, run_time: datetime) -> DataFrame:
@@ -18,16 +21,26 @@ def stamp_ingestion(records: DataFrame, run_time: datetime) -> DataFrame:
     return records.withColumn("ingestion_timestamp", F.lit(run_time))
 
 
-def delivered(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    """An entity's bronze rows, read straight from its delivery."""
-    records = warehouse.settings.deliveries[entity.name].records(warehouse.spark, entity.layout)
-    return stamp_ingestion(records, warehouse.settings.run_time)
+def load_bronze(warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES) -> None:
+    """Replace the bronze tables by the current deliveries. Each file is read once."""
 
+    def load(entity: Entity) -> None:
+        warehouse.bronze.write(entity.bronze, _incoming(warehouse, entity))
 
-def load_bronze(warehouse: Warehouse) -> None:
-    """Replace the three bronze tables by the current deliveries. Each file is read once."""
+    concurrently(warehouse.spark, *(partial(load, entity) for entity in entities))
 
-    def load(entity: Entity) -> None:
-        warehouse.bronze.write(entity.bronze, delivered(warehouse, entity))
 
-    concurrently(warehouse.spark, *(partial(load, entity) for entity in ENTITIES))
+def delivered(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    """An entity's bronze rows straight from its delivery, for jobs that keep no bronze table.
+
+    The line numbers of text depend on how Spark splits its files, which can change when executors
+    come and go. Text is therefore read once, into a working table.
+    """
+    records = _incoming(warehouse, entity)
+    is_text = warehouse.settings.deliveries[entity.name].form is Form.TEXT
+    return materialize(records, entity.name) if is_text else records
+
+
+def _incoming(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    records = warehouse.settings.deliveries[entity.name].records(warehouse.spark, entity.layout)
+    return stamp_ingestion(records, warehouse.settings.run_time)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from tallyloom import model
@@ -12,6 +11,7 @@ from tallyloom.plans.entities import TRANSACTIONS
 from tallyloom.plans.warehouse import Warehouse
 from tallyloom.quality.checks import raw
 from tallyloom.sources.layers import as_table
+from tallyloom.sources.scratch import materialize
 from tallyloom.sources.versioned import AppendTable, KeyedTable
 
 _FILES = model.Table("loaded_files", {"file_name": "string"})
@@ -86,7 +86,7 @@ class IncrementalLoad:
         contenders = arrivals.unionByName(incumbents, allowMissingColumns=True)
         assessor = warehouse.assessor(TRANSACTIONS)
         owners = warehouse.silver.read(model.ACCOUNT_CUSTOMER_LINK)
-        assessed = assessor.compact(assessor.assess(contenders, owners))
+        assessed = materialize(assessor.compact(assessor.assess(contenders, owners)), "load")
 
         refused = assessor.quarantined(assessed.where("already_quarantined IS NOT TRUE"))
         fields = ", ".join(map(raw, model.TRANSACTION_FIELDS))
@@ -95,9 +95,5 @@ class IncrementalLoad:
             _WINNERS,
             {**TRANSACTIONS.details, "record": f"struct({fields})"},
         )
-        assessed.persist(StorageLevel.DISK_ONLY)
-        try:
-            self.quarantine.append(number, refused)
-            self.winners.upsert(number, winners)
-        finally:
-            assessed.unpersist()
+        self.quarantine.append(number, refused)
+        self.winners.upsert(number, winners)

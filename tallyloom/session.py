@@ -15,17 +15,14 @@ Action = Callable[[], Any]
 _MAX_CONCURRENT_ACTIONS = 16
 
 _JOB_DEFAULTS = {
-    # Split a hot join key early, also if the next step groups by it or the result is cached.
+    # Split a hot join key early, also if the next step groups by it.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Spare the transactions a shuffle or a sort when a join's other side is measured to be small.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "48m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Cached rows are mostly unique ids, for which building dictionaries is slow and gains nothing.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 _NEW_SESSION_DEFAULTS = {

@@ -2,34 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyloom.functions.text import matches
-from tallyloom.model import ddl
 
 # A field is enclosed in quotes, with any quote inside it doubled, or else it holds no comma.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 
-def parse_csv_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
-    """Replace the column ``line`` by the fields that ``header`` names, exactly as delivered.
+def column_names(header: str) -> list[str]:
+    return next(csv.reader([header]))
+
+
+def parse_csv_lines(lines: DataFrame, header: str) -> DataFrame:
+    """Replace the column ``line`` by the fields that the ``header`` line names, as delivered.
 
     Blank lines and header lines are no records. An empty field is null. A record with another
     number of fields is ``malformed``: its fields are null and ``raw_line`` keeps its text.
     """
-    line = F.col("line")
-    complete = F.expr(matches("line", f"{_FIELD}(?:,{_FIELD}){{{len(header) - 1}}}"))
-    malformed = F.col("malformed")
-    fields = F.from_csv(
-        F.when(~malformed, line), ddl(dict.fromkeys(header, "string")), {"escape": '"'}
-    )
+    names = column_names(header)
+    line, malformed = F.col("line"), F.col("malformed")
+    complete = F.expr(matches("line", f"{_FIELD}(?:,{_FIELD}){{{len(names) - 1}}}"))
+    schema = StructType([StructField(name, StringType()) for name in names]).json()
     return (
-        lines.where((F.trim(line) != "") & ~_is_header(header))
+        lines.where((F.trim(line) != "") & (line != header))
         .withColumn("malformed", ~complete)
-        .withColumn("_fields", fields)
+        .withColumn("_fields", F.from_csv(F.when(~malformed, line), schema, {"escape": '"'}))
         .select(
             *(name for name in lines.columns if name != "line"),
             "_fields.*",
@@ -39,14 +41,11 @@ def parse_csv_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     )
 
 
-def require_header(lines: DataFrame, header: Sequence[str]) -> DataFrame:
+def require_header(lines: DataFrame, header: str) -> DataFrame:
     """Fail on a line that names the columns differently, rather than misread the lines after it."""
-    names = F.split(F.translate("line", '"', ""), ",")
-    mostly_names = F.size(F.array_intersect(names, F.lit(list(header)))) > len(header) / 2
-    differs = F.col("line").contains(header[0]) & ~_is_header(header) & mostly_names
+    names, line = column_names(header), F.col("line")
+    pieces = F.split(F.translate(line, '"', ""), ",")
+    mostly_names = F.size(F.array_intersect(pieces, F.lit(names))) > len(names) / 2
+    differs = line.contains(names[0]) & (line != header) & mostly_names
     failure = F.raise_error(F.concat("file_name", F.lit(" has another header than the first file")))
-    return lines.withColumn("line", F.when(differs, failure).otherwise(F.col("line")))
-
-
-def _is_header(header: Sequence[str]) -> Column:
-    return F.col("line").isin(",".join(header), ",".join(f'"{name}"' for name in header))
+    return lines.withColumn("line", F.when(differs, failure).otherwise(line))

@@ -6,7 +6,6 @@ Every form gives the same records: ``line_no`` (the position in delivery order,
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyloom import model
 from tallyloom.operators.keys import position_in_partition
 from tallyloom.operators.relational import align_schema, constant_rows
-from tallyloom.sources.csv_lines import parse_csv_lines, require_header
+from tallyloom.sources.csv_lines import column_names, parse_csv_lines, require_header
 from tallyloom.sources.files import StoragePath
 from tallyloom.sources.json_lines import parse_json_lines
 
@@ -53,9 +52,10 @@ class Layout:
     def record_columns(self) -> dict[str, str]:
         return {**model.ORIGIN, **self.fields, **model.PARSING}
 
-    def parse(self, lines: DataFrame, header: Sequence[str] = ()) -> DataFrame:
+    def parse(self, lines: DataFrame, header: str | None = None) -> DataFrame:
+        """Records from lines. Without a ``header``, CSV fields come in their declared order."""
         if self.is_csv:
-            return parse_csv_lines(lines, header or list(self.fields))
+            return parse_csv_lines(lines, header or ",".join(self.fields))
         return parse_json_lines(lines, self.fields, model.TOKEN_FIELDS)
 
 
@@ -120,7 +120,7 @@ class Delivery:
         )
         text = spark.read.text(self.path if only is None else [files[name] for name in names])
         lines = number_lines(text.selectExpr("value", "_metadata AS file"))
-        header = _csv_header(spark, files[names[0]], layout) if layout.is_csv and names else []
+        header = _csv_header(spark, files[names[0]], layout) if layout.is_csv and names else None
         if header:
             lines = require_header(lines, header)
         ranked = lines.join(F.broadcast(ranks), "file_name", "left").withColumn(
@@ -130,7 +130,7 @@ class Delivery:
 
 
 def spread(archive: DataFrame) -> DataFrame:
-    """Share out an archive that has too few row groups to keep the cores busy. Large ones don't."""
+    """Share out an archive if it has too few row groups to keep the cores busy."""
     spark = archive.sparkSession
     files, cores = archive.inputFiles(), spark.sparkContext.defaultParallelism
     if len(files) * _WORTHWHILE_GAIN > cores:
@@ -173,8 +173,7 @@ def restore_files(lines: DataFrame, path: str) -> Delivery:
     return Delivery(path)
 
 
-def _csv_header(spark: SparkSession, path: str, layout: Layout) -> list[str]:
-    """The columns that a file names, or the declared ones if its first line is not a header."""
-    first = spark.read.text(path).where("trim(value) != ''").take(1)
-    header = next(csv.reader(row.value for row in first), [])
-    return header if set(header) & set(layout.fields) else list(layout.fields)
+def _csv_header(spark: SparkSession, path: str, layout: Layout) -> str | None:
+    """A file's first line, if that names any of the extract's columns."""
+    first = spark.read.text(path).where("trim(value) != ''").first()
+    return first.value if first and set(column_names(first.value)) & set(layout.fields) else None

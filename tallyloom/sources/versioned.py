@@ -104,7 +104,7 @@ class AppendTable(BatchedTable):
 class KeyedTable(BatchedTable):
     """A table in which each batch replaces the rows of the keys that it touches.
 
-    A batch writes only those keys, so its cost follows the batch and not the table. Every
+    A batch scans the table for those keys, but shuffles and writes only them. Every
     ``snapshot_every`` batches the whole table is written as one folder, which bounds the work of
     reading. A key may have several rows, but not so many that they strain one task.
     """

@@ -32,6 +32,15 @@ REFUSED_EVENTS = model.Table(
 )
 
 
+def named_in(records: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key occurs in a batch.
+
+    If the batch's keys are few enough to broadcast, this scans a huge table without shuffling it.
+    """
+    named = records.selectExpr(f"{normalize_text(key)} AS {key}").distinct()
+    return stored.join(named, key, "left_semi")
+
+
 class Admission:
     """The batch rules, applied to a micro-batch.
 
@@ -40,23 +49,20 @@ class Admission:
     lose money.
     """
 
-    def __init__(self, accounts: DataFrame, book: RuleBook):
+    def __init__(self, records: DataFrame, accounts: DataFrame, book: RuleBook):
+        self._records = records
         self._assessor = Assessor(TRANSACTIONS, book, book.events)
         self._owners = account_owners(accounts)
 
-    def accepted(self, records: DataFrame, earlier: DataFrame) -> DataFrame:
-        """The first valid copy of each id that is not among the ``earlier`` accepted events.
-
-        Of those, only the id column is read, and only the ids that come again are shuffled.
-        """
+    def accepted(self, earlier: DataFrame) -> DataFrame:
+        """The first valid copy of each id that is not among the ``earlier`` accepted ids."""
         key = TRANSACTIONS.key
-        ids = records.selectExpr(f"{normalize_text(key)} AS {key}").distinct()
-        repeats = earlier.select(key).join(ids, key, "left_semi")
-        first = dedup_earliest(self._check(records).where("NOT excluded"), [key], EVENT_ORDER)
+        repeats = named_in(self._records, earlier, key)
+        first = dedup_earliest(self._check(self._records).where("NOT excluded"), [key], EVENT_ORDER)
         details = {**TRANSACTIONS.details, "ingestion_timestamp": "current_timestamp()"}
         return as_table(first.join(repeats, key, "left_anti"), ACCEPTED_EVENTS, details)
 
-    def refused(self, records: DataFrame, accepted: DataFrame) -> DataFrame:
+    def refused(self, accepted: DataFrame) -> DataFrame:
         """Every other event, once, with its first reason and all that was delivered."""
         rules = self._assessor.rules
         outranked = next(rule.issue_type for rule in rules if rule.check == "extra_copy")
@@ -64,7 +70,7 @@ class Admission:
             "reason": f"coalesce({rules.first_reason()}, {literal(outranked)})",
             "raw_record": self._assessor.raw_record(),
         }
-        others = records.join(accepted, list(model.ORIGIN), "left_anti").distinct()
+        others = self._records.join(accepted, list(model.ORIGIN), "left_anti").distinct()
         return as_table(self._check(others), REFUSED_EVENTS, explanation)
 
     def _check(self, records: DataFrame) -> DataFrame:

@@ -4,21 +4,25 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.model import Table
+from tallyloom.operators.relational import fits_in_broadcast, lookup_table
 from tallyloom.quality.rules import RuleBook
 from tallyloom.session import concurrently, prepare
 from tallyloom.settings import StreamSettings
 from tallyloom.sources.deliveries import Form
 from tallyloom.sources.files import StoragePath
 from tallyloom.sources.versioned import AppendTable, KeyedTable
-from tallyloom.streaming.admission import ACCEPTED_EVENTS, Admission
+from tallyloom.streaming.admission import ACCEPTED_EVENTS, Admission, named_in
 from tallyloom.streaming.feed import EVENT_COLUMNS, Feed
 from tallyloom.streaming.view import MicroBatch, View
 
+_ACCOUNT_COLUMNS = ("account_id", "customer_ref", "account_type", "credit_limit", "current_balance")
+
 _RECEIVED_EVENTS = Table("received_events", EVENT_COLUMNS)
 _OLDER_IDS = Table("accepted_ids", {"transaction_id": "string"})
 
@@ -48,8 +52,8 @@ class StreamJob:
         self._received = AppendTable(spark, settings.output_path, _RECEIVED_EVENTS)
         kinds = dict.fromkeys(kind for view in views for kind in (*view.requires, view))
         self.views = {kind: kind(spark, settings) for kind in kinds}
-        self.accounts = accounts
-        self._admission = Admission(accounts, book)
+        self.accounts = accounts.select(*_ACCOUNT_COLUMNS)
+        self._book = book
 
         checkpoint = StoragePath(spark, settings.output_path) / "_checkpoint"
         if self.accepted.last_batch() >= 0 and not checkpoint.exists():
@@ -83,11 +87,13 @@ class StreamJob:
             # Text is parsed once, and keeps its line numbers if a replay splits its files anew.
             self._received.append(number, records)
             records = self._received.read(after=number - 1, through=number)
-        self.accepted.append(number, self._admission.accepted(records, self._ids_before(number)))
+        accounts = self._accounts_for(records)
+        admission = Admission(records, accounts, self._book)
+        self.accepted.append(number, admission.accepted(self._ids_before(number)))
 
         accepted = self.accepted.read(after=number - 1, through=number)
-        refused = partial(self._admission.refused, records, accepted)
-        batch = MicroBatch(number, records, accepted, refused, self.accounts)
+        refused = partial(admission.refused, accepted)
+        batch = MicroBatch(number, records, accepted, refused, accounts)
         writes = [partial(view.apply, batch) for view in due]
         if self.settings.parallel_writes:
             concurrently(self.spark, *writes)
@@ -95,6 +101,16 @@ class StreamJob:
             for write in writes:
                 write()
 
+    def _accounts_for(self, records: DataFrame) -> DataFrame:
+        """The accounts that a batch needs, so that no batch shuffles all of them."""
+        if self._accounts_are_few:
+            return F.broadcast(self.accounts)
+        return lookup_table(named_in(records, self.accounts, "account_id"), "account_id")
+
+    @cached_property
+    def _accounts_are_few(self) -> bool:
+        return fits_in_broadcast(self.accounts)
+
     def _ids_before(self, number: int) -> DataFrame:
         """The ids that earlier batches accepted. Now and then they are gathered into one folder."""
         gathered = self.older_ids.last_batch()

@@ -24,6 +24,11 @@ from tallyloom.sources.deliveries import Delivery
 
 RUN_TIME = datetime(2026, 1, 1, tzinfo=UTC)
 
+NO_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def _strings(names: Iterable[str]) -> dict[str, pa.DataType]:
     return dict.fromkeys(names, pa.string())

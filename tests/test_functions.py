@@ -66,7 +66,7 @@ READINGS = {
     "codes": (lambda value: text.split_codes(value, "|"), {" sa|CA||SA ": ["CA", "SA"], "|": []}),
     "coordinates": (
         lambda value: f"array({', '.join(numbers.split_coordinates(value))})",
-        {"-26.5, 28,9": [-26.5, 28.0], "-26.5": [-26.5, None], "NaN,1": [None, 1.0]},
+        {"-26.5, 28,9": [-26.5, 28.0], "-26.5": [-26.5, None], "NaN,1e999": [None, None]},
     ),
 }
 

@@ -13,15 +13,14 @@ from tallyloom.plans.entities import TRANSACTIONS
 from tallyloom.queries import audits, quality, reports
 from tallyloom.queries.archive import Archive
 from tallyloom.sources.scratch import materialize
-from tests.support import plan_of, session_conf
+from tests.support import NO_BROADCASTS, plan_of, session_conf
 
 ROWS = 120_000
 
 # Spark's size limits, scaled down so that a small table is treated like a huge one.
 AS_IF_HUGE = {
+    **NO_BROADCASTS,
     "spark.sql.shuffle.partitions": "32",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
@@ -70,8 +69,9 @@ def test_copies_and_top_rows_are_cut_down_before_the_shuffle(skewed):
     for rows in (
         dedup.winning_copies(skewed, "key", ["id"]),
         dedup.latest_n(skewed, ["key"], ["id"], 50),
+        dedup.latest_n(skewed.join(skewed.select("key").hint("merge"), "key"), ["key"], ["id"], 50),
     ):
-        _, before_shuffle = plan_of(rows).split("Exchange")
+        before_shuffle = plan_of(rows).split("Exchange")[1]
         assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)
 
 

@@ -25,7 +25,16 @@ from tallyloom.streaming.audit import audit_stream
 from tallyloom.streaming.ingest import BronzeStream
 from tallyloom.streaming.logs import FileLog, RefusedEvents
 from tallyloom.streaming.serving import CurrentBalances, RecentTransactions
-from tests.support import bag, by_key, stated, text_warehouse, transaction, write_jsonl
+from tests.support import (
+    NO_BROADCASTS,
+    bag,
+    by_key,
+    session_conf,
+    stated,
+    text_warehouse,
+    transaction,
+    write_jsonl,
+)
 
 
 @pytest.fixture(scope="module")
@@ -156,12 +165,13 @@ def test_bronze_takes_each_file_once(spark, feed, tmp_path):
 
 @pytest.fixture(scope="module")
 def file_by_file(spark, awkward):
-    """Every view, after the awkward feed has been applied one file at a time."""
+    """Every view, after the awkward feed has been applied file by file, with nothing broadcast."""
     archive = Archive(spark, awkward)
     replay = prepare_replay(archive, monitors=list(monitors.MONITORS), snapshot_every=3)
     job = stream_job(archive.warehouse)
-    for _ in replay.waves(len(replay.pending)):
-        job.run()
+    with session_conf(spark, NO_BROADCASTS):
+        for _ in replay.waves(len(replay.pending)):
+            job.run()
     return job
 
 
