@@ -11,18 +11,27 @@ from tests.awkward import awkward_tables
 from tests.support import write_archive
 
 
+@pytest.hookimpl(trylast=True)
+def pytest_collection_modifyitems(items):
+    """Start the ready-made queries first and check them last, so the other tests run meanwhile."""
+    checks = [item for item in items if "query_results" in item.fixturenames]
+    items[:] = [*checks[:1], *(item for item in items if item not in checks), *checks[1:]]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # Collected timestamps are shown in the process's own zone.
     os.environ["TZ"] = "UTC"
     time.tzset()
     # Many short jobs end sooner without the JVM's optimising compiler.
-    os.environ["SPARK_SUBMIT_OPTS"] = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    flags = ("TieredStopAtLevel=1", "ReservedCodeCacheSize=512m", "+UseParallelGC")
+    os.environ["SPARK_SUBMIT_OPTS"] = " ".join(["-Xms2g", *(f"-XX:{flag}" for flag in flags)])
     conf = {
         "spark.driver.memory": "6g",
         "spark.log.level": "OFF",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }

@@ -113,9 +113,10 @@ def test_a_failure_between_the_two_writes_loses_and_doubles_nothing(new_job, fee
         raise OSError("storage is down")
 
     write_jsonl(feed / "1.jsonl", [event("t1", "CREDIT", 50, "10:00")])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(RecentTransactions, "apply", fail)
-        new_job().run()
+    failing = new_job()
+    monkeypatch.setattr(failing.views[RecentTransactions], "apply", fail)
+    with pytest.raises(StreamingQueryException):
+        failing.run()
     assert (balance(new_job()), new_job().read(RecentTransactions).count()) == (150, 0)
 
     more = [event("t1", "CREDIT", 50, "10:00"), event("t2", "FEE", 1, "10:00")]
@@ -201,7 +202,7 @@ def test_the_stream_audit_passes_sound_tables_and_notices_a_cent(file_by_file, m
     damaged = balances.withColumn(
         "current_balance", (balances.current_balance + slip).cast("decimal(18,2)")
     )
-    monkeypatch.setattr(CurrentBalances, "read", lambda _: damaged)
+    monkeypatch.setattr(file_by_file.views[CurrentBalances], "read", lambda: damaged)
     assert audit_stream(file_by_file).where("NOT passed").collect() == [
         ("current_balances", "*", "matches_events", 2, False)
     ]

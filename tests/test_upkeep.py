@@ -21,7 +21,6 @@ from tallyloom.quality import audits
 from tallyloom.queries.archive import orphans_flagged
 from tallyloom.sources.deliveries import Delivery
 from tallyloom.sources.scratch import materialize
-from tallyloom.sources.versioned import KeyedTable
 from tests.support import (
     RUN_TIME,
     account,
@@ -142,9 +141,10 @@ def test_incremental_loads_equal_a_rebuild_even_after_a_stop(spark, tmp_path, mo
         raise OSError("storage is down")
 
     write_jsonl(inbox / "0002.jsonl", second)
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(KeyedTable, "upsert", fail)
-        IncrementalLoad(warehouse).load()
+    stopped = IncrementalLoad(warehouse)
+    monkeypatch.setattr(stopped.winners, "upsert", fail)
+    with pytest.raises(OSError):
+        stopped.load()
     write_jsonl(inbox / "0003.jsonl", [transaction("replaced", amount="3", **early)])
     load = IncrementalLoad(warehouse)
     assert [load.load(), load.load()] == [["0003.jsonl"], []]
