@@ -179,6 +179,7 @@ SILVER_TRANSACTIONS = Table(
         "retry_flag": "boolean",
         "dq_flag": "string",
         "line_no": "bigint",
+        "origin": "string",
         **FINDINGS,
         **INGESTION,
     },

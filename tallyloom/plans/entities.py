@@ -105,6 +105,7 @@ def _transaction_details() -> dict[str, str]:
         "longitude": longitude,
         "device_id": normalize_text(raw("metadata.device_id")),
         "retry_flag": raw("metadata.retry_flag"),
+        "origin": "'batch'",
     }
 
 

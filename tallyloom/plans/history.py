@@ -7,42 +7,20 @@ from pyspark.sql import functions as F
 
 from tallyloom import model
 from tallyloom.plans.warehouse import Warehouse
-from tallyloom.sources.layers import as_table
 
-# One row per merged event: whether the batch had it too, and whether the two then disagree.
-MERGED_EVENTS = model.Table(
-    "merged_events", {"transaction_id": "string", "origin": "string", "disagrees": "boolean"}
-)
 
+def merge_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """Add the events whose id silver lacks, and return the history. Stored rows always stand."""
+    return warehouse.silver.append_new(model.SILVER_TRANSACTIONS, events, "transaction_id")
 
-def merge_events(warehouse: Warehouse, events: DataFrame) -> None:
-    """Add the events that silver lacks. Where it has the id, the batch row stands.
 
-    Each event's origin is logged before anything is inserted, so that a repeated or resumed merge
-    cannot mistake its own rows for the batch's.
-    """
-    silver, events = warehouse.silver, as_table(events, model.SILVER_TRANSACTIONS)
+def compare_with_feed(history: DataFrame, events: DataFrame) -> DataFrame:
+    """Give batch rows that the feed has too the ``origin`` both, and tell if it ``disagrees``."""
     content = F.struct("account_id", "transaction_timestamp", "transaction_type", "amount")
-    in_batch = (
-        silver.read(model.SILVER_TRANSACTIONS)
-        .join(events.select("transaction_id"), "transaction_id", "left_semi")
-        .select("transaction_id", content.alias("batch"))
-    )
-    verdicts = events.join(in_batch, "transaction_id", "left").withColumns(
-        {
-            "origin": F.when(F.isnull("batch"), "stream").otherwise("both"),
-            "disagrees": F.isnotnull("batch") & (F.col("batch") != content),
-        }
-    )
-    silver.append_new(MERGED_EVENTS, verdicts, "transaction_id")
-    silver.append_new(model.SILVER_TRANSACTIONS, events, "transaction_id")
-
-
-def history_with_origin(warehouse: Warehouse) -> DataFrame:
-    """The stored transactions with their ``origin`` (batch, stream or both) and ``disagrees``."""
-    silver = warehouse.silver
-    return (
-        silver.read(model.SILVER_TRANSACTIONS)
-        .join(silver.read(MERGED_EVENTS), "transaction_id", "left")
-        .fillna({"origin": "batch", "disagrees": False})
-    )
+    live = events.select("transaction_id", content.alias("live"))
+    in_both = F.expr("origin = 'batch' AND live IS NOT NULL")
+    verdict = {
+        "origin": F.when(in_both, "both").otherwise(F.col("origin")),
+        "disagrees": in_both & (F.col("live") != content),
+    }
+    return history.join(live, "transaction_id", "left").withColumns(verdict).drop("live")

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.measures import money_total
 from tallyloom.functions.text import literal
 from tallyloom.model import MONEY, Table
-from tallyloom.operators.relational import any_of
-from tallyloom.plans.assessment import Assessor
+from tallyloom.operators.relational import constant_rows
 from tallyloom.quality.rules import DISPOSITIONS, IGNORE, RuleSet
 from tallyloom.sources.layers import as_table
 
@@ -34,7 +33,6 @@ ROUTED_TRANSACTIONS = Table(
         "dq_flag": "string",
         "reasons": "string",
         "handling_action": "string",
-        "raw_record": "string",
         "route": "string",
     },
     partition_by="route",
@@ -59,23 +57,14 @@ def rule_sets(rule_table: DataFrame, detectors: RuleSet) -> dict[str, RuleSet]:
     return {name: detectors.changed(handling[name]) for name in sorted(handling)}
 
 
-def route_by_rule_sets(
-    assessor: Assessor, assessed: DataFrame, candidates: Mapping[str, RuleSet]
-) -> DataFrame:
+def route_by_rule_sets(assessed: DataFrame, candidates: Mapping[str, RuleSet]) -> DataFrame:
     """Each assessed transaction once per rule set. ``route`` parts loaded from excluded rows."""
-    verdicts = [_verdict(name, rules) for name, rules in candidates.items()]
-    troubled = any_of(rule.column for rule in assessor.rules)
-    described = assessed.where(F.lit(bool(verdicts))).selectExpr(
-        "* EXCEPT (dq_flag, excluded)", f"IF({troubled}, {assessor.raw_record()}, NULL) AS content"
-    )
-    routed = described.selectExpr(
-        "*", f"inline(array({', '.join(verdicts or [_verdict('', assessor.rules)])}))"
-    )
-    storage = {
-        "raw_record": "IF(excluded, content, NULL)",
-        "route": "rule_set || IF(excluded, '-excluded', '-loaded')",
-    }
-    return as_table(routed, ROUTED_TRANSACTIONS, storage)
+    if not candidates:
+        return constant_rows(assessed.sparkSession, [], ROUTED_TRANSACTIONS.columns)
+    verdicts = ", ".join(_verdict(name, rules) for name, rules in candidates.items())
+    routed = assessed.selectExpr("* EXCEPT (dq_flag, excluded)", f"inline(array({verdicts}))")
+    route = "rule_set || IF(excluded, '-excluded', '-loaded')"
+    return as_table(routed, ROUTED_TRANSACTIONS, {"route": route})
 
 
 def routing_summary(routed: DataFrame) -> DataFrame:

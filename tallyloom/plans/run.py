@@ -36,6 +36,9 @@ def stream_job(warehouse: Warehouse, views: Sequence[type[View]] = STANDARD_VIEW
     settings = warehouse.settings
     if settings.stream is None:
         raise ValueError("The settings have no streaming section")
+    unknown = set(settings.stream.monitors) - set(MONITORS)
+    if unknown:
+        raise ValueError(f"No monitors {sorted(unknown)}; choose from {sorted(MONITORS)}")
     accounts = warehouse.silver.read(model.SILVER_ACCOUNTS)
     views = [*views, *(MONITORS[name] for name in settings.stream.monitors)]
     return StreamJob(warehouse.spark, settings.stream, accounts, settings.rules, views)

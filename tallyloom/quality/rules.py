@@ -12,6 +12,7 @@ from typing import Any
 import yaml
 
 from tallyloom.functions.text import literal
+from tallyloom.model import DQ_CODES
 from tallyloom.operators.relational import any_of
 from tallyloom.quality import checks
 
@@ -176,13 +177,17 @@ class RuleBook:
 
 def parse_rules(text: str) -> RuleBook:
     document = yaml.safe_load(text)
+    sources = {
+        source: RuleSet(tuple(Rule(name, **rule) for name, rule in document[source].items()))
+        for source in ("customers", "accounts", "transactions")
+    }
+    unpublished = {rule.dq_code for rules in sources.values() for rule in rules} - set(DQ_CODES)
+    if unpublished:
+        raise ValueError(f"The fact may not carry the flags {sorted(unpublished)}")
     return RuleBook(
         currency=document["currency"]["target"],
         currency_aliases=[str(alias) for alias in document["currency"].get("aliases", [])],
-        sources={
-            source: RuleSet(tuple(Rule(name, **rule) for name, rule in document[source].items()))
-            for source in ("customers", "accounts", "transactions")
-        },
+        sources=sources,
         event_changes=document.get("events") or {},
     )
 

@@ -27,9 +27,9 @@ def dq_transaction_issues(spark: SparkSession, folder: str) -> DataFrame:
 def dq_route_by_rule_set(spark: SparkSession, folder: str) -> DataFrame:
     """Store the loaded and the excluded transactions under each rule set, and compare the sets."""
     archive = Archive(spark, folder)
-    assessor = archive.warehouse.assessor(TRANSACTIONS)
-    candidates = rule_trials.rule_sets(archive.table("dq_rules"), assessor.rules)
-    routed = rule_trials.route_by_rule_sets(assessor, archive.assessed(TRANSACTIONS), candidates)
+    checks = archive.settings.rules.sources[TRANSACTIONS.name]
+    candidates = rule_trials.rule_sets(archive.table("dq_rules"), checks)
+    routed = rule_trials.route_by_rule_sets(archive.assessed(TRANSACTIONS), candidates)
     stored = archive.warehouse.silver.write(rule_trials.ROUTED_TRANSACTIONS, routed)
     return rule_trials.routing_summary(stored)
 

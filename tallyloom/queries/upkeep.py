@@ -66,8 +66,8 @@ def merge_stream_into_history(spark: SparkSession, folder: str) -> DataFrame:
     """Add the feed's accepted events to the stored transactions, each id once."""
     archive = Archive(spark, folder)
     _, job = concurrently(spark, archive.store_transactions, lambda: replay_into(archive))
-    history.merge_events(archive.warehouse, job.accepted.read())
-    merged = history.history_with_origin(archive.warehouse)
+    events = job.accepted.read()
+    merged = history.compare_with_feed(history.merge_events(archive.warehouse, events), events)
     return merged.select(*_TRANSACTION, "channel", "origin", "disagrees")
 
 

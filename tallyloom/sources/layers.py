@@ -34,10 +34,15 @@ class Layer:
         return f"{self.root.rstrip('/')}/{table.name}"
 
     def has(self, table: Table) -> bool:
-        return StoragePath(self.spark, self.path(table)).exists()
+        """Whether the table is there. One whose last replacement was cut short is not."""
+        marked = self.table_format != "delta" and not table.partition_by
+        folder = StoragePath(self.spark, self.path(table))
+        return (folder / "_SUCCESS" if marked else folder).exists()
 
     def read(self, table: Table) -> DataFrame:
         """The table under its declared schema, which spares Spark a job to infer one."""
+        if not self.has(table):
+            raise FileNotFoundError(f"{self.path(table)} is missing or unfinished; build it again")
         reader = self.spark.read.format(self.table_format)
         if self.table_format != "delta":
             reader = reader.schema(table.ddl)

@@ -20,6 +20,12 @@ ACCEPTED_EVENTS = model.Table(
     "accepted_events",
     {**model.SILVER_TRANSACTIONS.columns, "file_name": "string", "arrived_at": "timestamp"},
 )
+_EVENT_DETAILS = {
+    **TRANSACTIONS.details,
+    "origin": "'stream'",
+    "ingestion_timestamp": "current_timestamp()",
+}
+
 REFUSED_EVENTS = model.Table(
     "quarantine",
     {
@@ -59,8 +65,7 @@ class Admission:
         key = TRANSACTIONS.key
         repeats = named_in(self._records, earlier, key)
         first = dedup_earliest(self._check(self._records).where("NOT excluded"), [key], EVENT_ORDER)
-        details = {**TRANSACTIONS.details, "ingestion_timestamp": "current_timestamp()"}
-        return as_table(first.join(repeats, key, "left_anti"), ACCEPTED_EVENTS, details)
+        return as_table(first.join(repeats, key, "left_anti"), ACCEPTED_EVENTS, _EVENT_DETAILS)
 
     def refused(self, accepted: DataFrame) -> DataFrame:
         """Every other event, once, with its first reason and all that was delivered."""

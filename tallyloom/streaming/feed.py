@@ -27,6 +27,9 @@ from tallyloom.sources.deliveries import (
 EVENT_COLUMNS = {**TRANSACTION_JSON.record_columns, "arrived_at": "timestamp"}
 ARCHIVE_COLUMNS = {**model.ORIGIN, "arrived_at": "timestamp_ntz", **model.TRANSACTION_FIELDS}
 
+# How Spark spells an empty value in the name of a folder.
+EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 Handler = Callable[[DataFrame, int], None]
 
 
@@ -110,7 +113,7 @@ def _gather_parts(lines: DataFrame) -> DataFrame:
     folder = F.substring_index(F.substring_index(uri, marker, -1), "/", 1)
     part = F.split_part("file_name", F.lit("-"), F.lit(2)).try_cast("bigint")
     as_one_file = {
-        "file_name": percent_decode(percent_decode(folder)),
+        "file_name": percent_decode(percent_decode(F.replace(folder, F.lit(EMPTY_NAME)))),
         "line_no": F.shiftleft(part, POSITION_BITS) + F.col("line_no"),
     }
     return lines.withColumns(

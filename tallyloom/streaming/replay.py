@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyloom.sources.deliveries import Delivery, Form
 from tallyloom.sources.files import StoragePath
 from tallyloom.sources.scratch import scratch_path
+from tallyloom.streaming.feed import EMPTY_NAME
 
 
 class Replay:
@@ -35,7 +36,7 @@ class Replay:
             files.parquet(str(self._waiting))
 
         folders = (name for name in self._waiting.names() if "=" in name)
-        self._folders = {unquote(folder.partition("=")[2]): folder for folder in folders}
+        self._folders = {_file_name(folder): folder for folder in folders}
         self.feed = Delivery(str(self._landing), form)
         self.pending = sorted(self._folders)
         self.landed_millis: dict[str, int] = {}
@@ -54,3 +55,7 @@ class Replay:
         while self.pending:
             self.land(size)
             yield
+
+
+def _file_name(folder: str) -> str:
+    return unquote(folder.partition("=")[2].replace(EMPTY_NAME, ""))

@@ -13,7 +13,12 @@ from tallyloom import model
 from tallyloom.learning import anomalies, categories, inactivity, segments
 from tallyloom.operators.relational import constant_rows
 from tallyloom.queries.archive import Archive
-from tallyloom.queries.models import HELD_OUT_FROM, TRAINING_CUTOFF
+from tallyloom.queries.models import (
+    HELD_OUT_FROM,
+    TRAINING_CUTOFF,
+    predict_account_inactivity,
+    predict_merchant_category,
+)
 from tests.support import account, by_key, customer, transaction, write_archive
 
 
@@ -42,6 +47,31 @@ def test_categories_are_predicted_well_without_seeing_held_out_labels(transactio
     assert by_key(again, *columns) == by_key(predicted, *columns)
 
 
+def test_categories_on_odd_rows_come_from_the_training_labels(spark, tmp_path):
+    kinds = {
+        "RENT": {"amount": "5000", "channel": "EFT"},
+        "FUEL": {"amount": "-0.01", "transaction_time": "23:59:59"},
+        "É, 😀": {"amount": "0", "transaction_type": "FEE"},
+    }
+    later = {"transaction_date": "2025-07-01"}
+    records = [transaction("unseen", amount="9e15", channel="ATM", **later)]
+    for label, traits in kinds.items():
+        records += [transaction(f"{label}{n}", merchant_category=label, **traits) for n in range(5)]
+        records.append(transaction(f"{label} blank", merchant_category=" ", **traits))
+        records.append(transaction(f"{label} later", merchant_category="NEW", **traits, **later))
+    folder = write_archive(
+        tmp_path, raw_customers=[customer()], raw_accounts=[account()], raw_transactions=records
+    )
+    predicted = predict_merchant_category(spark, folder)
+    found = by_key(predicted, "transaction_id", "known_category", "predicted_category")
+    assert found.pop("unseen")[1] in kinds
+    assert found == {
+        f"{label} {case}": (known, label)
+        for label in kinds
+        for case, known in (("blank", None), ("later", "NEW"))
+    }
+
+
 @pytest.mark.parametrize("label", [None, "FUEL"])
 def test_categories_with_no_label_or_a_single_one(transactions, label):
     uniform = transactions.withColumns(
@@ -77,6 +107,33 @@ def test_inactivity_is_ranked_well_without_seeing_the_future(spark, supplied, tr
     assert by_key(predict(past), "account_id", "inactivity_score") == scores
 
 
+def test_inactivity_at_the_edges_of_its_windows(spark, tmp_path):
+    days = {
+        "only before": ["2024-12-31", "2025-06-30"],
+        "first day": ["2024-01-01", "2025-07-01"],
+        "last day": ["2025-01-01", "2025-12-27"],
+        "too late": ["2025-06-30", "2025-06-30", "2025-12-28"],
+        "too new": ["2025-07-01"],
+    }
+    folder = write_archive(
+        tmp_path,
+        raw_customers=[customer()],
+        raw_accounts=[account(name, open_date=None, account_type=None) for name in days],
+        raw_transactions=[
+            transaction(f"{name}{at}", name, transaction_date=day)
+            for name in days
+            for at, day in enumerate(days[name])
+        ],
+    )
+    predicted = predict_account_inactivity(spark, folder).where("inactivity_score BETWEEN 0 AND 1")
+    assert by_key(predicted, "account_id", "prior_transactions", "went_inactive") == {
+        "only before": (2, True),
+        "first day": (1, False),
+        "last day": (1, False),
+        "too late": (2, True),
+    }
+
+
 def test_training_outcomes_may_not_reach_past_the_scored_cutoff(transactions):
     with pytest.raises(ValueError):
         inactivity.predict_inactivity(transactions, transactions, date(2025, 3, 1), HELD_OUT_FROM)
@@ -98,10 +155,11 @@ def test_clusters_are_tight_and_customers_lie_nearest_their_own(transactions):
 
 
 def test_few_distinct_habits_use_few_clusters(spark):
-    uses = [("a", "POS"), ("b", "POS"), ("b", "POS"), ("c", "ATM")]
+    uses = [("a", "POS"), ("b", "POS"), ("b", "POS"), ("c", "ATM"), ("c", "INTERNAL")]
     rows = constant_rows(spark, uses, {"customer_id": "string", "channel": "string"})
-    clusters = by_key(segments.cluster_by_channel(rows), "customer_id", "cluster_no")
-    assert clusters["a"] == clusters["b"] != clusters["c"]
+    found = by_key(segments.cluster_by_channel(rows), "customer_id", "cluster_no", *segments.SHARES)
+    assert found["a"] == found["b"] and found["a"][0] != found["c"][0]
+    assert (found["a"][1:], found["c"][1:]) == ((1, 0, 0, 0, 0, 0), (0, 0, 0.5, 0, 0, 0.5))
 
 
 def test_what_is_usual_for_one_customer_stands_out_for_another(spark, tmp_path):

@@ -106,6 +106,15 @@ def test_a_layer_replaces_adds_and_rewrites(spark, tmp_path, table_format):
     assert bag(spark.sql("SELECT * FROM pairs")) == bag([("a", 10), ("b", 20)])
 
 
+def test_a_table_whose_replacement_failed_is_not_taken_for_an_empty_one(spark, tmp_path):
+    layer = Layer(spark, str(tmp_path))
+    layer.write(PAIRS, pairs(spark, ("a", 1)))
+    with pytest.raises(Exception, match="disk full"):
+        layer.write(PAIRS, pairs(spark, ("b", 2)).withColumn("value", F.raise_error("disk full")))
+    with pytest.raises(FileNotFoundError, match="unfinished"):
+        layer.read(PAIRS)
+
+
 def test_a_partition_can_be_replaced_by_nothing(spark, tmp_path):
     layer, table = Layer(spark, str(tmp_path)), Table("pairs", PAIRS.columns, partition_by="key")
     layer.write(table, pairs(spark, ("a", 1), ("b", 2)))

@@ -20,7 +20,7 @@ from tallyloom.plans.warehouse import Warehouse
 from tallyloom.quality import audits
 from tallyloom.queries.archive import orphans_flagged
 from tallyloom.sources.deliveries import Delivery
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.layers import as_table
 from tests.support import (
     RUN_TIME,
     account,
@@ -105,12 +105,14 @@ def test_orphans_are_released_once(spark, tmp_path):
 def test_merging_the_same_events_again_changes_nothing(spark, tmp_path):
     warehouse = text_warehouse(spark, tmp_path, transactions=map(transaction, ["a", "b", "c"]))
     build_silver(warehouse, delivered)
-    ids = spark.sql("VALUES ('b', 12.50), ('c', 99.00), ('d', 1.00) AS t (transaction_id, amount)")
-    template = warehouse.silver.read(model.SILVER_TRANSACTIONS).drop(*ids.columns).limit(1)
-    events = materialize(ids.join(template), "events")
+    template = warehouse.silver.read(model.SILVER_TRANSACTIONS).where("transaction_id = 'a'")
+    variants = template.selectExpr(
+        "* EXCEPT (transaction_id, amount)",
+        "stack(3, 'b', '12.50', 'c', '99.00', 'd', '1.00') AS (transaction_id, amount)",
+    )
+    events = as_table(variants, model.SILVER_TRANSACTIONS, {"origin": "'stream'"})
     for _ in range(2):
-        history.merge_events(warehouse, events)
-        merged = history.history_with_origin(warehouse)
+        merged = history.compare_with_feed(history.merge_events(warehouse, events), events)
         assert by_key(merged, "transaction_id", "origin", "disagrees", "amount") == {
             "a": ("batch", False, Decimal("12.50")),
             "b": ("both", False, Decimal("12.50")),
