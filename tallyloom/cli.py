@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
+import yaml
+
 from tallyloom import model
 from tallyloom.plans import account_updates, gold, history, monthly_fact, run, wide
 from tallyloom.plans.bronze import load_bronze, stamp_ingestion
@@ -172,13 +174,18 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
-    arguments = vars(_parser().parse_args(argv))
+    parser = _parser()
+    arguments = vars(parser.parse_args(argv))
     config, run_time, job = map(arguments.pop, ("config", "run_time", "job"))
+    try:
+        settings = load_settings(config)
+    except (OSError, KeyError, TypeError, ValueError, yaml.YAMLError) as problem:
+        parser.error(f"cannot use {config}: {type(problem).__name__}: {problem}")
+    settings = replace(settings, run_time=run_time or settings.run_time)
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        settings = load_settings(config)
-        settings = replace(settings, run_time=run_time or settings.run_time)
         return job(Warehouse(build_session(**settings.spark), settings), **arguments) or 0
     except Exception:
         log.exception("The command failed")

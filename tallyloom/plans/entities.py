@@ -67,7 +67,8 @@ class Entity:
             *(f"{name} AS {raw(name)}" for name in fields),
             *(f"{normalize_text(value)} AS {text(name)}" for name, value in said.items()),
         )
-        typed = derive(cleaned, {name: readers.get(name, str)(text(name)) for name in said})
+        values = {name: text(name) for name in self.text_fields}
+        typed = derive(cleaned, values | {name: read(text(name)) for name, read in readers.items()})
         return derive(typed, self.computed) if self.computed else typed
 
 

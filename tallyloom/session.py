@@ -25,6 +25,11 @@ _JOB_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+# Where Spark takes one setting from another, a caller who set that one has chosen both.
+_FALLBACKS = {
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "spark.sql.autoBroadcastJoinThreshold",
+}
+
 _NEW_SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -47,7 +52,7 @@ def build_session(
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs rely on, except those the caller has set already."""
     for key, value in _JOB_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
+        if not any(spark.conf.get(name, None) for name in {key, _FALLBACKS.get(key, key)}):
             spark.conf.set(key, value)
     return spark
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,15 +47,13 @@ def parse_json_lines(
     # from_json is much the faster parser, but it refuses a line over one value of an unexpected
     # type just as it refuses broken syntax. The few refused lines get a second, exact reading.
     exact = _read_exactly(envelope)
-    steps = {
-        "_quick": f"from_json({_SEALED}, '{envelope}, refused string', {_STRICT})",
-        "_parsed": f"IF(_quick.refused IS NULL, struct(_quick.content, _quick.seal), {exact})",
-        "_record": _UNSEALED,
-    }
-    parsed = lines.where("trim(line) != ''")
-    for name, sql in steps.items():
-        parsed = derive(parsed, {name: sql})
-    return parsed.selectExpr(
+    steps = (
+        {"_quick": f"from_json({_SEALED}, '{envelope}, refused string', {_STRICT})"},
+        {"_parsed": f"IF(_quick.refused IS NULL, struct(_quick.content, _quick.seal), {exact})"},
+        {"_record": _UNSEALED},
+        *map(_token_parts, tokens),
+    )
+    return reduce(derive, steps, lines.where("trim(line) != ''")).selectExpr(
         *(name for name in lines.columns if name != "line"),
         *(_token_text(name) if name in tokens else f"_record.{name}" for name in fields),
         "_record IS NULL AS malformed",
@@ -91,10 +90,17 @@ def _read_exactly(envelope: str) -> str:
     return f"try_variant_get(try_parse_json({_SEALED}), '$', 'struct<{envelope}>')"
 
 
+def _token_parts(name: str) -> dict[str, str]:
+    number = rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+    return {
+        f"_{name}_value": f"try_cast(_record.{name} AS string)",
+        f"_{name}_spelling": f"regexp_extract(line, r'{number}')",
+    }
+
+
 def _token_text(name: str) -> str:
     """A string in quotes, or a number in its delivered spelling, which parsing does not keep."""
-    value = f"try_cast(_record.{name} AS string)"
-    spelling = rf"""regexp_extract(line, r'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)')"""
+    value, spelling = _token_parts(name)
     return f"""CASE
         WHEN schema_of_variant(_record.{name}) = 'STRING' THEN concat('"', {value}, '"')
         WHEN try_cast({spelling} AS double) = try_cast({value} AS double) THEN {spelling}

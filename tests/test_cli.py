@@ -6,6 +6,7 @@ import json
 from datetime import UTC, datetime
 from importlib import resources
 
+import pytest
 import yaml
 
 from tallyloom import cli
@@ -69,3 +70,10 @@ def test_a_day_in_the_life_of_the_warehouse(spark, tmp_path, capsys):
 
 def test_a_failure_is_reported_in_the_exit_status(spark, tmp_path):
     assert cli.main(["--config", write_settings(tmp_path), "gold"]) == cli.EXIT_FAILED
+
+
+def test_unusable_settings_are_explained_without_starting_a_job(tmp_path, capsys):
+    (tmp_path / "settings.yaml").write_text("input: {}")
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["--config", str(tmp_path / "settings.yaml"), "run"])
+    assert "'output'" in capsys.readouterr().err

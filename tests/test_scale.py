@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators import dedup, ordered
-from tallyloom.operators.relational import lookup
+from tallyloom.operators.relational import fits_in_broadcast, lookup
 from tallyloom.plans.entities import TRANSACTIONS
 from tallyloom.queries import audits, quality, reports
 from tallyloom.queries.archive import Archive
+from tallyloom.session import prepare
+from tallyloom.sources.deliveries import spread
 from tallyloom.sources.scratch import materialize
 from tests.support import NO_BROADCASTS, plan_of, session_conf
 
@@ -75,6 +77,31 @@ def test_copies_and_top_rows_are_cut_down_before_the_shuffle(skewed):
         assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)
 
 
+def test_rows_are_broadcast_only_below_a_measured_size(spark):
+    assert fits_in_broadcast(spark.range(1000).selectExpr("string(id) AS id"))
+    assert not fits_in_broadcast(spark.range(1000).selectExpr("repeat(string(id), 30000) AS id"))
+    assert not fits_in_broadcast(spark.range(2_000_000))
+
+
+def test_a_callers_own_settings_are_kept(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1g")
+    conf = prepare(session).conf
+    assert conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
+    assert conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1g"
+    assert conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
+@pytest.mark.parametrize("files, shuffled", [(1, True), (64, False)])
+def test_only_an_archive_in_too_few_pieces_is_shared_out(spark, files, shuffled):
+    numbers = spark.range(60_000, numPartitions=files)
+    lines = numbers.selectExpr("id AS line_no", "md5(string(id)) AS line")
+    enough_cores = spark.sparkContext.defaultParallelism >= 4
+    plan = plan_of(spread(materialize(lines, "archive")))
+    assert ("Exchange" in plan) == (shuffled and enough_cores)
+
+
 def test_a_report_reads_only_the_columns_that_it_needs(spark, supplied):
     plan = plan_of(audits.volume_by_type(spark, supplied), "formatted")
     read = " ".join(re.findall(r"ReadSchema: .*", plan))

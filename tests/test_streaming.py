@@ -19,11 +19,12 @@ from tallyloom.plans.warehouse import Warehouse
 from tallyloom.queries.archive import Archive
 from tallyloom.queries.streams import prepare_replay, stream_live_latency
 from tallyloom.settings import StreamSettings
-from tallyloom.sources.deliveries import Delivery
+from tallyloom.sources.deliveries import Delivery, Form
 from tallyloom.streaming import freshness, monitors
 from tallyloom.streaming.audit import audit_stream
-from tallyloom.streaming.ingest import BronzeStream
+from tallyloom.streaming.ingest import BronzeStream, file_summary
 from tallyloom.streaming.logs import FileLog, RefusedEvents
+from tallyloom.streaming.replay import Replay
 from tallyloom.streaming.serving import CurrentBalances, RecentTransactions
 from tests.support import (
     NO_BROADCASTS,
@@ -134,6 +135,20 @@ def test_a_view_that_missed_batches_is_refused(new_job, feed):
         new_job([CurrentBalances]).run()
 
 
+def test_tables_without_their_checkpoint_are_refused(new_job, tmp_path):
+    write_jsonl(tmp_path / "out" / "accepted_events" / "batch-00000000" / "_SUCCESS", [])
+    with pytest.raises(RuntimeError, match="_checkpoint is gone"):
+        new_job()
+
+
+def test_a_backlog_can_be_drained_in_bounded_batches(new_job, feed):
+    for name in "abc":
+        write_jsonl(feed / name, [event(name, "CREDIT", 1, "10:00")])
+    job = new_job([CurrentBalances], max_files_per_batch=2)
+    job.run()
+    assert (job.accepted.last_batch(), balance(job)) == (1, 103)
+
+
 def test_polling_takes_files_as_they_come_and_writes_them_in_time(new_job, feed):
     def deliver(name: str) -> None:
         now = datetime.now()
@@ -164,6 +179,14 @@ def test_bronze_takes_each_file_once(spark, feed, tmp_path):
     )
 
 
+def test_an_archive_of_lines_streams_like_its_text(spark, awkward, tmp_path):
+    replay = Replay(Archive(spark, awkward).table("transaction_lines"), Form.LINES)
+    replay.land(len(replay.pending))
+    bronze = BronzeStream(spark, replay.feed, str(tmp_path))
+    bronze.run()
+    assert bag(file_summary(bronze.table.read())) == bag(stated(awkward, "stream_ingest_files")[1])
+
+
 @pytest.fixture(scope="module")
 def file_by_file(spark, awkward):
     """Every view, after the awkward feed has been applied file by file, with nothing broadcast."""
