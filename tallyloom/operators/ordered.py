@@ -24,7 +24,11 @@ _MAX_CUTS = 100_000
 
 @dataclass(frozen=True)
 class LookBack:
-    """What each row learns from the earlier rows of its key."""
+    """What each row learns from the earlier rows of its key.
+
+    ``over_window`` summarises values in order, ``over_slice`` summarises a slice's values given
+    their positions, and ``combine`` joins the row's own slice with all the slices before it.
+    """
 
     value: Column
     over_window: Callable[[Column], Column]
@@ -63,21 +67,25 @@ def look_back(
 
     per_slice, carried, results = [], [], {}
     for name, look in columns.items():
-        carry = f"_carried_{name}"
-        per_slice.append(look.over_slice(look.value, F.struct(*order)).alias(carry))
-        carried.append(look.over_window(F.col(carry)).over(earlier_slices).alias(carry))
-        results[name] = look.combine(look.over_window(look.value).over(earlier_rows), F.col(carry))
+        per_slice.append(look.over_slice(look.value, F.struct(*order)).alias(name))
+        carried.append(look.over_window(F.col(name)).over(earlier_slices).alias(name))
+        near = look.over_window(look.value).over(earlier_rows)
+        results[name] = look.combine(near, F.col("_carry")[name])
 
+    # Every cut is a row of its own slice, so no slice is skipped and its number is its index.
     carries = (
         sliced.where("_is_cut")
         .groupBy("_key", "_slice")
         .agg(*per_slice)
-        .select("_key", "_slice", *carried)
+        .select("_key", F.struct("_slice", *carried).alias("_carry"))
+        .groupBy("_key")
+        .agg(F.sort_array(F.collect_list("_carry")).alias("_carries"))
     )
     return (
-        sliced.join(F.broadcast(carries), ["_key", "_slice"], "left")
+        sliced.join(F.broadcast(carries), "_key", "left")
+        .select(*rows.columns, "_slice", F.get("_carries", F.col("_slice")).alias("_carry"))
         .withColumns(results)
-        .select(*rows.columns, *results)
+        .drop("_slice", "_carry")
     )
 
 
@@ -112,7 +120,7 @@ def _with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
         .orderBy(draw, "_key", "_cut")
         .limit(wanted)
         .groupBy("_key")
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
     )
 
     # A binary search, unrolled so that it stays in generated code and never copies the cuts.
