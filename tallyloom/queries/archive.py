@@ -7,9 +7,10 @@ from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom import model
-from tallyloom.operators.relational import lookup_table
+from tallyloom.operators.relational import fits_in_broadcast, lookup_table
 from tallyloom.plans import gold
 from tallyloom.plans.account_updates import ACCOUNT_UPDATES, usable_updates
 from tallyloom.plans.bronze import delivered, stamp_ingestion
@@ -76,6 +77,7 @@ class Archive:
             rules=rules or default_rules(),
         )
         self.warehouse = Warehouse(spark, settings)
+        self._records: dict[str, DataFrame] = {}
 
     @property
     def settings(self) -> Settings:
@@ -89,7 +91,9 @@ class Archive:
 
     def records(self, entity: Entity) -> DataFrame:
         """An entity's bronze rows."""
-        return delivered(self.warehouse, entity)
+        if entity.name not in self._records:
+            self._records[entity.name] = delivered(self.warehouse, entity)
+        return self._records[entity.name]
 
     def conformed(self, entity: Entity) -> DataFrame:
         """All of an entity's rows, typed."""
@@ -135,7 +139,11 @@ class Archive:
 
     @cached_property
     def owners(self) -> DataFrame:
-        return lookup_table(account_owners(self.accounts), "account_id")
+        """The link table, ready to be joined to. The delivered accounts bound its size."""
+        owners = account_owners(self.accounts)
+        if fits_in_broadcast(account_owners(self.records(ACCOUNTS))):
+            return F.broadcast(owners)
+        return lookup_table(owners, "account_id")
 
     @cached_property
     def transactions(self) -> DataFrame:
