@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.measures import percentage
 from tallyloom.model import ddl
-
-MAX_BROADCAST_BYTES = 64 << 20
+from tallyloom.session import broadcast_limit
 
 # What a row of a few columns takes in a broadcast table, beside its text.
 _ROW_OVERHEAD = 64
@@ -89,11 +88,10 @@ def fits_in_broadcast(stored: DataFrame) -> bool:
     Spark's own estimate only trusts files of a few megabytes, and by the time that it has measured
     a larger side, it has shuffled the other one as well.
     """
-    if stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
+    limit = broadcast_limit(stored.sparkSession)
     texts = (name for name, kind in stored.dtypes if kind == "string")
     row_bytes = " + ".join([str(_ROW_OVERHEAD), *(f"nvl(octet_length({t}), 0)" for t in texts)])
-    return (stored.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return limit >= 0 and (stored.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
 
 
 def without_known(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -74,8 +74,9 @@ def _quarantine_the_rest(
 ) -> None:
     """Explain the lines that stored silver lacks. Only those are typed a second time."""
     assessor = warehouse.assessor(entity)
-    lines = records.select("line_no")
-    missing = lines.join(warehouse.silver.read(entity.silver), "line_no", "left_anti")
+    # Bare line numbers look small to Spark, but a hash table of them all is large and cannot spill.
+    loaded = warehouse.silver.read(entity.silver).hint("merge")
+    missing = records.select("line_no").join(loaded, "line_no", "left_anti")
     rest = records.join(materialize(missing, "excluded"), "line_no", "left_semi")
     rows = assessor.quarantined(assessor.assess_marked(rest, parents))
     warehouse.bronze.replace_partition(model.QUARANTINE, entity.name, rows)

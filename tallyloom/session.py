@@ -20,15 +20,14 @@ _JOB_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Spare the transactions a shuffle or a sort when a join's other side is measured to be small.
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "48m",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
-# Where Spark takes one setting from another, a caller who set that one has chosen both.
-_FALLBACKS = {
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "spark.sql.autoBroadcastJoinThreshold",
-}
+_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
+_ADAPTIVE_BROADCAST = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+_MAX_BROADCAST_BYTES = 64 << 20
+
+# A broadcast takes several times its size to build, and jobs that run side by side each build one.
+_HEAP_PER_BROADCAST = 20
 
 _NEW_SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -52,11 +51,22 @@ def build_session(
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs rely on, except those the caller has set already."""
     for key, value in _JOB_DEFAULTS.items():
-        if not any(spark.conf.get(name, None) for name in {key, _FALLBACKS.get(key, key)}):
+        if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    if not any(spark.conf.get(key, None) for key in (_BROADCAST, _ADAPTIVE_BROADCAST)):
+        # Spark measures bare rows, without the quarter or so that their hash table adds.
+        spark.conf.set(_ADAPTIVE_BROADCAST, broadcast_limit(spark) * 3 // 4)
     return spark
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast: little on a small heap, -1 if broadcasts are off."""
+    if spark.conf.get(_BROADCAST).startswith("-"):
+        return -1
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return min(_MAX_BROADCAST_BYTES, heap // _HEAP_PER_BROADCAST)
+
+
 @contextmanager
 def background(spark: SparkSession) -> Iterator[Callable[[Action], Future]]:
     """Give a function that starts an action without waiting, so the cluster doesn't sit idle.
