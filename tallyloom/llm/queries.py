@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.llm import decontamination, mixing, outliers
+from tallyloom.llm import decontamination, jaccard, mixing, outliers, repeats
 
 # The production mix: the weights that sources get in turn, its size against the corpus, and how
 # often a source may be read.
@@ -49,3 +49,20 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.flag_contamination(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when passages of 50 bytes are kept only in their first document."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The classes of documents that share nine tenths of their three-word shingles."""
+    documents = read_table(spark, folder, "documents")
+    return jaccard.similarity_classes(documents, width=3, threshold=0.9)
