@@ -7,14 +7,29 @@ as ``<name>.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tallyloom.llm import decontamination, jaccard, mixing, outliers, repeats
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyloom.llm import (
+    decontamination,
+    jaccard,
+    language,
+    mixing,
+    outliers,
+    quotations,
+    repeats,
+    secret_scan,
+    toxicity,
+    weak_labels,
+)
+from tallyloom.llm.tables import broadcast_if_small
 
 # The production mix: the weights that sources get in turn, its size against the corpus, and how
 # often a source may be read.
 MIX = {"weights": (5, 2, 1), "volume": 1.5, "max_epochs": 2}
 
+TOXIC_FROM = 0.7
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the folder's tables."""
@@ -66,3 +81,61 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The classes of documents that share nine tenths of their three-word shingles."""
     documents = read_table(spark, folder, "documents")
     return jaccard.similarity_classes(documents, width=3, threshold=0.9)
+
+
+def conversation_threads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message without its quotes, with the turn that it answers and its place in reply order."""
+    return quotations.thread_conversations(read_table(spark, folder, "conversations"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language. A quarter are ``held_out`` of training, to judge it by."""
+    documents = read_table(spark, folder, "documents")
+    held_out = _in_fold(2, of=4)
+    predicted = language.identify(documents, language.train(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+    found = secret_scan.scan(read_table(spark, folder, "documents").select("doc_id", "text"))
+    base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(texts, ",")
+
+    return found.select(
+        "document.doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity and offending spans. A third are ``held_out`` of training."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = _in_fold(1, of=3)
+    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
+    marked = toxicity.mark_spans(documents.join(broadcast_if_small(labels), "doc_id"))
+    return toxicity.tag(documents, toxicity.train(marked)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "spans",
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality under a classifier that the corpus's own heuristics have trained."""
+    documents = read_table(spark, folder, "documents")
+    return weak_labels.classify(documents, weak_labels.train(documents))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
