@@ -7,7 +7,6 @@ executors.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,63 +53,78 @@ def _are_stars(links: DataFrame) -> bool:
     return crowded.where("crowded").isEmpty()
 
 
-def nearest_sources(
-    memberships: DataFrame, sources: DataFrame, patience: int = 12, task_rows: int = 200_000
-) -> DataFrame:
+def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that can reach a source, its ``hops`` from the nearest, and that ``source``.
 
-    ``memberships`` is a stored table of ``node`` and ``hub``, and nodes with a hub in common are
-    one hop apart. Ties go to the smallest source. The search passes through the hubs, so it never
-    pairs their members.
+    ``memberships`` has a ``node`` and a ``hub``, and nodes with a hub in common are one hop apart.
+    Ties go to the smallest source. Hubs are vertices of their own, half a hop from each member, so
+    their members are never paired.
 
-    A pass covers one hop, which is slow on long chains. So every ``patience`` hops, what is left of
-    the graph is split into components. If none has more than ``task_rows`` memberships, each is
-    finished within a task. Otherwise the passes go on.
+    Chains are contracted first, in passes that grow with the logarithm of their length. The search
+    then moves from junction to junction, and a junction passes its distance on only when that has
+    improved. The vertices inside chains get theirs at the end.
     """
-    levels = [materialize(sources.selectExpr("node", "0 AS hops", "node AS source"), "frontier")]
-    while not levels[-1].isEmpty():
-        if len(levels) > patience and (len(levels) - 1) % patience == 0:
-            rest = _by_component(memberships.join(union_all(levels[:-1]), "node", "left_anti"))
-            if rest.groupBy("root").count().where(F.col("count") > task_rows).isEmpty():
-                return union_all([*levels, _search_in_tasks(rest, levels[-1])])
-        hubs = memberships.join(levels[-1], "node").groupBy("hub").agg(F.min("source").alias("via"))
-        neighbours = (
-            lookup(memberships, hubs, "hub")
-            .groupBy("node")
-            .agg(F.lit(len(levels)).alias("hops"), F.min("via").alias("source"))
+    no_node, no_hub = (F.lit(None).cast(memberships.schema[c].dataType) for c in ("node", "hub"))
+    member, hub = F.struct("node", no_hub.alias("hub")), F.struct(no_node.alias("node"), "hub")
+    edges = memberships.distinct().select(member.alias("tail"), hub.alias("head"))
+    starts = sources.select(member.alias("vertex"), F.expr("0L AS steps"), F.expr("node AS source"))
+    walks = _follow_chains(materialize(edges.union(edges.select("head", "tail")), "arcs"), starts)
+
+    def offers(reached: DataFrame, along: DataFrame, start: str, end: str) -> DataFrame:
+        moved = along.join(reached.withColumnRenamed("vertex", start), start)
+        return moved.selectExpr(f"{end} AS vertex", "steps + length AS steps", "source", "improved")
+
+    def best_of(*candidates: DataFrame) -> DataFrame:
+        least = F.min(F.struct("steps", "source", "improved")).alias("best")
+        return union_all(candidates).groupBy("vertex").agg(least).select("vertex", "best.*")
+
+    best = materialize(starts.withColumn("improved", F.lit(True)), "distances")
+    while not best.where("improved").isEmpty():
+        onward = offers(best.where("improved"), walks.where("from_junction"), "tail", "far")
+        best = materialize(best_of(best.withColumn("improved", F.lit(False)), onward), "distances")
+    everywhere = best_of(best, offers(best, walks.where("NOT from_junction"), "far", "tail"))
+    nodes = everywhere.where("vertex.node IS NOT NULL")
+    return nodes.selectExpr("vertex.node", "int(steps DIV 2) AS hops", "source")
+
+
+def _follow_chains(arcs: DataFrame, starts: DataFrame) -> DataFrame:
+    """For each arc's ``tail``, the first junction ``far`` in its direction, at ``length`` steps.
+
+    A junction is a start, or a vertex that has not exactly two neighbours. Every pass appends to a
+    walk the walk of its last arc. Walks on a ring without a junction never end, and are left out.
+    """
+    passages = (
+        arcs.groupBy(F.col("tail").alias("vertex"))
+        .agg(F.count("*").alias("degree"), F.min("head").alias("one"), F.max("head").alias("other"))
+        .where("degree = 2")
+        .join(starts, "vertex", "left_anti")
+    )
+    passages = materialize(passages, "passages")
+    inner = passages.selectExpr("vertex AS tail", "false AS from_junction")
+    walks = (
+        arcs.join(passages.withColumnRenamed("vertex", "head"), "head", "left")
+        .join(inner, "tail", "left")
+        .selectExpr(
+            "tail",
+            "head",
+            "from_junction IS NULL AS from_junction",
+            "IF(one IS NULL, tail, head) AS near",
+            "CASE WHEN one IS NULL THEN head WHEN one = tail THEN other ELSE one END AS far",
+            "IF(one IS NULL, 1L, 2L) AS length",
+            "one IS NULL AS ended",
         )
-        # Links run both ways, so a neighbour that was found before is in the last two levels.
-        found = neighbours.join(union_all(levels[-2:]), "node", "left_anti")
-        levels.append(materialize(found, "frontier"))
-    return union_all(levels)
-
-
-def _by_component(memberships: DataFrame) -> DataFrame:
-    rows = materialize(memberships, "unreached")
-    anchors = rows.groupBy("hub").agg(F.min("node").alias("anchor"))
-    roots = component_roots(lookup(rows, anchors, "hub").select("node", "anchor"))
-    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-
-
-def _search_in_tasks(components: DataFrame, frontier: DataFrame) -> DataFrame:
-    def search(component: pd.DataFrame) -> pd.DataFrame:
-        hubs_of = component.groupby("node")["hub"].agg(list).to_dict()
-        members_of = component.groupby("hub")["node"].agg(list).to_dict()
-        starts = component[component["is_start"]].sort_values("source")
-        # Nodes are queued by distance and then by source, so the first visit is the best one.
-        queue = list(dict.fromkeys(zip(starts["node"], starts["hops"], starts["source"])))
-        seen, known = set(starts["node"]), len(queue)
-        for node, hops, source in queue:
-            reached = {other for hub in hubs_of[node] for other in members_of.pop(hub, ())} - seen
-            queue.extend((other, hops + 1, source) for other in reached)
-            seen |= reached
-        return pd.DataFrame(queue[known:], columns=["node", "hops", "source"])
-
-    # Nulls are filled in because pandas would turn a column of integers with nulls into floats.
-    marked = components.join(frontier, "node", "left").selectExpr(
-        *components.columns,
-        "hops IS NOT NULL AS is_start",
-        "coalesce(hops, 0) AS hops",
-        "coalesce(source, node) AS source",
     )
-    return marked.groupBy("root").applyInPandas(search, frontier.schema)
+    n_ended = -1
+    while True:
+        walks = materialize(walks, "chains")
+        before, (n_ended, n_walks) = n_ended, walks.agg(F.count_if("ended"), F.count("*")).first()
+        if n_ended in (before, n_walks):
+            return walks.where("ended")
+        onward = walks.selectExpr(
+            "tail AS near", "head AS far", "struct(near, far, length, ended) AS next"
+        )
+        longer = walks.where("NOT ended").join(onward, ["near", "far"])
+        longer = longer.selectExpr(
+            *walks.columns[:3], "next.near", "next.far", "length + next.length - 1", "next.ended"
+        )
+        walks = walks.where("ended").union(longer)
