@@ -15,8 +15,7 @@ from tallyloom import model
 from tallyloom.plans import account_updates, gold, history, monthly_fact, run, wide
 from tallyloom.plans.bronze import load_bronze, stamp_ingestion
 from tallyloom.plans.entities import ACCOUNTS, CUSTOMERS
-from tallyloom.plans.incremental import IncrementalLoad
-from tallyloom.plans.quarantine import release_orphans
+from tallyloom.plans.incremental import load_new_files
 from tallyloom.plans.reconciliation import audit_warehouse
 from tallyloom.plans.report import write_report
 from tallyloom.plans.silver import build_silver
@@ -67,26 +66,28 @@ def _stream(warehouse: Warehouse) -> None:
 
 
 def _load_new_files(warehouse: Warehouse) -> None:
-    """Merge the transaction files not loaded before into silver, and publish the star."""
-    load_bronze(warehouse, (CUSTOMERS, ACCOUNTS))
-    build_silver(warehouse, through=ACCOUNTS)
-    load = IncrementalLoad(warehouse)
-    log.info("Loaded %d new files", len(load.load()))
-    dimensions = map(warehouse.silver.read, (model.SILVER_CUSTOMERS, model.SILVER_ACCOUNTS))
-    gold.publish_star(warehouse, *dimensions, load.transactions())
+    """Merge the transaction files not loaded before into silver, and let the star follow."""
+    for layer in (warehouse.silver, warehouse.gold):
+        layer.swap.finish()
+    if not warehouse.silver.has(model.ISSUE_SUMMARY):
+        load_bronze(warehouse, (CUSTOMERS, ACCOUNTS))
+        build_silver(warehouse, through=ACCOUNTS)
+    log.info("Loaded %d new files", load_new_files(warehouse))
+    if warehouse.gold.has(model.FACT_TRANSACTIONS):
+        account_updates.refresh_star(warehouse)
+    else:
+        gold.build_gold(warehouse)
+    write_report(warehouse)
 
 
 def _merge_accounts(warehouse: Warehouse, path: str) -> None:
-    """Merge daily account extracts, key new accounts, and release the orphans they resolve."""
+    """Merge daily account extracts, release the orphans they resolve, and let the star follow."""
     settings = warehouse.settings
     extracts = replace(settings.deliveries[ACCOUNTS.name], path=path)
     records = extracts.records(warehouse.spark, account_updates.ACCOUNT_UPDATES.layout)
-    accounts = account_updates.merge_account_updates(
-        warehouse, stamp_ingestion(records, settings.run_time)
-    )
-    if warehouse.gold.has(model.DIM_ACCOUNTS):
-        account_updates.refresh_dim_accounts(warehouse, accounts)
-    log.info("Released %d transactions", release_orphans(warehouse).count())
+    stamped = stamp_ingestion(records, settings.run_time)
+    released = account_updates.apply_daily_extracts(warehouse, stamped)
+    log.info("Released %d transactions", released.count())
 
 
 def _merge_events(warehouse: Warehouse) -> None:
@@ -96,11 +97,10 @@ def _merge_events(warehouse: Warehouse) -> None:
 
 def _by_month(warehouse: Warehouse, only: str | None) -> None:
     """Store the fact by month from stored silver, or rebuild --only one month (yyyy-MM)."""
-    transactions = warehouse.silver.read(model.SILVER_TRANSACTIONS)
     if only:
-        monthly_fact.refresh_month(warehouse, transactions, date.fromisoformat(f"{only}-01"))
+        monthly_fact.refresh_month(warehouse, date.fromisoformat(f"{only}-01"))
     else:
-        monthly_fact.publish_by_month(warehouse, transactions)
+        monthly_fact.publish_by_month(warehouse, warehouse.silver.read(model.SILVER_TRANSACTIONS))
 
 
 def _audit(warehouse: Warehouse, expectations: str | None) -> int:
@@ -131,7 +131,8 @@ def _sql(warehouse: Warehouse, statement: str, output: str | None) -> None:
 
 def _superseded(warehouse: Warehouse) -> None:
     """List the folders of old table versions that may be removed."""
-    folders = IncrementalLoad(warehouse).winners.superseded()
+    layers = (warehouse.bronze, warehouse.silver, warehouse.gold)
+    folders = [folder for layer in layers for folder in layer.swap.superseded()]
     if warehouse.settings.stream is not None:
         folders += run.stream_job(warehouse).superseded()
     for folder in folders:

@@ -51,16 +51,25 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``columns`` maps names to Spark SQL types, in published order."""
+    """A stored table. ``columns`` maps names to Spark SQL types, in published order.
+
+    With ``month_of``, the table is partitioned by the month of that date column. ``partition_by``
+    then only names the folders, and is not among the columns.
+    """
 
     name: str
     columns: Mapping[str, str]
     partition_by: str | None = None
+    month_of: str | None = None
 
     @property
     def ddl(self) -> str:
         return ddl(self.columns)
 
+    @property
+    def stored_ddl(self) -> str:
+        return ddl({**self.columns, self.partition_by: "date"}) if self.month_of else self.ddl
+
 
 # The fields of the three extracts, as delivered.
 
@@ -142,7 +151,7 @@ QUARANTINE = Table(
 
 SILVER_CUSTOMERS = Table(
     "customers",
-    {**CUSTOMER_FIELDS, "dob": "date", "risk_score": "int", "line_no": "bigint", **FINDINGS},
+    {**CUSTOMER_FIELDS, "dob": "date", "risk_score": "int", **ORIGIN, **FINDINGS, **INGESTION},
 )
 SILVER_ACCOUNTS = Table(
     "accounts",
@@ -153,8 +162,9 @@ SILVER_ACCOUNTS = Table(
         "current_balance": MONEY,
         "last_activity_date": "date",
         "extract_date": "date",
-        "line_no": "bigint",
+        **ORIGIN,
         **FINDINGS,
+        **INGESTION,
     },
 )
 SILVER_TRANSACTIONS = Table(
@@ -173,16 +183,19 @@ SILVER_TRANSACTIONS = Table(
         "channel": "string",
         "province": "string",
         "city": "string",
+        "coordinates": "string",
         "latitude": "double",
         "longitude": "double",
         "device_id": "string",
         "retry_flag": "boolean",
         "dq_flag": "string",
-        "line_no": "bigint",
+        **ORIGIN,
         "origin": "string",
         **FINDINGS,
         **INGESTION,
     },
+    partition_by="month_start",
+    month_of="transaction_date",
 )
 ACCOUNT_CUSTOMER_LINK = Table(
     "account_customer_link", {"account_id": "string", "customer_id": "string"}

@@ -67,8 +67,8 @@ def mark_copies(rows: DataFrame, key: str, preference: Sequence[str]) -> DataFra
         .agg(F.expr(f"min({standing}) AS _winner"), F.expr("count(*) AS _copies"))
         .where(f"{key} IS NOT NULL AND _copies > 1")
     )
-    # Winners grow with the data, so they are never broadcast. A hash join spares sorting wide rows.
-    return lookup(rows, winners.hint("shuffle_hash"), key, "left").selectExpr(
+    # Winners grow with the data, and a hash table of them could not spill.
+    return lookup(rows, winners.hint("merge"), key, "left").selectExpr(
         "* EXCEPT (_winner, _copies)",
         "_winner IS NOT NULL AS has_copies",
         f"_winner IS NOT NULL AND _winner != {standing} AS is_extra_copy",

@@ -8,7 +8,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.relational import union_all
 from tallyloom.sources.scratch import materialize
 
 # monotonically_increasing_id() holds a row's position within its partition in its low 33 bits.
@@ -49,16 +48,18 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
 
 
 def unique_hash_key(
-    rows: DataFrame, name: str, natural_key: str, others: DataFrame | None = None, digits: int = 15
+    rows: DataFrame, name: str, natural_key: str, taken: DataFrame | None = None, digits: int = 15
 ) -> DataFrame:
     """Key rows by the hash of their unique natural key, which needs no global sort.
 
-    Among billions of rows a few hashes do collide, with each other or with those of ``others`` that
-    share the table. Those rows get a negative key from the next 60 bits of their digest instead.
-    ``rows`` is read twice and should be stored.
+    Among billions of rows a few hashes do collide, with each other or with a key that is ``taken``
+    already, given in a column ``name``. Those rows get a negative key from the next 60 bits of
+    their digest instead. ``rows`` is read several times and should be stored.
     """
     hashed = hash_key(natural_key, digits).alias(name)
-    in_use = union_all(table.select(hashed) for table in (rows, others) if table is not None)
+    in_use = rows.select(hashed)
+    if taken is not None:
+        in_use = in_use.union(taken.select(name).join(in_use, name, "left_semi"))
     collisions = materialize(repeated_values(in_use, name), "collisions")
     spare = -1 - hash_key(natural_key, skip=digits)
     return (

@@ -13,7 +13,14 @@ from tallyloom.operators.dedup import dedup_latest
 from tallyloom.operators.keys import sequence_key
 from tallyloom.plans.assessment import Assessor
 from tallyloom.plans.entities import ACCOUNTS
-from tallyloom.plans.gold import publish_dimension, published_accounts, with_known_owners
+from tallyloom.plans.gold import (
+    fact_transactions,
+    publish_dimension,
+    published_accounts,
+    stable_transaction_keys,
+    with_known_owners,
+)
+from tallyloom.plans.quarantine import release_orphans
 from tallyloom.plans.silver import account_owners
 from tallyloom.plans.warehouse import Warehouse
 from tallyloom.quality.checks import raw
@@ -52,6 +59,7 @@ def merge_account_updates(warehouse: Warehouse, records: DataFrame) -> DataFrame
     any order and more than once. Unusable rows are quarantined.
     """
     silver = warehouse.silver
+    silver.swap.finish()
     assessor = _assessor(warehouse.settings.rules)
     assessed = assessor.assess_singly(records, silver.read(model.SILVER_CUSTOMERS))
     updates = materialize(_newest(assessor.loaded(assessed)), "account-updates")
@@ -61,7 +69,7 @@ def merge_account_updates(warehouse: Warehouse, records: DataFrame) -> DataFrame
     merged = stored.join(updates, "account_id", "left_anti").unionByName(_newest(contested))
 
     def store_accounts() -> None:
-        accounts = silver.rewrite(model.SILVER_ACCOUNTS, merged)
+        accounts = silver.write(model.SILVER_ACCOUNTS, merged)
         silver.write(model.ACCOUNT_CUSTOMER_LINK, account_owners(accounts))
 
     def store_refusals() -> None:
@@ -96,6 +104,7 @@ def extend_account_keys(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     a full rebuild has renumbered that.
     """
     gold = warehouse.gold
+    gold.swap.finish()
     published = gold.read(model.DIM_ACCOUNTS).select("account_id", "account_sk")
     in_step = gold.has(ACCOUNT_KEYS) and (
         published.join(gold.read(ACCOUNT_KEYS), published.columns, "left_anti").isEmpty()
@@ -121,6 +130,35 @@ def refresh_dim_accounts(warehouse: Warehouse, accounts: DataFrame) -> DataFrame
     return publish_dimension(warehouse, model.DIM_ACCOUNTS, rows)
 
 
+def refresh_star(warehouse: Warehouse) -> None:
+    """Bring the account dimension and the fact up to date with silver, renumbering nothing.
+
+    The dimension only gains keys and is published first, so no foreign key ever dangles.
+    """
+    gold, silver = warehouse.gold, warehouse.silver
+    accounts = refresh_dim_accounts(warehouse, silver.read(model.SILVER_ACCOUNTS))
+    published = gold.read(model.FACT_TRANSACTIONS)
+    keyed = stable_transaction_keys(silver.read(model.SILVER_TRANSACTIONS), published, published)
+    fact = fact_transactions(keyed, accounts, gold.read(model.DIM_CUSTOMERS))
+    gold.write(model.FACT_TRANSACTIONS, fact)
+
+
+def apply_daily_extracts(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """Merge extracts, release the orphans they resolve, and let the star follow if there is one.
+
+    Returns the released transactions. Applying the same extracts again changes nothing.
+    """
+    merge_account_updates(warehouse, records)
+    released = release_orphans(warehouse)
+    warehouse.gold.swap.finish()
+    if warehouse.gold.has(model.FACT_TRANSACTIONS):
+        # Silver has only an account's newest extract, but its key goes by the first.
+        customers = warehouse.silver.read(model.SILVER_CUSTOMERS)
+        extend_account_keys(warehouse, usable_updates(records, customers, warehouse.settings.rules))
+        refresh_star(warehouse)
+    return released
+
+
 def status_history(accounts: DataFrame, updates: DataFrame, full_extract_on: date) -> DataFrame:
     """Dated versions of each account's status and tier.
 

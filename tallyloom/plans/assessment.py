@@ -59,18 +59,28 @@ class Assessor:
 
     def assess_marked(self, records: DataFrame, parents: DataFrame | None = None) -> DataFrame:
         """Records that already tell ``has_copies`` and ``is_extra_copy``, assessed."""
+        return self.decide(self.link(self._inspect_once(records), parents))
+
+    def marks(self, records: DataFrame) -> DataFrame:
+        """The narrow part of each record: its ``line_no``, its standing as a copy, its parent."""
+        entity = self.entity
+        marked = mark_copies(entity.conform(records, self.book), entity.key, entity.preference)
+        named_parent = [entity.parent.column] if entity.parent else []
+        return marked.select("line_no", "has_copies", "is_extra_copy", *named_parent)
+
+    def assess_by_marks(
+        self, records: DataFrame, marks: DataFrame, parents: DataFrame | None = None
+    ) -> DataFrame:
+        """Every record, assessed. Its :meth:`marks` meet the parents, so it is joined only once."""
+        linked = self.link(marks, parents).drop(*self.entity.layout.fields)
+        return self.decide(self._inspect_once(records.join(linked, "line_no")))
+
+    def _inspect_once(self, records: DataFrame) -> DataFrame:
         # Besides counting for listeners, the observation divides the plan as a shuffle would.
         # Without it Spark pushes filters below the typing, parses each value again for every check,
         # and generates one method that is too large for the JVM to compile.
         counted = F.count("*").alias("records")
-        inspected = self.inspect(records).observe(f"{self.entity.name}-{uuid4().hex}", counted)
-        return self.decide(self.link(inspected, parents))
-
-    def copies(self, records: DataFrame) -> DataFrame:
-        """The ``line_no`` of each record whose key repeats, and whether it ``is_extra_copy``."""
-        entity = self.entity
-        marked = mark_copies(entity.conform(records, self.book), entity.key, entity.preference)
-        return marked.where("has_copies").select("line_no", "is_extra_copy")
+        return self.inspect(records).observe(f"{self.entity.name}-{uuid4().hex}", counted)
 
     def inspect(self, records: DataFrame) -> DataFrame:
         """Type the records and check their own values, before any shuffle has to carry them."""
@@ -119,7 +129,16 @@ class Assessor:
 
     def quarantined(self, assessed: DataFrame) -> DataFrame:
         """The rows of the quarantine table."""
-        description = {
+        return as_table(assessed.where("excluded"), model.QUARANTINE, self._refusal())
+
+    def routed(self, assessed: DataFrame) -> DataFrame:
+        """All rows with the columns of silver, and those of the quarantine if ``excluded``."""
+        refusal = {name: f"IF(excluded, {sql}, NULL)" for name, sql in self._refusal().items()}
+        columns = {**self.entity.silver.columns, **model.QUARANTINE.columns, "excluded": "boolean"}
+        return as_table(assessed, model.Table("routed", columns), {**self.entity.details, **refusal})
+
+    def _refusal(self) -> dict[str, str]:
+        return {
             "source_table": literal(self.entity.name),
             "record_key": self.entity.key,
             "reasons": self.rules.reasons(),
@@ -127,4 +146,3 @@ class Assessor:
             "handling_action": self.rules.handling_action(),
             "raw_record": self.raw_record(),
         }
-        return as_table(assessed.where("excluded"), model.QUARANTINE, description)

@@ -102,6 +102,7 @@ def _transaction_details() -> dict[str, str]:
     return {
         "province": normalize_text(raw("location.province")),
         "city": normalize_text(raw("location.city")),
+        "coordinates": normalize_text(raw("location.coordinates")),
         "latitude": latitude,
         "longitude": longitude,
         "device_id": normalize_text(raw("metadata.device_id")),

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyloom import model
 from tallyloom.functions.calendar import age_band, age_in_mean_years
-from tallyloom.operators.keys import sequence_key, unique_hash_key
+from tallyloom.operators.keys import hash_key, sequence_key, unique_hash_key
 from tallyloom.operators.relational import align_schema, constant_rows, fits_in_broadcast
 from tallyloom.plans.warehouse import Warehouse
 from tallyloom.quality.rules import RuleBook
 from tallyloom.session import concurrently
 from tallyloom.sources.layers import as_table
+from tallyloom.sources.scratch import materialize
 
 STAR = (model.DIM_CUSTOMERS, model.DIM_ACCOUNTS, model.FACT_TRANSACTIONS)
 
@@ -100,9 +101,24 @@ def fact_transactions(keyed: DataFrame, accounts: DataFrame, customers: DataFram
     return as_table(resolved, model.FACT_TRANSACTIONS)
 
 
-def transaction_keys(transactions: DataFrame, others: DataFrame | None = None) -> DataFrame:
-    """Add ``transaction_sk``, unique among these stored transactions and any ``others``."""
-    return unique_hash_key(transactions, "transaction_sk", "transaction_id", others)
+def transaction_keys(transactions: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+    """Add ``transaction_sk``, unique among these stored transactions and the keys ``taken``."""
+    return unique_hash_key(transactions, "transaction_sk", "transaction_id", taken)
+
+
+def stable_transaction_keys(
+    transactions: DataFrame, published: DataFrame, taken: DataFrame
+) -> DataFrame:
+    """Add ``transaction_sk``. Rows keep a ``published`` one, and new rows avoid those ``taken``.
+
+    A key is its id's hash unless it is negative, so only those few are joined to the transactions.
+    """
+    new = transactions.select("transaction_id").join(published, "transaction_id", "left_anti")
+    keys = transaction_keys(materialize(new, "unpublished"), taken)
+    spare = keys.unionByName(published.select(*keys.columns)).where("transaction_sk < 0")
+    keyed = transactions.join(materialize(spare, "spare-keys"), "transaction_id", "left")
+    key = F.coalesce("transaction_sk", hash_key("transaction_id"))
+    return keyed.withColumn("transaction_sk", key)
 
 
 def publish_dim_customers(warehouse: Warehouse, customers: DataFrame) -> DataFrame:

@@ -1,99 +1,112 @@
-"""Loading transaction files delivery by delivery, with the same result as a full rebuild."""
+"""Loading transaction files delivery by delivery, with the same result as a full rebuild.
+
+The load works on the tables that every other job reads. Bronze is its record of the files that it
+has, so it carries on from a full run as well as from an earlier load.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyloom import model
+from tallyloom.functions.calendar import month_start
+from tallyloom.functions.text import normalize_text
 from tallyloom.operators.relational import constant_rows
 from tallyloom.plans.bronze import stamp_ingestion
 from tallyloom.plans.entities import TRANSACTIONS
+from tallyloom.plans.silver import summarise_issues
 from tallyloom.plans.warehouse import Warehouse
-from tallyloom.quality.checks import raw
-from tallyloom.sources.layers import as_table
+from tallyloom.sources.deliveries import POSITION_BITS
 from tallyloom.sources.scratch import materialize
-from tallyloom.sources.versioned import AppendTable, KeyedTable
 
-_FILES = model.Table("loaded_files", {"file_name": "string"})
-_RECORDS = model.Table("transaction_loads", model.BRONZE_TRANSACTIONS.columns)
-_REFUSALS = model.Table("transaction_load_quarantine", model.QUARANTINE.columns)
+# The files of a load that has begun and not ended.
+_UNMERGED_FILES = model.Table("unmerged_files", {"file_name": "string"})
 
-# The winning copy of every id, also if it is excluded: a later copy must not revive that id.
-_WINNERS = model.Table(
-    "transaction_winners",
-    {
-        **model.SILVER_TRANSACTIONS.columns,
-        "file_name": "string",
-        "excluded": "boolean",
-        "record": f"struct<{model.ddl(model.TRANSACTION_FIELDS)}>",
-    },
-)
+_KEY = TRANSACTIONS.key
 
 
-class IncrementalLoad:
-    """Keeps silver transactions current as files arrive, working only on the ids that they touch.
+def load_new_files(warehouse: Warehouse, offered: DataFrame | None = None) -> int:
+    """Merge the files that bronze lacks into bronze, silver and the quarantine, and count them.
 
-    A load first records its file names, and commits the changed transactions last. If it stops in
-    between, the next call finishes that same load before it looks for more.
+    ``offered`` may narrow the delivered files down by ``file_name``. Every record of an id that the
+    new files touch is assessed again, and the outcome replaces what was stored for that id. Doing
+    so twice changes nothing, so a load that was stopped is finished by the next one.
     """
-
-    def __init__(self, warehouse: Warehouse):
-        spark, settings = warehouse.spark, warehouse.settings
-        self.warehouse = warehouse
-        self.delivery = settings.deliveries[TRANSACTIONS.name]
-        self.files = AppendTable(spark, settings.bronze_path, _FILES)
-        self.records = AppendTable(spark, settings.bronze_path, _RECORDS)
-        self.quarantine = AppendTable(spark, settings.bronze_path, _REFUSALS)
-        self.winners = KeyedTable(spark, settings.silver_path, _WINNERS, [TRANSACTIONS.key])
-
-    def transactions(self) -> DataFrame:
-        """The silver transactions so far, with the ``file_name`` of each winning copy."""
-        return self.winners.read().where("NOT excluded").drop("excluded", "record")
-
-    def load(self, offered: list[str] | None = None) -> list[str]:
-        """Load the offered files, by default all delivered ones, and return those that were new."""
-        spark = self.warehouse.spark
-        number = self.files.last_batch()
-        if number > self.winners.last_batch():
-            self._merge(number, self._names(number - 1, number), len(self._names(-1, number - 1)))
-
-        known = self._names(-1, number)
-        if offered is None:
-            offered = self.delivery.file_names(spark)
-        new = sorted(set(offered) - set(known))
-        if new:
-            self.files.append(number + 1, constant_rows(spark, zip(new), _FILES.columns))
-            self._merge(number + 1, new, len(known))
-        return new
-
-    def _names(self, after: int, through: int) -> list[str]:
-        return [row.file_name for row in self.files.read(after, through).collect()]
-
-    def _merge(self, number: int, names: list[str], files_before: int) -> None:
-        warehouse, key = self.warehouse, TRANSACTIONS.key
-        records = self.delivery.records(warehouse.spark, TRANSACTIONS.layout, names, files_before)
-        self.records.append(number, stamp_ingestion(records, warehouse.settings.run_time))
-        arrivals = self.records.read(number - 1, number)
-
-        # The stored winners of the touched ids compete again, as the records that they came from.
-        incumbents = self.winners.read(touched=arrivals, through=number - 1).selectExpr(
-            *model.ORIGIN,
-            *model.INGESTION,
-            "record.*",
-            "false AS malformed",
-            "excluded AS already_quarantined",
-        )
-        contenders = arrivals.unionByName(incumbents, allowMissingColumns=True)
-        assessor = warehouse.assessor(TRANSACTIONS)
-        owners = warehouse.silver.read(model.ACCOUNT_CUSTOMER_LINK)
-        assessed = materialize(assessor.compact(assessor.assess(contenders, owners)), "load")
-
-        refused = assessor.quarantined(assessed.where("already_quarantined IS NOT TRUE"))
-        fields = ", ".join(map(raw, model.TRANSACTION_FIELDS))
-        winners = as_table(
-            assessed.where(f"{key} IS NOT NULL AND NOT is_extra_copy"),
-            _WINNERS,
-            {**TRANSACTIONS.details, "record": f"struct({fields})"},
-        )
-        self.quarantine.append(number, refused)
-        self.winners.upsert(number, winners)
+    spark, bronze = warehouse.spark, warehouse.bronze
+    _open_tables(warehouse)
+    delivery = warehouse.settings.deliveries[TRANSACTIONS.name]
+    history = bronze.read(model.BRONZE_TRANSACTIONS)
+    offered = (delivery.files(spark) if offered is None else offered).select("file_name")
+    new = materialize(offered.subtract(history.select("file_name").distinct()), "new-files")
+    unmerged = bronze.append_new(_UNMERGED_FILES, new, "file_name")
+    n_files = unmerged.count()
+    if not n_files:
+        return 0
+
+    if not new.isEmpty():
+        last_line = history.agg(F.max("line_no")).first()[0]
+        files_before = 0 if last_line is None else (last_line >> POSITION_BITS) + 1
+        records = delivery.records(spark, TRANSACTIONS.layout, new, files_before)
+        stamped = stamp_ingestion(records, warehouse.settings.run_time)
+        history = bronze.append(model.BRONZE_TRANSACTIONS, stamped)
+
+    assessor = warehouse.assessor(TRANSACTIONS)
+    owners = warehouse.silver.read(model.ACCOUNT_CUSTOMER_LINK)
+    assessed = assessor.assess(_contenders(history, unmerged), owners)
+    assessed = materialize(assessor.compact(assessed), "load")
+    _merge_quarantine(warehouse, assessed.select("line_no"), assessor.quarantined(assessed))
+    _merge_silver(warehouse, assessed, assessor.loaded(assessed))
+    summarise_issues(warehouse)
+    bronze.write(_UNMERGED_FILES, new.limit(0))
+    return n_files
+
+
+def _open_tables(warehouse: Warehouse) -> None:
+    """Finish what a stopped load left half renamed, and start the tables that don't exist yet."""
+    needed = {
+        warehouse.bronze: (model.BRONZE_TRANSACTIONS, model.QUARANTINE),
+        warehouse.silver: (model.SILVER_TRANSACTIONS,),
+    }
+    for layer, tables in needed.items():
+        layer.swap.finish()
+        for table in tables:
+            if not layer.has(table):
+                layer.write(table, constant_rows(warehouse.spark, [], table.columns))
+
+
+def _contenders(history: DataFrame, files: DataFrame) -> DataFrame:
+    """The records of some files, and all others that have one of their cleaned ids.
+
+    They are found on three columns. Whole records are read only from the earliest of them on.
+    """
+    ids = history.selectExpr(*model.ORIGIN, f"{normalize_text(_KEY)} AS {_KEY}")
+    arrivals = materialize(ids.join(files, "file_name", "left_semi"), "arrivals")
+    rivals = ids.join(arrivals, _KEY, "left_semi").select("line_no")
+    lines = materialize(rivals.union(arrivals.select("line_no")).distinct(), "contenders")
+    earliest = F.lit(lines.agg(F.min("line_no")).first()[0])
+    return history.where(F.col("line_no") >= earliest).join(lines, "line_no", "left_semi")
+
+
+def _merge_quarantine(warehouse: Warehouse, lines: DataFrame, refused: DataFrame) -> None:
+    """Make ``refused`` the only rows of these lines, by appending unless a stored row changes."""
+    bronze, partition = warehouse.bronze, [TRANSACTIONS.name]
+    stored = bronze.read(model.QUARANTINE, partition)
+    earlier = stored.join(lines, "line_no", "left_semi").select(*refused.columns)
+    if earlier.subtract(refused).isEmpty():
+        bronze.append(model.QUARANTINE, refused.join(earlier, "line_no", "left_anti"))
+    else:
+        others = stored.join(lines, "line_no", "left_anti")
+        bronze.replace_partitions(model.QUARANTINE, partition, others.unionByName(refused))
+
+
+def _merge_silver(warehouse: Warehouse, assessed: DataFrame, loaded: DataFrame) -> None:
+    """Rewrite the months that gain or lose a row. A live event yields only to a loaded record."""
+    silver = warehouse.silver
+    winners = assessed.where("NOT is_extra_copy").selectExpr(f"{_KEY} AS won", "excluded")
+    yields = F.expr(f"{_KEY} = won AND (origin = 'batch' OR NOT excluded)")
+    outdated = silver.read(model.SILVER_TRANSACTIONS).join(winners, yields, "left_semi")
+    touched = outdated.unionByName(loaded).select(month_start()).distinct()
+    if months := [month for (month,) in touched.collect()]:
+        staying = silver.read(model.SILVER_TRANSACTIONS, months).join(winners, yields, "left_anti")
+        silver.replace_partitions(model.SILVER_TRANSACTIONS, months, staying.unionByName(loaded))

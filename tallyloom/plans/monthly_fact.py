@@ -12,7 +12,6 @@ from tallyloom.functions.calendar import month_start
 from tallyloom.functions.measures import money_total
 from tallyloom.plans import gold
 from tallyloom.plans.warehouse import Warehouse
-from tallyloom.sources.scratch import materialize
 
 
 def publish_by_month(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
@@ -24,20 +23,28 @@ def publish_by_month(warehouse: Warehouse, transactions: DataFrame) -> DataFrame
     return warehouse.gold.write(model.MONTHLY_FACT, fact.hint("rebalance", "month_start"))
 
 
-def refresh_month(warehouse: Warehouse, transactions: DataFrame, month: date) -> DataFrame:
-    """Replace one month by its share of the given silver rows, and return the whole table."""
+def refresh_month(warehouse: Warehouse, month: date) -> DataFrame:
+    """Replace one month of the fact by that month of stored silver, and return the whole table."""
     layer, first_day = warehouse.gold, month.replace(day=1)
-    other_months = layer.read(model.MONTHLY_FACT).where(F.col("month_start") != F.lit(first_day))
+    layer.swap.finish()
     if gold.keeps_orphans(warehouse.settings.rules):
         for table in (model.DIM_CUSTOMERS, model.DIM_ACCOUNTS):
             member = gold.unknown_member(warehouse.spark, table)
             layer.append_new(table, member, member.columns[0])
-    rows = materialize(transactions.where(month_start() == F.lit(first_day)), "month")
-    fact = _fact(warehouse, gold.transaction_keys(rows, other_months))
-    layer.replace_partition(model.MONTHLY_FACT, first_day, fact)
+    layer.replace_partitions(model.MONTHLY_FACT, [first_day], month_of_fact(warehouse, first_day))
     return layer.read(model.MONTHLY_FACT)
 
 
+def month_of_fact(warehouse: Warehouse, first_day: date) -> DataFrame:
+    """A month's fact rows. Of other months, only the stored keys are read, to probe new hashes."""
+    keyed = gold.stable_transaction_keys(
+        warehouse.silver.read(model.SILVER_TRANSACTIONS, [first_day]),
+        published=warehouse.gold.read(model.MONTHLY_FACT, [first_day]),
+        taken=warehouse.gold.read(model.MONTHLY_FACT),
+    )
+    return _fact(warehouse, keyed)
+
+
 def _fact(warehouse: Warehouse, keyed: DataFrame) -> DataFrame:
     dimensions = map(warehouse.gold.read, (model.DIM_ACCOUNTS, model.DIM_CUSTOMERS))
     return gold.fact_transactions(keyed, *dimensions).select("*", month_start())

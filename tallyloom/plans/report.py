@@ -17,7 +17,7 @@ from tallyloom.plans.gold import STAR
 from tallyloom.plans.silver import RecordReader, stored_bronze
 from tallyloom.plans.warehouse import Warehouse
 from tallyloom.session import concurrently
-from tallyloom.sources.files import StoragePath
+from tallyloom.sources.files import Location, StoragePath
 
 REPORT_FORMAT = "tallyloom/dq-report/v1"
 
@@ -65,7 +65,7 @@ def build_report(warehouse: Warehouse, read: RecordReader = stored_bronze) -> di
     }
 
 
-def write_document(spark: SparkSession, path: str, document: Mapping[str, Any]) -> None:
+def write_document(spark: SparkSession, path: Location, document: Mapping[str, Any]) -> None:
     """Write a report as a single JSON file, replacing the last one."""
     StoragePath(spark, path).write_text(json.dumps(document, indent=2, default=float) + "\n")
 
@@ -77,14 +77,14 @@ def write_report(warehouse: Warehouse, read: RecordReader = stored_bronze) -> di
     return report
 
 
-def read_report_counts(spark: SparkSession, path: str) -> DataFrame:
+def read_report_counts(spark: SparkSession, path: Location) -> DataFrame:
     """Every count in a written report, as ``section``, ``name`` and ``record_count``."""
     columns = {
         **dict.fromkeys(_COUNT_SECTIONS, "map<string,bigint>"),
         **dict.fromkeys(_SUMMARY, "bigint"),
         "dq_issues": "array<struct<source_table:string,issue_type:string,records_affected:bigint>>",
     }
-    sections = spark.read.json(path, model.ddl(columns), multiLine=True).selectExpr(
+    sections = spark.read.json(str(path), model.ddl(columns), multiLine=True).selectExpr(
         *_COUNT_SECTIONS,
         f"map({', '.join(f'{name!r}, {name}' for name in _SUMMARY)}) AS summary",
         """map_from_entries(transform(dq_issues, issue ->

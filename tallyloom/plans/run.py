@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import Any
 
 from tallyloom import model
@@ -41,7 +42,8 @@ def stream_job(warehouse: Warehouse, views: Sequence[type[View]] = STANDARD_VIEW
         raise ValueError(f"No monitors {sorted(unknown)}; choose from {sorted(MONITORS)}")
     accounts = warehouse.silver.read(model.SILVER_ACCOUNTS)
     views = [*views, *(MONITORS[name] for name in settings.stream.monitors)]
-    return StreamJob(warehouse.spark, settings.stream, accounts, settings.rules, views)
+    stream = replace(settings.stream, table_format=settings.table_format)
+    return StreamJob(warehouse.spark, stream, accounts, settings.rules, views)
 
 
 def run_all(warehouse: Warehouse) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -11,13 +12,18 @@ from pyspark.sql import functions as F
 from tallyloom import model
 from tallyloom.operators.relational import fits_in_broadcast, union_all
 from tallyloom.plans.entities import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS, Entity
+from tallyloom.plans.quarantine import held_rows
 from tallyloom.plans.warehouse import Warehouse
 from tallyloom.quality.summary import issue_summary
 from tallyloom.session import background
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.files import StoragePath
+from tallyloom.sources.scratch import materialize, scratch_path
 
 RecordReader = Callable[[Warehouse, Entity], DataFrame]
 
+# Each task writes a file for every month that it holds, so it should hold enough to fill them.
+_BYTES_PER_WRITER = 128 << 20
+
 
 def stored_bronze(warehouse: Warehouse, entity: Entity) -> DataFrame:
     return warehouse.bronze.read(entity.bronze)
@@ -33,59 +39,68 @@ def build_silver(
 ) -> None:
     """Replace the silver tables, the quarantine and the issue summary.
 
-    Customers come first, then accounts, then transactions, each checked against the stored table
-    before it, so that exclusions carry over. ``through`` stops after an earlier one.
+    Customers come first, then accounts, then transactions, each checked against the loaded rows of
+    the one before it, so that exclusions carry over. ``through`` stops after an earlier one.
 
-    Copies are settled beforehand on a few narrow columns, and joined back by line number. Whole
-    records are therefore never shuffled by their key, and nothing needs to be cached.
+    Copies and parents are settled on a few narrow columns, and joined back by line number. So whole
+    records are shuffled at most once, and assessed once, into a working table that is divided by
+    their fate. Silver, the quarantine and the summary are all taken from that.
     """
     entities = ENTITIES[: ENTITIES.index(through) + 1]
-    parents = None
+    parents, verdicts = None, []
     with background(warehouse.spark) as start:
-        marking = [start(partial(_with_copies_marked, warehouse, e, read)) for e in entities]
+        marking = [start(partial(_with_marks, warehouse, entity, read)) for entity in entities]
         for entity, marked in zip(entities, marking, strict=True):
-            assessor, records = warehouse.assessor(entity), marked.result()
-            loaded = assessor.loaded(assessor.assess_marked(records, parents))
-            stored = warehouse.silver.write(entity.silver, loaded)
-            start(partial(_quarantine_the_rest, warehouse, entity, records, parents))
+            routed, size = _route(warehouse, entity, *marked.result(), parents)
+            loaded, excluded = routed.where("NOT excluded"), routed.where("excluded")
+            n_writers = math.ceil((size + 1) / _BYTES_PER_WRITER)
+            start(partial(warehouse.silver.write, entity.silver, loaded.coalesce(n_writers)))
+            quarantine = partial(warehouse.bronze.replace_partitions, model.QUARANTINE)
+            start(partial(quarantine, [entity.name], excluded.coalesce(n_writers)))
+            verdicts.append(_verdicts(entity, routed, "excluded"))
             if entity is CUSTOMERS:
-                parents = stored
+                parents = loaded
             elif entity is ACCOUNTS:
-                owners = account_owners(stored)
+                owners = account_owners(loaded)
                 start(partial(warehouse.silver.write, model.ACCOUNT_CUSTOMER_LINK, owners))
                 parents = F.broadcast(owners) if fits_in_broadcast(owners) else owners
-
-    verdicts = union_all(_stored_verdicts(warehouse, entity) for entity in entities)
-    warehouse.silver.write(model.ISSUE_SUMMARY, issue_summary(verdicts, warehouse.settings.rules))
+        summary = issue_summary(union_all(verdicts), warehouse.settings.rules)
+        warehouse.silver.write(model.ISSUE_SUMMARY, summary)
 
 
-def _with_copies_marked(warehouse: Warehouse, entity: Entity, read: RecordReader) -> DataFrame:
-    records = read(warehouse, entity)
-    copies = materialize(warehouse.assessor(entity).copies(records), "copies")
-    return records.join(copies, "line_no", "left").selectExpr(
-        "* EXCEPT (is_extra_copy)",
-        "is_extra_copy IS NOT NULL AS has_copies",
-        "is_extra_copy IS TRUE AS is_extra_copy",
-    )
+def summarise_issues(warehouse: Warehouse) -> None:
+    """Count the issues of the delivered transactions again, after a merge has changed them."""
+    silver = warehouse.silver
+    loaded = silver.read(model.SILVER_TRANSACTIONS).where("origin = 'batch'")
+    fates = {"false": loaded, "true": held_rows(warehouse, TRANSACTIONS)}
+    verdicts = union_all(_verdicts(TRANSACTIONS, rows, fate) for fate, rows in fates.items())
+    others = silver.read(model.ISSUE_SUMMARY).where(F.col("source_table") != TRANSACTIONS.name)
+    summary = issue_summary(verdicts, warehouse.settings.rules)
+    silver.write(model.ISSUE_SUMMARY, others.unionByName(summary))
 
 
-def _quarantine_the_rest(
-    warehouse: Warehouse, entity: Entity, records: DataFrame, parents: DataFrame | None
-) -> None:
-    """Explain the lines that stored silver lacks. Only those are typed a second time."""
-    assessor = warehouse.assessor(entity)
-    # Bare line numbers look small to Spark, but a hash table of them all is large and cannot spill.
-    loaded = warehouse.silver.read(entity.silver).hint("merge")
-    missing = records.select("line_no").join(loaded, "line_no", "left_anti")
-    rest = records.join(materialize(missing, "excluded"), "line_no", "left_semi")
-    rows = assessor.quarantined(assessor.assess_marked(rest, parents))
-    warehouse.bronze.replace_partition(model.QUARANTINE, entity.name, rows)
-
-
-def _stored_verdicts(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    held = warehouse.bronze.read(model.QUARANTINE).where(F.col("source_table") == entity.name)
-    fates = {"false": warehouse.silver.read(entity.silver), "true": held}
-    return union_all(
-        rows.selectExpr(f"'{entity.name}' AS source_table", *model.FINDINGS, f"{fate} AS excluded")
-        for fate, rows in fates.items()
-    )
+def _with_marks(
+    warehouse: Warehouse, entity: Entity, read: RecordReader
+) -> tuple[DataFrame, DataFrame]:
+    records = read(warehouse, entity)
+    return records, materialize(warehouse.assessor(entity).marks(records), "marks")
+
+
+def _route(
+    warehouse: Warehouse,
+    entity: Entity,
+    records: DataFrame,
+    marks: DataFrame,
+    parents: DataFrame | None,
+) -> tuple[DataFrame, int]:
+    """The assessed records from a working table, and its size in bytes."""
+    spark, assessor = warehouse.spark, warehouse.assessor(entity)
+    rows = assessor.routed(assessor.assess_by_marks(records, marks, parents))
+    path = scratch_path(spark, entity.name)
+    rows.write.parquet(path, partitionBy="excluded")
+    return spark.read.schema(rows.schema).parquet(path), StoragePath(spark, path).size()
+
+
+def _verdicts(entity: Entity, rows: DataFrame, excluded: str) -> DataFrame:
+    source = f"'{entity.name}' AS source_table"
+    return rows.selectExpr(source, *model.FINDINGS, f"{excluded} AS excluded")

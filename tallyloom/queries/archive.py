@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom import model
+from tallyloom.functions.calendar import month_start
 from tallyloom.operators.relational import fits_in_broadcast, lookup_table
 from tallyloom.plans import gold
 from tallyloom.plans.account_updates import ACCOUNT_UPDATES, usable_updates
@@ -21,7 +22,7 @@ from tallyloom.quality.rules import RuleBook, default_rules
 from tallyloom.session import concurrently
 from tallyloom.settings import Settings, StreamSettings
 from tallyloom.sources.deliveries import Delivery, Form
-from tallyloom.sources.scratch import materialize, scratch_path
+from tallyloom.sources.scratch import LazyPath, materialize, scratch_path
 from tallyloom.streaming.feed import ARCHIVE_COLUMNS
 from tallyloom.streaming.replay import Replay
 
@@ -53,7 +54,8 @@ class Archive:
     """The Parquet tables in ``folder``, with a new, empty warehouse that is set up to load them.
 
     ``customers``, ``accounts`` and ``transactions`` are the silver tables as plans, so a report
-    reads and types only the columns that it needs. The ``store`` methods write tables.
+    reads and types only the columns that it needs. The ``store`` methods write tables, and only
+    they need a working folder.
     """
 
     def __init__(
@@ -66,13 +68,13 @@ class Archive:
     ):
         self.spark = spark
         self.folder = folder
-        self.output = scratch_path(spark, "warehouse")
+        self.output = LazyPath(lambda: scratch_path(spark, "warehouse"))
         settings = Settings(
             deliveries={name: Delivery(self.path(t), form) for name, t in _TABLES[form].items()},
-            bronze_path=f"{self.output}/bronze",
-            silver_path=f"{self.output}/silver",
-            gold_path=f"{self.output}/gold",
-            report_path=f"{self.output}/dq_report.json",
+            bronze_path=self.output / "bronze",
+            silver_path=self.output / "silver",
+            gold_path=self.output / "gold",
+            report_path=self.output / "dq_report.json",
             run_time=run_time,
             rules=rules or default_rules(),
         )
@@ -172,7 +174,8 @@ class Archive:
         return self.warehouse.silver.write(model.SILVER_ACCOUNTS, self.accounts)
 
     def store_transactions(self) -> DataFrame:
-        return self.warehouse.silver.write(model.SILVER_TRANSACTIONS, self.transactions)
+        by_month = self.transactions.select("*", month_start()).hint("rebalance", "month_start")
+        return self.warehouse.silver.write(model.SILVER_TRANSACTIONS, by_month)
 
     def store_star(self) -> Warehouse:
         """Store the three silver tables, without a quarantine, and publish gold from them."""

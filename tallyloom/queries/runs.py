@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import replace
+from datetime import timedelta
+
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom import model
 from tallyloom.functions.measures import count_total, money_total
 from tallyloom.operators.relational import union_all
-from tallyloom.plans import gold
+from tallyloom.plans import account_updates, gold
 from tallyloom.plans.bronze import load_bronze
-from tallyloom.plans.entities import ENTITIES
+from tallyloom.plans.entities import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS, Entity
 from tallyloom.plans.reconciliation import stored_star
 from tallyloom.plans.run import run_all, run_batch
 from tallyloom.plans.silver import build_silver
 from tallyloom.plans.warehouse import Warehouse
-from tallyloom.queries.archive import Archive
+from tallyloom.queries.archive import Archive, orphans_flagged
+from tallyloom.session import concurrently
 from tallyloom.sources.deliveries import Form
+from tallyloom.sources.layers import Layer
 from tallyloom.sources.scratch import materialize
 from tallyloom.streaming.serving import CurrentBalances, RecentTransactions
 
+_DRILL = "Recovery drill: the storage fails part-way through the write"
+
+log = logging.getLogger(__name__)
+
 
 def run_all_batch_then_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run bronze, silver, gold, the report and the feed, and list every table that was written."""
@@ -32,15 +43,14 @@ def run_all_batch_then_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def inventory(warehouse: Warehouse) -> DataFrame:
     """The rows and the money in each table of a finished run."""
+    served = replace(warehouse.gold, root=warehouse.settings.stream.output_path)
     layers = {
         "bronze": (warehouse.bronze, [*(e.bronze for e in ENTITIES), model.QUARANTINE]),
         "silver": (warehouse.silver, [*(e.silver for e in ENTITIES), model.ACCOUNT_CUSTOMER_LINK]),
         "gold": (warehouse.gold, gold.STAR),
+        "stream_gold": (served, [CurrentBalances.table, RecentTransactions.table]),
     }
     stored = [(name, t, layer.read(t)) for name, (layer, tables) in layers.items() for t in tables]
-    for view in (CurrentBalances, RecentTransactions):
-        rows = view(warehouse.spark, warehouse.settings.stream).read()
-        stored.append(("stream_gold", view.table, rows))
 
     def measure(layer: str, table: model.Table, rows: DataFrame) -> DataFrame:
         money = [c for c in ("amount", "current_balance") if table.columns.get(c) == model.MONEY]
@@ -115,3 +125,79 @@ def _star_keys(warehouse: Warehouse, attempt: str) -> DataFrame:
         )
         for name, rows in stored_star(warehouse).items()
     )
+
+
+def replace_tables_keep_last_good(spark: SparkSession, folder: str) -> DataFrame:
+    """A recovery drill: fail the replacement of four tables part-way, and then try again.
+
+    Each table is measured by a plain read of its path: before, after the failure, and at the end.
+    """
+    old, new = Archive(spark, folder), Archive(spark, folder, rules=orphans_flagged())
+    current, successors = concurrently(spark, old.store_star, new.store_star)
+    account_updates.merge_account_updates(successors, new.update_records)
+    tables = [(current.silver, successors.silver, model.SILVER_ACCOUNTS)]
+    tables += [(current.gold, successors.gold, table) for table in gold.STAR]
+
+    def measured(moment: str) -> DataFrame:
+        rows = union_all(_as_found(layer, table, moment) for layer, _, table in tables)
+        return materialize(rows, moment)
+
+    moments = [measured("before")]
+    for moment, write in (("after_failure", _write_and_fail), ("after_retry", Layer.write)):
+        for layer, source, table in tables:
+            write(layer, table, source.read(table))
+        moments.append(measured(moment))
+    return union_all(moments)
+
+
+def _write_and_fail(layer: Layer, table: model.Table, rows: DataFrame) -> None:
+    """Write the rows with one more task, which comes last and fails."""
+    fails = F.assert_true(F.col("id") < 0, _DRILL).isNull()
+    outage = layer.spark.range(1, numPartitions=1).where(fails)
+    try:
+        layer.write(table, rows.unionByName(outage, allowMissingColumns=True))
+    except PySparkException as failure:
+        if _DRILL not in str(failure):
+            raise
+        log.warning("Could not replace %s, which keeps its last good rows: %s", table.name, _DRILL)
+
+
+def _as_found(layer: Layer, table: model.Table, moment: str) -> DataFrame:
+    rows = layer.read_as_stored(table)
+    money = next((c for c in ("amount", "current_balance") if c in rows.columns), F.lit(0))
+    return rows.agg(
+        F.lit(moment).alias("moment"),
+        F.lit(table.name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        F.count_distinct(rows.columns[0]).alias("distinct_keys"),
+        money_total(money).alias("total_money"),
+    )
+
+
+def trace_fact_to_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Each published transaction, its account and its customer, with their delivered file and line.
+
+    Silver and gold are built a day after bronze, and still show when each record entered bronze.
+    """
+    loading = Archive(spark, folder, Form.LINES).warehouse
+    load_bronze(loading)
+    next_day = loading.settings.run_time + timedelta(days=1)
+    warehouse = Warehouse(spark, replace(loading.settings, run_time=next_day))
+    build_silver(warehouse)
+    gold.build_gold(warehouse)
+    _, accounts, fact = stored_star(warehouse).values()
+
+    def origin(entity: Entity, *more: str) -> DataFrame:
+        name = entity.key.removesuffix("_id")
+        return warehouse.silver.read(entity.silver).selectExpr(
+            entity.key,
+            f"file_name AS {name}_file",
+            f"line_no AS {name}_line_no",
+            f"ingestion_timestamp AS {name}_ingested_at",
+            *more,
+        )
+
+    origins = [origin(TRANSACTIONS, "coordinates"), origin(ACCOUNTS), origin(CUSTOMERS)]
+    owned = accounts.join(origins[1], "account_id").join(origins[2], "customer_id")
+    traced = fact.join(origins[0], "transaction_id").join(materialize(owned, "owners"), "account_sk")
+    return traced.select(*(column for rows in origins for column in rows.columns))

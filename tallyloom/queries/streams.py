@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.measures import money_total
+from tallyloom.model import MONEY_TOTAL, Table
 from tallyloom.plans.run import STANDARD_VIEWS, stream_job
 from tallyloom.queries.archive import Archive
 from tallyloom.session import concurrently
 from tallyloom.sources.deliveries import Form
+from tallyloom.sources.versioned import AppendTable
 from tallyloom.streaming import freshness, ingest, monitors
 from tallyloom.streaming.audit import audit_stream
 from tallyloom.streaming.job import StreamJob
@@ -24,6 +26,18 @@ WAVES = 2
 
 SERVING = (CurrentBalances, RecentTransactions)
 
+_READINGS = Table(
+    "readings",
+    {
+        "file_name": "string",
+        "table_name": "string",
+        "row_count": "bigint",
+        "account_count": "bigint",
+        "total_money": MONEY_TOTAL,
+        "newest_event": "timestamp",
+    },
+)
+
 
 def prepare_replay(archive: Archive, **options) -> Replay:
     """Store the accounts and lay out the feed. ``options`` are stream settings."""
@@ -77,6 +91,36 @@ def stream_recent_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return _final(spark, folder, RecentTransactions).drop("updated_at")
 
 
+def stream_publish_for_readers(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply a backlog file by file, and log what a plain read of each serving table then finds."""
+    archive = Archive(spark, folder)
+    replay = prepare_replay(archive, max_files_per_batch=1)
+    files = iter(list(replay.pending))
+    replay.land(len(replay.pending))
+    settings = archive.settings
+    readings = AppendTable(spark, archive.output, _READINGS)
+
+    def reading(file_name: str, table: str, money: str, time: str) -> DataFrame:
+        rows = spark.read.load(f"{settings.stream.output_path}/{table}", settings.table_format)
+        return rows.agg(
+            F.lit(file_name),
+            F.lit(table),
+            F.count("*"),
+            F.count_distinct("account_id"),
+            money_total(money),
+            F.max(time),
+        ).toDF(*_READINGS.columns)
+
+    def read_both() -> None:
+        name = next(files)
+        balances = reading(name, "current_balances", "current_balance", "last_transaction_timestamp")
+        recent = reading(name, "recent_transactions", "amount", "transaction_timestamp")
+        readings.append(readings.last_batch() + 1, balances.union(recent))
+
+    stream_job(archive.warehouse, SERVING).run(after_batch=read_both)
+    return readings.read()
+
+
 def stream_window_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Live volume per five minutes, channel and type."""
     return _final(spark, folder, monitors.WindowVolume)

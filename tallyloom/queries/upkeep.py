@@ -7,10 +7,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom import model
+from tallyloom.functions.calendar import month_start
+from tallyloom.operators.keys import sequence_key
 from tallyloom.plans import account_updates, gold, history, monthly_fact
 from tallyloom.plans.bronze import delivered
 from tallyloom.plans.entities import ACCOUNTS
-from tallyloom.plans.incremental import IncrementalLoad
+from tallyloom.plans.incremental import load_new_files
 from tallyloom.plans.quarantine import release_orphans
 from tallyloom.plans.silver import build_silver
 from tallyloom.plans.warehouse import Warehouse
@@ -56,10 +59,12 @@ def incremental_transaction_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the first half of the transaction files, then offer them all, and return silver."""
     warehouse = Archive(spark, folder, Form.LINES).warehouse
     build_silver(warehouse, read=delivered, through=ACCOUNTS)
-    names = warehouse.settings.deliveries["transactions"].file_names(spark)
-    for offered in (names[: len(names) // 2], names):
-        IncrementalLoad(warehouse).load(offered)
-    return IncrementalLoad(warehouse).transactions().select(*_TRANSACTION, "dq_flag", "file_name")
+    delivered_files = warehouse.settings.deliveries["transactions"].files(spark)
+    files = sequence_key(delivered_files, "rank", ["file_name"])
+    for offered in (files.where(F.col("rank") <= files.count() // 2), files):
+        load_new_files(warehouse, offered)
+    stored = warehouse.silver.read(model.SILVER_TRANSACTIONS)
+    return stored.select(*_TRANSACTION, "dq_flag", "file_name")
 
 
 def merge_stream_into_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,6 +85,33 @@ def replay_quarantined_orphans(spark: SparkSession, folder: str) -> DataFrame:
     return released.select("transaction_id", "line_no", *_TRANSACTION[1:], "dq_flag")
 
 
+def daily_updates_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star, apply the daily extracts to it, and read the fact with its accounts."""
+    archive = Archive(spark, folder)
+    warehouse = archive.warehouse
+    build_silver(warehouse, read=delivered)
+    gold.build_gold(warehouse)
+    released = account_updates.apply_daily_extracts(warehouse, archive.update_records)
+    return (
+        warehouse.gold.read(model.FACT_TRANSACTIONS)
+        .join(warehouse.gold.read(model.DIM_ACCOUNTS), "account_sk")
+        .join(released.selectExpr("transaction_id", "true AS released"), "transaction_id", "left")
+        .selectExpr(
+            "transaction_sk",
+            "transaction_id",
+            "account_sk",
+            "customer_sk",
+            "account_id",
+            "account_status",
+            "current_balance",
+            "transaction_timestamp",
+            "amount",
+            "dq_flag",
+            "released IS TRUE AS released",
+        )
+    )
+
+
 def refresh_fact_month(spark: SparkSession, folder: str) -> DataFrame:
     """Store the fact by month, then rebuild the latest month alone with orphans kept."""
     archive, lenient = Archive(spark, folder), Archive(spark, folder, rules=orphans_flagged())
@@ -94,7 +126,9 @@ def refresh_fact_month(spark: SparkSession, folder: str) -> DataFrame:
     latest = stored.agg(F.max("month_start")).first()[0]
     if latest is not None:
         changed = Warehouse(spark, replace(warehouse.settings, rules=lenient.settings.rules))
-        stored = monthly_fact.refresh_month(changed, lenient.transactions, latest)
+        reassessed = lenient.transactions.where(month_start() == F.lit(latest))
+        changed.silver.replace_partitions(model.SILVER_TRANSACTIONS, [latest], reassessed)
+        stored = monthly_fact.refresh_month(changed, latest)
     totals = monthly_fact.month_totals(stored)
     return totals.withColumn("refreshed", F.col("month_start") == F.lit(latest))
 

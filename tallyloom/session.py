@@ -17,8 +17,6 @@ _MAX_CONCURRENT_ACTIONS = 16
 _JOB_DEFAULTS = {
     # Split a hot join key early, also if the next step groups by it.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 

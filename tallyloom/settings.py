@@ -14,14 +14,19 @@ import yaml
 from tallyloom.model import BALANCE_SIGNS
 from tallyloom.quality.rules import RuleBook, default_rules, load_rules
 from tallyloom.sources.deliveries import Delivery, Form
+from tallyloom.sources.files import Location
 
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """The live feed. Without ``idle_seconds`` the job drains the backlog and ends."""
+    """The live feed. Without ``idle_seconds`` the job drains the backlog and ends.
+
+    ``max_files_per_batch`` cuts waiting files into batches in order of name. ``state_buckets`` is
+    how finely the stored state is divided by key; it holds from the first batch on.
+    """
 
     feed: Delivery
-    output_path: str
+    output_path: Location
     poll_seconds: float = 10
     idle_seconds: float | None = None
     max_files_per_batch: int | None = None
@@ -30,8 +35,9 @@ class StreamSettings:
     velocity_count: int = 10
     velocity_amount: Decimal | float = Decimal("25000.00")
     session_gap_seconds: int = 300
-    snapshot_every: int = 10
+    state_buckets: int = 16
     parallel_writes: bool = True
+    table_format: str = "parquet"
     signs: Mapping[str, int] = field(default_factory=BALANCE_SIGNS.copy)
 
 
@@ -40,10 +46,10 @@ class Settings:
     """One run. ``deliveries`` says where customers, accounts and transactions arrive."""
 
     deliveries: Mapping[str, Delivery]
-    bronze_path: str
-    silver_path: str
-    gold_path: str
-    report_path: str
+    bronze_path: Location
+    silver_path: Location
+    gold_path: Location
+    report_path: Location
     run_time: datetime = field(default_factory=lambda: datetime.now(UTC).replace(microsecond=0))
     stage: str = "2"
     table_format: str = "parquet"

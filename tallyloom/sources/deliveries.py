@@ -6,7 +6,7 @@ Every form gives the same records: ``line_no`` (the position in delivery order,
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import StrEnum
 from urllib.parse import unquote
@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom import model
-from tallyloom.operators.keys import position_in_partition
-from tallyloom.operators.relational import align_schema, constant_rows
+from tallyloom.operators.keys import position_in_partition, sequence_key
+from tallyloom.operators.relational import align_schema, derive, fits_in_broadcast
 from tallyloom.sources.csv_lines import column_names, parse_csv_lines, require_header
 from tallyloom.sources.files import StoragePath
 from tallyloom.sources.json_lines import parse_json_lines
@@ -71,21 +71,21 @@ class Delivery:
     path: str
     form: Form = Form.TEXT
 
-    def file_names(self, spark: SparkSession) -> list[str]:
-        """The names of the delivered files, in order."""
-        if self.form is Form.TEXT:
-            return list(self._text_files(spark))
-        names = spark.read.schema("file_name string").parquet(self.path).dropna().distinct()
-        return sorted(row.file_name for row in names.collect())
+    def files(self, spark: SparkSession) -> DataFrame:
+        """The ``file_name`` of each delivered file, and the ``uri`` of a text file."""
+        if self.form is not Form.TEXT:
+            return spark.read.schema("file_name string").parquet(self.path).dropna().distinct()
+        listed = spark.read.load(self.path, "binaryFile").selectExpr("_metadata.file_path AS uri")
+        return listed.withColumn("file_name", percent_decode(F.substring_index("uri", "/", -1)))
 
     def records(
         self,
         spark: SparkSession,
         layout: Layout,
-        only: Sequence[str] | None = None,
+        only: DataFrame | None = None,
         files_before: int = 0,
     ) -> DataFrame:
-        """The records of all files, or of the named ones, which follow ``files_before`` others."""
+        """The records of all files, or of a stored table of names that follow ``files_before``."""
         if self.form is Form.TEXT:
             records = self._text_records(spark, layout, only, files_before)
         elif self.form is Form.LINES:
@@ -96,37 +96,42 @@ class Delivery:
         return align_schema(records, layout.record_columns)
 
     def _archive(
-        self, spark: SparkSession, columns: Mapping[str, str], only: Sequence[str] | None
+        self, spark: SparkSession, columns: Mapping[str, str], only: DataFrame | None
     ) -> DataFrame:
         rows = spread(spark.read.schema(model.ddl(columns)).parquet(self.path))
-        return rows if only is None else rows.where(F.col("file_name").isin(list(only)))
-
-    def _text_files(self, spark: SparkSession) -> dict[str, str]:
-        paths = [unquote(uri) for uri in spark.read.text(self.path).inputFiles()]
-        by_name = {path.rpartition("/")[2]: path for path in paths}
-        if len(by_name) < len(paths):
-            raise ValueError(f"The files of {self.path} need different names to have an order")
-        return dict(sorted(by_name.items()))
+        if only is None:
+            return rows
+        # The bound reaches the scan, which then skips the row groups of earlier files.
+        first = F.lit(only.agg(F.min("file_name")).first()[0])
+        return rows.where(F.col("file_name") >= first).join(only, "file_name", "left_semi")
 
     def _text_records(
-        self, spark: SparkSession, layout: Layout, only: Sequence[str] | None, files_before: int
+        self, spark: SparkSession, layout: Layout, only: DataFrame | None, files_before: int
     ) -> DataFrame:
-        files = self._text_files(spark)
-        names = list(files) if only is None else sorted(only)
-        if files_before + len(names) > _MAX_FILES:
+        files, paths = self.files(spark), [self.path]
+        if only is not None:
+            files = files.join(only, "file_name", "left_semi")
+            paths = [unquote(file.uri) for file in files.collect()]
+        n_files, n_names, first = files.selectExpr(
+            "count(*)", "count(DISTINCT file_name)", "min_by(uri, file_name)"
+        ).first()
+        if n_names < n_files:
+            raise ValueError(f"The files of {self.path} need different names to have an order")
+        if files_before + n_files > _MAX_FILES:
             raise ValueError(f"Cannot number the lines of more than {_MAX_FILES} files")
-        ranks = constant_rows(
-            spark, enumerate(names, files_before), {"_rank": "bigint", "file_name": "string"}
-        )
-        text = spark.read.text(self.path if only is None else [files[name] for name in names])
-        lines = number_lines(text.selectExpr("value", "_metadata AS file"))
-        header = _csv_header(spark, files[names[0]], layout) if layout.is_csv and names else None
+
+        lines = number_lines(spark.read.text(paths).selectExpr("value", "_metadata AS file"))
+        header = _csv_header(spark, unquote(first), layout) if layout.is_csv and first else None
         if header:
             lines = require_header(lines, header)
-        ranked = lines.join(F.broadcast(ranks), "file_name", "left").withColumn(
-            "line_no", F.shiftleft("_rank", POSITION_BITS) + F.col("line_no")
-        )
-        return layout.parse(ranked, header)
+        ranked = _with_file_rank(lines, files) if n_files > 1 else derive(lines, {"_rank": "0L"})
+        line_no = F.shiftleft(F.col("_rank") + files_before, POSITION_BITS) + F.col("line_no")
+        return layout.parse(ranked.withColumn("line_no", line_no), header)
+
+
+def _with_file_rank(lines: DataFrame, files: DataFrame) -> DataFrame:
+    ranks = sequence_key(files.select("file_name"), "_rank", ["file_name"], after=-1)
+    return lines.join(F.broadcast(ranks) if fits_in_broadcast(ranks) else ranks, "file_name", "left")
 
 
 def spread(archive: DataFrame) -> DataFrame:

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
+Location = str | os.PathLike[str]
+
+# How Spark spells an empty value in the name of a folder.
+EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 
 class StoragePath:
     """A file or folder on a local disk, HDFS or an object store."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: Location):
         self.spark = spark
+        location = os.fspath(location)
         self.location = location.rstrip("/")
+        self.name = self.location.rpartition("/")[2]
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -30,7 +39,8 @@ class StoragePath:
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
     def size(self) -> int:
-        return self._system.getFileStatus(self._path).getLen()
+        """The bytes in this file, or in all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
 
     def modified_millis(self) -> int:
         return self._system.getFileStatus(self._path).getModificationTime()
@@ -46,9 +56,19 @@ class StoragePath:
         self._system.deleteOnExit(self._path)
 
     def move_to(self, target: StoragePath) -> None:
+        """Rename this to a path that is not in use."""
+        self._system.mkdirs(target._path.getParent())
         if not self._system.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
+    def read_text(self) -> str:
+        """A small document."""
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         """Write a small document as one file, replacing the last one."""
         stream = self._system.create(self._path, True)

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.model import Table
 from tallyloom.operators.relational import without_known
-from tallyloom.sources.files import StoragePath
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.files import EMPTY_NAME, Location, StoragePath
+from tallyloom.sources.swap import Change, Swap
+
+Partitions = Collection[str | date | None]
+
+_BUCKET_FILE = re.compile(r"bucket-([0-9]+)-.*")
 
 
 def as_table(rows: DataFrame, table: Table, derived: Mapping[str, str] | None = None) -> DataFrame:
@@ -24,30 +31,38 @@ def as_table(rows: DataFrame, table: Table, derived: Mapping[str, str] | None =
 
 @dataclass(frozen=True)
 class Layer:
-    """Reads and writes declared tables as ``parquet``, ``orc`` or, if installed, ``delta``."""
+    """Reads and writes declared tables as ``parquet``, ``orc`` or, if installed, ``delta``.
+
+    A table stays whole and readable until a write to it is complete, so the new rows may also be
+    computed from the old ones.
+    """
 
     spark: SparkSession
-    root: str
+    root: Location
     table_format: str = "parquet"
 
+    @cached_property
+    def swap(self) -> Swap:
+        return Swap(StoragePath(self.spark, self.root))
+
     def path(self, table: Table) -> str:
-        return f"{self.root.rstrip('/')}/{table.name}"
+        return f"{self.swap.root}/{table.name}"
 
     def has(self, table: Table) -> bool:
-        """Whether the table is there. One whose last replacement was cut short is not."""
-        marked = self.table_format != "delta" and not table.partition_by
-        folder = StoragePath(self.spark, self.path(table))
-        return (folder / "_SUCCESS" if marked else folder).exists()
+        return StoragePath(self.spark, self.path(table)).exists()
 
-    def read(self, table: Table) -> DataFrame:
-        """The table under its declared schema, which spares Spark a job to infer one."""
+    def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
+        """The table, or some partitions, under its declared schema, which spares inferring one."""
         if not self.has(table):
-            raise FileNotFoundError(f"{self.path(table)} is missing or unfinished; build it again")
+            raise FileNotFoundError(f"{self.path(table)} is missing; build it first")
         reader = self.spark.read.format(self.table_format)
         if self.table_format != "delta":
-            reader = reader.schema(table.ddl)
+            reader = reader.schema(table.stored_ddl)
         rows = reader.load(self.path(table))
-        return as_table(rows, table) if table.partition_by else rows
+        if partitions is not None:
+            value = F.col(table.partition_by)
+            rows = rows.where(value.isin(list(partitions)) | value.isNull() & (None in partitions))
+        return rows.selectExpr(*table.columns) if table.partition_by else rows
 
     def read_as_stored(self, table: Table) -> DataFrame:
         """The table under the schema that its files really have."""
@@ -55,34 +70,54 @@ class Layer:
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table, and return it as stored."""
-        writer = self._writer(table, rows).option("partitionOverwriteMode", "static")
-        writer.save(self.path(table), mode="overwrite")
+        self._commit(table, self._writer(table, rows), Change.TABLE)
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to the table, and return all of it."""
-        self._writer(table, rows).save(self.path(table), mode="append")
+        self._commit(table, self._writer(table, rows), Change.NOTHING)
         return self.read(table)
 
     def append_new(self, table: Table, rows: DataFrame, *keys: str) -> DataFrame:
         """Add the rows whose keys the table lacks, so that adding them again changes nothing."""
+        self.swap.finish()
         if self.has(table):
             rows = without_known(rows, self.read(table), keys)
         return self.append(table, rows)
 
-    def rewrite(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the table by rows that are computed from it, by way of a working table."""
-        return self.write(table, materialize(as_table(rows, table), table.name))
-
-    def replace_partition(self, table: Table, value: str | date, rows: DataFrame) -> None:
-        """Replace one partition, even by no rows, without touching the files of the others."""
+    def replace_partitions(self, table: Table, partitions: Partitions, rows: DataFrame) -> None:
+        """Replace some partitions, even by no rows, without touching the files of the others."""
+        writer = self._writer(table, rows)
         if self.table_format == "delta":
-            condition = f"{table.partition_by} = '{value}'"
-            writer = self._writer(table, rows).option("replaceWhere", condition)
-            writer.save(self.path(table), mode="overwrite")
-        else:
-            writer = as_table(rows, table).drop(table.partition_by).write.format(self.table_format)
-            writer.save(f"{self.path(table)}/{table.partition_by}={value}", mode="overwrite")
+            values = ", ".join(f"'{value}'" for value in partitions)
+            writer = writer.option("replaceWhere", f"{table.partition_by} IN ({values})")
+        self._commit(table, writer, Change.PARTITIONS, partitions)
+
+    def replace_buckets(
+        self, table: Table, bucket: Column, buckets: Collection[int], rows: DataFrame
+    ) -> None:
+        """Replace the files of some buckets in a Parquet or ORC table that is written only so.
+
+        A bucket shows in the names of its files and nowhere else, so any reader finds one flat
+        folder with just the table's columns. If the renames are cut short, call this again.
+        """
+        written, folder = self.swap.incoming(table.name), self.swap.root / table.name
+        divided = as_table(rows, table).withColumn("bucket", bucket).hint("rebalance", "bucket")
+        ordered = divided.sortWithinPartitions("bucket", divided.columns[0])
+        ordered.write.save(str(written), self.table_format, partitionBy="bucket")
+        files = filter(None, map(_BUCKET_FILE.fullmatch, folder.names()))
+        outdated: dict[int, list[str]] = {number: [] for number in buckets}
+        for file in files:
+            outdated.get(int(file[1]), []).append(file[0])
+        for number, names in outdated.items():
+            successors = written / f"bucket={number}"
+            for name in names:
+                self.swap.retire(folder / name)
+            for name in successors.names():
+                (successors / name).move_to(folder / f"bucket-{number}-{name}")
+        self.swap.retire(written)
+        if not folder.names():
+            self.write(table, rows.limit(0))
 
     def expose(self, *tables: Table) -> None:
         """Open tables to ``spark.sql`` under their names."""
@@ -90,5 +125,21 @@ class Layer:
             self.read(table).createOrReplaceTempView(table.name)
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        writer = as_table(rows, table).write.format(self.table_format)
+        rows = as_table(rows, table)
+        if table.month_of:
+            rows = rows.withColumn(table.partition_by, F.trunc(table.month_of, "month"))
+        writer = rows.write.format(self.table_format)
         return writer.partitionBy(table.partition_by) if table.partition_by else writer
+
+    def _commit(
+        self, table: Table, writer: DataFrameWriter, replaces: Change, partitions: Partitions = ()
+    ) -> None:
+        if self.table_format == "delta":
+            mode = "append" if replaces is Change.NOTHING else "overwrite"
+            writer.save(self.path(table), mode=mode, partitionOverwriteMode="static")
+            return
+        written = self.swap.incoming(table.name)
+        writer.save(str(written))
+        for value in partitions:
+            (written / f"{table.partition_by}={value or EMPTY_NAME}").make_folder()
+        self.swap.commit(written, table.name, replaces)

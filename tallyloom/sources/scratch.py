@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+from collections.abc import Callable
 from functools import cache
 from uuid import uuid4
 
@@ -16,6 +18,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark, _shared_root(spark))}/{label}-{uuid4().hex}"
 
 
+class LazyPath(os.PathLike):
+    """A path that is worked out when it is first used, so a job that only reads needs none."""
+
+    def __init__(self, resolve: Callable[[], str]):
+        self._resolve = cache(resolve)
+
+    def __fspath__(self) -> str:
+        return self._resolve()
+
+    def __str__(self) -> str:
+        return self._resolve()
+
+    def __truediv__(self, name: str) -> LazyPath:
+        return LazyPath(lambda: f"{self}/{name}")
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, and return them from a working table.
 
@@ -34,7 +52,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyloom-"))
+    local = StoragePath(spark, tempfile.gettempdir()) / f"tallyloom-{uuid4().hex}"
+    local.make_temporary_folder()
+    context.setCheckpointDir(str(local))
     return context.getCheckpointDir()
 
 

@@ -7,82 +7,57 @@ Readers therefore never see half a batch, and no folder is overwritten while it
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.model import Table
-from tallyloom.operators.relational import constant_rows, derive
-from tallyloom.sources.files import StoragePath
+from tallyloom.operators.relational import constant_rows
+from tallyloom.sources.files import Location, StoragePath
 from tallyloom.sources.layers import as_table
 
-_FOLDER = re.compile(r"(batch|snapshot)-([0-9]+)")
-
-
-class _Commit(NamedTuple):
-    batch: int
-    is_snapshot: bool
-    path: str
+_PIECE = re.compile(r"piece=([0-9]+)-of-([0-9]+)-since-([0-9]+)")
 
 
 class BatchedTable:
     """The committed batches of one table. Only one job may write to it at a time."""
 
-    def __init__(self, spark: SparkSession, root: str, table: Table):
+    def __init__(self, spark: SparkSession, root: Location, table: Table):
         self.spark = spark
         self.table = table
         self.folder = StoragePath(spark, root) / table.name
-        self._known: list[_Commit] = []
-        found = filter(None, map(_FOLDER.fullmatch, self.folder.names()))
-        for batch, kind in sorted((int(parts[2]), parts[1]) for parts in found):
-            self._notice(kind, batch)
+        # Batches follow one another, so all before the newest folder are committed.
+        begun = (name for name in self.folder.names() if name.startswith("batch-"))
+        self._last = max((int(name.removeprefix("batch-")) for name in begun), default=0) - 1
 
     def last_batch(self) -> int:
         """The number of the newest committed batch, -1 before the first."""
-        # Batches follow one another, so looking for the next spares listing the folder again.
-        last = self._known[-1].batch if self._known else -1
-        while self._notice("batch", last + 1) or self._notice("snapshot", last + 1):
+        last = self._last
+        while self._marker(last + 1).exists():
             last += 1
+        self._last = last
         return last
 
-    def commit_times(self) -> Mapping[int, int]:
-        """When each batch became visible to readers, in Unix milliseconds."""
-        return {
-            commit.batch: (StoragePath(self.spark, commit.path) / "_SUCCESS").modified_millis()
-            for commit in self._commits()
-        }
-
-    def _path(self, kind: str, batch: int) -> str:
-        return f"{self.folder}/{kind}-{batch:08d}"
-
-    def _notice(self, kind: str, batch: int) -> bool:
-        """Whether a folder is committed. If so, it is known from now on."""
-        path = self._path(kind, batch)
-        committed = StoragePath(self.spark, f"{path}/_SUCCESS").exists()
-        if committed:
-            self._known.append(_Commit(batch, kind == "snapshot", path))
-        return committed
-
-    def _commits(self, through: int | None = None) -> list[_Commit]:
-        last = self.last_batch()
-        return [c for c in self._known if c.batch <= (last if through is None else through)]
-
-    def _scan(self, commits: Sequence[_Commit], batch_column: str | None = None) -> DataFrame:
-        if commits:
-            rows = self.spark.read.schema(self.table.ddl).parquet(*(c.path for c in commits))
-            batch = "split_part(split_part(_metadata.file_path, '/', -2), '-', 2)"
-        else:
-            rows, batch = constant_rows(self.spark, [], self.table.columns).limit(0), "NULL"
-        return derive(rows, {batch_column: f"bigint({batch})"}) if batch_column else rows
-
-    def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
-        if batch > self.last_batch():
-            path = self._path(kind, batch)
-            as_table(rows, self.table).write.parquet(path, mode="overwrite")
-            if not self._notice(kind, batch):
-                raise RuntimeError(f"{path} lacks the _SUCCESS file that commits it")
+    def _path(self, batch: int) -> str:
+        return f"{self.folder}/batch-{batch:08d}"
+
+    def _marker(self, batch: int) -> StoragePath:
+        return StoragePath(self.spark, f"{self._path(batch)}/_SUCCESS")
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        """The rows in some folders, each with the number of its ``batch``."""
+        if not paths:
+            return constant_rows(self.spark, [], {**self.table.columns, "batch": "bigint"}).limit(0)
+        rows = self.spark.read.schema(self.table.ddl).parquet(*paths)
+        batch = "split_part(substring_index(_metadata.file_path, '/batch-', -1), '/', 1)"
+        return rows.selectExpr("*", f"bigint({batch}) AS batch")
+
+    def _write(self, batch: int, writer: DataFrameWriter) -> None:
+        writer.parquet(self._path(batch), mode="overwrite")
+        if self.last_batch() != batch:
+            raise RuntimeError(f"{self._path(batch)} lacks the _SUCCESS file that commits it")
 
 
 class AppendTable(BatchedTable):
@@ -90,82 +65,143 @@ class AppendTable(BatchedTable):
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add a batch's rows, unless that batch is committed already."""
-        self._write("batch", batch, rows)
+        if batch > self.last_batch():
+            self._write(batch, as_table(rows, self.table).write)
 
-    def read(self, after: int = -1, through: int | None = None) -> DataFrame:
-        """The rows of all batches, or of a range of them."""
-        return self._scan([c for c in self._commits(through) if c.batch > after])
+    def read(self, batch: int | None = None) -> DataFrame:
+        """The rows of all batches, or of one that is committed."""
+        rows = self.read_with_batch() if batch is None else self._scan([self._path(batch)])
+        return rows.drop("batch")
 
     def read_with_batch(self) -> DataFrame:
         """All rows, each with the number of the ``batch`` that added it."""
-        return self._scan(self._commits(), "batch")
+        return self._scan([self._path(batch) for batch in range(self.last_batch() + 1)])
+
+
+class _Piece(NamedTuple):
+    """A folder with what the batches from ``since`` to ``batch`` left in one bucket."""
+
+    since: int
+    batch: int
+    path: str
 
 
 class KeyedTable(BatchedTable):
     """A table in which each batch replaces the rows of the keys that it touches.
 
-    A batch scans the table for those keys, but shuffles and writes only them. Every
-    ``snapshot_every`` batches the whole table is written as one folder, which bounds the work of
-    reading. A key may have several rows, but not so many that they strain one task.
+    Keys are hashed into buckets and sorted within files. A batch reads only the buckets of its
+    keys, and adds a piece to each that holds just the changed rows. A new piece takes in those
+    before it that span a like number of batches, so a bucket has logarithmically many pieces, and a
+    row is rewritten logarithmically often.
+
+    A key may have several rows, but not so many that they strain one task. They are replaced
+    together, or one by one if ``within_key`` names the columns that tell them apart.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        root: str,
+        root: Location,
         table: Table,
         keys: Sequence[str],
-        snapshot_every: int = 10,
+        n_buckets: int = 16,
+        within_key: Sequence[str] = (),
     ):
         super().__init__(spark, root, table)
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-
-    def read(self, touched: DataFrame | None = None, through: int | None = None) -> DataFrame:
-        """The rows now, or as of an earlier batch; only of the keys in ``touched`` if given."""
-        commits = self._live_commits(through)
-        if touched is not None:
-            return self._newest(commits, touched.select(*self.keys).distinct())
-        if len(commits) > 1:
-            return self._overlay(self._scan(commits[:1]), self._newest(commits[1:]))
-        return self._scan(commits)
-
-    def upsert(self, batch: int, rows: DataFrame) -> None:
-        """Make ``rows`` the only rows of their keys, unless that batch is committed already."""
-        commits = self._live_commits()
-        if not commits:
-            self.replace(batch, rows)
-        elif len(commits) < self.snapshot_every:
-            self._write("batch", batch, rows)
-        else:
-            self.replace(batch, self._overlay(self.read(), as_table(rows, self.table)))
-
-    def replace(self, batch: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, unless that batch is committed already."""
-        self._write("snapshot", batch, rows)
+        self._identity = [*keys, *within_key]
+        self._n_buckets = n_buckets
+        self._pieces: dict[int, list[_Piece]] = {}
+        self._listed = -1
+
+    def bucket(self) -> Column:
+        """The bucket of a row. A table that has rows keeps the count that it began with."""
+        self._list_new_batches()
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self._n_buckets)).cast("int")
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that hold anything and that these rows' keys fall into."""
+        bucket = self.bucket()
+        touched = rows.select(bucket).distinct().collect() if self._pieces else ()
+        return [number for (number,) in touched if number in self._pieces]
+
+    def changed_by(self, batch: int) -> list[int]:
+        """The buckets to which the newest batch wrote."""
+        self._list_new_batches()
+        return [number for number, pieces in self._pieces.items() if pieces[-1].batch == batch]
+
+    def read(self, buckets: Collection[int] | None = None, through: int | None = None) -> DataFrame:
+        """The rows now, or as of an earlier batch; only of some buckets if given."""
+        live = self._live(buckets, through)
+        return self._newest(self._scan_pieces(live), live)
+
+    def look_up(self, keys: DataFrame, buckets: Collection[int], through: int) -> DataFrame:
+        """The rows that some keys had after a batch, given :meth:`buckets_of` those keys."""
+        live = self._live(buckets, through)
+        wanted = keys.select(*(F.col(key).alias(f"_{key}") for key in self.keys)).distinct()
+        matches = [F.equal_null(key, f"_{key}") for key in self.keys]
+        return self._newest(self._scan_pieces(live).join(wanted, matches, "left_semi"), live)
+
+    def upsert(self, batch: int, rows: DataFrame, buckets: Collection[int]) -> None:
+        """Store ``rows`` and compact the given buckets, unless that batch is committed already."""
+        if batch <= self.last_batch():
+            return
+        live, absorbed = self._live(buckets), {}
+        since = [batch] * self._n_buckets
+        for number, pieces in live.items():
+            while pieces and pieces[-1].batch - pieces[-1].since < 2 * (batch - since[number] + 1):
+                since[number] = pieces[-1].since
+                absorbed.setdefault(number, []).append(pieces.pop())
+
+        rows = as_table(rows, self.table)
+        if absorbed:
+            both = rows.withColumn("batch", F.lit(batch)).union(self._scan_pieces(absorbed))
+            rows = self._newest(both)
+        bucket, starts = self.bucket(), F.split(F.lit(",".join(map(str, since))), ",")
+        piece = F.concat(bucket, F.lit(f"-of-{self._n_buckets}-since-"), starts[bucket])
+        divided = rows.withColumn("piece", piece).hint("rebalance", "piece")
+        writer = divided.sortWithinPartitions("piece", *self.keys).write.partitionBy("piece")
+        self._write(batch, writer.option("partitionOverwriteMode", "static"))
 
     def superseded(self) -> list[str]:
         """The folders that neither a reader nor a replay needs, for a retention job to remove."""
-        needed = self._live_commits(through=self.last_batch() - 1)
-        return [commit.path for commit in self._commits() if needed and commit < needed[0]]
-
-    def _live_commits(self, through: int | None = None) -> list[_Commit]:
-        commits = self._commits(through)
-        start = max((at for at, commit in enumerate(commits) if commit.is_snapshot), default=0)
-        return commits[start:]
-
-    def _newest(self, commits: Sequence[_Commit], keys: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(commits, "_batch" if len(commits) > 1 else None)
-        if keys is not None:
-            rows = self._filter(rows, keys, "left_semi")
-        if len(commits) > 1:
-            newest = F.col("_batch") == F.max("_batch").over(Window.partitionBy(*self.keys))
-            rows = rows.withColumn("_newest", newest).where("_newest").drop("_batch", "_newest")
-        return rows
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return self._filter(older, newer, "left_anti").unionByName(newer)
-
-    def _filter(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        keys = others.select(*(F.col(key).alias(f"_{key}") for key in self.keys))
-        return rows.join(keys, [F.equal_null(key, f"_{key}") for key in self.keys], how)
+        before_last = self.last_batch() - 1
+        needed = self._live(through=before_last)
+        return [
+            piece.path
+            for number, pieces in sorted(self._pieces.items())
+            for piece in pieces
+            if piece.batch <= before_last and piece not in needed[number]
+        ]
+
+    def _list_new_batches(self) -> None:
+        for batch in range(self._listed + 1, self.last_batch() + 1):
+            folder = StoragePath(self.spark, self._path(batch))
+            for name in filter(None, map(_PIECE.fullmatch, folder.names())):
+                number, self._n_buckets, since = map(int, name.groups())
+                piece = _Piece(since, batch, f"{folder}/{name[0]}")
+                self._pieces.setdefault(number, []).append(piece)
+            self._listed = batch
+
+    def _live(
+        self, buckets: Collection[int] | None = None, through: int | None = None
+    ) -> dict[int, list[_Piece]]:
+        """Each bucket's pieces that no later one has taken in, oldest first."""
+        self._list_new_batches()
+        live = {}
+        for number in self._pieces if buckets is None else buckets:
+            live[number] = []
+            for piece in self._pieces.get(number, ()):
+                if through is None or piece.batch <= through:
+                    live[number] = [*(p for p in live[number] if p.batch < piece.since), piece]
+        return live
+
+    def _scan_pieces(self, pieces: Mapping[int, list[_Piece]]) -> DataFrame:
+        return self._scan([piece.path for of_bucket in pieces.values() for piece in of_bucket])
+
+    def _newest(self, rows: DataFrame, live: Mapping[int, list[_Piece]] | None = None) -> DataFrame:
+        """Drop the rows that a later batch replaced. A bucket in one ``live`` piece has none."""
+        if live is None or any(len(pieces) > 1 for pieces in live.values()):
+            newest = F.max("batch").over(Window.partitionBy(*self._identity))
+            rows = rows.withColumn("_newest", newest).where("batch = _newest")
+        return rows.drop("batch", "_newest")

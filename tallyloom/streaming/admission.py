@@ -17,8 +17,7 @@ from tallyloom.sources.layers import as_table
 EVENT_ORDER = ("file_name", "transaction_timestamp", "line_no")
 
 ACCEPTED_EVENTS = model.Table(
-    "accepted_events",
-    {**model.SILVER_TRANSACTIONS.columns, "file_name": "string", "arrived_at": "timestamp"},
+    "accepted_events", {**model.SILVER_TRANSACTIONS.columns, "arrived_at": "timestamp"}
 )
 _EVENT_DETAILS = {
     **TRANSACTIONS.details,
@@ -38,13 +37,9 @@ REFUSED_EVENTS = model.Table(
 )
 
 
-def named_in(records: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key occurs in a batch.
-
-    If the batch's keys are few enough to broadcast, this scans a huge table without shuffling it.
-    """
-    named = records.selectExpr(f"{normalize_text(key)} AS {key}").distinct()
-    return stored.join(named, key, "left_semi")
+def named_keys(records: DataFrame, key: str) -> DataFrame:
+    """The distinct values of a key in a batch, cleaned as the stored tables have them."""
+    return records.selectExpr(f"{normalize_text(key)} AS {key}").distinct()
 
 
 class Admission:
@@ -60,10 +55,9 @@ class Admission:
         self._assessor = Assessor(TRANSACTIONS, book, book.events)
         self._owners = account_owners(accounts)
 
-    def accepted(self, earlier: DataFrame) -> DataFrame:
-        """The first valid copy of each id that is not among the ``earlier`` accepted ids."""
+    def accepted(self, repeats: DataFrame) -> DataFrame:
+        """The first valid copy of each id, except of the ``repeats`` that were accepted before."""
         key = TRANSACTIONS.key
-        repeats = named_in(self._records, earlier, key)
         first = dedup_earliest(self._check(self._records).where("NOT excluded"), [key], EVENT_ORDER)
         return as_table(first.join(repeats, key, "left_anti"), ACCEPTED_EVENTS, _EVENT_DETAILS)
 

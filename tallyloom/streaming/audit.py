@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.measures import or_zero, signed_amount
 from tallyloom.functions.text import literal
+from tallyloom.model import MONEY
 from tallyloom.operators.dedup import latest_n
 from tallyloom.operators.relational import union_all
 from tallyloom.quality.audits import PublishedSchema, audit_schema
@@ -32,6 +33,7 @@ def audit_stream(job: StreamJob) -> DataFrame:
         )
         .join(job.accounts, "account_id", "left")
         .withColumn("current_balance", or_zero("current_balance") + F.col("change"))
+        .where(F.col("current_balance").try_cast(MONEY).isNotNull())
         .select("account_id", "current_balance", "last_transaction_timestamp")
     )
     recent = latest_n(events, ["account_id"], RECENCY, job.settings.recent_limit)

@@ -23,13 +23,11 @@ from tallyloom.sources.deliveries import (
     number_lines,
     percent_decode,
 )
+from tallyloom.sources.files import EMPTY_NAME
 
 EVENT_COLUMNS = {**TRANSACTION_JSON.record_columns, "arrived_at": "timestamp"}
 ARCHIVE_COLUMNS = {**model.ORIGIN, "arrived_at": "timestamp_ntz", **model.TRANSACTION_FIELDS}
 
-# How Spark spells an empty value in the name of a folder.
-EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
-
 Handler = Callable[[DataFrame, int], None]
 
 
@@ -38,14 +36,13 @@ class Feed:
     """Hands each new file to a handler once, as parsed records with the number of their batch.
 
     The checkpoint records finished files. After a failure the handler gets the same files under the
-    same number again. A micro-batch takes all waiting files unless ``max_files_per_batch`` is set,
-    in which case Spark takes those that arrived first.
+    same number again. A micro-batch always takes all waiting files: Spark's own limit would pick
+    them by modification time, and not by name.
     """
 
     spark: SparkSession
     source: Delivery
     checkpoint_path: str
-    max_files_per_batch: int | None = None
 
     def drain(self, handle: Handler) -> None:
         """Handle the files that are waiting now, and return."""
@@ -85,8 +82,6 @@ class Feed:
 
     def _files(self) -> DataFrame:
         reader = self.spark.readStream.option("recursiveFileLookup", True)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         # By default Spark skips a file that is stamped a week older than the newest one.
         reader = reader.option("maxFileAge", "36500d")
         path, form = self.source.path, self.source.form

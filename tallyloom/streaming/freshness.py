@@ -63,7 +63,7 @@ def measured_latency(job: StreamJob, landed_millis: Mapping[str, int] | None = N
     """For each serving table, how long its events really took to become readable.
 
     An event's latency is the supplier's delay, from the event to the arrival of its file, plus our
-    processing time, from then to the commit of its batch. In a replay, ``landed_millis`` tells when
+    processing time, from then until its batch is published. In a replay, ``landed_millis`` says when
     each file appeared this time, and the supplier's delay is the archived one.
     """
     spark = job.spark
@@ -81,7 +81,7 @@ def measured_latency(job: StreamJob, landed_millis: Mapping[str, int] | None = N
     )
 
     def measure(view: type[CurrentBalances | RecentTransactions]) -> DataFrame:
-        times = job.views[view].store.commit_times().items()
+        times = job.views[view].publication_times().items()
         commits = constant_rows(spark, times, {"batch": "bigint", "committed": "bigint"})
         timed = events.join(commits, "batch").selectExpr(
             "supplier", "(committed - landed) / 1e3 AS processing", "supplier + processing AS total"

@@ -10,6 +10,7 @@ from tallyloom.functions.measures import money_total
 from tallyloom.functions.numbers import parse_money
 from tallyloom.functions.text import is_quoted, normalize_text, unquote
 from tallyloom.sources.deliveries import Delivery
+from tallyloom.sources.files import Location
 from tallyloom.sources.versioned import AppendTable
 from tallyloom.streaming.feed import Feed
 
@@ -19,7 +20,7 @@ STREAMED_TRANSACTIONS = model.Table("streamed_transactions", model.BRONZE_TRANSA
 class BronzeStream:
     """Stores every record of every file exactly once, malformed ones with their text."""
 
-    def __init__(self, spark: SparkSession, source: Delivery, bronze_path: str):
+    def __init__(self, spark: SparkSession, source: Delivery, bronze_path: Location):
         self.table = AppendTable(spark, bronze_path, STREAMED_TRANSACTIONS)
         self._feed = Feed(spark, source, f"{self.table.folder}/_checkpoint")
 

@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.model import Table
+from tallyloom.operators.keys import sequence_key
 from tallyloom.operators.relational import fits_in_broadcast, lookup_table
 from tallyloom.quality.rules import RuleBook
 from tallyloom.session import concurrently, prepare
 from tallyloom.settings import StreamSettings
 from tallyloom.sources.deliveries import Form
 from tallyloom.sources.files import StoragePath
+from tallyloom.sources.swap import Swap
 from tallyloom.sources.versioned import AppendTable, KeyedTable
-from tallyloom.streaming.admission import ACCEPTED_EVENTS, Admission, named_in
+from tallyloom.streaming.admission import ACCEPTED_EVENTS, Admission, named_keys
 from tallyloom.streaming.feed import EVENT_COLUMNS, Feed
-from tallyloom.streaming.view import MicroBatch, View
+from tallyloom.streaming.view import MicroBatch, ServedView, View
 
 _ACCOUNT_COLUMNS = ("account_id", "customer_ref", "account_type", "credit_limit", "current_balance")
 
 _RECEIVED_EVENTS = Table("received_events", EVENT_COLUMNS)
-_OLDER_IDS = Table("accepted_ids", {"transaction_id": "string"})
+_ACCEPTED_IDS = Table("accepted_ids", {"transaction_id": "string"})
 
 log = logging.getLogger(__name__)
 
@@ -32,9 +36,9 @@ log = logging.getLogger(__name__)
 class StreamJob:
     """Applies a feed to a set of views. All its state is in storage, under the output path.
 
-    A batch's accepted events are committed first, and they are also the memory of accepted ids.
-    Each view then commits the batch on its own, computed only from what earlier batches left. So
-    after a failure at any point, the replayed batch does just the writes that are missing.
+    A batch's accepted events are committed first. The memory of accepted ids and each view then
+    commit the batch on their own, computed only from what earlier batches left. So after a failure
+    at any point, the replayed batch does just the writes that are missing.
     """
 
     def __init__(
@@ -47,54 +51,101 @@ class StreamJob:
     ):
         self.spark = prepare(spark)
         self.settings = settings
-        self.accepted = AppendTable(spark, settings.output_path, ACCEPTED_EVENTS)
-        self.older_ids = KeyedTable(spark, settings.output_path, _OLDER_IDS, ["transaction_id"])
-        self._received = AppendTable(spark, settings.output_path, _RECEIVED_EVENTS)
+        output, n_buckets = settings.output_path, settings.state_buckets
+        self.accepted = AppendTable(spark, output, ACCEPTED_EVENTS)
+        self.ids = KeyedTable(spark, output, _ACCEPTED_IDS, ["transaction_id"], n_buckets)
+        self._received = AppendTable(spark, output, _RECEIVED_EVENTS)
         kinds = dict.fromkeys(kind for view in views for kind in (*view.requires, view))
         self.views = {kind: kind(spark, settings) for kind in kinds}
         self.accounts = accounts.select(*_ACCOUNT_COLUMNS)
         self._book = book
 
-        checkpoint = StoragePath(spark, settings.output_path) / "_checkpoint"
+        self._output = StoragePath(spark, output)
+        checkpoint = self._output / "_checkpoint"
         if self.accepted.last_batch() >= 0 and not checkpoint.exists():
             raise RuntimeError(f"{checkpoint} is gone; replay the feed into a new output path")
-        self._feed = Feed(spark, settings.feed, str(checkpoint), settings.max_files_per_batch)
+        self._feed = Feed(spark, settings.feed, str(checkpoint))
 
     def read(self, view: type[View]) -> DataFrame:
         return self.views[view].read()
 
     def superseded(self) -> list[str]:
-        """The folders of old table versions, for a retention job to remove."""
-        stores = [self.older_ids, *(view.store for view in self.views.values())]
-        return [path for s in stores if isinstance(s, KeyedTable) for path in s.superseded()]
+        """The folders and files of old table versions, for a retention job to remove."""
+        stores = [self.ids, *(view.store for view in self.views.values())]
+        keepers = [Swap(self._output), *(s for s in stores if isinstance(s, KeyedTable))]
+        return [path for keeper in keepers for path in keeper.superseded()]
 
     def run(self, after_batch: Callable[[], None] = lambda: None) -> None:
         """Apply the waiting files, and go on until the feed is idle if the settings say so."""
 
-        def handle(records: DataFrame, number: int) -> None:
-            self._apply(records, number)
-            log.info("Applied micro-batch %d", number)
-            after_batch()
+        def handle(waiting: DataFrame, arrival: int) -> None:
+            for number, records in self._batches(waiting, arrival):
+                if number >= self.accepted.last_batch():
+                    self._apply(records, number)
+                    log.info("Applied micro-batch %d", number)
+                    after_batch()
 
         if self.settings.idle_seconds is None:
             self._feed.drain(handle)
         else:
             self._feed.poll(handle, self.settings.poll_seconds, self.settings.idle_seconds)
+        for view in self.views.values():
+            if isinstance(view, ServedView) and view.store.last_batch() < 0:
+                view.layer.write(view.table, view.read())
+
+    def _batches(self, waiting: DataFrame, arrival: int) -> Iterator[tuple[int, DataFrame]]:
+        """Cut the files that Spark found at once into numbered batches, in order of name."""
+        if self.settings.feed.form is not Form.FIELDS or self.settings.max_files_per_batch:
+            # Text is parsed once and keeps its line numbers if a replay splits its files anew, and
+            # each batch can skip the stored rows of the others.
+            self._received.append(arrival, waiting)
+            waiting = self._received.read(arrival)
+        first_number, cuts = self._cuts(waiting, arrival)
+        name = F.col("file_name")
+        for number, (start, end) in enumerate(pairwise([None, *cuts, None]), first_number):
+            records = waiting if start is None else waiting.where(name >= start)
+            yield number, records if end is None else records.where((name < end) | name.isNull())
+
+    def _cuts(self, waiting: DataFrame, arrival: int) -> tuple[int, list[str]]:
+        """The number of the first batch, and the file with which each later one begins.
+
+        They are recorded before any is applied, so a replay cuts alike even under other settings.
+        """
+        record = self._output / f"_batches/{arrival}.json"
+        if not record.exists():
+            cuts, size = [], self.settings.max_files_per_batch
+            if size:
+                names = waiting.select("file_name").dropna().distinct()
+                ranked = sequence_key(names, "before", ["file_name"], after=-1)
+                firsts = ranked.where(f"before > 0 AND before % {size} = 0").orderBy("before")
+                cuts = [file.file_name for file in firsts.collect()]
+            draft = self._output / f"_batches/{arrival}.draft"
+            draft.write_text(json.dumps([self.accepted.last_batch() + 1, cuts]))
+            draft.move_to(record)
+        return tuple(json.loads(record.read_text()))
 
     def _apply(self, records: DataFrame, number: int) -> None:
-        due = self._views_due(number)
-        if self.settings.feed.form is not Form.FIELDS:
-            # Text is parsed once, and keeps its line numbers if a replay splits its files anew.
-            self._received.append(number, records)
-            records = self._received.read(after=number - 1, through=number)
+        behind = [v.table.name for v in self.views.values() if v.store.last_batch() < number - 1]
+        if behind:
+            raise RuntimeError(f"{behind} missed earlier batches; replay the feed into a new path")
         accounts = self._accounts_for(records)
         admission = Admission(records, accounts, self._book)
-        self.accepted.append(number, admission.accepted(self._ids_before(number)))
+        offered = named_keys(records, "transaction_id")
+        id_buckets = self.ids.buckets_of(offered)
+        repeats = self.ids.look_up(offered, id_buckets, through=number - 1)
+        self.accepted.append(number, admission.accepted(repeats))
 
-        accepted = self.accepted.read(after=number - 1, through=number)
+        accepted = self.accepted.read(number)
         refused = partial(admission.refused, accepted)
         batch = MicroBatch(number, records, accepted, refused, accounts)
-        writes = [partial(view.apply, batch) for view in due]
+
+        def update(view: View) -> None:
+            if view.store.last_batch() < number:
+                view.apply(batch)
+            view.publish(batch)
+
+        writes = [partial(self.ids.upsert, number, accepted, id_buckets)]
+        writes += [partial(update, view) for view in self.views.values()]
         if self.settings.parallel_writes:
             concurrently(self.spark, *writes)
         else:
@@ -102,28 +153,15 @@ class StreamJob:
                 write()
 
     def _accounts_for(self, records: DataFrame) -> DataFrame:
-        """The accounts that a batch needs, so that no batch shuffles all of them."""
+        """The accounts that a batch needs, so that no batch shuffles all of them.
+
+        If the batch's keys are few enough to broadcast, a huge table is only scanned for them.
+        """
         if self._accounts_are_few:
             return F.broadcast(self.accounts)
-        return lookup_table(named_in(records, self.accounts, "account_id"), "account_id")
+        named = self.accounts.join(named_keys(records, "account_id"), "account_id", "left_semi")
+        return lookup_table(named, "account_id")
 
     @cached_property
     def _accounts_are_few(self) -> bool:
         return fits_in_broadcast(self.accounts)
-
-    def _ids_before(self, number: int) -> DataFrame:
-        """The ids that earlier batches accepted. Now and then they are gathered into one folder."""
-        gathered = self.older_ids.last_batch()
-        recent = self.accepted.read(after=gathered, through=number - 1).select(*_OLDER_IDS.columns)
-        ids = recent if gathered < 0 else recent.unionByName(self.older_ids.read())
-        if number - 1 - gathered < self.settings.snapshot_every:
-            return ids
-        self.older_ids.replace(number - 1, ids)
-        return self.older_ids.read()
-
-    def _views_due(self, number: int) -> list[View]:
-        progress = {view: view.store.last_batch() for view in self.views.values()}
-        behind = [view.table.name for view, last in progress.items() if last < number - 1]
-        if behind:
-            raise RuntimeError(f"{behind} missed earlier batches; replay the feed into a new path")
-        return [view for view, last in progress.items() if last < number]

@@ -93,7 +93,11 @@ class VelocityAlerts(MergedView):
 
 
 class ActivitySessions(MergedView):
-    """Each account's bursts of activity. A late event may extend a session, or join two."""
+    """Each account's bursts of activity. A late event may extend a session, or join two.
+
+    A batch writes only the sessions that it changes. One that is joined to an earlier session, or
+    now starts earlier, is overwritten by a row without events.
+    """
 
     table = Table(
         "activity_sessions",
@@ -106,6 +110,7 @@ class ActivitySessions(MergedView):
         },
     )
     keys = ("account_id",)
+    within_key = ("session_start",)
 
     def summarise(self, events: DataFrame) -> DataFrame:
         # Events within one gap-long cell of time always share a session. Reducing cells first
@@ -127,18 +132,29 @@ class ActivitySessions(MergedView):
         in_time = Window.partitionBy("account_id").orderBy("session_start")
         reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         after_pause = seconds_between(reached, "session_start") > self.settings.session_gap_seconds
-        return (
-            stored.unionByName(summary)
+        sessions = (
+            stored.where("event_count > 0")
+            .withColumn("is_new", F.lit(False))
+            .unionByName(summary.withColumn("is_new", F.lit(True)))
             .withColumn("after_pause", after_pause)
             .withColumn("session_no", F.count_if("after_pause").over(in_time))
             .groupBy("account_id", "session_no")
             .agg(
-                F.min("session_start").alias("session_start"),
+                F.min("session_start").alias("start"),
                 F.max("session_end").alias("session_end"),
                 F.sum("event_count").alias("event_count"),
                 F.sum("net_amount").alias("net_amount"),
+                F.expr("collect_list(IF(is_new, NULL, session_start)) AS stored_starts"),
+                F.bool_or("is_new").alias("is_changed"),
             )
+            .where("is_changed")
         )
+        starts = F.explode(F.array_union("stored_starts", F.array("start")))
+        events = F.expr("IF(session_start = start, event_count, 0)")
+        return sessions.withColumn("session_start", starts).withColumn("event_count", events)
+
+    def read(self) -> DataFrame:
+        return self.store.read().where("event_count > 0")
 
 
 class LimitAlerts(LogView):
@@ -164,7 +180,7 @@ class LimitAlerts(LogView):
         moved = look_back(events, ["account_id"], EVENT_ORDER, so_far)
 
         balances = CurrentBalances(self.spark, self.settings).store
-        stored = balances.read(touched=events, through=batch.number - 1)
+        stored = balances.look_up(events, balances.buckets_of(events), through=batch.number - 1)
         credit = or_zero(F.expr("IF(account_type = 'CREDIT', credit_limit, NULL)"))
         accounts = with_opening_balance(
             events.select("account_id").distinct(), stored, batch.accounts

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.sources.deliveries import Delivery, Form
-from tallyloom.sources.files import StoragePath
+from tallyloom.sources.files import EMPTY_NAME, StoragePath
 from tallyloom.sources.scratch import scratch_path
-from tallyloom.streaming.feed import EMPTY_NAME
 
 
 class Replay:

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.measures import or_zero, signed_amount
-from tallyloom.model import MONEY, Table
+from tallyloom.model import MONEY, MONEY_TOTAL, Table
 from tallyloom.operators.dedup import latest_n
+from tallyloom.session import concurrently
+from tallyloom.settings import StreamSettings
 from tallyloom.sources.layers import Layer, as_table
-from tallyloom.streaming.view import MergedView, MicroBatch
+from tallyloom.sources.versioned import AppendTable
+from tallyloom.streaming.view import MicroBatch, ServedView
 
 RECENCY = ("transaction_timestamp", "transaction_id")
 
@@ -37,6 +44,19 @@ RECENT_TRANSACTIONS = Table(
 RECENT_BACKFILL = Table(
     "recent_transactions", {**RECENT_TRANSACTIONS.columns, "recency_rank": "int"}
 )
+WITHHELD_BALANCES = Table(
+    "withheld_balances",
+    {
+        "account_id": "string",
+        "current_balance": MONEY_TOTAL,
+        "reason": "string",
+        "updated_at": "timestamp",
+    },
+)
+
+_FITS = f"try_cast(current_balance AS {MONEY}) IS NOT NULL"
+
+log = logging.getLogger(__name__)
 
 
 def with_opening_balance(rows: DataFrame, stored: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -51,12 +71,21 @@ def with_opening_balance(rows: DataFrame, stored: DataFrame, accounts: DataFrame
     )
 
 
-class CurrentBalances(MergedView):
-    """One balance for each account that has had an event."""
+class CurrentBalances(ServedView):
+    """One balance for each account that has had an event.
+
+    The state is exact. While a balance is too large for the published column, its account is
+    ``withheld``: it has no row, and each batch that touches it logs that.
+    """
 
     table = CURRENT_BALANCES
+    state = Table("balance_state", {**CURRENT_BALANCES.columns, "current_balance": MONEY_TOTAL})
     keys = ("account_id",)
 
+    def __init__(self, spark: SparkSession, settings: StreamSettings):
+        super().__init__(spark, settings)
+        self.withheld = AppendTable(spark, settings.output_path, WITHHELD_BALANCES)
+
     def summarise(self, events: DataFrame) -> DataFrame:
         return events.groupBy("account_id").agg(
             F.sum(signed_amount(self.settings.signs)).alias("change"),
@@ -71,11 +100,26 @@ class CurrentBalances(MergedView):
             "current_timestamp() AS updated_at",
         )
 
+    def served(self, state: DataFrame) -> DataFrame:
+        return as_table(state.where(_FITS), self.table)
+
+    def publish(self, batch: MicroBatch) -> None:
+        concurrently(self.spark, partial(super().publish, batch), partial(self._log_withheld, batch))
+
+    def _log_withheld(self, batch: MicroBatch) -> None:
+        too_large = self.store.read(self.store.changed_by(batch.number)).where(f"NOT ({_FITS})")
+        touched = too_large.join(batch.accepted, "account_id", "left_semi")
+        reason = f"The balance does not fit {MONEY}"
+        self.withheld.append(batch.number, touched.withColumn("reason", F.lit(reason)))
+        if count := self.withheld.read(batch.number).count():
+            log.warning("%s for %d accounts; see %s", reason, count, self.withheld.folder)
+
 
-class RecentTransactions(MergedView):
+class RecentTransactions(ServedView):
     """Each account's latest events. Every merge evicts the rows beyond the limit."""
 
     table = RECENT_TRANSACTIONS
+    state = replace(RECENT_TRANSACTIONS, name="recent_state")
     keys = ("account_id",)
 
     def summarise(self, events: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.model import Table
 from tallyloom.settings import StreamSettings
+from tallyloom.sources.layers import Layer
 from tallyloom.sources.versioned import AppendTable, KeyedTable
 
 
@@ -40,6 +41,9 @@ class View(ABC):
     def apply(self, batch: MicroBatch) -> None:
         """Commit the batch's effect on the table."""
 
+    def publish(self, batch: MicroBatch) -> None:
+        """Show a committed batch to outside readers. After a failure this is done again."""
+
     def read(self) -> DataFrame:
         """The table as of its last committed batch."""
         return self.store.read()
@@ -64,11 +68,18 @@ class MergedView(View):
     """A view in which each batch is merged with the stored rows of the ``keys`` that it touches."""
 
     keys: ClassVar[Sequence[str]]
+    within_key: ClassVar[Sequence[str]] = ()
+    state: ClassVar[Table | None] = None
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
         self.store = KeyedTable(
-            spark, settings.output_path, self.table, self.keys, settings.snapshot_every
+            spark,
+            settings.output_path,
+            self.state or self.table,
+            self.keys,
+            settings.state_buckets,
+            self.within_key,
         )
 
     @abstractmethod
@@ -77,9 +88,40 @@ class MergedView(View):
 
     @abstractmethod
     def merge(self, summary: DataFrame, stored: DataFrame, batch: MicroBatch) -> DataFrame:
-        """All the new rows of the touched keys."""
+        """The new rows of the touched keys: all of them, unless there is a ``within_key``."""
 
     def apply(self, batch: MicroBatch) -> None:
         summary = self.summarise(batch.accepted)
-        stored = self.store.read(touched=summary, through=batch.number - 1)
-        self.store.upsert(batch.number, self.merge(summary, stored, batch))
+        buckets = self.store.buckets_of(summary)
+        stored = self.store.look_up(summary, buckets, through=batch.number - 1)
+        self.store.upsert(batch.number, self.merge(summary, stored, batch), buckets)
+
+
+class ServedView(MergedView):
+    """A view whose current rows are also published as a plain table, for any engine to read."""
+
+    def __init__(self, spark: SparkSession, settings: StreamSettings):
+        super().__init__(spark, settings)
+        self.layer = Layer(spark, settings.output_path, settings.table_format)
+        self._receipts = self.store.folder / "_published"
+
+    def served(self, state: DataFrame) -> DataFrame:
+        """The published rows for some rows of the state."""
+        return state
+
+    def read(self) -> DataFrame:
+        return self.served(self.store.read())
+
+    def publish(self, batch: MicroBatch) -> None:
+        """Rewrite the files of the buckets that the batch changed."""
+        if self.layer.table_format == "delta":
+            self.layer.write(self.table, self.read())
+        else:
+            buckets = self.store.changed_by(batch.number)
+            rows = self.served(self.store.read(buckets))
+            self.layer.replace_buckets(self.table, self.store.bucket(), buckets, rows)
+        (self._receipts / str(batch.number)).write_text("")
+
+    def publication_times(self) -> dict[int, int]:
+        """When each batch became visible to outside readers, in Unix milliseconds."""
+        return {int(n): (self._receipts / n).modified_millis() for n in self._receipts.names()}

@@ -11,13 +11,6 @@ from tests.awkward import awkward_tables
 from tests.support import write_archive
 
 
-@pytest.hookimpl(trylast=True)
-def pytest_collection_modifyitems(items):
-    """Start the ready-made queries first and check them last, so the other tests run meanwhile."""
-    checks = [item for item in items if "query_results" in item.fixturenames]
-    items[:] = [*checks[:1], *(item for item in items if item not in checks), *checks[1:]]
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # Collected timestamps are shown in the process's own zone.
@@ -28,7 +21,7 @@ def spark(tmp_path_factory):
     os.environ["SPARK_SUBMIT_OPTS"] = " ".join(["-Xms2g", *(f"-XX:{flag}" for flag in flags)])
     conf = {
         "spark.driver.memory": "6g",
-        "spark.log.level": "OFF",
+        "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.ui.explainMode": "simple",
@@ -43,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def supplied() -> str:
     """A folder of realistic extracts with about ten thousand transactions."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of test tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -25,12 +25,13 @@ def test_the_example_settings_load():
 
 def write_settings(folder) -> str:
     batch = [transaction("known"), transaction("orphan", "A2")]
+    write_jsonl(folder / "transactions" / "1.jsonl", batch)
     write_jsonl(folder / "feed" / "1.jsonl", [transaction("live")])
     document = {
         "input": {
             "customers_path": write_csv(folder / "customers.csv", [customer()]),
             "accounts_path": write_csv(folder / "accounts.csv", [account()]),
-            "transactions_path": write_jsonl(folder / "transactions.jsonl", batch),
+            "transactions_path": str(folder / "transactions"),
         },
         "output": {
             f"{name}_path": str(folder / name) for name in ("bronze", "silver", "gold", "dq_report")
@@ -68,6 +69,23 @@ def test_a_day_in_the_life_of_the_warehouse(spark, tmp_path, capsys):
     assert by_key(answer, *answer.columns) == {"known": 87.5, "live": 87.5, "orphan": None}
 
 
+def test_new_files_reach_the_tables_that_every_other_command_reads(spark, tmp_path, capsys):
+    settings = write_settings(tmp_path)
+    assert cli.main(["--config", settings, "run"]) == 0
+    later = [transaction("second"), transaction(" known ", amount="99", transaction_time="11:00:00")]
+    write_jsonl(tmp_path / "transactions" / "2.jsonl", later)
+
+    for command in ("load-new-files", "gold"):
+        assert cli.main(["--config", settings, command]) == 0
+        fact = spark.read.parquet(str(tmp_path / "gold" / "fact_transactions"))
+        assert by_key(fact, "transaction_id", "amount", "dq_flag") == {
+            "known": (12.5, "DUPLICATE_DEDUPED"),
+            "second": (12.5, None),
+        }
+    assert cli.main(["--config", settings, "audit"]) == cli.EXIT_AUDIT_FINDINGS
+    assert {line.split()[0] for line in capsys.readouterr().out.splitlines()} == {"acceptance"}
+
+
 def test_a_failure_is_reported_in_the_exit_status(spark, tmp_path):
     assert cli.main(["--config", write_settings(tmp_path), "gold"]) == cli.EXIT_FAILED
 

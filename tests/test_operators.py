@@ -111,7 +111,8 @@ def test_colliding_hashes_get_spare_keys_that_do_not_depend_on_the_split(spark):
     assert len(set(whole.values())) == 300
     assert min(whole.values()) < 0 < max(whole.values())
     some, others = ids.where("id < '2'"), ids.where("id >= '2'")
-    part = by_key(keys.unique_hash_key(some, "key", "id", others, digits=2), "id", "key")
+    taken = others.select(keys.hash_key("id", digits=2).alias("key"))
+    part = by_key(keys.unique_hash_key(some, "key", "id", taken, digits=2), "id", "key")
     assert part.items() <= whole.items()
 
 
@@ -129,12 +130,7 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
     assert by_key(roots, "node", "root") == expected
 
 
-@pytest.mark.parametrize(
-    "limits",
-    [{}, {"patience": 1}, {"patience": 3, "task_rows": 2}],
-    ids=["passes", "tasks", "too large"],
-)
-def test_nearest_sources_break_ties_towards_the_smallest(spark, limits):
+def test_nearest_sources_break_ties_towards_the_smallest(spark):
     chain = [(node, f"link {n}") for n in range(10) for node in (n, n + 1)]
     hub = [(node, "hub") for node in (5, 20, 21)]
     apart = [(30, "elsewhere"), (31, "elsewhere")]
@@ -142,11 +138,30 @@ def test_nearest_sources_break_ties_towards_the_smallest(spark, limits):
     sources = constant_rows(spark, [(0,), (10,), (99,)], {"node": "int"})
     expected = {n: min((n, 0), (10 - n, 10)) for n in range(11)}
     expected |= {20: (6, 0), 21: (6, 0), 99: (0, 99)}
-    found = graph.nearest_sources(memberships, sources, **limits)
+    found = graph.nearest_sources(memberships, sources)
     assert by_key(found, "node", "hops", "source") == expected
 
 
 def test_a_very_long_chain_is_followed_to_its_end(spark):
     chain = spark.range(2000).selectExpr("explode(array(id, id + 1)) AS node", "id AS hub")
-    found = graph.nearest_sources(chain, spark.range(1).toDF("node"), patience=2)
+    found = graph.nearest_sources(chain, spark.range(1).toDF("node"))
     assert by_key(found, "node", "hops") == {n: n for n in range(2001)}
+
+
+def test_nearest_sources_in_a_tangle_with_rings(spark):
+    draw = random.Random(11)
+    rings = [(base + (n + k) % 5, base + n) for base in (200, 300) for n in range(5) for k in (0, 1)]
+    memberships = rings + [(draw.randrange(120), draw.randrange(90)) for _ in range(230)]
+    expected = frontier = {node: (0, node) for node in (3, 40, 77, 200)}
+    while frontier:
+        reached = {}
+        for node, hub in (pair for pair in memberships if pair[0] in frontier):
+            hops, source = frontier[node]
+            for other in {n for n, h in memberships if h == hub} - set(expected):
+                reached[other] = min(reached.get(other, (hops + 2,)), (hops + 1, source))
+        expected, frontier = expected | reached, reached
+    found = graph.nearest_sources(
+        constant_rows(spark, memberships, {"node": "int", "hub": "int"}),
+        constant_rows(spark, [(3,), (40,), (77,), (200,)], {"node": "int"}),
+    )
+    assert by_key(found, "node", "hops", "source") == expected

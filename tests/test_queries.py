@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import inspect
 import pkgutil
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -22,28 +21,14 @@ QUERIES = {
 ORDERED = {"volume_by_type", "accounts_by_province", "flagged_vs_clean", "share_of_total"}
 
 
-@pytest.fixture(scope="session")
-def query_results(request, spark):
-    """The selected cases, run in the background and out of reach of other tests' settings."""
-    session = spark.newSession()
-
-    def run(folder: str, name: str):
-        rows = QUERIES[name](session, folder)
-        return rows.columns, rows.collect()
-
-    selected = (item for item in request.session.items if "query_results" in item.fixturenames)
-    cases = [(item.callspec.params["archive"], item.callspec.params["name"]) for item in selected]
-    pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(run, request.getfixturevalue(case[0]), case[1]) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("name", sql.stated_queries())
 @pytest.mark.parametrize("archive", ["awkward", "supplied", "empty"])
-def test_query_returns_what_its_sql_states(request, query_results, archive, name):
-    columns, rows = query_results[archive, name].result()
-    expected_columns, expected = stated(request.getfixturevalue(archive), name)
-    assert columns == expected_columns
+def test_query_returns_what_its_sql_states(request, spark, archive, name):
+    folder = request.getfixturevalue(archive)
+    result = QUERIES[name](spark, folder)
+    rows = result.collect()
+    expected_columns, expected = stated(folder, name)
+    assert result.columns == expected_columns
     found, wanted = bag(rows), bag(expected)
     assert (found - wanted, wanted - found) == ({}, {})
     if name in ORDERED:
@@ -53,7 +38,7 @@ def test_query_returns_what_its_sql_states(request, query_results, archive, name
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(sql.stated_queries())))
 @pytest.mark.parametrize("archive", ["awkward", "empty"])
-def test_query_without_sql_copes_with_odd_input(query_results, archive, name):
-    _, rows = query_results[archive, name].result()
+def test_query_without_sql_copes_with_odd_input(request, spark, archive, name):
+    rows = QUERIES[name](spark, request.getfixturevalue(archive)).collect()
     always_reports = name in ("stream_live_latency", "audit_stream_tables")
     assert bool(rows) == (archive != "empty" or always_reports)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tallyloom.operators import dedup, ordered
 from tallyloom.operators.relational import fits_in_broadcast, lookup
 from tallyloom.plans.entities import TRANSACTIONS
-from tallyloom.queries import audits, quality, reports
+from tallyloom.queries import audits, quality, reports, steps
 from tallyloom.queries.archive import Archive
 from tallyloom.session import prepare
+from tallyloom.sources import scratch
 from tallyloom.sources.deliveries import spread
 from tallyloom.sources.scratch import materialize
 from tests.support import NO_BROADCASTS, plan_of, session_conf
@@ -102,6 +103,28 @@ def test_only_an_archive_in_too_few_pieces_is_shared_out(spark, files, shuffled)
     assert ("Exchange" in plan) == (shuffled and enough_cores)
 
 
+def test_partition_sizes_are_left_to_the_cluster(spark):
+    conf = prepare(spark.newSession()).conf
+    assert conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) is None
+
+
+def test_a_query_that_only_reads_needs_no_working_folder(spark, awkward, monkeypatch):
+    monkeypatch.delattr(scratch, "_shared_root")
+    assert steps.normalize_text(spark, awkward).count()
+    assert audits.volume_by_type(spark, awkward).count()
+
+
+def test_silver_shuffles_whole_transactions_once_and_forces_no_hash_join(spark, awkward):
+    archive = Archive(spark, awkward)
+    assessor, records = archive.warehouse.assessor(TRANSACTIONS), archive.records(TRANSACTIONS)
+    with session_conf(spark, NO_BROADCASTS):
+        assessed = assessor.assess_by_marks(records, assessor.marks(records), archive.owners)
+        plan = plan_of(assessor.routed(assessed), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert sum("merchant_subcategory" in columns for columns in shuffled) == 1
+    assert "HashJoin" not in plan
+
+
 def test_a_report_reads_only_the_columns_that_it_needs(spark, supplied):
     plan = plan_of(audits.volume_by_type(spark, supplied), "formatted")
     read = " ".join(re.findall(r"ReadSchema: .*", plan))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom.model import Table
 from tallyloom.operators.relational import constant_rows
 from tallyloom.sources.deliveries import ACCOUNT_CSV, CUSTOMER_CSV, TRANSACTION_JSON, Delivery
+from tallyloom.sources.files import StoragePath
 from tallyloom.sources.layers import Layer
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.versioned import AppendTable, KeyedTable
@@ -101,24 +102,40 @@ def test_a_layer_replaces_adds_and_rewrites(spark, tmp_path, table_format):
     layer.write(PAIRS, pairs(spark, ("gone", 0)))
     layer.write(PAIRS, pairs(spark, ("a", 1)))
     layer.append_new(PAIRS, pairs(spark, ("a", 9), ("b", 2)), "key")
-    layer.rewrite(PAIRS, layer.read(PAIRS).withColumn("value", F.col("value") * 10))
+    layer.write(PAIRS, layer.read(PAIRS).withColumn("value", F.col("value") * 10))
     layer.expose(PAIRS)
     assert bag(spark.sql("SELECT * FROM pairs")) == bag([("a", 10), ("b", 20)])
 
 
-def test_a_table_whose_replacement_failed_is_not_taken_for_an_empty_one(spark, tmp_path):
+@pytest.mark.parametrize("change", [Layer.write, Layer.append])
+def test_a_failed_write_leaves_the_last_good_table(spark, tmp_path, change):
     layer = Layer(spark, str(tmp_path))
     layer.write(PAIRS, pairs(spark, ("a", 1)))
+    failing = pairs(spark, ("c", 3)).withColumn("value", F.raise_error("disk full"))
     with pytest.raises(Exception, match="disk full"):
-        layer.write(PAIRS, pairs(spark, ("b", 2)).withColumn("value", F.raise_error("disk full")))
-    with pytest.raises(FileNotFoundError, match="unfinished"):
-        layer.read(PAIRS)
+        change(layer, PAIRS, pairs(spark, ("b", 2)).union(failing))
+    assert bag(spark.read.parquet(layer.path(PAIRS))) == bag([("a", 1)])
+    assert bag(layer.write(PAIRS, pairs(spark, ("b", 2)))) == bag([("b", 2)])
+    (old,) = layer.swap.superseded()
+    assert bag(spark.read.parquet(old)) == bag([("a", 1)])
+
+
+@pytest.mark.parametrize("renames_made", [1, 2, 3, 4])
+def test_renames_that_are_cut_short_are_finished_later(spark, tmp_path, monkeypatch, renames_made):
+    layer, table = Layer(spark, str(tmp_path)), Table("pairs", PAIRS.columns, partition_by="key")
+    layer.write(table, pairs(spark, ("a", 1), ("b", 1), ("c", 1)))
+    allowed = [StoragePath.move_to] * renames_made
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(StoragePath, "move_to", lambda *paths: allowed.pop()(*paths))
+        layer.replace_partitions(table, ["a", "b"], pairs(spark, ("a", 2), ("b", 2)))
+    layer.swap.finish()
+    assert bag(layer.read(table)) == bag([("a", 2), ("b", 2), ("c", 1)])
 
 
 def test_a_partition_can_be_replaced_by_nothing(spark, tmp_path):
     layer, table = Layer(spark, str(tmp_path)), Table("pairs", PAIRS.columns, partition_by="key")
     layer.write(table, pairs(spark, ("a", 1), ("b", 2)))
-    layer.replace_partition(table, "a", pairs(spark))
+    layer.replace_partitions(table, ["a"], pairs(spark))
     assert bag(layer.read(table)) == bag([("b", 2)])
 
 
@@ -132,24 +149,26 @@ def test_a_batch_counts_once_and_only_when_it_is_complete(spark, tmp_path):
     assert bag(table.read_with_batch()) == bag([("a", 1, 0), ("b", 2, 1)])
 
 
-def test_a_keyed_table_replaces_whole_keys_across_snapshots(spark, tmp_path):
+def test_a_keyed_table_replaces_whole_keys_across_compactions(spark, tmp_path):
     batches = [
         [("a", 1), ("a", 2), (None, 3), ("still", 0)],
         [("a", 4)],
         [(None, 5), ("b", 6)],
-        [],
         [("b", 7), ("b", 8)],
+        [],
     ]
     expected = []
     for number, rows in enumerate(batches):
-        table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_every=3)
-        table.upsert(number, pairs(spark, *rows))
+        # The count of buckets that the table began with holds, whatever is asked for later.
+        table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], n_buckets=1 + number)
+        table.upsert(number, pairs(spark, *rows), table.buckets_of(pairs(spark, *rows)))
         expected = [row for row in expected if row[0] not in dict(rows)] + rows
         assert bag(table.read()) == bag(expected)
     touched = pairs(spark, (None, 0), ("a", 0))
-    assert bag(table.read(touched, through=1)) == bag([(None, 3), ("a", 4)])
-    old = ["snapshot-00000000", "batch-00000001", "batch-00000002"]
-    assert [Path(folder).name for folder in table.superseded()] == old
+    assert bag(table.look_up(touched, [0], through=1)) == bag([(None, 3), ("a", 4)])
+    old = ["batch-00000000", "batch-00000001"]
+    assert [Path(folder).parent.name for folder in table.superseded()] == old
+    assert spark.read.parquet(str(tmp_path / "pairs" / "batch-00000003")).count() == 2
 
 
 def test_working_tables_go_to_the_configured_shared_folder(spark):

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import threading
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -28,6 +30,7 @@ from tallyloom.streaming.replay import Replay
 from tallyloom.streaming.serving import CurrentBalances, RecentTransactions
 from tests.support import (
     NO_BROADCASTS,
+    account,
     bag,
     by_key,
     session_conf,
@@ -149,6 +152,110 @@ def test_a_backlog_can_be_drained_in_bounded_batches(new_job, feed):
     assert (job.accepted.last_batch(), balance(job)) == (1, 103)
 
 
+@pytest.mark.parametrize("files_per_batch", [None, 1, 2])
+def test_files_count_by_name_under_every_batching(new_job, feed, files_per_batch):
+    files = [
+        [event("t1", "DEBIT", 10, "10:00")],
+        [event(" t1 ", "DEBIT", 70, "09:00"), event("t2", "DEBIT", 95, "10:01")],
+        [event("t3", "CREDIT", 50, "08:00")],
+    ]
+    for number, events in enumerate(files):
+        os.utime(write_jsonl(feed / f"{number}.jsonl", events), (0, 2_000_000 - 1000 * number))
+    job = new_job([RecentTransactions, monitors.LimitAlerts], max_files_per_batch=files_per_batch)
+    job.run()
+
+    amounts = {"t1": 10, "t2": 95, "t3": 50}
+    assert by_key(job.accepted.read(), "transaction_id", "amount") == amounts
+    assert by_key(job.read(RecentTransactions), "transaction_id", "amount") == amounts
+    assert balance(job) == 45
+    assert by_key(job.read(monitors.LimitAlerts), "transaction_id", "balance_after") == {"t2": -5}
+
+
+def test_a_backlog_that_is_stopped_halfway_is_cut_alike_after_the_restart(new_job, feed):
+    for name in "abc":
+        write_jsonl(feed / name, [event(name, "CREDIT", 1, "10:00")])
+    with pytest.raises(StreamingQueryException):
+        new_job([CurrentBalances], max_files_per_batch=1).run(after_batch=[None].pop)
+    job = new_job([CurrentBalances])
+    job.run()
+    assert (job.accepted.last_batch(), balance(job)) == (2, 103)
+
+
+@pytest.fixture(scope="module")
+def many_accounts(spark, tmp_path_factory):
+    accounts = [account(f"A{number}") for number in range(20)]
+    warehouse = text_warehouse(spark, tmp_path_factory.mktemp("many"), accounts=accounts)
+    build_silver(warehouse, delivered, through=ACCOUNTS)
+    return warehouse.settings
+
+
+@pytest.fixture
+def serve(spark, many_accounts, feed, tmp_path):
+    """Delivers one more file to accounts A0 to A19, and runs the job anew."""
+
+    def deliver(*events):
+        write_jsonl(feed / f"{len(os.listdir(feed))}.jsonl", events)
+        stream = StreamSettings(Delivery(str(feed)), str(tmp_path / "out"), state_buckets=4)
+        warehouse = Warehouse(spark, replace(many_accounts, stream=stream))
+        job = stream_job(warehouse, [CurrentBalances, RecentTransactions])
+        job.run()
+        return job
+
+    return deliver
+
+
+def credit(name: str, account_id: str, amount="1") -> dict:
+    return event(name, "CREDIT", amount, "10:00", account_id=account_id)
+
+
+def test_any_engine_finds_one_row_for_each_key_at_the_tables_paths(spark, serve, tmp_path):
+    for batch in range(3):
+        serve(*(credit(f"t{batch}-{n}", f"A{n}") for n in range(batch, 6)))
+    balances, recent = (tmp_path / "out" / t for t in ("current_balances", "recent_transactions"))
+    expected = [("A0", 101), ("A1", 102), *((f"A{n}", 103) for n in range(2, 6))]
+
+    assert spark.read.parquet(str(balances)).columns == list(CurrentBalances.table.columns)
+    assert spark.read.parquet(str(recent)).columns == list(RecentTransactions.table.columns)
+    assert bag(row[:2] for row in spark.read.parquet(str(balances)).collect()) == bag(expected)
+    found = duckdb.sql(f"SELECT account_id, current_balance FROM '{balances}/**/*.parquet'")
+    assert bag(found.fetchall()) == bag(expected)
+    counts = f"SELECT count(*), count(DISTINCT transaction_id) FROM '{recent}/**/*.parquet'"
+    assert duckdb.sql(counts).fetchall() == [(15, 15)]
+
+
+def test_a_small_batch_neither_reads_nor_rewrites_other_buckets(spark, serve, tmp_path):
+    job = serve(*(credit(f"t{n}", f"A{n}") for n in range(20)))
+    keys = spark.sql("VALUES ('t0', 'A0'), ('new', 'A0') AS (transaction_id, account_id)")
+    for store in (job.ids, *(view.store for view in job.views.values())):
+        others = set(range(4)) - set(store.buckets_of(keys))
+        unneeded = store.read(others).inputFiles()
+        assert unneeded
+        for file in unneeded:
+            Path(file.removeprefix("file:")).write_text("spoilt on purpose: reading this would fail")
+    published = tmp_path / "out" / "current_balances"
+    before = set(published.glob("*.parquet"))
+
+    serve(credit("t0", "A0", "500"), credit("new", "A0"))
+    assert len(before) == 4 and len(before - set(published.glob("*.parquet"))) == 1
+    balances = by_key(spark.read.parquet(str(published)), "account_id", "current_balance")
+    assert balances == {f"A{n}": 101 for n in range(20)} | {"A0": 102}
+
+
+def test_a_balance_that_overflows_is_withheld_while_the_others_go_on(spark, serve, tmp_path):
+    def published() -> dict:
+        rows = spark.read.parquet(str(tmp_path / "out" / "current_balances"))
+        return by_key(rows, "account_id", "current_balance")
+
+    most = "9999999999999999.99"
+    job = serve(credit("t1", "A1", most), credit("t2", "A2"))
+    assert published() == {"A2": 101}
+    (withheld,) = job.views[CurrentBalances].withheld.read().collect()
+    assert withheld[:3] == ("A1", Decimal(most) + 100, "The balance does not fit decimal(18,2)")
+
+    serve(event("t3", "DEBIT", most, "10:01"), credit("t4", "A2"))
+    assert published() == {"A1": 100, "A2": 102}
+
+
 def test_polling_takes_files_as_they_come_and_writes_them_in_time(new_job, feed):
     def deliver(name: str) -> None:
         now = datetime.now()
@@ -191,7 +298,7 @@ def test_an_archive_of_lines_streams_like_its_text(spark, awkward, tmp_path):
 def file_by_file(spark, awkward):
     """Every view, after the awkward feed has been applied file by file, with nothing broadcast."""
     archive = Archive(spark, awkward)
-    replay = prepare_replay(archive, monitors=list(monitors.MONITORS), snapshot_every=3)
+    replay = prepare_replay(archive, monitors=list(monitors.MONITORS), state_buckets=2)
     job = stream_job(archive.warehouse)
     with session_conf(spark, NO_BROADCASTS):
         for _ in replay.waves(len(replay.pending)):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -11,21 +12,23 @@ import pytest
 
 from tallyloom import model
 from tallyloom.plans import account_updates, gold, history, monthly_fact, reconciliation
-from tallyloom.plans.bronze import delivered, stamp_ingestion
+from tallyloom.plans.bronze import delivered, load_bronze, stamp_ingestion
 from tallyloom.plans.entities import ACCOUNTS, TRANSACTIONS
-from tallyloom.plans.incremental import IncrementalLoad
+from tallyloom.plans.incremental import load_new_files
 from tallyloom.plans.quarantine import held_rows, release_orphans
 from tallyloom.plans.silver import build_silver
 from tallyloom.plans.warehouse import Warehouse
 from tallyloom.quality import audits
 from tallyloom.queries.archive import orphans_flagged
 from tallyloom.sources.deliveries import Delivery
-from tallyloom.sources.layers import as_table
+from tallyloom.sources.layers import Layer, as_table
 from tests.support import (
     RUN_TIME,
     account,
     bag,
     by_key,
+    customer,
+    plan_of,
     text_warehouse,
     transaction,
     write_csv,
@@ -44,7 +47,7 @@ def test_an_older_or_repeated_extract_never_overwrites_a_newer_one(spark, tmp_pa
     warehouse = text_warehouse(spark, tmp_path, accounts=[account(), account("A2")])
     build_silver(warehouse, delivered, through=ACCOUNTS)
     older = extract(spark, tmp_path, 2, account(current_balance="2"), account("A3"), account(None))
-    newer = extract(spark, tmp_path, 3, account(current_balance=None), account("A2", "nobody"))
+    newer = extract(spark, tmp_path, 3, account(" A1", current_balance=None), account("A2", "no"))
     for records in (newer, older, newer, older):
         merged = account_updates.merge_account_updates(warehouse, records)
 
@@ -85,13 +88,13 @@ def test_the_dimension_keeps_its_keys_until_a_full_rebuild(spark, tmp_path):
 def test_orphans_are_released_once(spark, tmp_path):
     orphans = [
         transaction("T1", "A2"),
-        transaction("T1", "A2", transaction_time="11:00:00"),
+        transaction(" T1", "A2 ", transaction_time="11:00:00"),
         transaction("T2", "A2", currency="USD"),
         transaction("T3", "A3"),
     ]
     warehouse = text_warehouse(spark, tmp_path, transactions=orphans)
     build_silver(warehouse, delivered)
-    account_updates.merge_account_updates(warehouse, extract(spark, tmp_path, 2, account("A2")))
+    account_updates.merge_account_updates(warehouse, extract(spark, tmp_path, 2, account(" A2 ")))
 
     assert [release_orphans(warehouse).count() for _ in range(2)] == [1, 0]
     silver = warehouse.silver.read(model.SILVER_TRANSACTIONS)
@@ -128,35 +131,67 @@ def test_incremental_loads_equal_a_rebuild_even_after_a_stop(spark, tmp_path, mo
     second = [
         transaction("replaced", amount="2", **early),
         transaction("removed", currency="USD", **early),
-        transaction("flagged", amount="2", **late),
+        transaction(" flagged ", amount="2", **late),
         transaction("tied", amount="2"),
-        transaction("stays out", **late),
+        transaction("stays out ", **late),
         transaction("let in", **early),
         "made-up broken line",
     ]
     warehouse = text_warehouse(spark, tmp_path, transactions=first)
     inbox = Path(warehouse.settings.deliveries["transactions"].path)
     build_silver(warehouse, delivered, through=ACCOUNTS)
-    assert IncrementalLoad(warehouse).load() == ["0001.jsonl"]
+    assert load_new_files(warehouse) == 1
+    replace_partitions = Layer.replace_partitions
 
-    def fail(*_):
-        raise OSError("storage is down")
+    def fail_in_silver(layer, table, *rest):
+        if table is model.SILVER_TRANSACTIONS:
+            raise OSError("storage is down")
+        replace_partitions(layer, table, *rest)
 
     write_jsonl(inbox / "0002.jsonl", second)
-    stopped = IncrementalLoad(warehouse)
-    monkeypatch.setattr(stopped.winners, "upsert", fail)
-    with pytest.raises(OSError):
-        stopped.load()
-    write_jsonl(inbox / "0003.jsonl", [transaction("replaced", amount="3", **early)])
-    load = IncrementalLoad(warehouse)
-    assert [load.load(), load.load()] == [["0003.jsonl"], []]
-
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Layer, "replace_partitions", fail_in_silver)
+        load_new_files(warehouse)
+    moved = transaction("replaced", amount="3", transaction_date="2025-02-01")
+    write_jsonl(inbox / "0003.jsonl", [moved])
+    assert [load_new_files(warehouse), load_new_files(warehouse)] == [2, 0]
+
+    def stored():
+        silver = map(warehouse.silver.read, (model.SILVER_TRANSACTIONS, model.ISSUE_SUMMARY))
+        bronze = map(warehouse.bronze.read, (model.BRONZE_TRANSACTIONS, model.QUARANTINE))
+        return [bag(rows) for rows in (*silver, *bronze)]
+
+    loaded = stored()
+    load_bronze(warehouse)
+    build_silver(warehouse)
+    assert loaded == stored()
+    assert loaded[0].total() == 5
+
+
+def test_daily_extracts_reach_the_star_and_renumber_nothing(spark, tmp_path):
+    records = [transaction("old", "M"), transaction("waiting", "A")]
+    customers = [customer(), customer("C2")]
+    warehouse = text_warehouse(spark, tmp_path, customers, [account("M")], records)
     build_silver(warehouse, delivered)
-    rebuilt = warehouse.silver.read(model.SILVER_TRANSACTIONS)
-    assert bag(load.transactions().drop("file_name")) == bag(rebuilt)
-    assert rebuilt.count() == 5
-    excluded = held_rows(warehouse, TRANSACTIONS).select("line_no", "raw_record")
-    assert bag(load.quarantine.read().select(*excluded.columns)) == bag(excluded)
+    gold.build_gold(warehouse)
+    old_key = warehouse.gold.read(model.FACT_TRANSACTIONS).first().transaction_sk
+    updates = extract(spark, tmp_path, 2, account(" M ", "C2"), account("A"))
+    for _ in range(2):
+        account_updates.apply_daily_extracts(warehouse, updates)
+        fact = warehouse.gold.read(model.FACT_TRANSACTIONS)
+        keys = by_key(fact, "transaction_id", "account_sk", "customer_sk")
+        assert keys == {"old": (1, 2), "waiting": (2, 1)}
+        assert by_key(fact, "transaction_sk", "transaction_id")[old_key] == "old"
+
+
+def test_a_published_key_stays_and_a_newcomer_with_its_hash_gets_a_spare_one(spark):
+    ids = spark.sql("VALUES ('spare'), ('new'), ('plain') AS (transaction_id)")
+    hashes = by_key(gold.transaction_keys(ids), "transaction_id", "transaction_sk")
+    rows = [("spare", -7), ("other", hashes["new"])]
+    published = spark.createDataFrame(rows, "transaction_id string, transaction_sk long")
+    keyed = gold.stable_transaction_keys(ids, published, published)
+    keys = by_key(keyed, "transaction_id", "transaction_sk")
+    assert (keys["spare"], keys["plain"]) == (-7, hashes["plain"]) and keys["new"] < 0
 
 
 def test_refreshing_a_month_leaves_the_files_of_other_months_alone(spark, tmp_path):
@@ -174,9 +209,13 @@ def test_refreshing_a_month_leaves_the_files_of_other_months_alone(spark, tmp_pa
 
     lenient = Warehouse(spark, replace(warehouse.settings, rules=orphans_flagged()))
     build_silver(lenient, delivered)
+    silver = Path(lenient.silver.path(model.SILVER_TRANSACTIONS))
+    for file in silver.glob("month_start=2025-02-01/*.parquet"):
+        file.write_text("spoilt on purpose: reading this would fail")
+    plan = plan_of(monthly_fact.month_of_fact(lenient, date(2025, 3, 1)), "formatted")
+    assert re.search(r"PartitionFilters: .*month_start.* = 2025-03-01", plan)
     for _ in range(2):
-        silver = lenient.silver.read(model.SILVER_TRANSACTIONS)
-        stored = monthly_fact.refresh_month(lenient, silver, date(2025, 3, 15))
+        stored = monthly_fact.refresh_month(lenient, date(2025, 3, 15))
     assert by_key(stored, "transaction_id", "account_sk") == {
         "A1 2025-02-28": 1,
         "A1 2025-03-01": 1,
