@@ -62,4 +62,4 @@ def locate(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """The probabilities that have these log odds."""
-    return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
+    return np.exp(-np.logaddexp(0, -log_odds))

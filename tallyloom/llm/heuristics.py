@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,7 +17,8 @@ BAD, ABSTAIN, GOOD = -1, 0, 1
 
 # The classes of bytes, one bit each. Bytes beyond ASCII count as letters without case.
 SMALL, CAPITAL, CASELESS, DIGIT, PUNCTUATION, SYMBOL = (1 << bit for bit in range(6))
-LETTER = SMALL | CAPITAL | CASELESS
+CASED = SMALL | CAPITAL
+LETTER = CASED | CASELESS
 _MEMBERS = {
     0: string.whitespace,
     SMALL: string.ascii_lowercase,
@@ -39,6 +40,7 @@ class Reading:
         self.owners, places = expand(self.n_words)
         self.follows = places > 0
         self.lengths = self.words.ends - self.words.starts
+        self.last_bytes = texts.data[self.words.ends - 1]
         self.hashes = texts.lowered().hashes(self.words.starts, self.words.ends)
         self.byte_classes = np.frombuffer(texts.data.tobytes().translate(_CLASSES), np.uint8)
         self.classes = np.bitwise_or.reduceat(self.byte_classes, self.words.starts)
@@ -96,32 +98,42 @@ class Reading:
 
 @dataclass(frozen=True)
 class Labeller:
-    """Votes by a ``fault`` between 0 and 1. It abstains in between, and on too few words."""
+    """Votes by a ``measure`` between 0 and 1. It abstains in between, and on too few words."""
 
     name: str
-    fault: Callable[[Reading], np.ndarray]
+    measure: Callable[[Reading], np.ndarray]
     good_below: float
     bad_above: float
     min_words: int = 3
 
     def vote(self, reading: Reading) -> np.ndarray:
-        fault = self.fault(reading)
-        cases = [reading.n_words < self.min_words, fault > self.bad_above, fault < self.good_below]
+        value = self.measure(reading)
+        cases = [reading.n_words < self.min_words, value > self.bad_above, value < self.good_below]
         return np.select(cases, [ABSTAIN, BAD, GOOD], ABSTAIN)
 
 
-# They overlap on purpose: their agreement is the only evidence of their accuracy.
-LABELLERS = (
-    Labeller("symbols", lambda r: r.byte_share(SYMBOL), 0.02, 0.06),
-    Labeller("words with symbols", lambda r: r.per_word(r.classes >= SYMBOL), 0.08, 0.2),
-    Labeller("few letters", lambda r: r.byte_share(DIGIT | PUNCTUATION | SYMBOL), 0.1, 0.25),
-    Labeller("words without letters", lambda r: r.per_word(r.classes & LETTER == 0), 0.1, 0.3),
-    Labeller("piled marks", lambda r: r.per_word(r.ends_in_marks), 0.1, 0.3),
-    Labeller("capitals", lambda r: r.byte_share(CAPITAL, among=LETTER), 0.2, 0.5),
-    Labeller("doubled words", lambda r: r.per_word(r.doubled), 0.08, 0.25, min_words=8),
-    Labeller("repeated phrases", lambda r: r.per_word(r.phrase_seen), 0.25, 0.5, min_words=12),
-    Labeller("few different words", lambda r: _monotony(r), 0.18, 0.27, min_words=12),
-)
+Faults = Mapping[str, Sequence[Labeller]]
+
+# The labellers of a fault overlap on purpose: their agreement is the only sign of their accuracy.
+FAULTS: Faults = {
+    "clutter": (
+        Labeller("symbols", lambda r: r.byte_share(SYMBOL), 0.02, 0.06),
+        Labeller("words with symbols", lambda r: r.per_word(r.classes >= SYMBOL), 0.08, 0.2),
+        Labeller("few letters", lambda r: r.byte_share(DIGIT | PUNCTUATION | SYMBOL), 0.1, 0.25),
+        Labeller("words without letters", lambda r: r.per_word(r.classes & LETTER == 0), 0.1, 0.3),
+        Labeller("piled marks", lambda r: r.per_word(r.ends_in_marks), 0.1, 0.3),
+    ),
+    "shouting": (
+        Labeller("capitals", lambda r: r.byte_share(CAPITAL, among=LETTER), 0.2, 0.5),
+        Labeller("words in capitals", lambda r: r.per_word(r.classes & CASED == CAPITAL), 0.2, 0.5),
+        Labeller("exclamations", lambda r: r.per_word(r.last_bytes == ord("!")), 0.1, 0.35),
+    ),
+    "repetition": (
+        Labeller("doubled words", lambda r: r.per_word(r.doubled), 0.08, 0.25, min_words=8),
+        Labeller("repeated phrases", lambda r: r.per_word(r.phrase_seen), 0.25, 0.5, min_words=12),
+        Labeller("few different words", lambda r: _monotony(r), 0.18, 0.27, min_words=12),
+    ),
+}
 
 
 def votes(reading: Reading, labellers: Sequence[Labeller]) -> np.ndarray:

@@ -1,9 +1,10 @@
 """A quality classifier that needs no labelled data.
 
-Heuristic labellers vote on every document. Expectation-maximisation estimates from their agreement
-how often each is right about good and about bad documents (Dawid and Skene, 1979). The resulting
-probabilities are the targets of a logistic regression on hashed features, which also judges the
-documents on which the labellers disagree or abstain. No text is shuffled.
+Several heuristic labellers vote on each fault that a document may have. Expectation-maximisation
+estimates from their agreement how often each is right about documents with and without the fault
+(Dawid and Skene, 1979). Each fault has its own model, so a rare one is not voted down by the
+labellers of a common one. The probability of having no fault is the target of a logistic regression
+on hashed features, which also judges where the labellers disagree or abstain. No text is shuffled.
 
 Odd input: a text that is null or has no words scores 0 and is rejected. Shortness alone is no
 fault. A score equal to the threshold keeps. Every row counts and is judged by its text alone, also
@@ -13,7 +14,8 @@ a model that keeps every text with a word. Other columns may have any names.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,14 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm import parcels
 from tallyloom.llm.arrays import sigmoid
 from tallyloom.llm.fitting import cross_entropy, minimise
-from tallyloom.llm.heuristics import BAD, GOOD, LABELLERS, Labeller, Reading, votes
+from tallyloom.llm.heuristics import BAD, FAULTS, GOOD, Faults, Reading, votes
 from tallyloom.llm.tables import bounded_sample
 from tallyloom.llm.texts import Texts, in_slices, slices
 
-# This bounds the vote patterns that are collected, at 3 to this power.
+# This bounds the vote patterns that are collected for a fault, at 3 to this power.
 _MAX_LABELLERS = 12
 
 # What is believed beforehand, and how many documents that belief is worth: most documents are good,
@@ -60,7 +61,7 @@ class LabelModel:
 class QualityModel:
     """A text's log odds are ``bias`` plus the mean ``weights`` of its words' hashed features."""
 
-    labels: LabelModel
+    label_models: dict[str, LabelModel]
     weights: np.ndarray
     bias: float
 
@@ -83,7 +84,7 @@ class QualityModel:
 
 def train(
     documents: DataFrame,
-    labellers: Sequence[Labeller] = LABELLERS,
+    faults: Faults = FAULTS,
     bits: int = 17,
     sample_rows: int = 20_000,
     sample_bytes: int = 8 << 20,
@@ -94,7 +95,7 @@ def train(
     into ``2 ** bits`` weights.
     """
     texts = documents.select("text")
-    labels = fit_label_model(*count_votes(texts, labellers))
+    labels = {fault: fit_label_model(*seen) for fault, seen in count_votes(texts, faults).items()}
     sample = bounded_sample(texts.where(F.col("text").rlike(r"\S")), sample_rows, sample_bytes)
     if not len(sample):
         return QualityModel(labels, np.zeros(1 << bits), 0.0)
@@ -106,7 +107,8 @@ def train(
         filled, counts = np.unique(hits, return_counts=True)
         values.append(counts / reading.n_words[filled >> bits])
         cells.append(filled + (len(targets) << bits))
-        targets.extend(labels.posterior(votes(reading, labellers)))
+        free_of = [labels[fault].posterior(votes(reading, faults[fault])) for fault in faults]
+        targets.extend(np.prod(free_of, axis=0))
     rows, columns = np.divmod(np.concatenate(cells), 1 << bits)
     fitted = _logistic_regression(rows, columns, np.concatenate(values), np.array(targets), bits)
     return QualityModel(labels, fitted[:-1], float(fitted[-1]))
@@ -123,24 +125,29 @@ def keep_good(documents: DataFrame, model: QualityModel, threshold: float = 0.5)
     return documents.where(model.score("text") >= threshold)
 
 
-def count_votes(
-    documents: DataFrame, labellers: Sequence[Labeller]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows of votes over all documents, and how many documents have each."""
-    if not 0 < len(labellers) <= _MAX_LABELLERS:
-        raise ValueError(f"There must be 1 to {_MAX_LABELLERS} labellers")
+def count_votes(documents: DataFrame, faults: Faults) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """For each fault, the distinct rows of votes over all documents, and how many have each."""
+    if not faults or not all(0 < len(group) <= _MAX_LABELLERS for group in faults.values()):
+        raise ValueError(f"There must be faults, with 1 to {_MAX_LABELLERS} labellers each")
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter()
         for _, texts in in_slices(batches):
-            seen, counts = np.unique(votes(Reading(texts), labellers), axis=0, return_counts=True)
-            bounds = np.arange(len(seen) + 1) * len(labellers)
-            yield pa.record_batch({"votes": parcels.lists(seen.ravel(), bounds), "n": counts})
-
-    tallies = documents.select("text").mapInArrow(tally, "votes array<tinyint>, n long")
-    table = tallies.groupBy("votes").agg(F.sum("n").alias("n")).toArrow()
-    patterns = parcels.unpack(table, "votes")[0].reshape(-1, len(labellers))
-    order = np.lexsort(patterns.T)
-    return patterns[order], table["n"].to_numpy()[order]
+            reading = Reading(texts)
+            for fault, labellers in faults.items():
+                counts.update((fault, row.tobytes()) for row in votes(reading, labellers))
+        if counts:
+            yield pa.record_batch([*zip(*counts), list(counts.values())], ["fault", "votes", "n"])
+
+    tallies = documents.select("text").mapInArrow(tally, "fault string, votes binary, n long")
+    totals = sorted(tallies.groupBy("fault", "votes").agg(F.sum("n").alias("n")).collect())
+
+    def counted(fault: str) -> tuple[np.ndarray, np.ndarray]:
+        own = [row for row in totals if row.fault == fault]
+        patterns = np.frombuffer(b"".join(row.votes for row in own), np.int8)
+        return patterns.reshape(-1, len(faults[fault])), np.array([row.n for row in own])
+
+    return {fault: counted(fault) for fault in faults}
 
 
 def fit_label_model(patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
