@@ -34,7 +34,7 @@ _PREFIX_BYTES = (4, 6)
 
 # A cue must be in so many toxic documents, be so much denser there, and be so unlikely by chance
 # (as a log likelihood ratio). Only the strongest are kept, which bounds what tasks are sent.
-_CUE_MIN_DOCUMENTS, _CUE_MIN_LIFT, _CUE_MIN_SURPRISE, _MAX_CUES = 3, 12, 8.0, 100_000
+_CUE_MIN_DOCUMENTS, _CUE_MIN_LIFT, _CUE_MIN_SURPRISE, _MAX_CUES = 3, 12, 6.0, 100_000
 
 _FIELD_PENALTY, _CALIBRATION_PENALTY = 0.3, 0.03
 _NEGLIGIBLE_WEIGHT = 0.02
@@ -75,15 +75,14 @@ class _Tokens:
         return marked
 
     def summary(self, marginals: np.ndarray) -> np.ndarray:
-        """For each text: a constant, its greatest marginal, their sum, and its length."""
-        return np.column_stack(
-            [
-                np.ones(len(self.texts)),
-                reduce_pieces(marginals, self.bounds, np.maximum),
-                np.log1p(reduce_pieces(marginals, self.bounds)),
-                np.log1p(np.diff(self.bounds) / 100),
-            ]
-        )
+        """For each text: a constant, its greatest marginal, and their mass and density.
+
+        Marginals are squared in the mass, or a long clean text would pile up many tiny ones.
+        """
+        peak = reduce_pieces(marginals, self.bounds, np.maximum)
+        mass = reduce_pieces(marginals**2, self.bounds)
+        per_hundred = 100 * mass / (np.diff(self.bounds) + 100)
+        return np.column_stack([np.ones(len(mass)), peak, np.log1p(mass), np.log1p(per_hundred)])
 
 
 @dataclass(frozen=True)
