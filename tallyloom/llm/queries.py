@@ -22,7 +22,7 @@ from tallyloom.llm import (
     toxicity,
     weak_labels,
 )
-from tallyloom.llm.tables import broadcast_if_small
+from tallyloom.llm.tables import broadcast_if_small, store
 
 # The production mix: the weights that sources get in turn, its size against the corpus, and how
 # often a source may be read.
@@ -84,12 +84,12 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conversation_threads(spark: SparkSession, folder: str) -> DataFrame:
-    """Every message without its quotes, with the turn that it answers and its place in reply order."""
+    """Every message without its quotes, the turn that it answers, and its place in reply order."""
     return quotations.thread_conversations(read_table(spark, folder, "conversations"))
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's predicted language. A quarter are ``held_out`` of training, to judge it by."""
+    """Each document's predicted language. A quarter are ``held_out`` of training."""
     documents = read_table(spark, folder, "documents")
     held_out = _in_fold(2, of=4)
     predicted = language.identify(documents, language.train(documents.where(~held_out)))
@@ -121,8 +121,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = _in_fold(1, of=3)
     labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    marked = toxicity.mark_spans(documents.join(broadcast_if_small(labels), "doc_id"))
-    return toxicity.tag(documents, toxicity.train(marked)).select(
+    labelled = store(documents.join(broadcast_if_small(labels), "doc_id"), "labelled")
+    return toxicity.tag(documents, toxicity.train(toxicity.mark_spans(labelled))).select(
         "doc_id",
         held_out.alias("held_out"),
         "score",

@@ -32,9 +32,9 @@ from tallyloom.llm.texts import ALPHANUMERICS, SLICE_BYTES, Texts, in_slices, ng
 _SPANS = "spans array<struct<start: long, end: long>>"
 _PREFIX_BYTES = (4, 6)
 
-# A cue must be in so many toxic documents, be so much denser there, and be so unlikely by chance
+# A cue must occur so often in toxic texts, be so much denser there, and be so unlikely by chance
 # (as a log likelihood ratio). Only the strongest are kept, which bounds what tasks are sent.
-_CUE_MIN_DOCUMENTS, _CUE_MIN_LIFT, _CUE_MIN_SURPRISE, _MAX_CUES = 3, 12, 6.0, 100_000
+_CUE_MIN_COUNT, _CUE_MIN_LIFT, _CUE_MIN_SURPRISE, _MAX_CUES = 3, 12, 6.0, 100_000
 
 _FIELD_PENALTY, _CALIBRATION_PENALTY = 0.3, 0.03
 _NEGLIGIBLE_WEIGHT = 0.02
@@ -219,14 +219,14 @@ def _find_cues(labelled: DataFrame) -> np.ndarray:
     if not clean or not toxic:
         return np.zeros(0, np.uint64)
 
-    def excess(count: str, total: int) -> str:
+    def excess(count: str, total: int) -> Column:
         expected = f"(in_clean + in_toxic) * {total / (clean + toxic)}D"
-        return f"nvl({count} * ln({count} / ({expected})), 0)"
+        return F.expr(f"nvl({count} * ln({count} / ({expected})), 0)")
 
     cues = (
-        counts.where(F.col("in_toxic") >= _CUE_MIN_DOCUMENTS)
+        counts.where(F.col("in_toxic") >= _CUE_MIN_COUNT)
         .where(F.col("in_toxic") / toxic >= _CUE_MIN_LIFT * F.col("in_clean") / clean)
-        .withColumn("surprise", F.expr(f"{excess('in_clean', clean)} + {excess('in_toxic', toxic)}"))
+        .withColumn("surprise", excess("in_clean", clean) + excess("in_toxic", toxic))
         .where(F.col("surprise") >= _CUE_MIN_SURPRISE)
         .orderBy(F.desc("surprise"), "feature")
         .limit(_MAX_CUES)
@@ -235,13 +235,13 @@ def _find_cues(labelled: DataFrame) -> np.ndarray:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many clean and toxic texts each feature is."""
+    """How often each feature is in clean and in toxic texts. A text's word counts once."""
     for rows, texts in in_slices(batches, 8 * SLICE_BYTES):
         tokens = _Tokens(texts)
         is_toxic = rows["toxic"].to_numpy()[tokens.owners] == 1
-        of_text = scramble(tokens.owners.view(np.uint64))
+        in_text = tokens.features[0] ^ scramble(tokens.owners.view(np.uint64))
+        once = np.unique(in_text, return_index=True)[1]
         for feature in tokens.features:
-            once = np.unique(feature ^ of_text, return_index=True)[1]
             distinct, which = np.unique(feature[once].view(np.int64), return_inverse=True)
             counts = np.bincount(2 * which + is_toxic[once], minlength=2 * len(distinct))
             columns = [distinct, counts[::2], counts[1::2]]
