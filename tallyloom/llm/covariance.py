@@ -7,8 +7,8 @@ distance before the shuffle, and then takes shells from the inside out. So a str
 costs a few hundred rows, and all strata advance together.
 
 A table of points has a ``stratum`` and the coordinates ``x0``, ``x1``, ... A table of estimates has
-the ``stratum``, its number of points ``support``, the centre ``m0``, ``m1``, ..., the upper triangle
-``p0_0``, ``p0_1``, ... of the inverse covariance, and the covariance's ``log_det``.
+the ``stratum``, its number of points ``support``, the centre ``m0``, ``m1``, ..., the upper
+triangle ``p0_0``, ``p0_1``, ... of the inverse covariance, and the covariance's ``log_det``.
 """
 
 from __future__ import annotations
@@ -55,7 +55,8 @@ def robust_estimates(
         before, volume = volume, estimates.agg(F.avg("log_det")).first()[0]
         if volume is None or before - volume < _SETTLED_LOG_DET:
             break
-    reach = _SHELLS_PER_LOG_UNIT * math.log1p(chi_square_quantile(_REWEIGHTING_COVERAGE, len(noise)))
+    ordinary = chi_square_quantile(_REWEIGHTING_COVERAGE, len(noise))
+    reach = _SHELLS_PER_LOG_UNIT * math.log1p(ordinary)
     return step(estimates, f"IF(shell <= {reach}, 1, 0)", _REWEIGHTING_COVERAGE)
 
 
@@ -94,10 +95,8 @@ def _pairs(dimensions: int) -> list[tuple[int, int]]:
 
 def _quartile_start(points: DataFrame, noise: Sequence[float]) -> DataFrame:
     """Medians, and variances from the quartiles. Rounding bounds the values that are counted."""
-    quartiles = (
-        F.percentile(F.rint(F.col(f"x{i}") * 10 / unit) * unit / 10, [0.25, 0.5, 0.75]).alias(f"q{i}")
-        for i, unit in enumerate(noise)
-    )
+    rounded = [F.rint(F.col(f"x{i}") * 10 / unit) * unit / 10 for i, unit in enumerate(noise)]
+    quartiles = (F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}") for i, x in enumerate(rounded))
     spread = [f"(q{i}[2] - q{i}[0]) / {_QUARTILE_RANGE_IN_DEVIATIONS}" for i in range(len(noise))]
     cells = (
         f"pow({spread[i]}, 2) + {noise[i] ** 2}D AS p{i}_{j}" if i == j else f"0D AS p{i}_{j}"

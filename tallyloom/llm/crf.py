@@ -47,7 +47,7 @@ def _odds(factors: np.ndarray, bonds: np.ndarray) -> np.ndarray:
 
 
 def _solve(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """Solve ``x[t] = (a[t] * x[t - 1] + b[t]) / (c[t] * x[t - 1] + 1)`` from 0, by pairing steps."""
+    """Solve ``x[t] = (a[t] * x[t - 1] + b[t]) / (c[t] * x[t - 1] + 1)`` from 0, pair by pair."""
     solution = b.copy()
     if len(a) > 1:
         a0, b0, c0, a1, b1, c1 = a[:-1:2], b[:-1:2], c[:-1:2], a[1::2], b[1::2], c[1::2]

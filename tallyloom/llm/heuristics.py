@@ -79,7 +79,7 @@ class Reading:
         return part / np.maximum(whole, 1)
 
     def features(self, bits: int) -> list[np.ndarray]:
-        """For each word, hashes of itself, its shape, that with the shape before, and its novelty."""
+        """Hashes of each word, of its shape alone and with the one before, and of its novelty."""
         shapes = self.classes.astype(np.uint64) << 1 | self.ends_in_marks
         novelty = self.doubled + 2 * self.word_seen + 4 * self.phrase_seen
         kinds = [

@@ -95,10 +95,11 @@ def similarity_classes(
     roots = component_roots(links.select("doc_id", "least_id")).toDF("doc_id", "root")
     classes = (
         sets.join(roots, "doc_id", "left")
-        .join(links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links")), "doc_id", "left")
-        .selectExpr("digest", "nvl(root, doc_id) AS root", "copies - 1 + nvl(n_links, 0) AS n_links")
+        .join(links.groupBy("doc_id").agg(F.sum("n_links").alias("others")), "doc_id", "left")
+        .selectExpr("digest", "nvl(root, doc_id) AS root", "copies - 1 + nvl(others, 0) AS n_links")
     )
-    return profiles.join(broadcast_if_small(store(classes, "classes"), 96), "digest", "left").select(
+    classes = broadcast_if_small(store(classes, "classes"), 96)
+    return profiles.join(classes, "digest", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("root", "doc_id").alias("component_id"),
@@ -196,7 +197,8 @@ class _Join:
         sizes = [len(shingles) for shingles in sets]
         (levels,) = parcels.unpack(answers.sort_by("sender"), "level")
         levels = levels[np.unique(np.concatenate(sets), return_inverse=True)[1]]
-        families, n_probes, shared = zip(*map(self._probe, sets, np.split(levels, np.cumsum(sizes))))
+        levels_of_sets = np.split(levels, np.cumsum(sizes)[:-1])
+        families, n_probes, shared = zip(*map(self._probe, sets, levels_of_sets))
         shared_bounds = offsets(np.array([len(shingles) for shingles in shared]))
         return pa.table(
             {

@@ -128,7 +128,7 @@ def train(documents: DataFrame, order: int = 3, max_grams: int = 1_000_000) -> L
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each ``doc_id`` with its ``lang_pred``, that language's probability ``score``, and ``bits``."""
+    """Each ``doc_id``, its ``lang_pred``, that language's probability ``score``, and ``bits``."""
     names = np.array([*model.trees, UNDETERMINED], object)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

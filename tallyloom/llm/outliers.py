@@ -77,8 +77,9 @@ def judge_documents(
     measured = text_statistics(
         documents, "doc_id", strata.alias("strata"), F.xxhash64("text").alias("digest")
     )
-    fails = f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
-    measured = store(measured.withColumn("base_failed", F.expr(fails)), "statistics")
+    too_short = F.col("n_words") < max(min_words, 1)
+    repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
+    measured = store(measured.withColumn("base_failed", too_short | repetitive), "statistics")
 
     coordinates = [f"IF(base_failed, NULL, {sql}) AS x{i}" for i, sql in enumerate(_COORDINATES)]
     passing = measured.where("NOT base_failed").selectExpr("strata", "digest", *coordinates)
@@ -111,7 +112,8 @@ def _repeated_words(all_words: Column) -> Column:
         return F.filter(runs, has_twin)["at"]
 
     starts = let(F.sort_array(F.transform(indexes(F.size(all_words) - 2), run_at)), repeated)
-    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + 2)))))
+    covered = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + 2)))
+    return F.size(F.array_distinct(covered))
 
 
 def _stratum(*key: str) -> Column:

@@ -108,7 +108,9 @@ def reply_order(replies: DataFrame) -> DataFrame:
     siblings = store(replies.join(sizes, "message"), "threads")
     earlier = {"before": sum_before(F.col("size"))}
     places = look_back(siblings, ["conv_id", "parent"], ["message"], earlier).selectExpr(
-        "message", "before + int(isnotnull(parent)) AS position", "bigint(isnotnull(parent)) AS depth"
+        "message",
+        "before + int(isnotnull(parent)) AS position",
+        "bigint(isnotnull(parent)) AS depth",
     )
     places = store(places, "places")
     for jump in jumps:

@@ -68,7 +68,9 @@ RULES = (
 )
 
 
-def scan_index(index: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "<redacted>") -> DataFrame:
+def scan_index(
+    index: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "<redacted>"
+) -> DataFrame:
     """Each indexed ``document`` as a struct, its ``spans``, and its ``redacted`` text.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end``, in code points. In the redacted

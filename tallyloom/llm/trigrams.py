@@ -68,7 +68,8 @@ def build_index(documents: DataFrame, shard_bytes: int = 1 << 20) -> DataFrame:
                 for part in slices(rows["text"], shard_bytes):
                     members = pa.concat_arrays([rows[part].to_struct_array()])
                     postings = _postings(Texts.of(members.field("text")).lowered())
-                    yield pa.record_batch([lists(members, [0, len(members)]), postings], shard.names)
+                    columns = [lists(members, [0, len(members)]), postings]
+                    yield pa.record_batch(columns, shard.names)
 
     return documents.mapInArrow(index, shard)
 

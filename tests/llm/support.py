@@ -54,7 +54,7 @@ ODD_ROWS = [
 
 
 def corpus(spark: SparkSession, rows: Iterable[tuple | str | None]) -> DataFrame:
-    """Documents from whole rows, or from texts that are numbered from 0. Extra columns come along."""
+    """Documents from whole rows, or from texts that are numbered from 0, with extra columns."""
     whole = (r if isinstance(r, tuple) else (at, r, "en", "web") for at, r in enumerate(rows))
     table = pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in whole], DOCUMENTS)
     documents = spark.createDataFrame(table).repartition(3).withColumn("n_chars", F.length("text"))

@@ -88,8 +88,8 @@ def test_supplied_documents_match_a_substring_search(spark, supplied):
         texts = supplied_column(supplied, table, "text").items()
         return {key: f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} " for key, text in texts}
 
-    items = plain("benchmark")
-    expected = {doc: [i for i in items if items[i] in text] for doc, text in plain("documents").items()}
+    items, documents = plain("benchmark"), plain("documents")
+    expected = {doc: [i for i in items if items[i] in documents[doc]] for doc in documents}
     found = queries.benchmark_leaks(spark, supplied)
     assert by_key(found, "doc_id", "leaks.item_id") == expected and any(expected.values())
 
@@ -98,7 +98,8 @@ def test_each_odd_row_is_judged_by_its_own_text(spark):
     ending, second = (None, LONG_TEXT[-200:]), (1, prose(908, 120))
     items = benchmark(spark, [ending, second, second, (2, prose(909)), (3, None), (4, "ba del")])
     kept = decontamination.decontaminate(corpus(spark, ODD_ROWS), items)
-    assert bag(kept) == bag(corpus(spark, [r for at, r in enumerate(ODD_ROWS) if at not in (4, 8, 9)]))
+    clean = [row for at, row in enumerate(ODD_ROWS) if at not in (4, 8, 9)]
+    assert bag(kept) == bag(corpus(spark, clean))
 
 
 @pytest.mark.parametrize("texts, items", [([], [(1, prose(1))]), ([prose(1)], [])])

@@ -49,7 +49,8 @@ def test_the_draw_depends_on_the_seed_and_not_on_the_layout(spark):
         assert copies(documents.repartition(7), seed=1) == first
     assert copies(documents, seed=2) != first
     sizes = {n: 5 + n % 40 for n in first}
-    assert sum(first[n] * sizes[n] for n in first) == pytest.approx(1.25 * sum(sizes.values()), 1e-3)
+    taken = sum(first[n] * sizes[n] for n in first)
+    assert taken == pytest.approx(1.25 * sum(sizes.values()), rel=1e-3)
 
 
 def test_odd_rows_and_their_extra_columns_are_mixed_like_any_others(spark):

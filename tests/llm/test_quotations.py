@@ -15,7 +15,7 @@ COLUMNS = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "str
 PICNIC = [
     (1, 0, "ann", "Shall we meet at the old mill on Friday? Bring a blanket."),
     (1, 1, "bo", "Who has the key to the shed?\nThanks."),
-    (1, 2, "cy", "On Monday, Ann wrote:\n> Shall we meet at the\n> OLD mill on Friday?\n\nI can't."),
+    (1, 2, "cy", "Today, Ann wrote:\n> Shall we meet at the\n> OLD mill on Friday?\n\nI can't."),
     (1, 3, "di", "I do, if 2 > 1.\r\n>Who has the key to the shed"),
     (1, 4, "ann", "> > Bring a blanket.\n> I can't.\nSaturday, then?\n> Never said.\nOr Sunday."),
     (2, 0, "eve", "> Bring a blanket.\nThat was another conversation."),
@@ -71,7 +71,8 @@ def test_reply_order_is_a_depth_first_walk(spark):
 
     columns = dict.fromkeys(["conv_id", "message", "parent"], "bigint")
     replies = constant_rows(spark, [(7, *reply) for reply in parents.items()], columns)
-    found = by_key(quotations.reply_order(store(replies, "replies")), "message", "position", "depth")
+    places = quotations.reply_order(store(replies, "replies"))
+    found = by_key(places, "message", "position", "depth")
     assert found == {message: (at, depth) for at, (message, depth) in enumerate(walk(None, 0))}
 
 

@@ -80,7 +80,8 @@ def test_supplied_documents_match_brute_force(spark, supplied):
 
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (1, prose(5) * 2, "", ""), (999, LONG_TEXT[-60:] + prose(909), "", "")]
-    found = by_key(repeats.remove_repeats(corpus(spark, rows)), "doc_id", "n_bytes", "removed", "kept")
+    result = repeats.remove_repeats(corpus(spark, rows))
+    found = by_key(result, "doc_id", "n_bytes", "removed", "kept")
     assert found == brute_force({doc: text for doc, text, *_ in rows if doc is not None}, 50)
     assert {doc: result[1] for doc, result in found.items() if result[1]} == {999: [(0, 60)]}
 

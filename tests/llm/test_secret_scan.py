@@ -21,7 +21,8 @@ TEXTS = [
     f'😀é Api_Key" = \'{HEX}\' and {ACCESS}, not AKIASHORT or {HEX[:23]}',
     "token: token = abcdefgh, PASSWD=abc123 secret=abc12 to\u212aen=abcdef",
     "see https://someone:made-up@example.invalid/ or Bearer " + "x" * 30,
-    "-----BEGIN TEST PRIVATE KEY-----\nbWFkZSB1cA==\n-----END TEST PRIVATE KEY----- ghp_" + "a" * 36,
+    "-----BEGIN TEST PRIVATE KEY-----\nbWFkZSB1cA==\n-----END TEST PRIVATE KEY-----",
+    "ghp_" + "a" * 36,
     f"{LONG_TEXT} password=made-up",
     "tok",
     "en=abcdefgh",
@@ -88,7 +89,7 @@ def test_supplied_documents_match_a_plain_scan(spark, supplied):
     expected = []
     for doc, text in supplied_column(supplied, "documents", "text").items():
         by_kind = {rule.kind: list(rule.find(text)) for rule in secret_scan.BASE_RULES}
-        spans = [(start, f"{kind}:{start}:{end}") for kind in by_kind for start, end in by_kind[kind]]
+        spans = [(at, f"{kind}:{at}:{end}") for kind in by_kind for at, end in by_kind[kind]]
         listed = ",".join(span for _, span in sorted(spans, key=lambda span: span[0]))
         digest = hashlib.sha256(listed.encode()).hexdigest()
         expected.append((doc, *map(len, by_kind.values()), digest, listed))
