@@ -1,8 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, redact and mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns of their input. Nulls, empty and long texts, repeated rows, empty
-tables and extra columns are treated as each stage's operator describes.
+All but the last return the columns of their input. Nulls, empty and long texts, repeated rows,
+empty tables and extra columns are treated as each stage's operator describes.
 """
 
 from __future__ import annotations
