@@ -135,7 +135,7 @@ class Assessor:
         """All rows with the columns of silver, and those of the quarantine if ``excluded``."""
         refusal = {name: f"IF(excluded, {sql}, NULL)" for name, sql in self._refusal().items()}
         columns = {**self.entity.silver.columns, **model.QUARANTINE.columns, "excluded": "boolean"}
-        return as_table(assessed, model.Table("routed", columns), {**self.entity.details, **refusal})
+        return as_table(assessed, model.Table("routed", columns), self.entity.details | refusal)
 
     def _refusal(self) -> dict[str, str]:
         return {

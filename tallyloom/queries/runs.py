@@ -199,5 +199,5 @@ def trace_fact_to_source(spark: SparkSession, folder: str) -> DataFrame:
 
     origins = [origin(TRANSACTIONS, "coordinates"), origin(ACCOUNTS), origin(CUSTOMERS)]
     owned = accounts.join(origins[1], "account_id").join(origins[2], "customer_id")
-    traced = fact.join(origins[0], "transaction_id").join(materialize(owned, "owners"), "account_sk")
+    traced = fact.join(origins[0], "transaction_id").join(owned, "account_sk")
     return traced.select(*(column for rows in origins for column in rows.columns))

@@ -112,9 +112,9 @@ def stream_publish_for_readers(spark: SparkSession, folder: str) -> DataFrame:
         ).toDF(*_READINGS.columns)
 
     def read_both() -> None:
-        name = next(files)
-        balances = reading(name, "current_balances", "current_balance", "last_transaction_timestamp")
-        recent = reading(name, "recent_transactions", "amount", "transaction_timestamp")
+        name, time = next(files), "transaction_timestamp"
+        balances = reading(name, "current_balances", "current_balance", f"last_{time}")
+        recent = reading(name, "recent_transactions", "amount", time)
         readings.append(readings.last_batch() + 1, balances.union(recent))
 
     stream_job(archive.warehouse, SERVING).run(after_batch=read_both)

@@ -131,7 +131,8 @@ class Delivery:
 
 def _with_file_rank(lines: DataFrame, files: DataFrame) -> DataFrame:
     ranks = sequence_key(files.select("file_name"), "_rank", ["file_name"], after=-1)
-    return lines.join(F.broadcast(ranks) if fits_in_broadcast(ranks) else ranks, "file_name", "left")
+    ranks = F.broadcast(ranks) if fits_in_broadcast(ranks) else ranks
+    return lines.join(ranks, "file_name", "left")
 
 
 def spread(archive: DataFrame) -> DataFrame:

@@ -63,8 +63,8 @@ def measured_latency(job: StreamJob, landed_millis: Mapping[str, int] | None = N
     """For each serving table, how long its events really took to become readable.
 
     An event's latency is the supplier's delay, from the event to the arrival of its file, plus our
-    processing time, from then until its batch is published. In a replay, ``landed_millis`` says when
-    each file appeared this time, and the supplier's delay is the archived one.
+    processing time, from then until its batch is published. In a replay, ``landed_millis`` tells
+    when each file appeared this time, and the supplier's delay is the archived one.
     """
     spark = job.spark
     landings = constant_rows(

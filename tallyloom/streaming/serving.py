@@ -104,7 +104,8 @@ class CurrentBalances(ServedView):
         return as_table(state.where(_FITS), self.table)
 
     def publish(self, batch: MicroBatch) -> None:
-        concurrently(self.spark, partial(super().publish, batch), partial(self._log_withheld, batch))
+        steps = (super().publish, self._log_withheld)
+        concurrently(self.spark, *(partial(step, batch) for step in steps))
 
     def _log_withheld(self, batch: MicroBatch) -> None:
         too_large = self.store.read(self.store.changed_by(batch.number)).where(f"NOT ({_FITS})")

@@ -72,8 +72,8 @@ def test_a_day_in_the_life_of_the_warehouse(spark, tmp_path, capsys):
 def test_new_files_reach_the_tables_that_every_other_command_reads(spark, tmp_path, capsys):
     settings = write_settings(tmp_path)
     assert cli.main(["--config", settings, "run"]) == 0
-    later = [transaction("second"), transaction(" known ", amount="99", transaction_time="11:00:00")]
-    write_jsonl(tmp_path / "transactions" / "2.jsonl", later)
+    late_copy = transaction(" known ", amount="99", transaction_time="11:00:00")
+    write_jsonl(tmp_path / "transactions" / "2.jsonl", [transaction("second"), late_copy])
 
     for command in ("load-new-files", "gold"):
         assert cli.main(["--config", settings, command]) == 0

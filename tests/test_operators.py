@@ -150,7 +150,7 @@ def test_a_very_long_chain_is_followed_to_its_end(spark):
 
 def test_nearest_sources_in_a_tangle_with_rings(spark):
     draw = random.Random(11)
-    rings = [(base + (n + k) % 5, base + n) for base in (200, 300) for n in range(5) for k in (0, 1)]
+    rings = [(at + (n + k) % 5, at + n) for at in (200, 300) for n in range(5) for k in (0, 1)]
     memberships = rings + [(draw.randrange(120), draw.randrange(90)) for _ in range(230)]
     expected = frontier = {node: (0, node) for node in (3, 40, 77, 200)}
     while frontier:

@@ -90,7 +90,11 @@ def test_running_balance_ends_at_the_extract_and_breaks_ties_by_id(check):
     check(
         reports.account_running_balance,
         [tx("b", amount=150, kind="CREDIT"), tx("a", amount=20), tx("c", amount=1, kind="FEE")],
-        [("a", "A1", 1, noon, -20, -49), ("b", "A1", 2, noon, 150, 101), ("c", "A1", 3, noon, -1, 100)],
+        [
+            ("a", "A1", 1, noon, -20, -49),
+            ("b", "A1", 2, noon, 150, 101),
+            ("c", "A1", 3, noon, -1, 100),
+        ],
     )
 
 

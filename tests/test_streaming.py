@@ -231,7 +231,7 @@ def test_a_small_batch_neither_reads_nor_rewrites_other_buckets(spark, serve, tm
         unneeded = store.read(others).inputFiles()
         assert unneeded
         for file in unneeded:
-            Path(file.removeprefix("file:")).write_text("spoilt on purpose: reading this would fail")
+            Path(file.removeprefix("file:")).write_text("spoilt on purpose, so reading it fails")
     published = tmp_path / "out" / "current_balances"
     before = set(published.glob("*.parquet"))
 
