@@ -114,7 +114,7 @@ def near_windows(texts: DataFrame, items: DataFrame, matching: Matching) -> Data
         "offset",
         F.size("words").alias("n_words"),
         length.alias("item_length"),
-        let(F.slice("words", offset + 1, length), simhash.fingerprint).alias("item_print"),
+        simhash.fingerprint(F.slice("words", offset + 1, length)).alias("item_print"),
     )
     near = simhash.hamming_keys(
         F.col("item_print"), F.col("item_length"), matching.parts, matching.radius

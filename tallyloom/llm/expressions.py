@@ -22,7 +22,7 @@ def words(text: Column | str) -> Column:
 
 
 def plain_words(text: Column | str) -> Column:
-    """The lower-cased runs of letters and digits, which survive changes of layout. Null has none."""
+    """The lower-cased runs of letters and digits, whatever the layout. Null has none."""
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_PLAIN_WORD), 0)
 
 
@@ -30,9 +30,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once.
 
     An expression that is named inside an array lambda is computed again for every element, and the
-    optimiser may move even a column of its own there. A lambda's argument stays a variable.
+    optimiser may move even a column of its own there. A lambda's argument stays a variable, and an
+    aggregate over nothing passes it on without copying the result.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def indexes(count: Column, step: int = 1) -> Column:

@@ -1,17 +1,17 @@
 """SimHash fingerprints of word windows, and multi-index search by Hamming distance.
 
 A bit of a fingerprint is set if most words of the window have it set in their hash (Charikar,
-2002). The 64 counts of a *tally* are packed a byte each into eight integers, so adding two tallies
-takes eight additions. A text's words are tallied in blocks of 1, 2, 4, 8 and 16, each size from the
-one below, and a window is three to five neighbouring blocks. Windows of all sizes therefore cost a
-few additions per word, without a shuffle. Everything here is a DataFrame operation.
+2002). The 64 counts of a *tally* are kept in bit planes: one integer holds the ones of all counts,
+the next their twos, and so on, so that a few bitwise operations add them all. A text's words are
+tallied in blocks of 1, 2, 4, 8 and 16, each size from the one below, and a window is three to five
+neighbouring blocks. Windows of all sizes therefore cost a few additions per word, without a
+shuffle. Everything here is a DataFrame operation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-from functools import reduce
-from itertools import combinations
+from collections.abc import Collection
+from itertools import combinations, zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +22,8 @@ from tallyloom.llm.expressions import indexes, let
 _BLOCK_OF_LENGTH = {count * block: block for block in (1, 2, 4, 8, 16) for count in (3, 4, 5)}
 _MAX_BLOCKS = 5
 
-_LANES = range(8)
-_ONE_PER_BYTE = 0x0101010101010101
+# A window's counts start so high that those above half its length reach this plane.
+_MAJORITY_PLANE = 6
 
 # Long texts are tallied in overlapping stretches of this many words, which bounds a row's size.
 _STRETCH = 4096
@@ -42,11 +42,16 @@ def window_length(n_words: Column) -> Column:
 
 
 def fingerprint(window: Column) -> Column:
-    """The fingerprint of an array of at most 127 words."""
-    return let(
-        F.aggregate(_tallies(window), _tally(lambda _: F.lit(0).cast("bigint")), _add),
-        lambda total: _majority([total[f"lane{lane}"] for lane in _LANES], F.size(window)),
-    )
+    """The fingerprint of a single array of words."""
+
+    def majority(hashes: Column) -> Column:
+        def with_bit(bits: Column, at: Column) -> Column:
+            count = F.size(F.filter(hashes, lambda hashed: F.bit_get(hashed, at) == 1))
+            return F.shiftleft(bits, 1).bitwiseOR((2 * count > F.size(hashes)).cast("bigint"))
+
+        return F.aggregate(F.sequence(F.lit(63), F.lit(0)), _zero(), with_bit)
+
+    return let(_hashes(window), majority)
 
 
 def window_fingerprints(texts: DataFrame, lengths: Collection[int]) -> DataFrame:
@@ -55,22 +60,26 @@ def window_fingerprints(texts: DataFrame, lengths: Collection[int]) -> DataFrame
     blocks, at, count = F.col("blocks"), F.col("at"), F.col("count")
     windows = (
         texts.select("*", F.explode(indexes(F.size("words"), _STRETCH)).alias("origin"))
-        .select("key", "origin", F.inline(_levels(_tallies(stretch), 1, lengths)))
+        .select("key", "origin", F.inline(_levels(_hashes(stretch), 1, lengths)))
         .select("*", F.explode_outer("counts").alias("count"))
         .select("*", F.explode(indexes(F.size(blocks) - count + 1)).alias("at"))
         .select(
             "key",
             (F.col("origin") + at * F.col("block")).alias("start"),
-            (count * F.col("block")).alias("length"),
+            F.nvl(count * F.col("block"), F.lit(0)).alias("length"),
             *(F.when(count > k, F.get(blocks, at + k)).alias(f"b{k}") for k in range(_MAX_BLOCKS)),
         )
     )
-    totals = [
-        F.expr(" + ".join(f"nvl(b{k}.lane{lane}, 0)" for k in range(_MAX_BLOCKS))) for lane in _LANES
-    ]
-    # The JVM stops compiling a method at 8 kB, which these sums nearly fill. So they are kept out
-    # of null checks, and a coalesce that merges nothing ends the generated code here.
-    majority = F.nvl(_majority(totals, F.col("length")), F.lit(0)).alias("fingerprint")
+    head_start = (1 << _MAJORITY_PLANE) - 1 - F.shiftright("length", 1).cast("bigint")
+    names = [f"plane{plane}" for plane in range(_MAJORITY_PLANE + 1)]
+    total = [F.shiftright(F.shiftleft(head_start, 63 - plane), 63) for plane in range(len(names))]
+    for k in range(_MAX_BLOCKS):
+        block = {f"next_{name}": F.nvl(F.col(f"b{k}.{name}"), _zero()) for name in _planes(lengths)}
+        windows = windows.withColumns(dict(zip(names, total)) | block)
+        total = _add([F.col(name) for name in names], [F.col(name) for name in block])
+    # The JVM stops compiling a method at 8 kB. A coalesce that merges nothing ends the generated
+    # code here, so that the caller's operators do not push these sums beyond that.
+    majority = total[_MAJORITY_PLANE].alias("fingerprint")
     return windows.select("key", "start", "length", majority).coalesce(_ALL_PARTITIONS)
 
 
@@ -96,43 +105,58 @@ def _mask(bits: Collection[int]) -> int:
     return sum(-(1 << bit) if bit == 63 else 1 << bit for bit in bits)
 
 
-def _tally(counts_of_lane: Callable[[int], Column]) -> Column:
-    return F.struct(*(counts_of_lane(lane).alias(f"lane{lane}") for lane in _LANES))
+def _zero() -> Column:
+    return F.lit(0).cast("bigint")
 
 
-def _tallies(window: Column) -> Column:
-    return F.transform(
-        F.transform(window, lambda word: F.xxhash64(word)),
-        lambda bits: _tally(lambda lane: F.shiftright(bits, lane).bitwiseAND(_ONE_PER_BYTE)),
-    )
+def _hashes(window: Column) -> Column:
+    return F.transform(window, lambda word: F.xxhash64(word))
+
+
+def _planes(lengths: Collection[int]) -> list[str]:
+    """The fields of a tally that holds the largest block of these windows."""
+    return [f"plane{plane}" for plane in range(_BLOCK_OF_LENGTH[max(lengths)].bit_length())]
 
 
-def _add(one: Column, other: Column) -> Column:
-    return _tally(lambda lane: one[f"lane{lane}"] + other[f"lane{lane}"])
+def _add(longer: list[Column], shorter: list[Column]) -> list[Column]:
+    """The planes of the sum of two tallies, by rippling the carry."""
+    total, carry = [longer[0].bitwiseXOR(shorter[0])], longer[0].bitwiseAND(shorter[0])
+    for one, other in zip_longest(longer[1:], shorter[1:]):
+        either = one if other is None else one.bitwiseXOR(other)
+        total.append(either.bitwiseXOR(carry))
+        carry = either.bitwiseAND(carry)
+        carry = carry if other is None else carry.bitwiseOR(one.bitwiseAND(other))
+    return [*total, carry]
 
 
 def _levels(tallies: Column, block: int, lengths: Collection[int]) -> Column:
-    """For each ``block`` size in use, the ``blocks`` and the ``counts`` of them in its windows."""
+    """For each ``block`` size in use, the ``blocks`` and the ``counts`` of them in its windows.
+
+    The ``tallies`` of single words are just their hashes.
+    """
+    names = _planes(lengths)
+
+    def unpacked(tally: Column) -> list[Column]:
+        return [tally[name] for name in names[: block.bit_length()]] if block > 1 else [tally]
+
+    def packed(planes: list[Column]) -> Column:
+        padded = zip_longest(names, planes, fillvalue=_zero())
+        return F.struct(*(plane.alias(name) for name, plane in padded))
 
     def from_here(blocks: Column) -> Column:
         levels = []
         if counts := [length // block for length in lengths if _BLOCK_OF_LENGTH[length] == block]:
-            fields = {"block": F.lit(block), "counts": F.lit(counts), "blocks": blocks}
+            whole = blocks if block > 1 else F.transform(blocks, lambda hashed: packed([hashed]))
+            fields = {"block": F.lit(block), "counts": F.lit(counts), "blocks": whole}
             levels.append(F.array(F.struct(*(value.alias(name) for name, value in fields.items()))))
         if block < _BLOCK_OF_LENGTH[max(lengths)]:
-            odd = F.filter(blocks, lambda _, i: i.bitwiseAND(1) == 1)
-            even = F.transform(indexes(F.size(blocks) - 1, 2), lambda i: blocks[i])
-            levels.append(_levels(F.zip_with(even, odd, _add), 2 * block, lengths))
+            firsts = indexes(F.size(blocks) - 1, 2)
+            doubled = F.zip_with(
+                F.transform(firsts, lambda i: blocks[i]),
+                F.transform(firsts, lambda i: blocks[i.bitwiseOR(1)]),
+                lambda first, second: packed(_add(unpacked(first), unpacked(second))),
+            )
+            levels.append(_levels(doubled, 2 * block, lengths))
         return F.concat(*levels)
 
     return let(tallies, from_here)
-
-
-def _majority(totals: list[Column], length: Column) -> Column:
-    """Raise all counts so that those above half the length reach 64, and gather that bit."""
-    lift = (63 - F.shiftright(length, 1)).cast("bigint") * _ONE_PER_BYTE
-    bits = (
-        F.shiftleft(F.shiftright(total + lift, 6).bitwiseAND(_ONE_PER_BYTE), lane)
-        for lane, total in enumerate(totals)
-    )
-    return reduce(lambda gathered, more: gathered.bitwiseOR(more), bits)
