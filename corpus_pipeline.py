@@ -7,11 +7,14 @@ empty tables and extra columns are treated as each stage's operator describes.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.llm import decontamination, jaccard, mixing, secret_scan, weak_labels
 from tallyloom.llm.queries import MIX, read_table
 from tallyloom.llm.tables import store
+from tallyloom.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.folder).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
