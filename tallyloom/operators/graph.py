@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.relational import lookup, union_all
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import WorkingTable, materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -22,9 +22,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     chain's length, and the number of edges never grows.
     """
     ends = [F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")]
-    links = edges.select(*ends).where("high != low")
+    links, table = edges.select(*ends).where("high != low"), WorkingTable("components")
     while True:
-        links = materialize(_small_star(_large_star(links)), "components")
+        links = table.replace(_small_star(_large_star(links)))
         if _are_stars(links):
             return links.toDF("node", "root")
 
@@ -78,10 +78,11 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         least = F.min(F.struct("steps", "source", "improved")).alias("best")
         return union_all(candidates).groupBy("vertex").agg(least).select("vertex", "best.*")
 
-    best = materialize(starts.withColumn("improved", F.lit(True)), "distances")
+    table = WorkingTable("distances")
+    best = table.replace(starts.withColumn("improved", F.lit(True)))
     while not best.where("improved").isEmpty():
         onward = offers(best.where("improved"), walks.where("from_junction"), "tail", "far")
-        best = materialize(best_of(best.withColumn("improved", F.lit(False)), onward), "distances")
+        best = table.replace(best_of(best.withColumn("improved", F.lit(False)), onward))
     everywhere = best_of(best, offers(best, walks.where("NOT from_junction"), "far", "tail"))
     nodes = everywhere.where("vertex.node IS NOT NULL")
     return nodes.selectExpr("vertex.node", "int(steps DIV 2) AS hops", "source")
@@ -114,9 +115,9 @@ def _follow_chains(arcs: DataFrame, starts: DataFrame) -> DataFrame:
             "one IS NULL AS ended",
         )
     )
-    n_ended = -1
+    n_ended, table = -1, WorkingTable("chains")
     while True:
-        walks = materialize(walks, "chains")
+        walks = table.replace(walks)
         before, (n_ended, n_walks) = n_ended, walks.agg(F.count_if("ended"), F.count("*")).first()
         if n_ended in (before, n_walks):
             return walks.where("ended")

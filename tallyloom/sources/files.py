@@ -55,6 +55,10 @@ class StoragePath:
         self.make_folder()
         self._system.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Delete a working folder that this application made."""
+        self._system.delete(self._path, True)
+
     def move_to(self, target: StoragePath) -> None:
         """Rename this to a path that is not in use."""
         self._system.mkdirs(target._path.getParent())

@@ -40,9 +40,25 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, survives the loss of any executor, and shows the planner the true size
     of the rows, so that it broadcasts them only if they are small.
     """
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return WorkingTable(label).replace(rows)
+
+
+class WorkingTable:
+    """Rows that each pass of a loop computes from those of the pass before."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._written: StoragePath | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store and return ``rows``, and remove the rows that this object stored before."""
+        spark = rows.sparkSession
+        path = scratch_path(spark, self._label)
+        rows.write.parquet(path)
+        if self._written:
+            self._written.remove()
+        self._written = StoragePath(spark, path)
+        return spark.read.schema(rows.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:

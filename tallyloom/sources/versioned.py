@@ -1,7 +1,7 @@
 """Parquet tables that change in numbered batches, so that a replayed batch changes nothing.
 
 Each batch writes a folder of its own, which counts only once Spark has marked it ``_SUCCESS``.
-Readers therefore never see half a batch, and no folder is overwritten while it is being read.
+Readers therefore never see half a batch. What a failed attempt left is set aside by the next one.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from tallyloom.model import Table
 from tallyloom.operators.relational import constant_rows
 from tallyloom.sources.files import Location, StoragePath
 from tallyloom.sources.layers import as_table
+from tallyloom.sources.swap import Swap
 
 _PIECE = re.compile(r"piece=([0-9]+)-of-([0-9]+)-since-([0-9]+)")
 
@@ -27,7 +28,8 @@ class BatchedTable:
     def __init__(self, spark: SparkSession, root: Location, table: Table):
         self.spark = spark
         self.table = table
-        self.folder = StoragePath(spark, root) / table.name
+        self._swap = Swap(StoragePath(spark, root))
+        self.folder = self._swap.root / table.name
         # Batches follow one another, so all before the newest folder are committed.
         begun = (name for name in self.folder.names() if name.startswith("batch-"))
         self._last = max((int(name.removeprefix("batch-")) for name in begun), default=0) - 1
@@ -55,7 +57,8 @@ class BatchedTable:
         return rows.selectExpr("*", f"bigint({batch}) AS batch")
 
     def _write(self, batch: int, writer: DataFrameWriter) -> None:
-        writer.parquet(self._path(batch), mode="overwrite")
+        self._swap.retire(StoragePath(self.spark, self._path(batch)))
+        writer.parquet(self._path(batch))
         if self.last_batch() != batch:
             raise RuntimeError(f"{self._path(batch)} lacks the _SUCCESS file that commits it")
 
@@ -160,8 +163,8 @@ class KeyedTable(BatchedTable):
         bucket, starts = self.bucket(), F.split(F.lit(",".join(map(str, since))), ",")
         piece = F.concat(bucket, F.lit(f"-of-{self._n_buckets}-since-"), starts[bucket])
         divided = rows.withColumn("piece", piece).hint("rebalance", "piece")
-        writer = divided.sortWithinPartitions("piece", *self.keys).write.partitionBy("piece")
-        self._write(batch, writer.option("partitionOverwriteMode", "static"))
+        ordered = divided.sortWithinPartitions("piece", *self.keys)
+        self._write(batch, ordered.write.partitionBy("piece"))
 
     def superseded(self) -> list[str]:
         """The folders that neither a reader nor a replay needs, for a retention job to remove."""

@@ -90,7 +90,7 @@ class StreamJob:
         else:
             self._feed.poll(handle, self.settings.poll_seconds, self.settings.idle_seconds)
         for view in self.views.values():
-            if isinstance(view, ServedView) and view.store.last_batch() < 0:
+            if isinstance(view, ServedView) and not view.layer.has(view.table):
                 view.layer.write(view.table, view.read())
 
     def _batches(self, waiting: DataFrame, arrival: int) -> Iterator[tuple[int, DataFrame]]:

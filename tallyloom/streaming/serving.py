@@ -6,16 +6,14 @@ import logging
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.measures import or_zero, signed_amount
 from tallyloom.model import MONEY, MONEY_TOTAL, Table
 from tallyloom.operators.dedup import latest_n
 from tallyloom.session import concurrently
-from tallyloom.settings import StreamSettings
 from tallyloom.sources.layers import Layer, as_table
-from tallyloom.sources.versioned import AppendTable
 from tallyloom.streaming.view import MicroBatch, ServedView
 
 RECENCY = ("transaction_timestamp", "transaction_id")
@@ -74,18 +72,14 @@ def with_opening_balance(rows: DataFrame, stored: DataFrame, accounts: DataFrame
 class CurrentBalances(ServedView):
     """One balance for each account that has had an event.
 
-    The state is exact. While a balance is too large for the published column, its account is
-    ``withheld``: it has no row, and each batch that touches it logs that.
+    The state is exact. While a balance is too large for the published column, its account has no
+    row, and each batch that touches it logs that in the table of withheld balances.
     """
 
     table = CURRENT_BALANCES
     state = Table("balance_state", {**CURRENT_BALANCES.columns, "current_balance": MONEY_TOTAL})
     keys = ("account_id",)
 
-    def __init__(self, spark: SparkSession, settings: StreamSettings):
-        super().__init__(spark, settings)
-        self.withheld = AppendTable(spark, settings.output_path, WITHHELD_BALANCES)
-
     def summarise(self, events: DataFrame) -> DataFrame:
         return events.groupBy("account_id").agg(
             F.sum(signed_amount(self.settings.signs)).alias("change"),
@@ -110,10 +104,11 @@ class CurrentBalances(ServedView):
     def _log_withheld(self, batch: MicroBatch) -> None:
         too_large = self.store.read(self.store.changed_by(batch.number)).where(f"NOT ({_FITS})")
         touched = too_large.join(batch.accepted, "account_id", "left_semi")
-        reason = f"The balance does not fit {MONEY}"
-        self.withheld.append(batch.number, touched.withColumn("reason", F.lit(reason)))
-        if count := self.withheld.read(batch.number).count():
-            log.warning("%s for %d accounts; see %s", reason, count, self.withheld.folder)
+        if not too_large.isEmpty():
+            reason = f"The balance does not fit {MONEY}"
+            entries = touched.withColumn("reason", F.lit(reason))
+            self.layer.append_new(WITHHELD_BALANCES, entries, "account_id", "updated_at")
+            log.warning("%s for some accounts; see %s", reason, self.layer.path(WITHHELD_BALANCES))
 
 
 class RecentTransactions(ServedView):

@@ -247,9 +247,9 @@ def test_a_balance_that_overflows_is_withheld_while_the_others_go_on(spark, serv
         return by_key(rows, "account_id", "current_balance")
 
     most = "9999999999999999.99"
-    job = serve(credit("t1", "A1", most), credit("t2", "A2"))
+    serve(credit("t1", "A1", most), credit("t2", "A2"))
     assert published() == {"A2": 101}
-    (withheld,) = job.views[CurrentBalances].withheld.read().collect()
+    (withheld,) = spark.read.parquet(str(tmp_path / "out" / "withheld_balances")).collect()
     assert withheld[:3] == ("A1", Decimal(most) + 100, "The balance does not fit decimal(18,2)")
 
     serve(event("t3", "DEBIT", most, "10:01"), credit("t4", "A2"))
