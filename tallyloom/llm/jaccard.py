@@ -8,14 +8,16 @@ whose bound reaches the threshold.
 1. Every shingle is counted over the corpus. One that a single document has can add to no overlap,
    and from then on only counts in that document's size.
 2. Two sets at the threshold must share one of the rarest few shingles of each, their *probes*. A
-   document whose probes are all its own is finished. Equal sets go on as one.
+   document whose probes are all its own is finished. Equal sets go on as one, and so do linked
+   ones that differ only in their own shingles, since no other document can tell them apart.
 3. Documents with the same leading probe form a family, which is cut into groups of bounded size.
 4. Groups with a probe in common meet. Each meeting bounds, opens, and returns link counts and a
    spanning forest, never the pairs.
 5. Connected components join the forests.
 
-Shingles are compared by 64-bit hash. Copies cost nothing beyond their own row. A family of ``n``
-different near copies fills ``(n / group_size)² / 2`` small meetings, since every link is counted.
+Shingles are compared by 64-bit hash. Copies and filled-in templates cost nothing beyond their own
+row. A family of ``n`` other near copies fills ``(n / group_size)² / 2`` small meetings, since every
+link is counted.
 
 Odd input: a null text or one without words has no shingles and no links. A text with fewer words
 than a shingle is one shingle. A similarity equal to the threshold links. Rows without an id are not
@@ -204,7 +206,7 @@ class _Join:
             {
                 "doc_id": rows["doc_id"],
                 "n_shingles": sizes,
-                "digest": [blake2b(shingles, digest_size=16).digest() for shingles in sets],
+                "digest": list(map(self._digest, sets, shared)),
                 "family": np.array(families, np.uint64).view(np.int64),
                 "n_probes": np.array(n_probes, np.int32),
                 "shared": parcels.lists(np.concatenate(shared).view(np.int64), shared_bounds),
@@ -248,6 +250,12 @@ class _Join:
         lead = np.searchsorted(levels[order], levels[order[n_probes - 1]] - _LEVELS_PER_DOUBLING)
         return shingles[order[lead]], n_probes, shingles[order]
 
+    def _digest(self, shingles: np.ndarray, shared: np.ndarray) -> bytes:
+        """Equal for sets that link with each other and differ at most in shingles of their own."""
+        twins_link = self._reaches(len(shared), 2 * len(shingles) - len(shared))
+        size = len(shingles).to_bytes(8)
+        return blake2b(shared if twins_link else shingles, digest_size=16, salt=size).digest()
+
     def _reaches(self, overlap: np.ndarray, union: np.ndarray) -> np.ndarray:
         return overlap * self.threshold.denominator >= union * self.threshold.numerator
 

@@ -46,6 +46,25 @@ def test_families_of_edited_copies_match_brute_force(spark, width, threshold):
         assert by_key(found, *found.columns) == brute_force(texts, width, threshold)
 
 
+def test_a_flood_of_filled_in_templates_is_compared_as_one_document(spark, monkeypatch):
+    texts = [f"{prose(1, 19)} ticket{n}" for n in range(3000)]
+    texts += [f"{prose(2, 5)} ticket{n}" for n in range(3)] + [prose(2, 5)]
+    sets_compared, build = [], jaccard._token_group_matrix
+
+    def counting(sets, *rest):
+        sets_compared.append(sets.count())
+        return build(sets, *rest)
+
+    monkeypatch.setattr(jaccard, "_token_group_matrix", counting)
+    found = jaccard.similarity_classes(corpus(spark, texts), width=2, threshold=0.8)
+    assert bag(found.select("component_id", "n_links")) == {
+        (0, 2999): 3000,
+        (3000, 1): 3,
+        (3000, 3): 1,
+    }
+    assert sets_compared == [5]
+
+
 def test_a_similarity_equal_to_the_threshold_links(spark):
     texts = ["a b c d e f g h i", "a b c d e f g h i j", "k l m n o p q r", "k l m n o p q r s"]
     found = jaccard.similarity_classes(corpus(spark, texts), width=1, threshold=0.9)
