@@ -13,6 +13,7 @@ import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyloom.plans import history
 from tallyloom.plans.bronze import delivered
 from tallyloom.plans.entities import ACCOUNTS
 from tallyloom.plans.run import STANDARD_VIEWS, stream_job
@@ -171,6 +172,17 @@ def test_files_count_by_name_under_every_batching(new_job, feed, files_per_batch
     assert by_key(job.read(monitors.LimitAlerts), "transaction_id", "balance_after") == {"t2": -5}
 
 
+def test_a_padded_event_id_joins_the_history_only_once(spark, feed, tmp_path):
+    stream = StreamSettings(Delivery(str(feed)), str(tmp_path / "out"))
+    warehouse = text_warehouse(spark, tmp_path, transactions=[transaction("t1 ")], stream=stream)
+    build_silver(warehouse, delivered)
+    write_jsonl(feed / "1.jsonl", [transaction(" t1"), transaction(" t2 ")])
+    job = stream_job(warehouse, [])
+    job.run()
+    merged = history.merge_events(warehouse, job.accepted.read())
+    assert by_key(merged, "transaction_id", "origin") == {"t1": "batch", "t2": "stream"}
+
+
 def test_a_backlog_that_is_stopped_halfway_is_cut_alike_after_the_restart(new_job, feed):
     for name in "abc":
         write_jsonl(feed / name, [event(name, "CREDIT", 1, "10:00")])
