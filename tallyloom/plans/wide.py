@@ -26,6 +26,7 @@ from tallyloom.plans.warehouse import Warehouse
 from tallyloom.quality.checks import text
 from tallyloom.quality.rules import RuleBook
 from tallyloom.session import concurrently
+from tallyloom.sources.files import Location
 
 # The age bands of the wide dimension, each with its lowest age.
 WIDE_AGE_BANDS = {"18_24": 18, "25_34": 25, "35_44": 35, "45_54": 45, "55_64": 55, "65_PLUS": 65}
@@ -140,7 +141,7 @@ def keep_valid(marked: DataFrame) -> DataFrame:
     return marked.where("dq_is_valid")
 
 
-def write_validity_report(marked: DataFrame, path: str) -> DataFrame:
+def write_validity_report(marked: DataFrame, path: Location) -> DataFrame:
     """Write how many transactions pass and fail as a JSON document, and return it as stored."""
     counts = marked.selectExpr(
         "count(*) AS total_count",
@@ -150,7 +151,7 @@ def write_validity_report(marked: DataFrame, path: str) -> DataFrame:
     spark = marked.sparkSession
     write_document(spark, path, {"transactions": counts.first().asDict()})
     schema = f"transactions {counts.schema.simpleString()}"
-    return spark.read.json(path, schema, multiLine=True).select("transactions.*")
+    return spark.read.json(str(path), schema, multiLine=True).select("transactions.*")
 
 
 def wide_dim_customers(customers: DataFrame, as_of: date) -> DataFrame:
