@@ -39,21 +39,25 @@ _HABITS = {
 }
 
 
-def score_anomalies(transactions: DataFrame) -> DataFrame:
+def score_anomalies(transactions: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Each transaction's surprise in amount, hour, channel and place, and their sum as its score.
 
     Surprises are negative log-likelihoods, from 0 upwards, and 0 for a missing value.
-    ``main_reason`` names the greatest. ``transactions`` is read several times and should be stored.
+    ``main_reason`` names the greatest. Habits are learned from the transactions themselves, or from
+    an earlier ``history``. Both are read several times and should be stored.
     """
-    described = _describe(transactions)
-    profiles = materialize(_profiles(described), "profiles")
-    surprises = {"amount": _amount_surprise()}
+    own, history = (1, transactions) if history is None else (0, history)
+    norms = _amount_norms(history)
+    described = _describe(transactions, norms)
+    profiles = materialize(_profiles(_describe(history, norms)), "profiles")
+    surprises = {"amount": _amount_surprise(own)}
     for habit, common in _common_habits(profiles).items():
-        surprises[habit] = _habit_surprise(habit, common)
+        surprises[habit] = _habit_surprise(habit, common, own)
 
     columns = {f"{name}_surprise": f"coalesce({sql}, 0)" for name, sql in surprises.items()}
     ranked = ", ".join(f"({name}_surprise AS size, '{name}' AS reason)" for name in surprises)
-    return derive(described.join(profiles, "customer_id", "left"), columns).selectExpr(
+    profiled = described.join(profiles, "customer_id", "left").fillna(0, profiles.columns)
+    return derive(profiled, columns).selectExpr(
         "transaction_id",
         "customer_id",
         "transaction_timestamp",
@@ -64,9 +68,8 @@ def score_anomalies(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _describe(transactions: DataFrame) -> DataFrame:
-    """Add the habit slots, and ``size``: the log amount as a standard score within its type."""
-    rows = derive(
+def _with_slots(transactions: DataFrame) -> DataFrame:
+    return derive(
         transactions.withColumn("hour", utc_hour("transaction_timestamp")),
         {
             "log_amount": "log1p(abs(amount))",
@@ -74,11 +77,18 @@ def _describe(transactions: DataFrame) -> DataFrame:
             **{f"{habit}_slot": slot for habit, (slot, _) in _HABITS.items()},
         },
     )
-    # One row for each listed type, and one for all others.
-    norms = rows.groupBy("type_slot").agg(
-        F.avg("log_amount").alias("mean"), F.expr("greatest(stddev_pop(log_amount), 0.1) AS spread")
-    )
-    compared = rows.join(F.broadcast(materialize(norms, "norms")), "type_slot", "left")
+
+
+def _amount_norms(history: DataFrame) -> DataFrame:
+    """One row for each listed type, and one for all others."""
+    spread = F.expr("greatest(stddev_pop(log_amount), 0.1) AS spread")
+    norms = _with_slots(history).groupBy("type_slot").agg(F.avg("log_amount").alias("mean"), spread)
+    return F.broadcast(materialize(norms, "norms"))
+
+
+def _describe(transactions: DataFrame, norms: DataFrame) -> DataFrame:
+    """Add the habit slots, and ``size``: the log amount as a standard score within its type."""
+    compared = _with_slots(transactions).join(norms, "type_slot", "left")
     return derive(compared, {"size": "(log_amount - mean) / spread"})
 
 
@@ -103,15 +113,17 @@ def _common_habits(profiles: DataFrame) -> dict[str, list[float]]:
     return profiles.selectExpr(*means).first().asDict()
 
 
-def _habit_surprise(habit: str, common: list[float]) -> str:
-    prior = f"array({', '.join(f'{share:.9e}' for share in common)})[{habit}_slot]"
-    alike = f"{habit}_counts[{habit}_slot] - 1 + {_PRIOR_WEIGHT} * {prior}"
-    return f"ln(({habit}_total - 1 + {_PRIOR_WEIGHT}) / ({alike}))"
+def _habit_surprise(habit: str, common: list[float], own: int) -> str:
+    """``own`` is 1 if the transaction is in its profile, and must be taken out."""
+    prior = f"get(array({', '.join(f'{share:.9e}' for share in common)}), {habit}_slot)"
+    alike = f"nvl(get({habit}_counts, {habit}_slot), 0) - {own} + {_PRIOR_WEIGHT} * {prior}"
+    return f"ln(({habit}_total - {own} + {_PRIOR_WEIGHT}) / ({alike}))"
 
 
-def _amount_surprise() -> str:
-    weight = f"(sizes - 1 + {_PRIOR_WEIGHT})"
-    usual = f"((size_sum - size) / {weight})"
-    variance = f"((size_squares - size * size + {_PRIOR_WEIGHT}) / {weight} - pow({usual}, 2))"
+def _amount_surprise(own: int) -> str:
+    weight = f"(sizes - {own} + {_PRIOR_WEIGHT})"
+    usual = f"((size_sum - {own} * size) / {weight})"
+    squares = f"(size_squares - {own} * size * size + {_PRIOR_WEIGHT})"
+    variance = f"({squares} / {weight} - pow({usual}, 2))"
     deviation = f"pow(size - {usual}, 2) / greatest({variance}, 0.01)"
     return f"{(_TAIL_FREEDOM + 1) / 2} * log1p({deviation} / {_TAIL_FREEDOM})"

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.learning.logistic import fit_score
 from tallyloom.operators.relational import derive
 from tallyloom.sources.scratch import materialize
 
@@ -24,10 +23,6 @@ _FEATURES = {
     "is_credit": "double(account_type <=> 'CREDIT')",
 }
 
-# Partial sums arrive in any order, which moves the last digits of a fit. Rounding the weights
-# gives an account the same score in every run.
-_WEIGHT_DECIMALS = 6
-
 
 def snapshots(
     accounts: DataFrame, transactions: DataFrame, cutoffs: list[date], horizon_days: int
@@ -51,21 +46,6 @@ def snapshots(
     return derive(activity.join(known, "account_id", "left"), _FEATURES)
 
 
-def fit_score(training: DataFrame) -> Column:
-    """A logistic regression as an expression, or the smoothed base rate without both outcomes."""
-    total, inactive = training.selectExpr("count(*)", "count_if(went_inactive)").first()
-    if inactive in (0, total):
-        return F.lit((inactive + 1) / (total + 2))
-    examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(
-        training.withColumn("label", F.col("went_inactive").cast("double"))
-    )
-    fit = GeneralizedLinearRegression(family="binomial", regParam=0.01).fit(examples)
-    log_odds = F.lit(round(fit.intercept, _WEIGHT_DECIMALS))
-    for name, weight in zip(_FEATURES, fit.coefficients.toArray().tolist(), strict=True):
-        log_odds += F.col(name) * round(weight, _WEIGHT_DECIMALS)
-    return 1 / (1 + F.exp(-log_odds))
-
-
 def predict_inactivity(
     accounts: DataFrame,
     transactions: DataFrame,
@@ -78,7 +58,8 @@ def predict_inactivity(
         raise ValueError("The training outcomes must all be known by the cut-off that is scored")
     both = snapshots(accounts, transactions, [train_cutoff, score_cutoff], horizon_days)
     both = materialize(both, "snapshots")
-    score = fit_score(both.where(F.col("cutoff") == F.lit(train_cutoff)))
+    training = both.where(F.col("cutoff") == F.lit(train_cutoff))
+    score = fit_score(training, _FEATURES, "went_inactive")
     return both.where(F.col("cutoff") == F.lit(score_cutoff)).select(
         "account_id", "prior_transactions", "went_inactive", score.alias("inactivity_score")
     )

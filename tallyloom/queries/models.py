@@ -6,13 +6,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.learning import anomalies, categories, inactivity, segments
-from tallyloom.queries.archive import Archive
+from tallyloom.learning import anomalies, categories, inactivity, segments, triage
+from tallyloom.plans.bronze import stamp_ingestion
+from tallyloom.queries.archive import EXTRACT_TIME, Archive
+from tallyloom.sources.deliveries import Delivery, Form
+from tallyloom.sources.scratch import materialize
 
 # The archive's last half year is held out, so that predictions can be set against what happened.
 HELD_OUT_FROM = date(2025, 7, 1)
 TRAINING_CUTOFF = date(2025, 1, 1)
 
+# Likewise the last third of the month that the fraud desk has reviewed.
+CASES_HELD_OUT_FROM = date(2026, 1, 22)
+
 _DESCRIPTION = ("transaction_id", "transaction_timestamp", "transaction_type", "channel", "amount")
 
 
@@ -40,3 +46,14 @@ def score_transaction_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """How unusual each transaction is for its customer, and in what respect."""
     rows = Archive(spark, folder).store_columns(*_DESCRIPTION, "customer_id", "province")
     return anomalies.score_anomalies(rows)
+
+
+def triage_fraud_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reviewed debit's chance of being fraud, beside the desk's finding if it has one."""
+    archive = Archive(spark, folder)
+    reviewed = Delivery(archive.path("reviewed_transactions"), Form.FIELDS)
+    records = stamp_ingestion(reviewed.records(spark, triage.CASES.layout), EXTRACT_TIME)
+    assessor = archive.warehouse.assessor(triage.CASES)
+    cases = materialize(assessor.loaded(assessor.assess_winners(records, archive.owners)), "cases")
+    history = archive.store_columns(*_DESCRIPTION, "customer_id", "province", "city")
+    return triage.triage_cases(cases, history, CASES_HELD_OUT_FROM)

@@ -180,4 +180,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "account_lines": make.lines(["a_1.csv"], csv_file(accounts)),
         "transaction_lines": make.lines(files, json_lines),
         "dq_rules": rules,
+        "reviewed_transactions": [
+            case | {"verdict": draw.choice([" fraud", "GENUINE", None, "?"])}
+            for case in transactions
+        ],
     }

@@ -47,6 +47,7 @@ SCHEMAS = {
     "stream_events": (
         _LINE_NO | {"file_name": pa.string(), "arrived_at": pa.timestamp("us")} | _TRANSACTION
     ),
+    "reviewed_transactions": _LINE_NO | _strings(["verdict"]) | _TRANSACTION,
     "account_updates": _LINE_NO | {"extract_date": pa.date32()} | _strings(model.ACCOUNT_FIELDS),
     "customer_lines": _LINES,
     "account_lines": _LINES,

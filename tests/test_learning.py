@@ -18,6 +18,7 @@ from tallyloom.queries.models import (
     TRAINING_CUTOFF,
     predict_account_inactivity,
     predict_merchant_category,
+    triage_fraud_cases,
 )
 from tests.support import account, by_key, customer, transaction, write_archive
 
@@ -198,3 +199,14 @@ def test_planted_takeovers_rank_near_the_top(transactions):
     odd = np.array(scored.where(planted).select("anomaly_score").collect())
     usual = np.array(scored.where(~planted).select("anomaly_score").collect())
     assert len(odd) > 20 and (odd > usual.T).mean() >= 0.95
+
+
+def test_held_out_fraud_outranks_genuine_debits(spark, supplied):
+    cases = triage_fraud_cases(spark, supplied).where("held_out").collect()
+
+    def ranking_quality(score: str) -> float:
+        fraud, genuine = ([c[score] for c in cases if c.is_fraud is kind] for kind in (True, False))
+        return np.greater.outer(fraud, genuine).mean()
+
+    assert any(case.is_fraud is None and 0 < case.fraud_score < 1 for case in cases)
+    assert ranking_quality("fraud_score") > ranking_quality("anomaly_score") > 0.7
