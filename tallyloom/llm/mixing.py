@@ -49,6 +49,7 @@ def repetitions(
     volume: float = 1.0,
     max_epochs: float = 2.0,
     seed: int = 0,
+    carried: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Each ``document`` as a struct, its ``size``, ``source_size``, ``target`` and ``copies``.
 
@@ -56,9 +57,10 @@ def repetitions(
     ``max_epochs`` times. ``weights`` names each source's weight, or lists weights to deal out in
     turn to the sources in code point order. Every document is taken once for each whole epoch of
     its source, and a draw that depends only on ``seed`` and the data fills the last, partial one.
+    Only the ``carried`` columns go into the struct, and so through the one shuffle of documents.
     """
     sized = documents.select(
-        F.struct("*").alias("document"),
+        F.struct(*carried).alias("document"),
         "source",
         F.size(words("text")).cast("bigint").alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),

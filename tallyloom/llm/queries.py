@@ -53,7 +53,7 @@ def quality_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the production mix takes from each document, and its source's target."""
-    drawn = mixing.repetitions(read_table(spark, folder, "documents"), **MIX)
+    drawn = mixing.repetitions(read_table(spark, folder, "documents"), **MIX, carried=["doc_id"])
     return drawn.selectExpr(
         "document.doc_id", "size", "source_size", "target", "size * copies AS taken", "copies"
     )
