@@ -22,7 +22,8 @@ class StreamSettings:
     """The live feed. Without ``idle_seconds`` the job drains the backlog and ends.
 
     ``max_files_per_batch`` cuts waiting files into batches in order of name. ``state_buckets`` is
-    how finely the stored state is divided by key; it holds from the first batch on.
+    how finely the stored state is divided by key. It follows the number of accounts unless it is
+    given, and holds from the first batch on.
     """
 
     feed: Delivery
@@ -35,7 +36,7 @@ class StreamSettings:
     velocity_count: int = 10
     velocity_amount: Decimal | float = Decimal("25000.00")
     session_gap_seconds: int = 300
-    state_buckets: int = 16
+    state_buckets: int | None = None
     parallel_writes: bool = True
     table_format: str = "parquet"
     signs: Mapping[str, int] = field(default_factory=BALANCE_SIGNS.copy)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 from functools import cached_property, partial
 from itertools import pairwise
 
@@ -26,6 +27,7 @@ from tallyloom.streaming.feed import EVENT_COLUMNS, Feed
 from tallyloom.streaming.view import MicroBatch, ServedView, View
 
 _ACCOUNT_COLUMNS = ("account_id", "customer_ref", "account_type", "credit_limit", "current_balance")
+_ACCOUNTS_PER_BUCKET = 100_000
 
 _RECEIVED_EVENTS = Table("received_events", EVENT_COLUMNS)
 _ACCEPTED_IDS = Table("accepted_ids", {"transaction_id": "string"})
@@ -50,8 +52,9 @@ class StreamJob:
         views: Sequence[type[View]],
     ):
         self.spark = prepare(spark)
-        self.settings = settings
-        output, n_buckets = settings.output_path, settings.state_buckets
+        n_buckets = settings.state_buckets or 1 + accounts.count() // _ACCOUNTS_PER_BUCKET
+        self.settings = settings = replace(settings, state_buckets=n_buckets)
+        output = settings.output_path
         self.accepted = AppendTable(spark, output, ACCEPTED_EVENTS)
         self.ids = KeyedTable(spark, output, _ACCEPTED_IDS, ["transaction_id"], n_buckets)
         self._received = AppendTable(spark, output, _RECEIVED_EVENTS)
