@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm import parcels
 from tallyloom.llm.arrays import changes, offsets, run_bounds
-from tallyloom.llm.tables import broadcast_if_small, one_per_id, store
+from tallyloom.llm.tables import broadcast_if_small, limit_arrow_batches, one_per_id, store
 from tallyloom.llm.texts import in_slices, ngram_hashes
 from tallyloom.operators.graph import component_roots
 
@@ -76,6 +76,7 @@ def similarity_classes(
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold must lie in (0, 1]")
+    limit_arrow_batches(documents.sparkSession)
     shards, n_shards = parcels.shard(one_per_id(documents.select("doc_id", "text")), shard_bytes)
     join = _Join(width, Fraction(threshold).limit_denominator(1_000_000), n_shards)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.expressions import or_empty
@@ -14,6 +14,17 @@ from tallyloom.session import broadcast_limit
 from tallyloom.sources.scratch import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand Python 8 MB at a time, unless the caller has set a size.
+
+    A batch is held several times over, in the JVM and in a worker that keeps its memory afterwards.
+    Tasks work on less than this at once, so larger batches would gain nothing.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql.types import ArrayType, IntegerType, MapType, StructType
 
 from tallyloom.llm.arrays import changes, run_bounds
 from tallyloom.llm.parcels import lists
+from tallyloom.llm.tables import limit_arrow_batches
 from tallyloom.llm.texts import LOW_BYTES, Texts, slices
 
 _MAX_SHARD_DOCUMENTS = 2048
@@ -71,6 +72,7 @@ def build_index(documents: DataFrame, shard_bytes: int = 1 << 20) -> DataFrame:
                     columns = [lists(members, [0, len(members)]), postings]
                     yield pa.record_batch(columns, shard.names)
 
+    limit_arrow_batches(documents.sparkSession)
     return documents.mapInArrow(index, shard)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.arrays import sigmoid
 from tallyloom.llm.fitting import cross_entropy, minimise
 from tallyloom.llm.heuristics import BAD, FAULTS, GOOD, Faults, Reading, votes
-from tallyloom.llm.tables import bounded_sample
+from tallyloom.llm.tables import bounded_sample, limit_arrow_batches
 from tallyloom.llm.texts import Texts, in_slices, slices
 
 # This bounds the vote patterns that are collected for a fault, at 3 to this power.
@@ -94,6 +94,7 @@ def train(
     The sample has at most ``sample_rows`` different texts and ``sample_bytes``. Features are hashed
     into ``2 ** bits`` weights.
     """
+    limit_arrow_batches(documents.sparkSession)
     texts = documents.select("text")
     labels = {fault: fit_label_model(*seen) for fault, seen in count_votes(texts, faults).items()}
     sample = bounded_sample(texts.where(F.col("text").rlike(r"\S")), sample_rows, sample_bytes)
