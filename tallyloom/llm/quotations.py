@@ -5,13 +5,13 @@ normalised and hashed, so they match however they were wrapped, cased or punctua
 to the first message of the conversation that wrote them. A message answers the original of its
 shallowest quote. Replies follow the message that they answer, depth first, and all others keep the
 order of their turns. Everything here is a DataFrame operation, and no step gathers a conversation
-in one task.
+in one task. Texts are parsed once, and shuffled once, after they have lost their quotes.
 
 Odd input: a null text stays null, and a message that only quotes becomes empty. A null ``conv_id``
 is a conversation of its own, and a null turn comes last. Rows that are repeated whole count once,
-and other ties in turn go by role and text. A quote whose original is missing or later is removed
-without a link. Long texts are parsed whole. An empty table gives an empty result, and other columns
-are ignored.
+and other ties in turn go by role and then by a hash of the text. A quote whose original is missing
+or later is removed without a link. Long texts are parsed whole. An empty table gives an empty
+result, and other columns are ignored.
 """
 
 from __future__ import annotations
@@ -19,16 +19,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.expressions import let, or_empty, plain_words
+from tallyloom.llm.expressions import let, or_empty
 from tallyloom.llm.tables import store
 from tallyloom.operators.keys import sequence_key
 from tallyloom.operators.ordered import look_back, sum_before
-from tallyloom.operators.relational import lookup
+from tallyloom.operators.relational import lookup, union_all
 
 _QUOTE_MARKS = r"^[ \t>]*"
 _ATTRIBUTION = r"(?i)\b(wrote|writes|said|schrieb|a écrit|escribió)[^:]*:\s*$"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|\n"
 
+# What stands between words, unless it is a single space already.
+_IRREGULAR_GAP = r"[^\p{L}\p{N}](?:[^\p{L}\p{N}]+|(?<! ))"
+
 
 def thread_conversations(messages: DataFrame) -> DataFrame:
     """Each message of ``conv_id``, ``turn``, ``role`` and ``text``, without its quotes.
@@ -37,22 +40,23 @@ def thread_conversations(messages: DataFrame) -> DataFrame:
     ``depth`` the length of its chain of answers, and ``quoted`` the original ``turn`` of each quote
     ``level`` that could be traced.
     """
-    distinct = messages.select("conv_id", "turn", "role", "text").distinct()
-    ordered = distinct.withColumn("unplaced", F.isnull("turn"))
-    numbered = sequence_key(ordered, "message", ["conv_id", "unplaced", "turn", "role", "text"])
-
-    links = store(link_quotes(numbered), "quote-links")
-    replies = numbered.select("conv_id", "message").join(links, "message", "left")
-    places = reply_order(store(replies.select("conv_id", "message", "parent"), "replies"))
+    parsed = store(_parse(messages), "parsed-messages")
+    hashed = parsed.select("identity", "passages").distinct()
+    numbered = sequence_key(hashed, "message", ["identity"])
+    numbered = numbered.select("*", "identity.conv_id", "identity.turn")
+
+    replies = numbered.select("identity", "conv_id", "message")
+    replies = store(replies.join(link_quotes(numbered), "message", "left"), "replies")
+    places = reply_order(replies.select("conv_id", "message", "parent"))
     return (
-        numbered.join(links, "message", "left")
-        .join(places, "message")
+        replies.join(places, "message")
+        .join(parsed.select("identity", "text").distinct(), "identity")
         .select(
             "conv_id",
             "position",
-            "turn",
-            "role",
-            F.when(F.isnotnull("text"), let(_lines("text"), _own_text)).alias("text"),
+            "identity.turn",
+            "identity.role",
+            "text",
             F.get("quoted", 0)["turn"].alias("reply_to"),
             "depth",
             F.coalesce("quoted", F.array()).alias("quoted"),
@@ -66,11 +70,9 @@ def link_quotes(numbered: DataFrame) -> DataFrame:
     Where a level's passages lead to several messages, the one with the most quoted characters wins,
     and then the latest. So a common phrase does not outweigh the rest of a quote.
     """
-    found = F.inline(let(_lines("text"), _passages))
-    passages = numbered.select("conv_id", "message", "turn", found).select(
+    passages = numbered.select("conv_id", "message", "turn", F.inline("passages")).select(
         "message", "turn", "level", "size", F.struct("conv_id", "digest").alias("passage")
     )
-    passages = store(passages, "passages")
     first_writer = F.min(F.struct("message", "turn")).alias("original")
     originals = passages.where("level = 0").groupBy("passage").agg(first_writer)
     return (
@@ -93,37 +95,61 @@ def reply_order(replies: DataFrame) -> DataFrame:
 
     A message comes after its parent and the threads of its earlier siblings. Thread sizes are sums
     over descendants, and positions are sums over ancestors. Both are taken along jumps of 1, 2, 4,
-    ... generations, so the passes grow with the logarithm of the longest chain.
+    ... generations, so the passes grow with the logarithm of the longest chain. A pass rewrites
+    only the messages that lie deep enough for its jump.
     """
-    jumps = []
-    jump = replies.where("parent IS NOT NULL").selectExpr("message", "parent AS ancestor")
-    while not jump.isEmpty():
-        jumps.append(jump)
-        twice = jump.join(jump.toDF("ancestor", "further"), "ancestor")
-        jump = store(twice.selectExpr("message", "further AS ancestor"), "ancestors")
-
-    sizes = replies.selectExpr("message", "1L AS size")
-    for jump in jumps:
-        sizes = _pass_on(sizes, jump.selectExpr("message", "ancestor AS receiver"))
-    siblings = store(replies.join(sizes, "message"), "threads")
+    siblings = store(replies.join(_thread_sizes(replies), "message"), "threads")
     earlier = {"before": sum_before(F.col("size"))}
-    places = look_back(siblings, ["conv_id", "parent"], ["message"], earlier).selectExpr(
+    offsets = look_back(siblings, ["conv_id", "parent"], ["message"], earlier).selectExpr(
         "message",
+        "parent AS ancestor",
         "before + int(isnotnull(parent)) AS position",
         "bigint(isnotnull(parent)) AS depth",
     )
-    places = store(places, "places")
-    for jump in jumps:
-        places = _pass_on(places, jump.selectExpr("ancestor AS message", "message AS receiver"))
-    return places
+    placed = []
+    while True:
+        offsets = store(offsets, "places")
+        placed.append(offsets.where("ancestor IS NULL"))
+        waiting = offsets.where("ancestor IS NOT NULL")
+        if waiting.isEmpty():
+            return union_all(placed).drop("ancestor")
+        above = union_all([*placed, waiting]).toDF("ancestor", "further", "start", "top")
+        offsets = waiting.join(above, "ancestor").selectExpr(
+            "message", "further AS ancestor", "start + position AS position", "top + depth AS depth"
+        )
 
 
-def _pass_on(amounts: DataFrame, routes: DataFrame) -> DataFrame:
-    """Add the amounts of each ``message`` to those of its ``receiver``."""
-    names = amounts.columns[1:]
-    received = amounts.join(routes, "message").select("receiver", *names)
-    totals = (F.sum(name).alias(name) for name in names)
-    return store(amounts.union(received).groupBy("message").agg(*totals), "thread-sums")
+def _thread_sizes(replies: DataFrame) -> DataFrame:
+    """The ``size`` of each ``message``'s thread: itself and all its descendants.
+
+    Along a jump, a message hands up the count of its thread's generations that the jump spans.
+    """
+    shares = [replies.selectExpr("message", "1L AS size")]
+    jump = replies.selectExpr("message", "parent AS ancestor", "1L AS size").dropna()
+    while not jump.isEmpty():
+        shares.append(jump.selectExpr("ancestor AS message", "size"))
+        gains = shares[-1].groupBy("message").agg(F.sum("size").alias("gain"))
+        twice = (
+            jump.join(jump.selectExpr("message AS ancestor", "ancestor AS further"), "ancestor")
+            .join(gains, "message", "left")
+            .selectExpr("message", "further AS ancestor", "size + nvl(gain, 0) AS size")
+        )
+        jump = store(twice, "ancestors")
+    return union_all(shares).groupBy("message").agg(F.sum("size").alias("size"))
+
+
+def _parse(messages: DataFrame) -> DataFrame:
+    """Each message's own ``text``, its hashed ``passages``, and an ``identity`` that sorts it."""
+    unplaced, digest = F.isnull("turn").alias("unplaced"), F.xxhash64("text").alias("digest")
+
+    def parts(lines: Column) -> Column:
+        own = F.when(F.isnotnull("text"), _own_text(lines))
+        return F.array(F.struct(own.alias("text"), _passages(lines).alias("passages")))
+
+    return messages.select(
+        F.struct("conv_id", unplaced, "turn", "role", digest).alias("identity"),
+        F.inline_outer(let(_lines("text"), parts)),
+    )
 
 
 def _lines(text: str) -> Column:
@@ -162,9 +188,10 @@ def _passages(lines: Column) -> Column:
             fields = {"level": level, "digest": F.xxhash64(passage), "size": F.length(passage)}
             return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-        normalised = F.transform(
-            let(F.transform(lines, piece), units), lambda unit: F.array_join(plain_words(unit), " ")
-        )
+        def plain(unit: Column) -> Column:
+            return F.trim(F.regexp_replace(F.lower(unit), _IRREGULAR_GAP, " "))
+
+        normalised = F.transform(F.array_distinct(let(F.transform(lines, piece), units)), plain)
         return F.transform(F.array_except(normalised, F.array(F.lit(""))), described)
 
     return F.flatten(F.transform(F.array_distinct(lines["level"]), at))

@@ -59,6 +59,17 @@ def test_odd_messages_all_get_a_place(spark):
     ]
 
 
+def test_messages_that_differ_only_in_their_quotes_stay_apart(spark):
+    rows = [
+        (1, 0, "ann", "Tea,\tor (perhaps)  CAFÉ-au-lait?"),
+        (1, 1, "bo", "Cake?"),
+        (1, 2, "cy", ">  tea or perhaps café au lait...\nYes."),
+        (1, 2, "cy", "> cake\nYes."),
+    ]
+    threaded = threads(spark, rows).sort("position").select("turn", "reply_to")
+    assert threaded.collect() == [(0, None), (2, 0), (1, None), (2, 1)]
+
+
 def test_reply_order_is_a_depth_first_walk(spark):
     draw = random.Random(2)
     parents = {0: None} | {n: draw.choice([n - 1] * 4 + [draw.randrange(n)]) for n in range(1, 60)}
