@@ -16,8 +16,10 @@ whose bound reaches the threshold.
 5. Connected components join the forests.
 
 Shingles are compared by 64-bit hash. Copies and filled-in templates cost nothing beyond their own
-row. A family of ``n`` other near copies fills ``(n / group_size)² / 2`` small meetings, since every
-link is counted.
+row. Counting every link in a family of ``n`` other near copies takes ``(n / group_size)² / 2``
+meetings. Where only the components are wanted, each group of a large family first meets just one of
+them. What that connects forms a *circle*, whose groups need not meet each other any more, so the
+cost of such a flood grows with its size alone. The components are the same.
 
 Odd input: a null text or one without words has no shingles and no links. A text with fewer words
 than a shingle is one shingle. A similarity equal to the threshold links. Rows without an id are not
@@ -43,6 +45,7 @@ from tallyloom.llm.arrays import changes, offsets, run_bounds
 from tallyloom.llm.tables import broadcast_if_small, limit_arrow_batches, one_per_id, store
 from tallyloom.llm.texts import in_slices, ngram_hashes
 from tallyloom.operators.graph import component_roots
+from tallyloom.operators.relational import lookup
 
 _COUNTS = "bucket long, shingle array<int>, count array<int>, sender long"
 _LEVELS = "bucket long, sender long, level array<tinyint>"
@@ -50,8 +53,8 @@ _PROFILES = (
     "doc_id long, n_shingles long, digest binary, family long, n_probes int, shared array<long>"
 )
 _GROUPS = (
-    "group_id long, ids array<long>, sizes array<long>, copies array<long>, "
-    "shingles array<long>, holders binary, probes array<long>"
+    "group_id long, family long, circle long, ids array<long>, sizes array<long>, "
+    "copies array<long>, shingles array<long>, holders binary, probes array<long>"
 )
 _LINKS = "doc_id long, least_id long, n_links long"
 
@@ -67,12 +70,14 @@ def similarity_classes(
     threshold: float = 0.8,
     group_size: int = 256,
     shard_bytes: int = 8 << 20,
+    count_links: bool = True,
 ) -> DataFrame:
     """Each ``doc_id`` with its ``n_shingles``, its ``component_id`` and its ``n_links``.
 
     A shingle is ``width`` words, with A to Z in lower case. Documents link if the Jaccard
     similarity of their shingle sets reaches ``threshold``, and a component is named after its least
-    id. ``group_size`` and ``shard_bytes`` only divide the work.
+    id. ``group_size`` and ``shard_bytes`` only divide the work. Without ``count_links`` there is no
+    ``n_links``, and documents that are known to be connected are not compared.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold must lie in (0, 1]")
@@ -91,63 +96,113 @@ def similarity_classes(
         .groupBy("digest", "family", "n_shingles")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    sets = store(sets, "sets")
+    sets = store(sets, "sets").withColumn("connected", F.lit(False))
+    if not count_links:
+        sets, known = _form_circles(sets, profiles, group_size, join)
     groups = store(_token_group_matrix(sets, profiles, group_size), "groups")
-    links = store(_meetings(groups).mapInArrow(join.open_groups, _LINKS), "links")
+    links = _open(_meetings(groups), groups, join)
 
-    roots = component_roots(links.select("doc_id", "least_id")).toDF("doc_id", "root")
+    edges = links.select("doc_id", "least_id")
+    roots = component_roots(edges if count_links else edges.union(known)).toDF("doc_id", "root")
     classes = (
         sets.join(roots, "doc_id", "left")
         .join(links.groupBy("doc_id").agg(F.sum("n_links").alias("others")), "doc_id", "left")
         .selectExpr("digest", "nvl(root, doc_id) AS root", "copies - 1 + nvl(others, 0) AS n_links")
     )
     classes = broadcast_if_small(store(classes, "classes"), 96)
-    return profiles.join(classes, "digest", "left").select(
+    placed = profiles.join(classes, "digest", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("root", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return placed if count_links else placed.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document with the least id of each component, and those without an id, unchanged."""
-    classes = similarity_classes(documents, width, threshold)
+    classes = similarity_classes(documents, width, threshold, count_links=False)
     later = store(classes.where("doc_id != component_id").select("doc_id"), "duplicates")
     named = one_per_id(documents)
     firsts = named.join(broadcast_if_small(later), named["doc_id"] == later["doc_id"], "left_anti")
     return firsts.union(documents.where("doc_id IS NULL"))
 
 
-def _token_group_matrix(sets: DataFrame, profiles: DataFrame, group_size: int) -> DataFrame:
-    """A row for each group: its members, their union, and which member holds which shingle."""
+def _large_families(sets: DataFrame, group_size: int) -> DataFrame:
+    """Each ``family`` that fills several groups, and its ``n_groups``, ready for a join."""
     load = F.sum(F.greatest(F.col("n_shingles") / _SHINGLES_PER_MEMBER, F.lit(1.0)))
     families = sets.groupBy("family").agg(F.ceil(load / group_size).alias("n_groups"))
-    large = broadcast_if_small(store(families.where("n_groups > 1"), "families"))
+    return broadcast_if_small(store(families.where("n_groups > 1"), "families"))
+
+
+def _token_group_matrix(sets: DataFrame, profiles: DataFrame, group_size: int) -> DataFrame:
+    """A row for each group: its members, their union, and which member holds which shingle.
+
+    The groups of a ``connected`` family share a ``circle``. Any other group has one to itself.
+    """
     part = F.pmod(F.xxhash64("doc_id"), F.coalesce("n_groups", F.lit(1)))
+    group_id = F.xxhash64("family", part)
+    circle = F.when(F.col("connected"), F.col("family")).otherwise(group_id)
     member = F.struct("doc_id", "n_shingles", "copies", "n_probes", "shared")
     return (
-        sets.join(large, "family", "left")
-        .select("doc_id", "copies", F.xxhash64("family", part).alias("group_id"))
-        .join(profiles.where("n_probes > 0"), "doc_id")
-        .groupBy("group_id")
+        sets.join(_large_families(sets, group_size), "family", "left")
+        .select("doc_id", "copies", group_id.alias("group_id"), "family", circle.alias("circle"))
+        .join(profiles.where("n_probes > 0").drop("family"), "doc_id")
+        .groupBy("group_id", "family", "circle")
         .agg(F.collect_list(member).alias("members"))
         .mapInArrow(_unite, _GROUPS)
     )
 
 
+def _form_circles(
+    sets: DataFrame, profiles: DataFrame, group_size: int, join: _Join
+) -> tuple[DataFrame, DataFrame]:
+    """Let the groups of each large family meet its first. Returns the sets, and the edges found.
+
+    A component of these edges that fills several groups becomes a ``connected`` family of its own.
+    """
+    crowded = sets.join(_large_families(sets, group_size), "family", "left_semi")
+    groups = store(_token_group_matrix(crowded, profiles, group_size), "crowded-groups")
+    firsts = groups.groupBy("family").agg(F.min("group_id").alias("host_id"))
+    pairs = lookup(groups, firsts, "family").selectExpr("group_id AS guest_id", "host_id")
+    edges = component_roots(_open(pairs, groups, join).select("doc_id", "least_id"))
+
+    reached = sets.join(edges.toDF("doc_id", "root"), "doc_id").withColumn("family", F.col("root"))
+    circles = reached.join(_large_families(reached, group_size), "family", "left_semi")
+    regrouped = sets.join(circles.select("doc_id", "root"), "doc_id", "left").withColumns(
+        {"family": F.expr("nvl2(root, xxhash64(root), family)"), "connected": F.isnotnull("root")}
+    )
+    return store(regrouped.drop("root"), "circles"), edges
+
+
 def _meetings(groups: DataFrame) -> DataFrame:
-    """Each pair of groups with a probe in common, and each group of several with itself."""
-    probes = groups.select("group_id", F.explode("probes").alias("probe"))
-    pairs = probes.toDF("guest_id", "probe").join(probes.toDF("host_id", "probe"), "probe")
-    pairs = pairs.where("guest_id < host_id").select("guest_id", "host_id").distinct()
-    pairs = pairs.union(groups.where("size(ids) > 1").select("group_id", "group_id"))
+    """Groups of different circles with a probe in common, and unconnected ones with themselves.
+
+    A group is paired with other circles first, so the pairs within a circle are never formed.
+    """
+    probes = groups.select("group_id", "circle", F.explode("probes").alias("probe"))
+    guests = probes.toDF("guest_id", "own_circle", "probe")
+    hosts = probes.toDF("host_id", "circle", "probe")
+    alone, connected = hosts.where("circle = host_id"), hosts.where("circle != host_id")
+
+    def facing(others: DataFrame) -> DataFrame:
+        return guests.join(others, "probe").where("own_circle < circle")
+
+    circles = facing(connected.select("probe", "circle").distinct())
+    pairs = facing(alone).unionByName(circles.join(connected, ["probe", "circle"]))
+    unconnected = groups.where("size(ids) > 1 AND circle = group_id").select("group_id", "group_id")
+    return pairs.select("guest_id", "host_id").distinct().union(unconnected)
+
+
+def _open(meetings: DataFrame, groups: DataFrame, join: _Join) -> DataFrame:
+    """The stored links between the members of each ``guest_id`` and ``host_id``."""
     rows = groups.select("group_id", F.struct("ids", "sizes", "copies", "shingles", "holders"))
-    return (
-        pairs.join(rows.toDF("guest_id", "guest"), "guest_id")
+    sides = (
+        meetings.join(rows.toDF("guest_id", "guest"), "guest_id")
         .join(rows.toDF("host_id", "host"), "host_id")
         .select("guest", "host")
     )
+    return store(sides.mapInArrow(join.open_groups, _LINKS), "links")
 
 
 @dataclass(frozen=True)
@@ -313,6 +368,8 @@ def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             {
                 "group_id": batch["group_id"],
+                "family": batch["family"],
+                "circle": batch["circle"],
                 "ids": parcels.lists(flat.field("doc_id"), bounds),
                 "sizes": parcels.lists(flat.field("n_shingles"), bounds),
                 "copies": parcels.lists(flat.field("copies"), bounds),

@@ -28,8 +28,11 @@ def brute_force(texts: list[str | None], width: int, threshold: str) -> dict[int
     return {i: (len(sets[i]), roots[i], len(links[i])) for i in range(len(texts))}
 
 
-@pytest.mark.parametrize("width, threshold", [(3, "0.9"), (5, "0.8"), (1, "0.5")])
-def test_families_of_edited_copies_match_brute_force(spark, width, threshold):
+@pytest.mark.parametrize(
+    "width, threshold, counted",
+    [(3, "0.9", True), (5, "0.8", True), (1, "0.5", True), (5, "0.8", False)],
+)
+def test_families_of_edited_copies_match_brute_force(spark, width, threshold, counted):
     draw = random.Random(width)
     texts = [prose(n, draw.choice([8, 40, 150])) + " " + prose(99, 30) * (n % 2) for n in range(14)]
     for _ in range(170):
@@ -40,10 +43,12 @@ def test_families_of_edited_copies_match_brute_force(spark, width, threshold):
     texts += [None, None, "", " ", "one", "ONE\t", "one two", "Éa", "éa", "one one one one one one"]
     draw.shuffle(texts)
     with session_conf(spark, NO_BROADCASTS):
-        found = jaccard.similarity_classes(
-            corpus(spark, texts), width, float(threshold), group_size=4, shard_bytes=20_000
-        )
-        assert by_key(found, *found.columns) == brute_force(texts, width, threshold)
+        options = {"group_size": 4, "shard_bytes": 20_000, "count_links": counted}
+        found = jaccard.similarity_classes(corpus(spark, texts), width, float(threshold), **options)
+        assert by_key(found, *found.columns) == {
+            doc: row if counted else row[:2]
+            for doc, row in brute_force(texts, width, threshold).items()
+        }
 
 
 def test_a_flood_of_filled_in_templates_is_compared_as_one_document(spark, monkeypatch):
@@ -65,6 +70,29 @@ def test_a_flood_of_filled_in_templates_is_compared_as_one_document(spark, monke
     assert sets_compared == [5]
 
 
+def test_connected_near_copies_do_not_all_meet_when_links_are_not_counted(spark, monkeypatch):
+    draw = random.Random(4)
+
+    def edited(n_edits: int) -> str:
+        places = draw.sample(range(0, 120, 4), n_edits)
+        return " ".join(f"edit{at}" if at in places else f"word{at}" for at in range(120))
+
+    texts = [edited(2) for _ in range(300)] + [edited(n) for n in range(5, 15)]
+    sizes, plan = {}, jaccard._meetings
+
+    def counting(groups):
+        sizes.update(groups=groups.count(), meetings=plan(groups).count())
+        return plan(groups)
+
+    monkeypatch.setattr(jaccard, "_meetings", counting)
+    with session_conf(spark, NO_BROADCASTS):
+        found = jaccard.similarity_classes(corpus(spark, texts), 2, 0.8, 4, count_links=False)
+        expected = {doc: row[:2] for doc, row in brute_force(texts, 2, "0.8").items()}
+        assert by_key(found, *found.columns) == expected
+    assert len({root for _, root in expected.values()}) > 1
+    assert sizes["groups"] > 40 and sizes["meetings"] < 10 * sizes["groups"]
+
+
 def test_a_similarity_equal_to_the_threshold_links(spark):
     texts = ["a b c d e f g h i", "a b c d e f g h i j", "k l m n o p q r", "k l m n o p q r s"]
     found = jaccard.similarity_classes(corpus(spark, texts), width=1, threshold=0.9)
