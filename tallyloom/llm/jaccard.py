@@ -254,7 +254,7 @@ class _Join:
         sets = self._sets(rows)
         sizes = [len(shingles) for shingles in sets]
         (levels,) = parcels.unpack(answers.sort_by("sender"), "level")
-        levels = levels[np.unique(np.concatenate(sets), return_inverse=True)[1]]
+        levels = _spread(levels, *_sorted_runs(np.concatenate(sets)))
         levels_of_sets = np.split(levels, np.cumsum(sizes)[:-1])
         families, n_probes, shared = zip(*map(self._probe, sets, levels_of_sets))
         shared_bounds = offsets(np.array([len(shingles) for shingles in shared]))
@@ -343,13 +343,30 @@ class _Join:
 def _answer_counts(sent: pa.Table) -> pa.Table:
     """Answer each parcel with how common its shingles are in the corpus, in the same order."""
     shingles, counts = parcels.unpack(sent, "shingle", "count")
-    which = pa.array(shingles).dictionary_encode().indices.to_numpy()
-    levels = np.ceil(np.log2(np.bincount(which, counts)) * _LEVELS_PER_DOUBLING)
+    order, runs = _sorted_runs(shingles)
+    totals = np.add.reduceat(counts[order], runs[:-1], dtype=np.int64)
+    levels = np.ceil(np.log2(totals) * _LEVELS_PER_DOUBLING).clip(max=127).astype(np.int8)
     bounds = offsets(sent["count"].combine_chunks().value_lengths().to_numpy())
-    answers = parcels.lists(np.minimum(levels, 127).astype(np.int8)[which], bounds)
+    answers = parcels.lists(_spread(levels, order, runs), bounds)
     return pa.table({"bucket": sent["sender"], "sender": sent["bucket"], "level": answers})
 
 
+def _sorted_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the values, and the bounds of equal ones in it.
+
+    This takes a fraction of the memory of a hash table, since most shingles are unique.
+    """
+    order = np.argsort(values)
+    return order, run_bounds(changes(values[order]))
+
+
+def _spread(of_runs: np.ndarray, order: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Give each value of :func:`_sorted_runs`, in its original place, what its run has."""
+    of_values = np.empty(len(order), of_runs.dtype)
+    of_values[order] = np.repeat(of_runs, np.diff(runs))
+    return of_values
+
+
 def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def united(members: pa.StructArray) -> tuple[np.ndarray, bytes, np.ndarray]:
         shared = members.field("shared")
