@@ -1,10 +1,11 @@
 """Benchmark decontamination: finding documents that contain an evaluation item.
 
-Every document is cut into windows of about the items' sizes. A window whose SimHash lies near that
-of a window of an item makes a candidate, and the passage that lines up with the whole item is then
-compared with it exactly. A verbatim copy is always found, whatever its case, punctuation and
-layout. An edited one is found if a window stays within the radius. Everything here is a DataFrame
-operation, and while the items' index is small enough to broadcast, no window is shuffled.
+Windows of about the items' sizes start at every word of a document. One whose SimHash lies near
+that of a window of an item makes a candidate, and the passage that lines up with the whole item is
+then compared with it exactly. A verbatim copy is always found, whatever its case, punctuation and
+layout. An edited one is found if any of its windows stays within the radius, wherever it stands.
+Everything here is a DataFrame operation, and while the items' index is small enough to broadcast,
+no window is shuffled.
 
 Odd input: null and empty documents are clean. Items that are null or have under three words match
 nothing. Each row is judged by its own text and gives one output row, also if it is repeated or has
@@ -25,6 +26,7 @@ from tallyloom.llm.tables import broadcast_if_small, store
 from tallyloom.operators.relational import lookup
 
 _SHINGLE_WORDS = 3
+_DIGITS = 9
 
 
 @dataclass(frozen=True)
@@ -81,10 +83,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -
         {"item": F.xxhash64("item_id", "words"), "length": simhash.window_length(F.size("words"))}
     )
     items = store(items, "items").where("length IS NOT NULL")
+    weighted = store(_weighted_shingles(items), "item-shingles")
     texts = documents.select(_key(documents), "text")
 
     places = F.collect_set(F.struct("item", "first_word", "n_words")).alias("places")
-    suspects = store(near_windows(texts, items, matching).groupBy("key").agg(places), "suspects")
+    near = _promising(near_windows(texts, items, matching), items, weighted, matching)
+    suspects = store(near.groupBy("key").agg(places), "suspects")
 
     def passages(all_words: Column) -> Column:
         def passage(place: Column) -> Column:
@@ -93,7 +97,6 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -
 
         return F.transform("places", passage)
 
-    weighted = store(_weighted_shingles(items), "item-shingles")
     compared = (
         texts.join(broadcast_if_small(suspects, "96 + 48 * size(places)"), "key")
         .select("key", F.inline(let(plain_words("text"), passages)))
@@ -131,10 +134,34 @@ def near_windows(texts: DataFrame, items: DataFrame, matching: Matching) -> Data
         .withColumn("probe", F.explode(probes))
         .join(broadcast_if_small(index), "probe")
         .where(f"bit_count(fingerprint ^ item_print) <= {matching.radius}")
-        .selectExpr("key", "item", "greatest(start - offset, 0) AS first_word", "n_words")
+        .withColumn("first_word", F.expr("greatest(start - offset, 0)"))
+        .select("key", "item", "first_word", "n_words", "length", "ahead")
     )
 
 
+def _promising(
+    near: DataFrame, items: DataFrame, weighted: DataFrame, matching: Matching
+) -> DataFrame:
+    """The near windows, except those that alone prove their passage not to be similar enough.
+
+    At best every shingle outside the window is shared, and each shared one has the top weight.
+    """
+    whole = "aggregate(tiers, 0D, (total, tier) -> total + tier.weight * size(tier.shingles))"
+    known = items.join(weighted, "item").select(
+        "item",
+        let(simhash.word_hashes(F.col("words")), _shingle_hashes).alias("own"),
+        F.expr(f"{whole} / top_weight").alias("whole"),
+    )
+    known = broadcast_if_small(store(known, "item-hashes"), "64 + 8 * size(own)")
+
+    def at_best(window: Column) -> Column:
+        shared = F.size(F.array_intersect(window, "own")) + F.col("n_words") - F.col("length")
+        return F.least(shared, "whole") / (F.col("whole") + F.size(F.array_except(window, "own")))
+
+    bound = let(let(F.slice("ahead", 1, F.col("length")), _shingle_hashes), at_best)
+    return near.join(known, "item").where(bound + 10**-_DIGITS >= matching.min_similarity)
+
+
 def _key(documents: DataFrame) -> Column:
     """Tells rows apart even where ids are null or repeated."""
     digest = F.xxhash64(documents["text"]).alias("digest")
@@ -148,6 +175,13 @@ def _shingles(passage: Column) -> Column:
     return F.array_distinct(F.transform(indexes(F.size(passage) - _SHINGLE_WORDS + 1), shingle))
 
 
+def _shingle_hashes(hashes: Column) -> Column:
+    def shingle(at: Column) -> Column:
+        return F.xxhash64(*(hashes[at + k] for k in range(_SHINGLE_WORDS)))
+
+    return F.transform(indexes(F.size(hashes) - _SHINGLE_WORDS + 1), shingle)
+
+
 def _weighted_shingles(items: DataFrame) -> DataFrame:
     """Each item's shingles in ``tiers`` of equal weight, and the ``top_weight`` of a unique one."""
     n_items = F.lit(items.count())
@@ -171,4 +205,4 @@ def _similarity() -> Column:
 
     shared, whole = weigh("array_intersect(tier.shingles, passage)"), weigh("tier.shingles")
     foreign = "top_weight * size(array_except(passage, flatten(tiers.shingles)))"
-    return F.expr(f"round({shared} / ({whole} + {foreign}), 9)")
+    return F.expr(f"round({shared} / ({whole} + {foreign}), {_DIGITS})")

@@ -2,28 +2,27 @@
 
 A bit of a fingerprint is set if most words of the window have it set in their hash (Charikar,
 2002). The 64 counts of a *tally* are kept in bit planes: one integer holds the ones of all counts,
-the next their twos, and so on, so that a few bitwise operations add them all. A text's words are
-tallied in blocks of 1, 2, 4, 8 and 16, each size from the one below, and a window is three to five
-neighbouring blocks. Windows of all sizes therefore cost a few additions per word, without a
-shuffle. Everything here is a DataFrame operation.
+the next their twos, and so on, so that a few bitwise operations add them all. A window starts at
+every word. Those with the same start share one running tally, which gives a fingerprint whenever it
+reaches one of their lengths. Everything here is a DataFrame operation, without a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
-from itertools import combinations, zip_longest
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.expressions import indexes, let
 
-# The window lengths in words, each with the size of its blocks, which is also its stride.
-_BLOCK_OF_LENGTH = {count * block: block for block in (1, 2, 4, 8, 16) for count in (3, 4, 5)}
-_MAX_BLOCKS = 5
+# The window lengths in words, each with the fewest such windows that a passage must hold.
+_WINDOWS_OF_LENGTH = {count * step: step for step in (1, 2, 4, 8, 16) for count in (3, 4, 5)}
 
-# A window's counts start so high that those above half its length reach this plane.
-_MAJORITY_PLANE = 6
+# The JVM stops compiling a method at 8 kB. A coalesce that merges nothing ends the generated code
+# after about this many words have been added.
+_WORDS_PER_METHOD = 20
 
 # Long texts are tallied in overlapping stretches of this many words, which bounds a row's size.
 _STRETCH = 4096
@@ -31,16 +30,22 @@ _ALL_PARTITIONS = 2**31 - 1
 
 
 def window_length(n_words: Column) -> Column:
-    """The longest window of which one lies wholly inside a passage, wherever the passage starts.
+    """The longest window that a passage holds enough of, so that an edit leaves several chances.
 
     That is at least two thirds of a passage of up to 120 words, and null below three words.
     """
     fitting = (
-        F.when(n_words >= length + block - 1, length) for length, block in _BLOCK_OF_LENGTH.items()
+        F.when(n_words >= length + n_windows - 1, length)
+        for length, n_windows in _WINDOWS_OF_LENGTH.items()
     )
     return F.greatest(*fitting)
 
 
+def word_hashes(window: Column) -> Column:
+    """The hash of each of an array's words."""
+    return F.transform(window, lambda word: F.xxhash64(word))
+
+
 def fingerprint(window: Column) -> Column:
     """The fingerprint of a single array of words."""
 
@@ -51,36 +56,45 @@ def fingerprint(window: Column) -> Column:
 
         return F.aggregate(F.sequence(F.lit(63), F.lit(0)), _zero(), with_bit)
 
-    return let(_hashes(window), majority)
+    return let(word_hashes(window), majority)
 
 
 def window_fingerprints(texts: DataFrame, lengths: Collection[int]) -> DataFrame:
-    """The ``key``, ``start``, ``length`` and ``fingerprint`` of each window in ``words``."""
-    stretch = F.slice("words", F.col("origin") + 1, _STRETCH + max(lengths) - 1)
-    blocks, at, count = F.col("blocks"), F.col("at"), F.col("count")
-    windows = (
+    """The ``key``, ``start``, ``length`` and ``fingerprint`` of every window in ``words``.
+
+    ``ahead`` holds the hashes of the words from ``start`` on, as far as the longest window goes.
+    """
+    lengths = sorted(lengths)
+    stretch = F.slice("words", F.col("origin") + 1, _STRETCH + lengths[-1] - 1)
+    n_starts = F.least(F.size("hashes") - lengths[0] + 1, F.lit(_STRETCH))
+    starts = (
         texts.select("*", F.explode(indexes(F.size("words"), _STRETCH)).alias("origin"))
-        .select("key", "origin", F.inline(_levels(_hashes(stretch), 1, lengths)))
-        .select("*", F.explode_outer("counts").alias("count"))
-        .select("*", F.explode(indexes(F.size(blocks) - count + 1)).alias("at"))
-        .select(
+        .select("key", "origin", word_hashes(stretch).alias("hashes"))
+        .select("*", F.explode(indexes(n_starts)).alias("at"))
+        .selectExpr(
             "key",
-            (F.col("origin") + at * F.col("block")).alias("start"),
-            F.nvl(count * F.col("block"), F.lit(0)).alias("length"),
-            *(F.when(count > k, F.get(blocks, at + k)).alias(f"b{k}") for k in range(_MAX_BLOCKS)),
+            "origin + at AS start",
+            "size(hashes) - at AS n_left",
+            f"slice(hashes, at + 1, {lengths[-1]}) AS ahead",
         )
     )
-    head_start = (1 << _MAJORITY_PLANE) - 1 - F.shiftright("length", 1).cast("bigint")
-    names = [f"plane{plane}" for plane in range(_MAJORITY_PLANE + 1)]
-    total = [F.shiftright(F.shiftleft(head_start, 63 - plane), 63) for plane in range(len(names))]
-    for k in range(_MAX_BLOCKS):
-        block = {f"next_{name}": F.nvl(F.col(f"b{k}.{name}"), _zero()) for name in _planes(lengths)}
-        windows = windows.withColumns(dict(zip(names, total)) | block)
-        total = _add([F.col(name) for name in names], [F.col(name) for name in block])
-    # The JVM stops compiling a method at 8 kB. A coalesce that merges nothing ends the generated
-    # code here, so that the caller's operators do not push these sums beyond that.
-    majority = total[_MAJORITY_PLANE].alias("fingerprint")
-    return windows.select("key", "start", "length", majority).coalesce(_ALL_PARTITIONS)
+    carried, prints, n_added, n_at_cut = starts.columns, [], 0, 0
+    for length in lengths:
+        while n_added < length:
+            if n_added - n_at_cut >= _WORDS_PER_METHOD:
+                starts, n_at_cut = starts.coalesce(_ALL_PARTITIONS), n_added
+            stop = min(n_added + 2, length)
+            starts, n_added = _add_words(starts, n_added, stop, carried + prints), stop
+        prints.append(f"print{length}")
+        starts = starts.selectExpr("*", f"{_majority(length)} AS {prints[-1]}")
+    return (
+        starts.select(*carried, *prints)
+        .coalesce(_ALL_PARTITIONS)
+        .select("*", F.posexplode(F.array(*prints)).alias("which", "fingerprint"))
+        .withColumn("length", F.lit(lengths)[F.col("which")])
+        .where("length <= n_left")
+        .select("key", "start", "length", "fingerprint", "ahead")
+    )
 
 
 def hamming_keys(prints: Column, salt: Column, parts: int, radius: int = 0) -> Column:
@@ -109,54 +123,23 @@ def _zero() -> Column:
     return F.lit(0).cast("bigint")
 
 
-def _hashes(window: Column) -> Column:
-    return F.transform(window, lambda word: F.xxhash64(word))
-
-
-def _planes(lengths: Collection[int]) -> list[str]:
-    """The fields of a tally that holds the largest block of these windows."""
-    return [f"plane{plane}" for plane in range(_BLOCK_OF_LENGTH[max(lengths)].bit_length())]
-
-
-def _add(longer: list[Column], shorter: list[Column]) -> list[Column]:
-    """The planes of the sum of two tallies, by rippling the carry."""
-    total, carry = [longer[0].bitwiseXOR(shorter[0])], longer[0].bitwiseAND(shorter[0])
-    for one, other in zip_longest(longer[1:], shorter[1:]):
-        either = one if other is None else one.bitwiseXOR(other)
-        total.append(either.bitwiseXOR(carry))
-        carry = either.bitwiseAND(carry)
-        carry = carry if other is None else carry.bitwiseOR(one.bitwiseAND(other))
-    return [*total, carry]
-
+def _add_words(starts: DataFrame, first: int, stop: int, carried: list[str]) -> DataFrame:
+    """Add one or two hashes of ``ahead`` to the tally of those before, by rippling the carry."""
+    one, other = (f"nvl(get(ahead, {at}), 0L)" if at < stop else "0L" for at in (first, first + 1))
+    old = [f"plane{k}" if k < first.bit_length() else "0L" for k in range(stop.bit_length())]
+    new, carry = [f"{old[0]} ^ (one ^ other)"], f"(one & other) | ({old[0]} & (one ^ other))"
+    for plane in old[1:]:
+        new.append(f"{plane} ^ ({carry})")
+        carry = f"{plane} & ({carry})"
+    planes = (f"{total} AS plane{k}" for k, total in enumerate(new))
+    return starts.selectExpr("*", f"{one} AS one", f"{other} AS other").selectExpr(
+        *carried, *planes
+    )
 
-def _levels(tallies: Column, block: int, lengths: Collection[int]) -> Column:
-    """For each ``block`` size in use, the ``blocks`` and the ``counts`` of them in its windows.
 
-    The ``tallies`` of single words are just their hashes.
-    """
-    names = _planes(lengths)
-
-    def unpacked(tally: Column) -> list[Column]:
-        return [tally[name] for name in names[: block.bit_length()]] if block > 1 else [tally]
-
-    def packed(planes: list[Column]) -> Column:
-        padded = zip_longest(names, planes, fillvalue=_zero())
-        return F.struct(*(plane.alias(name) for name, plane in padded))
-
-    def from_here(blocks: Column) -> Column:
-        levels = []
-        if counts := [length // block for length in lengths if _BLOCK_OF_LENGTH[length] == block]:
-            whole = blocks if block > 1 else F.transform(blocks, lambda hashed: packed([hashed]))
-            fields = {"block": F.lit(block), "counts": F.lit(counts), "blocks": whole}
-            levels.append(F.array(F.struct(*(value.alias(name) for name, value in fields.items()))))
-        if block < _BLOCK_OF_LENGTH[max(lengths)]:
-            firsts = indexes(F.size(blocks) - 1, 2)
-            doubled = F.zip_with(
-                F.transform(firsts, lambda i: blocks[i]),
-                F.transform(firsts, lambda i: blocks[i.bitwiseOR(1)]),
-                lambda first, second: packed(_add(unpacked(first), unpacked(second))),
-            )
-            levels.append(_levels(doubled, 2 * block, lengths))
-        return F.concat(*levels)
-
-    return let(tallies, from_here)
+def _majority(length: int) -> str:
+    """SQL for the bits whose counts exceed half of ``length``, compared from the ones upwards."""
+    above = "0L"
+    for k in range(length.bit_length()):
+        above = f"plane{k} {'&' if length // 2 >> k & 1 else '|'} ({above})"
+    return above

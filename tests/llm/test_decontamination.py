@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,16 +30,16 @@ def test_window_fingerprints_are_the_majority_of_their_words_hashes(spark):
         counts = (sum(hashed >> bit & 1 for hashed in window) for bit in range(64))
         return sum((2 * count > len(window)) << bit for bit, count in enumerate(counts))
 
-    strides = {3: 1, 10: 2, 16: 4, 24: 8, 80: 16}
-    windows = simhash.window_fingerprints(texts, strides)
+    lengths = [3, 4, 5, 6, 8, 10, 12, 16, 20, 24, 32, 40, 48, 64, 80]
+    windows = simhash.window_fingerprints(texts, lengths)
     assert {(w.start, w.length): w.fingerprint % 2**64 for w in windows.collect()} == {
         (start, length): majority(hashes[start : start + length])
-        for length, stride in strides.items()
-        for start in range(0, 101 - length, stride)
+        for length in lengths
+        for start in range(101 - length)
     }
     assert texts.select(simhash.fingerprint(F.col("words"))).first()[0] % 2**64 == majority(hashes)
     with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
-        code = plan_of(simhash.window_fingerprints(texts, strides), "codegen")
+        code = plan_of(simhash.window_fingerprints(texts, lengths), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
@@ -68,6 +69,47 @@ def test_items_of_any_size_are_found_at_any_offset_in_any_layout(spark):
     }
 
 
+def best_similarity(item: list[str], words: list[str]) -> float:
+    """By brute force, for an item that shares no shingle with another, so that all weigh alike."""
+
+    def shingles(passage: list[str]) -> set[tuple[str, ...]]:
+        return set(zip(passage, passage[1:], passage[2:]))
+
+    own, passages = shingles(item), (words[at : at + len(item)] for at in range(len(words)))
+    return max(len(own & other) / len(own | other) for other in map(shingles, passages))
+
+
+def test_an_item_edited_in_the_middle_is_found_at_every_alignment(spark):
+    # The items, and the copies with a corrupted word, are made up for the test.
+    length_of = {15: 12, 19: 16, 23: 20, 31: 24, 39: 32, 47: 40, 63: 48}
+    items = {n: [f"i{n}w{at}" for at in range(size)] for n, size in enumerate([*length_of] * 3)}
+    copies = {n: [*w[: len(w) // 2], "edit", *w[len(w) // 2 + 1 :]] for n, w in items.items()}
+    vocabulary = corpus(spark, ["edit", *(word for item in items.values() for word in item)])
+    hashes = dict(vocabulary.select("text", F.xxhash64("text")).collect())
+
+    def prints(words: list[str]) -> list[int]:
+        length = length_of[len(words)]
+        windows = (words[at : at + length] for at in range(len(words) - length + 1))
+        return [
+            sum((2 * sum(hashes[w] >> k & 1 for w in window) > length) << k for k in range(64))
+            for window in windows
+        ]
+
+    def is_near(n: int) -> bool:
+        pairs = product(prints(items[n]), prints(copies[n]))
+        return any((a ^ b).bit_count() <= decontamination.Matching().radius for a, b in pairs)
+
+    near = list(filter(is_near, items))
+    planted = [(n, ["lead"] * before + copies[n] + ["tail"]) for n in near for before in range(16)]
+    found = decontamination.flag_contamination(
+        corpus(spark, [" ".join(words) for _, words in planted]),
+        benchmark(spark, [(n, " ".join(words)) for n, words in items.items()]),
+    )
+    expected = {doc: best_similarity(items[n], words) for doc, (n, words) in enumerate(planted)}
+    assert by_key(found, "doc_id", "similarity") == pytest.approx(expected)
+    assert len(near) > 0.75 * len(items)
+
+
 def test_candidates_are_verified_by_weighted_shingles(spark):
     template, own = "Answer the following question", [f"w{n}" for n in range(56)]
     items = [(1, " ".join([template, *own])), (2, f"{template} {prose(2, 30)}")]
@@ -83,6 +125,12 @@ def test_candidates_are_verified_by_weighted_shingles(spark):
     assert verdicts == {0: (True, pytest.approx(similarity)), 1: (False, 0), 2: (False, 0)}
 
 
+def test_a_passage_that_just_reaches_the_least_similarity_is_found(spark):
+    # Made up so that the one foreign shingle costs as little as it can: the item repeats itself.
+    documents, items = corpus(spark, ["ba ba ba fi"]), benchmark(spark, [(1, "ba ba ba ba")])
+    assert decontamination.flag_contamination(documents, items).first().leaks == [(1, 0, 0.5)]
+
+
 def test_supplied_documents_match_a_substring_search(spark, supplied):
     def plain(table: str) -> dict[int, str]:
         texts = supplied_column(supplied, table, "text").items()
