@@ -26,7 +26,7 @@ from tallyloom.llm.arrays import expand, locate, reduce_pieces, scramble, sigmoi
 from tallyloom.llm.crf import forward_backward
 from tallyloom.llm.fitting import cross_entropy, minimise
 from tallyloom.llm.parcels import lists
-from tallyloom.llm.tables import bounded_sample, store
+from tallyloom.llm.tables import bounded_sample, broadcast_if_small, store
 from tallyloom.llm.texts import ALPHANUMERICS, SLICE_BYTES, Texts, in_slices, ngram_hashes
 
 _SPANS = "spans array<struct<start: long, end: long>>"
@@ -36,6 +36,9 @@ _PREFIX_BYTES = (4, 6)
 # (as a log likelihood ratio). Only the strongest are kept, which bounds what tasks are sent.
 _CUE_MIN_COUNT, _CUE_MIN_LIFT, _CUE_MIN_SURPRISE, _MAX_CUES = 3, 12, 6.0, 100_000
 
+# Near copies have this Jaccard similarity in their phrases of so many words.
+_NEAR_COPY_SIMILARITY, _PHRASE_WORDS = 0.8, 3
+
 _FIELD_PENALTY, _CALIBRATION_PENALTY = 0.3, 0.03
 _NEGLIGIBLE_WEIGHT = 0.02
 
@@ -196,20 +199,27 @@ def _is_wide_punctuation(data: np.ndarray) -> np.ndarray:
 
 
 def _find_cues(labelled: DataFrame) -> np.ndarray:
-    """The sorted cues. Copies and near copies count once, or all their rare words would be cues."""
+    """The sorted cues. What copies repeat counts once, or all their rare words would be cues.
+
+    Texts with the same min-hash are compared with the greatest of them, their ``original``. A near
+    copy of it adds the words that it lacks, and any other text adds all its words.
+    """
 
     @F.arrow_udf("long")
     def min_hash(texts: pa.Array) -> pa.Array:
         least = []
         for _, batch in in_slices([pa.table({"text": texts})]):
-            words = batch.words()
-            phrases = ngram_hashes(batch.hashes(words.starts, words.ends), words.bounds, 3)
-            least.append(reduce_pieces(phrases, words.bounds, np.minimum).view(np.int64))
+            least.append(reduce_pieces(*_phrases(batch), np.minimum).view(np.int64))
         return pa.array(np.concatenate(least))
 
-    alike = labelled.withColumn("family", min_hash("text")).groupBy("toxic", "family")
+    distinct = store(labelled.distinct().withColumn("family", min_hash("text")), "cue-texts")
+    alike = distinct.groupBy("toxic", "family")
+    originals = alike.agg(F.max("text").alias("original"), F.count("*").alias("n")).where("n > 1")
+    originals = store(originals.drop("n"), "cue-originals")
+    originals = broadcast_if_small(originals, "64 + octet_length(original)")
     counts = (
-        alike.agg(F.max("text").alias("text"))
+        distinct.join(originals, ["toxic", "family"], "left")
+        .selectExpr("toxic", "text", "nullif(original, text) AS original")
         .mapInArrow(_count_features, "feature long, in_clean long, in_toxic long")
         .groupBy("feature")
         .agg(F.sum("in_clean").alias("in_clean"), F.sum("in_toxic").alias("in_toxic"))
@@ -234,13 +244,52 @@ def _find_cues(labelled: DataFrame) -> np.ndarray:
     return np.sort(cues.toArrow()["feature"].to_numpy().view(np.uint64))
 
 
+def _phrases(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the phrase at each word, and the bounds of each text's phrases."""
+    words = texts.words()
+    hashes = texts.hashes(words.starts, words.ends)
+    return ngram_hashes(hashes, words.bounds, _PHRASE_WORDS), words.bounds
+
+
+def _in_text(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Keys that are equal for the same hash in the same row."""
+    return hashes ^ scramble(owners.view(np.uint64))
+
+
+def _are_near_copies(texts: Texts, originals: Texts) -> np.ndarray:
+    """Whether each text is a near copy of the original in its row."""
+
+    def distinct_phrases(batch: Texts) -> tuple[np.ndarray, np.ndarray]:
+        phrases, bounds = _phrases(batch)
+        owners = expand(np.diff(bounds))[0]
+        keys, first = np.unique(_in_text(phrases, owners), return_index=True)
+        return keys, owners[first]
+
+    (own, owners), (other, other_owners) = distinct_phrases(texts), distinct_phrases(originals)
+    shared = np.bincount(owners[locate(other, own) >= 0], minlength=len(texts))
+    either = np.bincount(np.append(owners, other_owners), minlength=len(texts)) - shared
+    return shared / np.maximum(either, 1) >= _NEAR_COPY_SIMILARITY
+
+
+def _copied(tokens: _Tokens, rows: pa.RecordBatch) -> np.ndarray:
+    """Whether each token is in a near copy, and also in its row's ``original``."""
+    paired = np.flatnonzero(rows["original"].is_valid())
+    pairs = pa.table({"text": rows["original"].take(paired), "row": paired})
+    known = [np.zeros(0, np.uint64)]
+    for part, originals in in_slices([pairs]):
+        at, theirs = part["row"].to_numpy(), _Tokens(originals)
+        near = _are_near_copies(Texts.of(rows["text"].take(at)), originals)
+        known.append(_in_text(theirs.features[0], at[theirs.owners])[near[theirs.owners]])
+    return locate(np.sort(np.concatenate(known)), _in_text(tokens.features[0], tokens.owners)) >= 0
+
+
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each feature is in clean and in toxic texts. A text's word counts once."""
     for rows, texts in in_slices(batches, 8 * SLICE_BYTES):
         tokens = _Tokens(texts)
         is_toxic = rows["toxic"].to_numpy()[tokens.owners] == 1
-        in_text = tokens.features[0] ^ scramble(tokens.owners.view(np.uint64))
-        once = np.unique(in_text, return_index=True)[1]
+        once = np.unique(_in_text(tokens.features[0], tokens.owners), return_index=True)[1]
+        once = once[~_copied(tokens, rows)[once]]
         for feature in tokens.features:
             distinct, which = np.unique(feature[once].view(np.int64), return_inverse=True)
             counts = np.bincount(2 * which + is_toxic[once], minlength=2 * len(distinct))

@@ -61,6 +61,30 @@ def test_odd_rows_are_scored_and_long_texts_are_tagged_to_their_end(spark, model
     assert spans == {0: [(len(LONG_TEXT) + 1, len(LONG_TEXT) + 9)]}
 
 
+def marked_words(spark, toxic: list[str], clean: list[str]) -> set[str]:
+    labelled = corpus(spark, toxic + clean).withColumn("toxic", F.col("doc_id") < len(toxic))
+    rows = toxicity.mark_spans(labelled).collect()
+    return {row.text[start:end] for row in rows for start, end in row.spans}
+
+
+def test_different_texts_that_share_a_passage_all_count_towards_cues(spark):
+    passages = {f"{n:02}zork": prose(n, 40) for n in range(20)}
+    toxic = [
+        f"{passage} {prose(100 + 3 * n + k, 15)} {word}"
+        for n, (word, passage) in enumerate(passages.items())
+        for k in range(3)
+    ]
+    clean = [f"{text[:-6]} {prose(1000 + n)}" for n, text in enumerate(toxic * 6)]
+    assert marked_words(spark, toxic, clean) == set(passages)
+
+
+def test_near_copies_add_only_their_own_words_to_cues(spark):
+    shared = f"{prose(1, 200)} rarity {prose(2, 200)}"
+    toxic = [f"{shared} {ending}" for ending in ("ba grokk", "del grokk", "fi grokk", "tav")] * 3
+    clean = [prose(n, 200) for n in range(100)]
+    assert marked_words(spark, toxic, clean) == {"grokk"}
+
+
 def test_held_out_documents_are_told_apart(spark, supplied):
     labels = supplied_column(supplied, "labels", "toxic")
     rows = queries.toxicity_scores(spark, supplied).collect()
