@@ -17,8 +17,8 @@ Long texts are coded whole. An empty table gives an empty result, and other colu
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +27,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import changes, locate, reduce_pieces, run_bounds
+from tallyloom.llm.parcels import shard
 from tallyloom.llm.tables import broadcast_if_small, store
 from tallyloom.llm.texts import LOW_BYTES, SLICE_BYTES, Texts, in_slices
 
 UNDETERMINED = "und"
 
 _COUNTING_BYTES = 8 << 20
+_SHARD_BYTES = 8 << 20
+_PREDICTIONS = "doc_id long, lang_pred string, score double, bits double"
 
 
 @dataclass(frozen=True)
@@ -85,13 +88,27 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A tree for each language, in code point order, with contexts of up to ``order`` bytes."""
+    """A tree for each language, in code point order, with contexts of up to ``order`` bytes.
+
+    Grams that the trees have no room for are in the table ``overflow`` (lang, gram, n).
+    """
 
     order: int
     trees: dict[str, ContextTree]
+    overflow: DataFrame | None = None
+
+    def with_grams(self, table: pa.Table) -> LanguageModel:
+        """The model whose trees also hold these grams."""
+        trees = {}
+        for lang, tree in self.trees.items():
+            own = table.filter(pc.field("lang") == lang)
+            grams = np.append(tree.grams, own["gram"].to_numpy().view(np.uint64))
+            counts, ranked = np.append(tree.counts, own["n"].to_numpy()), grams.argsort()
+            trees[lang] = ContextTree.of(grams[ranked], counts[ranked], self.order)
+        return replace(self, trees=trees)
 
     def code_lengths(self, texts: Texts) -> np.ndarray:
-        """The bits of each text (columns) under each language (rows)."""
+        """The bits of each text (columns) under each language's tree (rows)."""
         encoded = pa.array(_grams(texts, self.order)).dictionary_encode()
         distinct, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
         costs = (tree.code_lengths(distinct, self.order) for tree in self.trees.values())
@@ -101,8 +118,8 @@ class LanguageModel:
 def train(documents: DataFrame, order: int = 3, max_grams: int = 1_000_000) -> LanguageModel:
     """Count the grams of every ``text`` by its ``lang``.
 
-    Every task needs the whole model, so the languages share ``max_grams`` equally. A language with
-    more loses its rarest grams, whose bytes are then coded through an escape.
+    Every task is sent the trees, so the languages share ``max_grams`` equally in them. The rarer
+    grams stay in a table that :func:`identify` joins to, so the bound changes no result.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must lie between 0 and 6")
@@ -117,36 +134,62 @@ def train(documents: DataFrame, order: int = 3, max_grams: int = 1_000_000) -> L
         .groupBy("lang", F.expr("gram % lead + lead AS gram"))
         .agg(F.sum("n").alias("n"))
     )
-    table = _most_frequent(store(counts, "grams"), max_grams).toArrow()
-    table = table.sort_by([("lang", "ascending"), ("gram", "ascending")])
-    trees = {}
-    for lang in table["lang"].unique().to_pylist():
-        own = table.filter(pc.field("lang") == lang)
-        grams = own["gram"].to_numpy().view(np.uint64)
-        trees[lang] = ContextTree.of(grams, own["n"].to_numpy(), order)
-    return LanguageModel(order, trees)
+    counts = store(counts, "grams")
+    sizes = dict(counts.groupBy("lang").count().collect())
+    frequent = _most_frequent(counts, max_grams // max(1, len(sizes)))
+    table, overflow = frequent.toArrow(), None
+    if len(table) < sum(sizes.values()):
+        overflow = store(counts.join(frequent, ["lang", "gram"], "left_anti"), "rare-grams")
+    bare = ContextTree.of(np.zeros(0, np.uint64), np.zeros(0, np.int64), order)
+    return LanguageModel(order, dict.fromkeys(sorted(sizes), bare), overflow).with_grams(table)
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each ``doc_id``, its ``lang_pred``, that language's probability ``score``, and ``bits``."""
-    names = np.array([*model.trees, UNDETERMINED], object)
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in in_slices(batches, 4 * SLICE_BYTES):
-            bits = model.code_lengths(texts) if model.trees else np.zeros((1, len(texts)))
-            least = bits.min(axis=0)
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"],
-                    "lang_pred": names[np.where(texts.sizes > 0, bits.argmin(axis=0), -1)],
-                    "score": (texts.sizes > 0) / np.exp2(least - bits).sum(axis=0),
-                    "bits": pa.array(least, mask=texts.sizes == 0),
-                }
-            )
+    """Each ``doc_id``, its ``lang_pred``, that language's probability ``score``, and ``bits``.
 
+    If the model has an overflow, the texts are shuffled into shards, and each shard is joined to
+    the grams that follow its contexts. Otherwise nothing is shuffled.
+    """
     readable = F.when(F.col("text").rlike(r"\p{L}") & bool(model.trees), F.col("text"))
     texts = documents.select(F.col("doc_id").cast("bigint"), readable.alias("text"))
-    return texts.mapInArrow(predict, "doc_id long, lang_pred string, score double, bits double")
+    if model.overflow is None:
+        return texts.mapInArrow(lambda batches: _predict(batches, model), _PREDICTIONS)
+
+    sent = replace(model, overflow=None)
+
+    def predict(rows: pa.Table, grams: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_predict(rows.to_batches(), sent.with_grams(grams)))
+
+    shards, _ = shard(texts, _SHARD_BYTES)
+    used = shards.applyInArrow(lambda rows: _contexts(rows, sent.order), "bucket long, node long")
+    followers = model.overflow.withColumn("node", F.shiftright("gram", 8))
+    needed = store(used, "contexts").join(followers, "node").drop("node").groupBy("bucket")
+    return shards.cogroup(needed).applyInArrow(predict, _PREDICTIONS)
+
+
+def _predict(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+    names = np.array([*model.trees, UNDETERMINED], object)
+    for rows, texts in in_slices(batches, 4 * SLICE_BYTES):
+        bits = model.code_lengths(texts) if model.trees else np.zeros((1, len(texts)))
+        least = bits.min(axis=0)
+        yield pa.record_batch(
+            {
+                "doc_id": rows["doc_id"],
+                "lang_pred": names[np.where(texts.sizes > 0, bits.argmin(axis=0), -1)],
+                "score": (texts.sizes > 0) / np.exp2(least - bits).sum(axis=0),
+                "bits": pa.array(least, mask=texts.sizes == 0),
+            }
+        )
+
+
+def _contexts(rows: pa.Table, order: int) -> pa.Table:
+    """A shard's ``bucket`` with each ``node`` of a tree that coding its texts may visit."""
+    nodes = []
+    for _, texts in in_slices([rows], 4 * SLICE_BYTES):
+        longest = pa.array(_grams(texts, order) >> 8).unique().to_numpy()
+        nodes += [_last_bytes(longest[longest >> 8 * n > 0], n) for n in range(order + 1)]
+    distinct = np.unique(np.concatenate(nodes)).view(np.int64)
+    return pa.table({"bucket": pa.repeat(rows["bucket"][0], len(distinct)), "node": distinct})
 
 
 def _last_bytes(grams: np.ndarray, length: int) -> np.ndarray:
@@ -175,9 +218,8 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
                 yield pa.record_batch(columns, ["lang", "gram", "n"])
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
+def _most_frequent(counts: DataFrame, allowance: int) -> DataFrame:
     """Cut each language at a count. A gram's suffixes are no rarer, so they stay if it does."""
-    allowance = max_grams // max(1, counts.select("lang").distinct().count())
     graded = counts.withColumn("grade", F.floor(8 * F.log2("n")))
     at_least_as_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("grade")))
     grades = graded.groupBy("lang", "grade").count().withColumn("taken", at_least_as_frequent)

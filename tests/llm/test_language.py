@@ -60,6 +60,13 @@ def test_a_pruned_tree_still_gives_probabilities_that_sum_to_one(spark):
             assert np.exp2(-tree.code_lengths(grams, 3)).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("order, max_grams", [(3, 120), (6, 1)])
+def test_grams_beyond_the_trees_still_count(spark, order, max_grams):
+    documents = corpus(spark, ["abracadabra!", "kůň\0\0 abab", "Q", prose(1), *ODD_ROWS])
+    found = language.identify(documents, trained(spark, order=order, max_grams=max_grams))
+    assert bag(found) == bag(language.identify(documents, trained(spark, order=order)))
+
+
 def test_held_out_documents_get_their_language(spark, supplied):
     truth = supplied_column(supplied, "documents", "lang")
     rows = queries.languages(spark, supplied).collect()
