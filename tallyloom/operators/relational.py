@@ -10,12 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.measures import percentage
+from tallyloom.functions.text import one_of
 from tallyloom.model import ddl
 from tallyloom.session import broadcast_limit
 
 # What a row of a few columns takes in a broadcast table, beside its text.
 _ROW_OVERHEAD = 64
 
+# A key is busy if it has more than one row in this many, among about so many rows drawn.
+_BUSY_ONE_IN = 200
+_ROWS_DRAWN = 20_000
+
 
 def any_of(conditions: Iterable[str]) -> str:
     """SQL for whether one of the conditions holds; false if there are none."""
@@ -82,15 +87,42 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return rows.join(lookup_table(table, key), key, how)
 
 
-def fits_in_broadcast(stored: DataFrame) -> bool:
+def busy_keys(stored: DataFrame, key: str) -> list[str | None]:
+    """The few values of a SQL expression, null included, that a large share of the rows have."""
+    share = min(1.0, _ROWS_DRAWN / max(stored.count(), 1))
+    drawn = stored.selectExpr(f"{key} AS key").sample(share, seed=0).groupBy("key").count()
+    return [row.key for row in drawn.where(F.col("count") > _ROWS_DRAWN / _BUSY_ONE_IN).collect()]
+
+
+def spread_lookup(
+    rows: DataFrame, named: str, table: DataFrame, key: str, busy: Sequence[str | None], by: str
+) -> DataFrame:
+    """Add the other columns of the row of ``table`` whose ``key`` is the SQL ``named``, or nulls.
+
+    The rows of ``busy`` keys are dealt to all tasks by their column ``by``, which changes no result.
+    Spark splits a key only by its compressed size, so it leaves millions of narrow rows together.
+    """
+    table, matched = table.withColumnRenamed(key, "_key"), f"{named} = _key"
+    if busy:
+        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        values = [value for value in busy if value is not None]
+        salts = f"sequence(0, IF({one_of('_key', values)}, {n_tasks - 1}, 0))"
+        table = table.withColumn("_salt", F.explode(F.expr(salts)))
+        dealt = f"{named} IS NULL OR {one_of(named, values)}"
+        matched += f" AND IF({dealt}, pmod(hash({by}), {n_tasks}), 0) = _salt"
+    return rows.join(table, F.expr(matched), "left").drop("_key", "_salt")
+
+
+def fits_in_broadcast(stored: DataFrame, array_bytes: int = 0) -> bool:
     """Whether stored rows are small enough to send to every executor, by measuring them.
 
     Spark's own estimate only trusts files of a few megabytes, and by the time that it has measured
-    a larger side, it has shuffled the other one as well.
+    a larger side, it has shuffled the other one as well. A row's arrays take ``array_bytes``.
     """
     limit = broadcast_limit(stored.sparkSession)
     texts = (name for name, kind in stored.dtypes if kind == "string")
-    row_bytes = " + ".join([str(_ROW_OVERHEAD), *(f"nvl(octet_length({t}), 0)" for t in texts)])
+    fixed = str(_ROW_OVERHEAD + array_bytes)
+    row_bytes = " + ".join([fixed, *(f"nvl(octet_length({t}), 0)" for t in texts)])
     return limit >= 0 and (stored.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
 
 

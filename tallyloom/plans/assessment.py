@@ -6,16 +6,17 @@ rule, its ``issues`` and ``dq_flag``, and whether it is ``excluded``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom import model
-from tallyloom.functions.text import literal
-from tallyloom.operators.dedup import mark_copies, winning_copies
-from tallyloom.operators.relational import derive
+from tallyloom.functions.text import literal, normalize_text
+from tallyloom.operators.dedup import mark_by_bitmap, mark_copies, winner_bitmap, winning_copies
+from tallyloom.operators.relational import busy_keys, derive, spread_lookup
 from tallyloom.plans.entities import Entity
 from tallyloom.quality.checks import raw, text
 from tallyloom.quality.rules import Rule, RuleBook, RuleSet
@@ -28,11 +29,15 @@ def _found(rule: Rule) -> str:
 
 @dataclass(frozen=True)
 class Assessor:
-    """Applies a rule set to the records of one entity. Every method only builds a plan."""
+    """Applies a rule set to the records of one entity.
+
+    :meth:`spreading` and :meth:`settle_copies` read the records. Other methods only build a plan.
+    """
 
     entity: Entity
     book: RuleBook
     rules: RuleSet
+    busy_parents: Sequence[str | None] = ()
 
     def __post_init__(self) -> None:
         self.rules.require_columns(self.entity.text_fields)
@@ -42,6 +47,11 @@ class Assessor:
     def of(cls, entity: Entity, book: RuleBook) -> Assessor:
         return cls(entity, book, book.sources[entity.name])
 
+    def spreading(self, records: DataFrame) -> Assessor:
+        """An assessor for parents too many to broadcast, which shares out the busy ones' rows."""
+        named = normalize_text(self.entity.parent.column)
+        return replace(self, busy_parents=busy_keys(records, named))
+
     def assess(self, records: DataFrame, parents: DataFrame | None = None) -> DataFrame:
         """Every record, assessed."""
         marked = mark_copies(self.inspect(records), self.entity.key, self.entity.preference)
@@ -61,6 +71,20 @@ class Assessor:
         """Records that already tell ``has_copies`` and ``is_extra_copy``, assessed."""
         return self.decide(self.link(self._inspect_once(records), parents))
 
+    def settle_copies(self, records: DataFrame) -> DataFrame | None:
+        """The records, unshuffled, with ``has_copies`` and ``is_extra_copy``; None if too many."""
+        entity = self.entity
+        bitmap = winner_bitmap(entity.conform(records, self.book), entity.key, entity.preference)
+        if bitmap is None:
+            return None
+        return mark_by_bitmap(records, normalize_text(entity.key), bitmap)
+
+    def assess_settled(self, settled: DataFrame, parents: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`assess_marked`, but linked before typing, so no value is shuffled twice."""
+        link = self.entity.parent
+        linked = self.link(settled, parents, normalize_text(link.column)) if link else settled
+        return self.decide(self._inspect_once(linked))
+
     def marks(self, records: DataFrame) -> DataFrame:
         """The narrow part of each record: its ``line_no``, its standing as a copy, its parent."""
         entity = self.entity
@@ -87,15 +111,20 @@ class Assessor:
         found = {_found(rule): rule.condition() for rule in self.rules if rule.reads_values}
         return derive(self.entity.conform(records, self.book), found)
 
-    def link(self, rows: DataFrame, parents: DataFrame | None) -> DataFrame:
-        """Look up each row's parent, mark whether it was found, and add what the row inherits."""
+    def link(self, rows: DataFrame, parents: DataFrame | None, named: str = "") -> DataFrame:
+        """Look up each row's parent, mark whether it was found, and add what the row inherits.
+
+        Rows that are not typed yet need ``named``, the SQL for their parent's key.
+        """
         link = self.entity.parent
         if link is None:
             return rows
         known = parents.selectExpr(
             f"{link.key} AS {link.column}", *link.inherited, "true AS parent_found"
         )
-        return derive(rows.join(known, link.column, "left"), {"parent_named": link.column})
+        named = named or link.column
+        linked = spread_lookup(rows, named, known, link.column, self.busy_parents, by="line_no")
+        return derive(linked, {"parent_named": named})
 
     def decide(self, rows: DataFrame) -> DataFrame:
         """Run the checks that need the marks, and settle each row's issues, flag and fate."""

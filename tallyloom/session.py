@@ -18,6 +18,8 @@ _JOB_DEFAULTS = {
     # Split a hot join key early, also if the next step groups by it.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ids make up much of every table, and Snappy cannot shorten them.
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 _BROADCAST = "spark.sql.autoBroadcastJoinThreshold"

@@ -6,6 +6,7 @@ import os
 import tempfile
 from collections.abc import Callable
 from functools import cache
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,15 @@ class LazyPath(os.PathLike):
 
     def __init__(self, resolve: Callable[[], str]):
         self._resolve = cache(resolve)
+        self._resolving = Lock()
 
     def __fspath__(self) -> str:
-        return self._resolve()
+        # Jobs that run side by side must not each work out a path of their own.
+        with self._resolving:
+            return self._resolve()
 
     def __str__(self) -> str:
-        return self._resolve()
+        return self.__fspath__()
 
     def __truediv__(self, name: str) -> LazyPath:
         return LazyPath(lambda: f"{self}/{name}")
