@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom import model
-from tallyloom.functions.calendar import month_start
 from tallyloom.operators.relational import fits_in_broadcast, lookup_table
 from tallyloom.plans import gold
 from tallyloom.plans.account_updates import ACCOUNT_UPDATES, usable_updates
+from tallyloom.plans.assessment import Assessor
 from tallyloom.plans.bronze import delivered, stamp_ingestion
 from tallyloom.plans.entities import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Entity
-from tallyloom.plans.silver import account_owners
+from tallyloom.plans.silver import account_owners, by_month
 from tallyloom.plans.warehouse import Warehouse
 from tallyloom.quality.rules import RuleBook, default_rules
 from tallyloom.session import concurrently
@@ -103,16 +103,25 @@ class Archive:
 
     def assessed(self, entity: Entity) -> DataFrame:
         """All of an entity's rows with their issues."""
-        return self.warehouse.assessor(entity).assess(self.records(entity), self._parents(entity))
+        return self._assessor(entity).assess(self.records(entity), self._parents(entity))
 
     def winners(self, entity: Entity) -> DataFrame:
         """The kept copy of each key with its issues, whether it is loaded or excluded."""
-        assessor = self.warehouse.assessor(entity)
-        return assessor.assess_winners(self.records(entity), self._parents(entity))
+        return self._assessor(entity).assess_winners(self.records(entity), self._parents(entity))
 
     def loaded(self, entity: Entity) -> DataFrame:
         return self.warehouse.assessor(entity).loaded(self.winners(entity))
 
+    def _assessor(self, entity: Entity) -> Assessor:
+        if entity is TRANSACTIONS:
+            return self._transaction_assessor
+        return self.warehouse.assessor(entity)
+
+    @cached_property
+    def _transaction_assessor(self) -> Assessor:
+        assessor = self.warehouse.assessor(TRANSACTIONS)
+        return assessor if self._few_owners else assessor.spreading(self.records(TRANSACTIONS))
+
     def _parents(self, entity: Entity) -> DataFrame | None:
         if entity is TRANSACTIONS:
             return self.owners
@@ -143,9 +152,11 @@ class Archive:
     def owners(self) -> DataFrame:
         """The link table, ready to be joined to. The delivered accounts bound its size."""
         owners = account_owners(self.accounts)
-        if fits_in_broadcast(account_owners(self.records(ACCOUNTS))):
-            return F.broadcast(owners)
-        return lookup_table(owners, "account_id")
+        return F.broadcast(owners) if self._few_owners else lookup_table(owners, "account_id")
+
+    @cached_property
+    def _few_owners(self) -> bool:
+        return fits_in_broadcast(account_owners(self.records(ACCOUNTS)))
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -174,8 +185,21 @@ class Archive:
         return self.warehouse.silver.write(model.SILVER_ACCOUNTS, self.accounts)
 
     def store_transactions(self) -> DataFrame:
-        by_month = self.transactions.select("*", month_start()).hint("rebalance", "month_start")
-        return self.warehouse.silver.write(model.SILVER_TRANSACTIONS, by_month)
+        return self.warehouse.silver.write(model.SILVER_TRANSACTIONS, self.whole_transactions())
+
+    def whole_transactions(self) -> DataFrame:
+        """``transactions`` for storing, shuffled once: to their accounts, or else into months."""
+        assessor, settled = self._assessor(TRANSACTIONS), self._settled_transactions
+        if settled is None:
+            records = self.records(TRANSACTIONS)
+            marks = materialize(assessor.marks(records), "marks")
+            return assessor.loaded(assessor.assess_by_marks(records, marks, self.owners))
+        loaded = assessor.loaded(assessor.assess_marked(settled, self.owners))
+        return by_month(loaded) if self._few_owners else loaded
+
+    @cached_property
+    def _settled_transactions(self) -> DataFrame | None:
+        return self.warehouse.assessor(TRANSACTIONS).settle_copies(self.records(TRANSACTIONS))
 
     def store_star(self) -> Warehouse:
         """Store the three silver tables, without a quarantine, and publish gold from them."""

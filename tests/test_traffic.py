@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 from pathlib import Path
 from uuid import uuid4
@@ -65,3 +66,20 @@ def test_silver_is_the_same_where_broadcasts_do_not_fit(spark, awkward, monkeypa
 def test_jobs_side_by_side_agree_on_a_lazy_path(spark):
     path = LazyPath(lambda: time.sleep(0.2) or uuid4().hex)
     assert len(set(concurrently(spark, *[lambda: str(path)] * 3))) == 1
+
+
+def whole_shuffles(rows) -> int:
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(rows, "formatted"))
+    return sum("merchant_subcategory" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize("outgrown", [[], [archives], [archives, dedup]])
+def test_stored_transactions_are_shuffled_once_at_any_size(spark, awkward, monkeypatch, outgrown):
+    for module in outgrown:
+        monkeypatch.setattr(module, "fits_in_broadcast", lambda *_: False)
+    monkeypatch.setattr("tallyloom.sources.layers.Layer.write", lambda _layer, _table, rows: rows)
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        written = archives.Archive(spark, awkward).store_transactions()
+        assert whole_shuffles(written) == 1
+    names, rows = stated(awkward, "silver_transactions")
+    assert bag(written.select(*names)) == bag(rows)
