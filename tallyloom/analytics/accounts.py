@@ -119,12 +119,16 @@ def cohort_activity(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
 def recurring_payments(transactions: DataFrame, min_months: int = 3) -> DataFrame:
     """Unbroken runs of months in which an account has the same type and amount."""
     series = ["account_id", "transaction_type", "amount"]
+    by_month = Window.partitionBy(*series).orderBy("month_start")
+    all_months = by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Along an unbroken run, the month and the position in the series rise together.
-    position = F.row_number().over(Window.partitionBy(*series).orderBy("month_start"))
+    run = month_number("month_start") - F.row_number().over(by_month)
     return (
         transactions.groupBy(*series, month_start())
         .count()
-        .withColumn("run", month_number("month_start") - position)
+        .withColumns({"run": run, "months": F.count("*").over(all_months)})
+        # Most series are too short for a run, and would each take a place in a task's hash table.
+        .where(F.col("months") >= min_months)
         .groupBy(*series, "run")
         .agg(
             F.min("month_start").alias("first_month"),

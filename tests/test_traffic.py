@@ -17,6 +17,7 @@ from tallyloom.operators.relational import busy_keys, spread_lookup
 from tallyloom.plans import silver
 from tallyloom.plans.bronze import delivered
 from tallyloom.queries import archive as archives
+from tallyloom.queries import reports
 from tallyloom.session import concurrently
 from tallyloom.sources.scratch import LazyPath, materialize
 from tests.support import NO_BROADCASTS, bag, plan_of, session_conf, stated
@@ -83,3 +84,8 @@ def test_stored_transactions_are_shuffled_once_at_any_size(spark, awkward, monke
         assert whole_shuffles(written) == 1
     names, rows = stated(awkward, "silver_transactions")
     assert bag(written.select(*names)) == bag(rows)
+
+
+def test_short_series_are_dropped_before_their_runs_are_aggregated(spark, awkward):
+    after_window = plan_of(reports.recurring_payments(spark, awkward)).split("Window")[0]
+    assert "Filter" in after_window.split("HashAggregate")[-1]
