@@ -20,6 +20,8 @@ _JOB_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ids make up much of every table, and Snappy cannot shorten them.
     "spark.sql.parquet.compression.codec": "zstd",
+    # A task that writes to a few folders streams its rows to them, instead of sorting them all.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 _BROADCAST = "spark.sql.autoBroadcastJoinThreshold"

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyloom import model
 from tallyloom.operators import dedup
-from tallyloom.operators.relational import busy_keys, spread_lookup
-from tallyloom.plans import silver
+from tallyloom.operators.relational import align_schema, busy_keys, spread_lookup
+from tallyloom.plans import rule_trials, silver
 from tallyloom.plans.bronze import delivered
 from tallyloom.queries import archive as archives
 from tallyloom.queries import reports
@@ -89,3 +89,15 @@ def test_stored_transactions_are_shuffled_once_at_any_size(spark, awkward, monke
 def test_short_series_are_dropped_before_their_runs_are_aggregated(spark, awkward):
     after_window = plan_of(reports.recurring_payments(spark, awkward)).split("Window")[0]
     assert "Filter" in after_window.split("HashAggregate")[-1]
+
+
+def test_routed_rows_reach_their_folders_without_being_held_for_a_sort(spark, awkward):
+    table = rule_trials.ROUTED_TRANSACTIONS
+    layer = archives.Archive(spark, awkward).warehouse.silver
+    rows = spark.range(60).selectExpr("id AS line_no", "string(id % 6) AS route")
+    assert layer.write(table, align_schema(rows, table.columns)).count() == 60
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executed = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [executed.apply(at).physicalPlanDescription() for at in range(executed.size())]
+    writes = [plan for plan in plans if "WriteFiles" in plan and table.name in plan]
+    assert "Sort" not in writes[-1]
