@@ -126,7 +126,7 @@ def refresh_fact_month(spark: SparkSession, folder: str) -> DataFrame:
     latest = stored.agg(F.max("month_start")).first()[0]
     if latest is not None:
         changed = Warehouse(spark, replace(warehouse.settings, rules=lenient.settings.rules))
-        reassessed = lenient.transactions.where(month_start() == F.lit(latest))
+        reassessed = lenient.whole_transactions().where(month_start() == F.lit(latest))
         changed.silver.replace_partitions(model.SILVER_TRANSACTIONS, [latest], reassessed)
         stored = monthly_fact.refresh_month(changed, latest)
     totals = monthly_fact.month_totals(stored)

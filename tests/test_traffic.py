@@ -17,7 +17,7 @@ from tallyloom.operators.relational import align_schema, busy_keys, spread_looku
 from tallyloom.plans import rule_trials, silver
 from tallyloom.plans.bronze import delivered
 from tallyloom.queries import archive as archives
-from tallyloom.queries import reports
+from tallyloom.queries import reports, upkeep
 from tallyloom.session import concurrently
 from tallyloom.sources.scratch import LazyPath, materialize
 from tests.support import NO_BROADCASTS, bag, plan_of, session_conf, stated
@@ -101,3 +101,14 @@ def test_routed_rows_reach_their_folders_without_being_held_for_a_sort(spark, aw
     plans = [executed.apply(at).physicalPlanDescription() for at in range(executed.size())]
     writes = [plan for plan in plans if "WriteFiles" in plan and table.name in plan]
     assert "Sort" not in writes[-1]
+
+
+def test_a_refresh_shuffles_only_its_own_month_whole(spark, awkward, monkeypatch):
+    plans = []
+    monkeypatch.setattr(
+        "tallyloom.sources.layers.Layer.replace_partitions",
+        lambda _layer, _table, _months, rows: plans.append(rows),
+    )
+    upkeep.refresh_fact_month(spark, awkward)
+    assert whole_shuffles(plans[0]) <= 1
+    assert "hashpartitioning(transaction_id" not in plan_of(plans[0])
