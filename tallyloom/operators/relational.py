@@ -126,6 +126,11 @@ def fits_in_broadcast(stored: DataFrame, array_bytes: int = 0) -> bool:
     return limit >= 0 and (stored.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
 
 
+def broadcast_if_fits(stored: DataFrame) -> DataFrame:
+    """Prepare rows for a join, so that the other side is not shuffled if they are few."""
+    return F.broadcast(stored) if fits_in_broadcast(stored) else stored
+
+
 def without_known(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys a much larger ``history`` lacks.
 

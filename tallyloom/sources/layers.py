@@ -94,16 +94,23 @@ class Layer:
         self._commit(table, writer, Change.PARTITIONS, partitions)
 
     def replace_buckets(
-        self, table: Table, bucket: Column, buckets: Collection[int], rows: DataFrame
+        self,
+        table: Table,
+        bucket: Column,
+        buckets: Collection[int],
+        rows: DataFrame,
+        divided: bool = False,
     ) -> None:
         """Replace the files of some buckets in a Parquet or ORC table that is written only so.
 
         A bucket shows in the names of its files and nowhere else, so any reader finds one flat
         folder with just the table's columns. If the renames are cut short, call this again.
+        Rows that are ``divided`` among the tasks by bucket already are not shuffled again.
         """
         written, folder = self.swap.incoming(table.name), self.swap.root / table.name
-        divided = as_table(rows, table).withColumn("bucket", bucket).hint("rebalance", "bucket")
-        ordered = divided.sortWithinPartitions("bucket", divided.columns[0])
+        placed = as_table(rows, table).withColumn("bucket", bucket)
+        placed = placed if divided else placed.hint("rebalance", "bucket")
+        ordered = placed.sortWithinPartitions("bucket", placed.columns[0])
         ordered.write.save(str(written), self.table_format, partitionBy="bucket")
         files = filter(None, map(_BUCKET_FILE.fullmatch, folder.names()))
         outdated: dict[int, list[str]] = {number: [] for number in buckets}

@@ -6,6 +6,7 @@ Readers therefore never see half a batch. What a failed attempt left is set asid
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.model import Table
-from tallyloom.operators.relational import constant_rows
+from tallyloom.operators.relational import broadcast_if_fits, constant_rows
 from tallyloom.sources.files import Location, StoragePath
 from tallyloom.sources.layers import as_table
 from tallyloom.sources.swap import Swap
@@ -138,10 +139,16 @@ class KeyedTable(BatchedTable):
         live = self._live(buckets, through)
         return self._newest(self._scan_pieces(live), live)
 
+    def read_divided(self, buckets: Collection[int]) -> DataFrame:
+        """The rows of some buckets, from one shuffle that leaves each bucket in few tasks."""
+        return self._newest_by_bucket(self._scan_pieces(self._live(buckets)))
+
     def look_up(self, keys: DataFrame, buckets: Collection[int], through: int) -> DataFrame:
         """The rows that some keys had after a batch, given :meth:`buckets_of` those keys."""
         live = self._live(buckets, through)
         wanted = keys.select(*(F.col(key).alias(f"_{key}") for key in self.keys)).distinct()
+        if len(live) > 1:
+            wanted = broadcast_if_fits(wanted)
         matches = [F.equal_null(key, f"_{key}") for key in self.keys]
         return self._newest(self._scan_pieces(live).join(wanted, matches, "left_semi"), live)
 
@@ -159,10 +166,11 @@ class KeyedTable(BatchedTable):
         rows = as_table(rows, self.table)
         if absorbed:
             both = rows.withColumn("batch", F.lit(batch)).union(self._scan_pieces(absorbed))
-            rows = self._newest(both)
+            rows = self._newest_by_bucket(both)
         bucket, starts = self.bucket(), F.split(F.lit(",".join(map(str, since))), ",")
         piece = F.concat(bucket, F.lit(f"-of-{self._n_buckets}-since-"), starts[bucket])
-        divided = rows.withColumn("piece", piece).hint("rebalance", "piece")
+        rows = rows.withColumn("piece", piece)
+        divided = rows if absorbed else rows.hint("rebalance", "piece")
         ordered = divided.sortWithinPartitions("piece", *self.keys)
         self._write(batch, ordered.write.partitionBy("piece"))
 
@@ -202,9 +210,18 @@ class KeyedTable(BatchedTable):
     def _scan_pieces(self, pieces: Mapping[int, list[_Piece]]) -> DataFrame:
         return self._scan([piece.path for of_bucket in pieces.values() for piece in of_bucket])
 
-    def _newest(self, rows: DataFrame, live: Mapping[int, list[_Piece]] | None = None) -> DataFrame:
+    def _newest_by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Drop replaced rows, in tasks that hold whole buckets or, if those are few, shares."""
+        n_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        n_shares = self._n_buckets * math.ceil(n_tasks / self._n_buckets)
+        shared = rows.withColumn("_share", F.pmod(F.xxhash64(*self.keys), F.lit(n_shares)))
+        newest = F.max("batch").over(Window.partitionBy(*self._identity, "_share"))
+        marked = shared.repartition("_share").withColumn("_newest", newest)
+        return marked.where("batch = _newest").drop("batch", "_newest", "_share")
+
+    def _newest(self, rows: DataFrame, live: Mapping[int, list[_Piece]]) -> DataFrame:
         """Drop the rows that a later batch replaced. A bucket in one ``live`` piece has none."""
-        if live is None or any(len(pieces) > 1 for pieces in live.values()):
+        if any(len(pieces) > 1 for pieces in live.values()):
             newest = F.max("batch").over(Window.partitionBy(*self._identity))
             rows = rows.withColumn("_newest", newest).where("batch = _newest")
         return rows.drop("batch", "_newest")

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from tallyloom.model import Table
 from tallyloom.operators.keys import sequence_key
-from tallyloom.operators.relational import fits_in_broadcast, lookup_table
+from tallyloom.operators.relational import broadcast_if_fits, fits_in_broadcast
 from tallyloom.quality.rules import RuleBook
 from tallyloom.session import concurrently, prepare
 from tallyloom.settings import StreamSettings
 from tallyloom.sources.deliveries import Form
 from tallyloom.sources.files import StoragePath
+from tallyloom.sources.scratch import WorkingTable
 from tallyloom.sources.swap import Swap
 from tallyloom.sources.versioned import AppendTable, KeyedTable
 from tallyloom.streaming.admission import ACCEPTED_EVENTS, Admission, named_keys
@@ -61,6 +62,7 @@ class StreamJob:
         kinds = dict.fromkeys(kind for view in views for kind in (*view.requires, view))
         self.views = {kind: kind(spark, settings) for kind in kinds}
         self.accounts = accounts.select(*_ACCOUNT_COLUMNS)
+        self._named_accounts = WorkingTable("batch-accounts")
         self._book = book
 
         self._output = StoragePath(spark, output)
@@ -162,8 +164,9 @@ class StreamJob:
         """
         if self._accounts_are_few:
             return F.broadcast(self.accounts)
-        named = self.accounts.join(named_keys(records, "account_id"), "account_id", "left_semi")
-        return lookup_table(named, "account_id")
+        keys = broadcast_if_fits(named_keys(records, "account_id"))
+        named = self.accounts.join(keys, "account_id", "left_semi")
+        return broadcast_if_fits(self._named_accounts.replace(named))
 
     @cached_property
     def _accounts_are_few(self) -> bool:

@@ -118,8 +118,8 @@ class ServedView(MergedView):
             self.layer.write(self.table, self.read())
         else:
             buckets = self.store.changed_by(batch.number)
-            rows = self.served(self.store.read(buckets))
-            self.layer.replace_buckets(self.table, self.store.bucket(), buckets, rows)
+            rows = self.served(self.store.read_divided(buckets))
+            self.layer.replace_buckets(self.table, self.store.bucket(), buckets, rows, divided=True)
         (self._receipts / str(batch.number)).write_text("")
 
     def publication_times(self) -> dict[int, int]:

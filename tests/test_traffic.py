@@ -20,6 +20,7 @@ from tallyloom.queries import archive as archives
 from tallyloom.queries import reports, upkeep
 from tallyloom.session import concurrently
 from tallyloom.sources.scratch import LazyPath, materialize
+from tallyloom.sources.versioned import KeyedTable
 from tests.support import NO_BROADCASTS, bag, plan_of, session_conf, stated
 
 UNMERGED = {**NO_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -112,3 +113,17 @@ def test_a_refresh_shuffles_only_its_own_month_whole(spark, awkward, monkeypatch
     upkeep.refresh_fact_month(spark, awkward)
     assert whole_shuffles(plans[0]) <= 1
     assert "hashpartitioning(transaction_id" not in plan_of(plans[0])
+
+
+def test_stream_state_is_scanned_for_a_batch_and_shuffled_once_to_be_published(spark, tmp_path):
+    table = model.Table("state", {"key": "bigint", "value": "bigint"})
+    state = KeyedTable(spark, str(tmp_path), table, ["key"], n_buckets=2)
+    for batch, n_keys in enumerate([40, 20]):
+        state.upsert(batch, spark.range(n_keys).selectExpr("id AS key", f"{batch} AS value"), [])
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        found = state.look_up(spark.range(19, 21).toDF("key"), [0, 1], through=1)
+        assert "SortMergeJoin" not in plan_of(found)
+    assert bag(found) == bag([(19, 1), (20, 0)])
+    divided = state.read_divided([0, 1])
+    assert plan_of(divided).count("Exchange") == 1
+    assert bag(divided) == bag((key, int(key < 20)) for key in range(40))
