@@ -47,6 +47,16 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy(column).count().where(F.col("count") > 1).select(column)
 
 
+def contested_keys(claims: DataFrame, name: str, natural_key: str) -> DataFrame:
+    """The keys in column ``name`` that go with more than one natural key.
+
+    Those are told apart by the bits of their spare key, so only two numbers a row are shuffled.
+    """
+    holders = claims.select(name, hash_key(natural_key, skip=15).alias("_holder")).groupBy(name)
+    differ = F.min("_holder") != F.max("_holder")
+    return holders.agg(differ.alias("_differ")).where("_differ").select(name)
+
+
 def unique_hash_key(
     rows: DataFrame, name: str, natural_key: str, taken: DataFrame | None = None, digits: int = 15
 ) -> DataFrame:

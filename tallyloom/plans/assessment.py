@@ -6,7 +6,7 @@ rule, its ``issues`` and ``dq_flag``, and whether it is ``excluded``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from uuid import uuid4
 
@@ -22,6 +22,8 @@ from tallyloom.quality.checks import raw, text
 from tallyloom.quality.rules import Rule, RuleBook, RuleSet
 from tallyloom.sources.layers import as_table
 
+Lookup = Callable[..., DataFrame]
+
 
 def _found(rule: Rule) -> str:
     return f"found_{rule.issue_type}"
@@ -79,10 +81,12 @@ class Assessor:
             return None
         return mark_by_bitmap(records, normalize_text(entity.key), bitmap)
 
-    def assess_settled(self, settled: DataFrame, parents: DataFrame | None = None) -> DataFrame:
+    def assess_settled(
+        self, settled: DataFrame, parents: DataFrame | None = None, join: Lookup = spread_lookup
+    ) -> DataFrame:
         """Like :meth:`assess_marked`, but linked before typing, so no value is shuffled twice."""
         link = self.entity.parent
-        linked = self.link(settled, parents, normalize_text(link.column)) if link else settled
+        linked = self.link(settled, parents, normalize_text(link.column), join) if link else settled
         return self.decide(self._inspect_once(linked))
 
     def marks(self, records: DataFrame) -> DataFrame:
@@ -111,7 +115,13 @@ class Assessor:
         found = {_found(rule): rule.condition() for rule in self.rules if rule.reads_values}
         return derive(self.entity.conform(records, self.book), found)
 
-    def link(self, rows: DataFrame, parents: DataFrame | None, named: str = "") -> DataFrame:
+    def link(
+        self,
+        rows: DataFrame,
+        parents: DataFrame | None,
+        named: str = "",
+        join: Lookup = spread_lookup,
+    ) -> DataFrame:
         """Look up each row's parent, mark whether it was found, and add what the row inherits.
 
         Rows that are not typed yet need ``named``, the SQL for their parent's key.
@@ -123,7 +133,7 @@ class Assessor:
             f"{link.key} AS {link.column}", *link.inherited, "true AS parent_found"
         )
         named = named or link.column
-        linked = spread_lookup(rows, named, known, link.column, self.busy_parents, by="line_no")
+        linked = join(rows, named, known, link.column, self.busy_parents, by="line_no")
         return derive(linked, {"parent_named": named})
 
     def decide(self, rows: DataFrame) -> DataFrame:

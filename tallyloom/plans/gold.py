@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 
 from tallyloom import model
 from tallyloom.functions.calendar import age_band, age_in_mean_years
-from tallyloom.operators.keys import hash_key, sequence_key, unique_hash_key
-from tallyloom.operators.relational import align_schema, constant_rows, fits_in_broadcast
+from tallyloom.operators.keys import contested_keys, hash_key, sequence_key, unique_hash_key
+from tallyloom.operators.packed import wide_lookup
+from tallyloom.operators.relational import (
+    align_schema,
+    constant_rows,
+    fits_in_broadcast,
+    without_known,
+)
 from tallyloom.plans.warehouse import Warehouse
 from tallyloom.quality.rules import RuleBook
 from tallyloom.session import concurrently
@@ -81,23 +87,32 @@ def with_known_owners(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     return accounts.join(known, "customer_ref", "left").withColumn("customer_ref", owner)
 
 
-def resolve_keys(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+def resolve_keys(
+    transactions: DataFrame, accounts: DataFrame, customers: DataFrame, needed: Sequence[str] = ()
+) -> DataFrame:
     """Add ``account_sk``, ``customer_id`` and ``customer_sk`` from the dimensions, null if absent.
 
     The stored dimensions are joined to each other first, so the transactions are joined only once.
+    If they are stored too, name the ``needed`` columns: just those are then shuffled, compressed.
     """
     keys = accounts.select("account_id", "account_sk", "customer_id").join(
         customers.select("customer_id", "customer_sk"), "customer_id", "left"
     )
+    rows = transactions.drop("customer_id")
     if fits_in_broadcast(accounts.select("account_id", "customer_id")):
-        keys = F.broadcast(keys)
-    return transactions.drop("customer_id").join(keys, "account_id", "left")
+        return rows.join(F.broadcast(keys), "account_id", "left")
+    if not needed:
+        return rows.join(keys, "account_id", "left")
+    unused = {*rows.columns, *keys.columns} - {"account_id", *needed}
+    keys = materialize(keys.drop(*unused), "dimension-keys")
+    return wide_lookup(rows.drop(*unused), keys, "account_id", skewed=True)
 
 
 def fact_transactions(keyed: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """The fact, from silver transactions that have their :func:`transaction_keys`."""
     unknown = dict.fromkeys(["account_sk", "customer_sk"], model.UNKNOWN_MEMBER_KEY)
-    resolved = resolve_keys(keyed, accounts, customers).fillna(unknown)
+    published = list(model.FACT_TRANSACTIONS.columns)
+    resolved = resolve_keys(keyed, accounts, customers, published).fillna(unknown)
     return as_table(resolved, model.FACT_TRANSACTIONS)
 
 
@@ -112,8 +127,15 @@ def stable_transaction_keys(
     """Add ``transaction_sk``. Rows keep a ``published`` one, and new rows avoid those ``taken``.
 
     A key is its id's hash unless it is negative, so only those few are joined to the transactions.
+    A new row can get one only if another id lays claim to its hash, so only such ids are looked up.
     """
-    new = transactions.select("transaction_id").join(published, "transaction_id", "left_anti")
+    claims = transactions.select("transaction_id", hash_key("transaction_id").alias("claim"))
+    # A key that is taken by no named id conflicts with every id, as none is empty.
+    holder = "nvl(transaction_id, '')" if "transaction_id" in taken.columns else "''"
+    all_claims = claims.union(taken.selectExpr(holder, "transaction_sk"))
+    contested = materialize(contested_keys(all_claims, "claim", "transaction_id"), "contested")
+    rivals = claims.join(contested, "claim", "left_semi").drop("claim")
+    new = without_known(materialize(rivals, "rivals"), published, ["transaction_id"])
     keys = transaction_keys(materialize(new, "unpublished"), taken)
     spare = keys.unionByName(published.select(*keys.columns)).where("transaction_sk < 0")
     keyed = transactions.join(materialize(spare, "spare-keys"), "transaction_id", "left")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyloom import model
 from tallyloom.functions.calendar import month_start
-from tallyloom.operators.relational import fits_in_broadcast, union_all
+from tallyloom.operators.packed import packed_lookup
+from tallyloom.operators.relational import fits_in_broadcast, spread_lookup, union_all
 from tallyloom.plans.entities import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS, Entity
 from tallyloom.plans.quarantine import held_rows
 from tallyloom.plans.warehouse import Warehouse
@@ -113,7 +114,8 @@ def _route(
         marks = materialize(assessor.marks(records), "marks")
         rows = assessor.routed(assessor.assess_by_marks(records, marks, parents))
     else:
-        rows = assessor.routed(assessor.assess_settled(settled, parents))
+        join = spread_lookup if few_parents else packed_lookup
+        rows = assessor.routed(assessor.assess_settled(settled, parents, join))
     path = scratch_path(spark, entity.name)
     rows.write.parquet(path, partitionBy="excluded")
     return spark.read.schema(rows.schema).parquet(path), StoragePath(spark, path).size()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom import model
 from tallyloom.functions.calendar import month_start
 from tallyloom.operators.keys import sequence_key
+from tallyloom.operators.packed import wide_lookup
 from tallyloom.plans import account_updates, gold, history, monthly_fact
 from tallyloom.plans.bronze import delivered
 from tallyloom.plans.entities import ACCOUNTS
@@ -92,23 +93,16 @@ def daily_updates_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     build_silver(warehouse, read=delivered)
     gold.build_gold(warehouse)
     released = account_updates.apply_daily_extracts(warehouse, archive.update_records)
+    keys = ("transaction_sk", "transaction_id", "account_sk", "customer_sk")
+    state = ("account_id", "account_status", "current_balance")
+    content = ("transaction_timestamp", "amount", "dq_flag")
+    fact = warehouse.gold.read(model.FACT_TRANSACTIONS).select(*keys, *content)
+    accounts = warehouse.gold.read(model.DIM_ACCOUNTS).select("account_sk", *state)
+    marks = released.selectExpr("transaction_id", "true AS released")
     return (
-        warehouse.gold.read(model.FACT_TRANSACTIONS)
-        .join(warehouse.gold.read(model.DIM_ACCOUNTS), "account_sk")
-        .join(released.selectExpr("transaction_id", "true AS released"), "transaction_id", "left")
-        .selectExpr(
-            "transaction_sk",
-            "transaction_id",
-            "account_sk",
-            "customer_sk",
-            "account_id",
-            "account_status",
-            "current_balance",
-            "transaction_timestamp",
-            "amount",
-            "dq_flag",
-            "released IS TRUE AS released",
-        )
+        wide_lookup(wide_lookup(fact, marks, "transaction_id"), accounts, "account_sk", skewed=True)
+        .where("account_id IS NOT NULL")
+        .selectExpr(*keys, *state, *content, "released IS TRUE AS released")
     )
 
 
