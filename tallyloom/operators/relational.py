@@ -13,6 +13,7 @@ from tallyloom.functions.measures import percentage
 from tallyloom.functions.text import one_of
 from tallyloom.model import ddl
 from tallyloom.session import broadcast_limit
+from tallyloom.sources.scratch import materialize
 
 # What a row of a few columns takes in a broadcast table, beside its text.
 _ROW_OVERHEAD = 64
@@ -135,10 +136,11 @@ def without_known(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> D
     """The rows whose keys a much larger ``history`` lacks.
 
     A plain anti join would shuffle all of the history. Picking out its few matching keys first
-    lets Spark only scan it, whenever the new keys are small enough to broadcast.
+    lets Spark only scan it, whenever the new keys are small enough to broadcast. The matches are
+    stored and measured, so that the rows are not shuffled either if those are few.
     """
     known = history.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
-    return rows.join(known, list(keys), "left_anti")
+    return rows.join(broadcast_if_fits(materialize(known, "known")), list(keys), "left_anti")
 
 
 def require_key(rows: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:

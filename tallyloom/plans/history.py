@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom import model
+from tallyloom.operators.packed import wide_lookup
 from tallyloom.plans.warehouse import Warehouse
 
 
@@ -23,4 +24,4 @@ def compare_with_feed(history: DataFrame, events: DataFrame) -> DataFrame:
         "origin": F.when(in_both, "both").otherwise(F.col("origin")),
         "disagrees": in_both & (F.col("live") != content),
     }
-    return history.join(live, "transaction_id", "left").withColumns(verdict).drop("live")
+    return wide_lookup(history, live, "transaction_id").withColumns(verdict).drop("live")

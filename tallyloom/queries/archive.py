@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom import model
+from tallyloom.operators.packed import packed_lookup
 from tallyloom.operators.relational import fits_in_broadcast, lookup_table
 from tallyloom.plans import gold
 from tallyloom.plans.account_updates import ACCOUNT_UPDATES, usable_updates
@@ -185,15 +186,22 @@ class Archive:
         return self.warehouse.silver.write(model.SILVER_ACCOUNTS, self.accounts)
 
     def store_transactions(self) -> DataFrame:
-        return self.warehouse.silver.write(model.SILVER_TRANSACTIONS, self.whole_transactions())
+        rows = self.whole_transactions(packed=True)
+        return self.warehouse.silver.write(model.SILVER_TRANSACTIONS, rows)
 
-    def whole_transactions(self) -> DataFrame:
-        """``transactions`` for storing, shuffled once: to their accounts, or else into months."""
+    def whole_transactions(self, packed: bool = False) -> DataFrame:
+        """``transactions`` for storing, shuffled once: to their accounts, or else into months.
+
+        They go to their accounts compressed if ``packed``, but then before any later filter.
+        """
         assessor, settled = self._assessor(TRANSACTIONS), self._settled_transactions
         if settled is None:
             records = self.records(TRANSACTIONS)
             marks = materialize(assessor.marks(records), "marks")
             return assessor.loaded(assessor.assess_by_marks(records, marks, self.owners))
+        if packed and not self._few_owners:
+            owners = materialize(self.owners, "owners")
+            return assessor.loaded(assessor.assess_settled(settled, owners, packed_lookup))
         loaded = assessor.loaded(assessor.assess_marked(settled, self.owners))
         return by_month(loaded) if self._few_owners else loaded
 

@@ -73,8 +73,8 @@ def merge_stream_into_history(spark: SparkSession, folder: str) -> DataFrame:
     archive = Archive(spark, folder)
     _, job = concurrently(spark, archive.store_transactions, lambda: replay_into(archive))
     events = job.accepted.read()
-    merged = history.compare_with_feed(history.merge_events(archive.warehouse, events), events)
-    return merged.select(*_TRANSACTION, "channel", "origin", "disagrees")
+    merged = history.merge_events(archive.warehouse, events)
+    return history.compare_with_feed(merged.select(*_TRANSACTION, "channel", "origin"), events)
 
 
 def replay_quarantined_orphans(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,6 +63,7 @@ class StreamJob:
         self.views = {kind: kind(spark, settings) for kind in kinds}
         self.accounts = accounts.select(*_ACCOUNT_COLUMNS)
         self._named_accounts = WorkingTable("batch-accounts")
+        self._repeats = WorkingTable("batch-repeats")
         self._book = book
 
         self._output = StoragePath(spark, output)
@@ -138,6 +139,8 @@ class StreamJob:
         offered = named_keys(records, "transaction_id")
         id_buckets = self.ids.buckets_of(offered)
         repeats = self.ids.look_up(offered, id_buckets, through=number - 1)
+        if id_buckets:
+            repeats = broadcast_if_fits(self._repeats.replace(repeats))
         self.accepted.append(number, admission.accepted(repeats))
 
         accepted = self.accepted.read(number)

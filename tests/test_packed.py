@@ -75,3 +75,8 @@ def test_no_task_gets_all_parcels_of_a_busy_key(spark, outgrown, monkeypatch):
 
 def test_a_daily_update_shuffles_no_transaction_row_by_row(shuffles_of):
     assert carrying(shuffles_of(upkeep.daily_updates_to_gold), "amount") == 0
+
+
+def test_merging_the_feed_shuffles_only_events_row_by_row(shuffles_of):
+    shuffles = shuffles_of(upkeep.merge_stream_into_history)
+    assert carrying(shuffles, "amount") == carrying(shuffles, "amount", "arrived_at")
