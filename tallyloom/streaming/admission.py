@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyloom import model
 from tallyloom.functions.text import literal, normalize_text
 from tallyloom.operators.dedup import dedup_earliest
+from tallyloom.operators.relational import broadcast_if_fits
 from tallyloom.plans.assessment import Assessor
 from tallyloom.plans.entities import TRANSACTIONS
 from tallyloom.plans.silver import account_owners
@@ -69,8 +71,15 @@ class Admission:
             "reason": f"coalesce({rules.first_reason()}, {literal(outranked)})",
             "raw_record": self._assessor.raw_record(),
         }
-        others = self._records.join(accepted, list(model.ORIGIN), "left_anti").distinct()
-        return as_table(self._check(others), REFUSED_EVENTS, explanation)
+        return as_table(self._check(self._others(accepted)), REFUSED_EVENTS, explanation)
+
+    def _others(self, accepted: DataFrame) -> DataFrame:
+        """The records that were not accepted. Only origins are shuffled to find them."""
+        origin = list(model.ORIGIN)
+        missing = self._records.select(*origin).join(accepted, origin, "left_anti")
+        wanted = broadcast_if_fits(missing.toDF(*(f"_{name}" for name in origin)))
+        matches = [F.equal_null(name, f"_{name}") for name in origin]
+        return self._records.join(wanted, matches, "left_semi").distinct()
 
     def _check(self, records: DataFrame) -> DataFrame:
         return self._assessor.assess_singly(records, self._owners)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import packed
 from tallyloom.plans import gold, silver
+from tallyloom.plans.entities import TRANSACTIONS
 from tallyloom.queries import archive, upkeep
+from tallyloom.streaming.admission import Admission
 from tests.support import NO_BROADCASTS, bag, plan_of, session_conf, stated
 
 
@@ -80,3 +82,16 @@ def test_a_daily_update_shuffles_no_transaction_row_by_row(shuffles_of):
 def test_merging_the_feed_shuffles_only_events_row_by_row(shuffles_of):
     shuffles = shuffles_of(upkeep.merge_stream_into_history)
     assert carrying(shuffles, "amount") == carrying(shuffles, "amount", "arrived_at")
+
+
+def test_refused_events_are_found_without_shuffling_the_accepted_ones_whole(spark, awkward):
+    source = archive.Archive(spark, awkward)
+    file_name = F.expr("IF(line_no % 5 = 0, NULL, 'events')")
+    records = source.records(TRANSACTIONS).withColumn("file_name", file_name)
+    admission = Admission(records, F.broadcast(source.accounts), source.settings.rules)
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        refused = admission.refused(records.where("line_no % 2 = 0"))
+        by_origin = r"subcategory.*\nArguments: hashpartitioning\(line_no\S+ file_name\S+ \d+\)"
+        assert not re.search(by_origin, plan_of(refused, "formatted"))
+    expected = records.where("line_no % 2 != 0 OR file_name IS NULL")
+    assert bag(refused.select("line_no")) == bag(expected.select("line_no"))
