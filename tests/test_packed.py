@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators import packed
 from tallyloom.plans import gold, silver
 from tallyloom.plans.entities import TRANSACTIONS
-from tallyloom.queries import archive, upkeep
+from tallyloom.queries import archive, layers, upkeep
 from tallyloom.streaming.admission import Admission
 from tests.support import NO_BROADCASTS, bag, plan_of, session_conf, stated
 
@@ -95,3 +95,8 @@ def test_refused_events_are_found_without_shuffling_the_accepted_ones_whole(spar
         assert not re.search(by_origin, plan_of(refused, "formatted"))
     expected = records.where("line_no % 2 != 0 OR file_name IS NULL")
     assert bag(refused.select("line_no")) == bag(expected.select("line_no"))
+
+
+def test_orphans_get_their_account_ids_without_a_plain_shuffle(shuffles_of):
+    shuffles = shuffles_of(layers.fact_with_unknown_member)
+    assert carrying(shuffles, "amount") == carrying(shuffles, "transaction_id", "account_id") == 0
