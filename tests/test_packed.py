@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators import packed
 from tallyloom.plans import gold, silver
 from tallyloom.plans.entities import TRANSACTIONS
-from tallyloom.queries import archive, layers, upkeep
+from tallyloom.queries import archive, audits, layers, upkeep
 from tallyloom.streaming.admission import Admission
 from tests.support import NO_BROADCASTS, bag, plan_of, session_conf, stated
 
@@ -100,3 +100,13 @@ def test_refused_events_are_found_without_shuffling_the_accepted_ones_whole(spar
 def test_orphans_get_their_account_ids_without_a_plain_shuffle(shuffles_of):
     shuffles = shuffles_of(layers.fact_with_unknown_member)
     assert carrying(shuffles, "amount") == carrying(shuffles, "transaction_id", "account_id") == 0
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        audits.audit_keys,
+    ],
+)
+def test_the_star_is_built_without_a_plain_shuffle_of_whole_transactions(shuffles_of, query):
+    assert carrying(shuffles_of(query), "merchant_subcategory") == 0
