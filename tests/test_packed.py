@@ -107,6 +107,7 @@ def test_orphans_get_their_account_ids_without_a_plain_shuffle(shuffles_of):
     [
         audits.audit_keys,
         audits.audit_row_balance,
+        layers.gold_fact_transactions,
     ],
 )
 def test_the_star_is_built_without_a_plain_shuffle_of_whole_transactions(shuffles_of, query):
