@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators import packed
 from tallyloom.plans import gold, silver
 from tallyloom.plans.entities import TRANSACTIONS
-from tallyloom.queries import archive, audits, layers, quality, upkeep
+from tallyloom.queries import archive, audits, layers, quality, steps, upkeep
 from tallyloom.streaming.admission import Admission
 from tests.support import NO_BROADCASTS, bag, plan_of, session_conf, stated
 
@@ -109,6 +109,7 @@ def test_orphans_get_their_account_ids_without_a_plain_shuffle(shuffles_of):
         audits.audit_row_balance,
         layers.gold_fact_transactions,
         quality.dq_report,
+        steps.scan_layer,
     ],
 )
 def test_the_star_is_built_without_a_plain_shuffle_of_whole_transactions(shuffles_of, query):
