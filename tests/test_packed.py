@@ -111,6 +111,7 @@ def test_orphans_get_their_account_ids_without_a_plain_shuffle(shuffles_of):
         quality.dq_report,
         steps.scan_layer,
         audits.audit_foreign_keys,
+        audits.audit_gold_contract,
     ],
 )
 def test_the_star_is_built_without_a_plain_shuffle_of_whole_transactions(shuffles_of, query):
