@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom import model
+from tallyloom.operators.packed import packed_lookup
+from tallyloom.operators.relational import fits_in_broadcast
 from tallyloom.plans.entities import TRANSACTIONS, Entity
 from tallyloom.plans.warehouse import Warehouse
 from tallyloom.sources.scratch import materialize
@@ -41,7 +43,12 @@ def release_orphans(warehouse: Warehouse) -> DataFrame:
         F.col("reasons").isin(orphan_issues) & (F.col("outcome") == "quarantine")
     )
     records = as_records(candidates, TRANSACTIONS).withColumn("is_extra_copy", F.lit(False))
-    assessed = assessor.assess_marked(records, silver.read(model.ACCOUNT_CUSTOMER_LINK))
+    owners = silver.read(model.ACCOUNT_CUSTOMER_LINK)
+    if fits_in_broadcast(owners):
+        assessed = assessor.assess_marked(records, owners)
+    else:
+        fields = records.drop("raw_record", "record_key")
+        assessed = assessor.assess_settled(fields, owners, packed_lookup)
     released = materialize(assessor.loaded(assessed), "released")
 
     silver.append_new(model.SILVER_TRANSACTIONS, released, "transaction_id")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators import packed
-from tallyloom.plans import gold, silver
+from tallyloom.plans import gold, quarantine, silver
 from tallyloom.plans.entities import TRANSACTIONS
 from tallyloom.queries import archive, audits, layers, quality, steps, upkeep
 from tallyloom.streaming.admission import Admission
@@ -18,7 +18,7 @@ from tests.support import NO_BROADCASTS, bag, plan_of, session_conf, stated
 @pytest.fixture
 def outgrown(spark, monkeypatch):
     """Treat all but nearly empty tables as too large to broadcast."""
-    for module in (archive, silver, gold, packed):
+    for module in (archive, silver, gold, quarantine, packed):
         monkeypatch.setattr(module, "fits_in_broadcast", lambda *_: False)
     with session_conf(spark, dict.fromkeys(NO_BROADCASTS, "1000")):
         yield
