@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm import simhash
 from tallyloom.llm.expressions import indexes, let, plain_words
-from tallyloom.llm.tables import broadcast_if_small, store
+from tallyloom.llm.tables import broadcast_if_small, is_small, store
 from tallyloom.operators.relational import lookup
 
 _SHINGLE_WORDS = 3
@@ -109,7 +109,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -
 
 
 def near_windows(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """For each pair of near windows, the text's ``key``, the ``item``, and where it would begin."""
+    """For each pair of near windows, the text's ``key``, the ``item``, and where it would begin.
+
+    A pair comes once, also if it meets in several parts of the index.
+    """
     length, offset = F.col("length"), F.col("offset")
     offsets = F.explode(indexes(F.size("words") - length + 1)).alias("offset")
     printed = items.select("*", offsets).select(
@@ -122,21 +125,25 @@ def near_windows(texts: DataFrame, items: DataFrame, matching: Matching) -> Data
     near = simhash.hamming_keys(
         F.col("item_print"), F.col("item_length"), matching.parts, matching.radius
     )
-    index = store(printed.withColumn("probe", F.explode(near)), "hamming-index")
+    part = F.lit(simhash.key_parts(matching.parts, matching.radius))[F.col("part")]
+    index = printed.select("*", F.posexplode(near).alias("part", "probe")).withColumn("part", part)
+    # The rows that answer one probe then lie side by side in the join's hash table.
+    index = store(index.sortWithinPartitions("probe"), "hamming-index")
 
     lengths = [row.length for row in items.select("length").distinct().collect()]
     searched = texts.select("key", plain_words("text").alias("words"))
     if not lengths:
         searched, lengths = searched.limit(0), [_SHINGLE_WORDS]
-    probes = simhash.hamming_keys(F.col("fingerprint"), length, matching.parts)
-    return (
-        simhash.window_fingerprints(searched, lengths)
-        .withColumn("probe", F.explode(probes))
-        .join(broadcast_if_small(index), "probe")
-        .where(f"bit_count(fingerprint ^ item_print) <= {matching.radius}")
-        .withColumn("first_word", F.expr("greatest(start - offset, 0)"))
-        .select("key", "item", "first_word", "n_words", "length", "ahead")
-    )
+    windows = simhash.with_probes(simhash.window_fingerprints(searched, lengths), matching.parts)
+    difference = F.expr("fingerprint ^ item_print")
+    is_first = F.col("part") == simhash.first_meeting(difference, matching.parts, matching.radius)
+    is_near = (F.bit_count(difference) <= matching.radius) & is_first
+    if is_small(index):
+        pairs = simhash.own_hashes(windows.join(F.broadcast(index), "probe").where(is_near))
+    else:
+        pairs = simhash.own_hashes(windows).join(index, "probe").where(is_near)
+    first_word = "greatest(start - offset, 0) AS first_word"
+    return pairs.selectExpr("key", "item", first_word, "n_words", "length", "hashes")
 
 
 def _promising(
@@ -154,12 +161,12 @@ def _promising(
     )
     known = broadcast_if_small(store(known, "item-hashes"), "64 + 8 * size(own)")
 
-    def at_best(window: Column) -> Column:
-        shared = F.size(F.array_intersect(window, "own")) + F.col("n_words") - F.col("length")
-        return F.least(shared, "whole") / (F.col("whole") + F.size(F.array_except(window, "own")))
-
-    bound = let(let(F.slice("ahead", 1, F.col("length")), _shingle_hashes), at_best)
-    return near.join(known, "item").where(bound + 10**-_DIGITS >= matching.min_similarity)
+    # Sets are compared much faster outside a lambda, and a generated column is computed only once.
+    hashed = _shingle_hashes(F.col("hashes"))
+    windows = near.withColumn("window", F.explode(F.array(hashed))).join(known, "item")
+    shared = F.size(F.array_intersect("window", "own")) + F.col("n_words") - F.col("length")
+    bound = F.least(shared, "whole") / (F.col("whole") + F.size(F.array_except("window", "own")))
+    return windows.where(bound + 10**-_DIGITS >= matching.min_similarity)
 
 
 def _key(documents: DataFrame) -> Column:

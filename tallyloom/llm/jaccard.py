@@ -42,6 +42,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm import parcels
 from tallyloom.llm.arrays import changes, offsets, run_bounds
+from tallyloom.llm.memory import trimmed
 from tallyloom.llm.tables import broadcast_if_small, limit_arrow_batches, one_per_id, store
 from tallyloom.llm.texts import in_slices, ngram_hashes
 from tallyloom.operators.graph import component_roots
@@ -63,6 +64,9 @@ _LEVELS_PER_DOUBLING = 4
 _SHINGLES_PER_MEMBER = 512
 _SHINGLES_PER_PRODUCT = 8192
 
+# Sorting takes several times the memory of its values, so it goes by so many leading bits.
+_RANGE_BITS = 4
+
 
 def similarity_classes(
     documents: DataFrame,
@@ -85,10 +89,11 @@ def similarity_classes(
     shards, n_shards = parcels.shard(one_per_id(documents.select("doc_id", "text")), shard_bytes)
     join = _Join(width, Fraction(threshold).limit_denominator(1_000_000), n_shards)
 
-    counts = shards.applyInArrow(lambda rows: join.count_shingles(rows), _COUNTS)
-    levels = store(counts.groupBy("bucket").applyInArrow(_answer_counts, _LEVELS), "commonness")
-    profiles = shards.cogroup(levels.groupBy("bucket")).applyInArrow(
-        lambda rows, answers: join.profile(rows, answers), _PROFILES
+    counts = shards.applyInArrow(lambda rows: trimmed(join.count_shingles(rows)), _COUNTS)
+    asked = counts.groupBy("bucket")
+    levels = asked.applyInArrow(lambda sent: trimmed(_answer_counts(sent)), _LEVELS)
+    profiles = shards.cogroup(store(levels, "commonness").groupBy("bucket")).applyInArrow(
+        lambda rows, answers: trimmed(join.profile(rows, answers)), _PROFILES
     )
     profiles = store(profiles, "profiles")
     sets = (
@@ -239,13 +244,21 @@ class _Join:
         Half a hash is enough within a bucket: a collision makes a shingle seem commoner to all its
         holders alike, which changes the order of probes and not the result.
         """
-        shingles = np.sort(np.concatenate(self._sets(rows)))
-        bounds = run_bounds(changes(shingles))
-        distinct = shingles[bounds[:-1]]
-        sent = parcels.pack(
-            (distinct >> 32) * np.uint64(self.n_shards) >> 32,
-            shingle=distinct.astype(np.int32),
-            count=np.diff(bounds).astype(np.int32),
+        shingles = np.concatenate(self._sets(rows))
+        shingles.sort()
+        begins = changes(shingles)
+        lowest = [-(-(bucket << 32) // self.n_shards) << 32 for bucket in range(1, self.n_shards)]
+        of_buckets = np.split(begins, shingles.searchsorted(np.array(lowest, np.uint64)))
+        shingles = shingles.astype(np.int32)[begins]
+        counts = [np.diff(run_bounds(own)).astype(np.int32) for own in of_buckets]
+        sizes = np.array([len(own) for own in counts])
+        bounds = offsets(sizes[sizes > 0])
+        sent = pa.table(
+            {
+                "bucket": np.flatnonzero(sizes),
+                "shingle": parcels.lists(shingles, bounds),
+                "count": parcels.lists(np.concatenate(counts), bounds),
+            }
         )
         return sent.append_column("sender", pa.repeat(rows["bucket"][0], len(sent)))
 
@@ -253,9 +266,14 @@ class _Join:
         """Each document's ``shared`` shingles, rarest first, if any of its probes is among them."""
         sets = self._sets(rows)
         sizes = [len(shingles) for shingles in sets]
-        (levels,) = parcels.unpack(answers.sort_by("sender"), "level")
-        levels = _spread(levels, *_sorted_runs(np.concatenate(sets)))
-        levels_of_sets = np.split(levels, np.cumsum(sizes)[:-1])
+        shingles, cuts = np.concatenate(sets), np.cumsum(sizes)[:-1]
+        sets = np.split(shingles, cuts)
+        (answered,) = parcels.unpack(answers.sort_by("sender"), "level")
+        levels = np.empty(len(shingles), np.int8)
+        for order, runs in _sorted_runs(shingles):
+            of_runs, answered = np.split(answered, [len(runs) - 1])
+            levels[order] = np.repeat(of_runs, np.diff(runs))
+        levels_of_sets = np.split(levels, cuts)
         families, n_probes, shared = zip(*map(self._probe, sets, levels_of_sets))
         shared_bounds = offsets(np.array([len(shingles) for shingles in shared]))
         return pa.table(
@@ -343,28 +361,27 @@ class _Join:
 def _answer_counts(sent: pa.Table) -> pa.Table:
     """Answer each parcel with how common its shingles are in the corpus, in the same order."""
     shingles, counts = parcels.unpack(sent, "shingle", "count")
-    order, runs = _sorted_runs(shingles)
-    totals = np.add.reduceat(counts[order], runs[:-1], dtype=np.int64)
-    levels = np.ceil(np.log2(totals) * _LEVELS_PER_DOUBLING).clip(max=127).astype(np.int8)
+    levels = np.empty(len(shingles), np.int8)
+    for order, runs in _sorted_runs(shingles):
+        totals = np.add.reduceat(counts[order], runs[:-1], dtype=np.int64)
+        of_runs = np.ceil(np.log2(totals) * _LEVELS_PER_DOUBLING).clip(max=127).astype(np.int8)
+        levels[order] = np.repeat(of_runs, np.diff(runs))
     bounds = offsets(sent["count"].combine_chunks().value_lengths().to_numpy())
-    answers = parcels.lists(_spread(levels, order, runs), bounds)
+    answers = parcels.lists(levels, bounds)
     return pa.table({"bucket": sent["sender"], "sender": sent["bucket"], "level": answers})
 
 
-def _sorted_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts the values, and the bounds of equal ones in it.
+def _sorted_runs(hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Range by ascending range: the places of its hashes in order, and the bounds of equal ones.
 
     This takes a fraction of the memory of a hash table, since most shingles are unique.
     """
-    order = np.argsort(values)
-    return order, run_bounds(changes(values[order]))
-
-
-def _spread(of_runs: np.ndarray, order: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    """Give each value of :func:`_sorted_runs`, in its original place, what its run has."""
-    of_values = np.empty(len(order), of_runs.dtype)
-    of_values[order] = np.repeat(of_runs, np.diff(runs))
-    return of_values
+    ranges = np.empty(len(hashes), np.int8)
+    np.right_shift(hashes, 8 * hashes.itemsize - _RANGE_BITS, out=ranges, casting="unsafe")
+    for leading in np.unique(ranges):
+        places = np.flatnonzero(ranges == leading)
+        order = places[np.argsort(hashes[places])]
+        yield order, run_bounds(changes(hashes[order]))
 
 
 def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ reaches one of their lengths. Everything here is a DataFrame operation, without
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -20,13 +20,12 @@ from tallyloom.llm.expressions import indexes, let
 # The window lengths in words, each with the fewest such windows that a passage must hold.
 _WINDOWS_OF_LENGTH = {count * step: step for step in (1, 2, 4, 8, 16) for count in (3, 4, 5)}
 
-# The JVM stops compiling a method at 8 kB. A coalesce that merges nothing ends the generated code
-# after about this many words have been added.
-_WORDS_PER_METHOD = 20
+# The JVM stops compiling a method at 8 kB, and stops inlining well before. The generated code goes
+# on in a new method after about this many words have been added.
+_WORDS_PER_METHOD = 8
 
 # Long texts are tallied in overlapping stretches of this many words, which bounds a row's size.
 _STRETCH = 4096
-_ALL_PARTITIONS = 2**31 - 1
 
 
 def window_length(n_words: Column) -> Column:
@@ -62,7 +61,8 @@ def fingerprint(window: Column) -> Column:
 def window_fingerprints(texts: DataFrame, lengths: Collection[int]) -> DataFrame:
     """The ``key``, ``start``, ``length`` and ``fingerprint`` of every window in ``words``.
 
-    ``ahead`` holds the hashes of the words from ``start`` on, as far as the longest window goes.
+    The window's words begin ``at`` a place in ``hashes``, which all windows of a stretch share.
+    Cut them out by :func:`own_hashes` before the rows are shuffled or stored.
     """
     lengths = sorted(lengths)
     stretch = F.slice("words", F.col("origin") + 1, _STRETCH + lengths[-1] - 1)
@@ -71,32 +71,39 @@ def window_fingerprints(texts: DataFrame, lengths: Collection[int]) -> DataFrame
         texts.select("*", F.explode(indexes(F.size("words"), _STRETCH)).alias("origin"))
         .select("key", "origin", word_hashes(stretch).alias("hashes"))
         .select("*", F.explode(indexes(n_starts)).alias("at"))
-        .selectExpr(
-            "key",
-            "origin + at AS start",
-            "size(hashes) - at AS n_left",
-            f"slice(hashes, at + 1, {lengths[-1]}) AS ahead",
-        )
+        .selectExpr("key", "origin + at AS start", "size(hashes) - at AS n_left", "hashes", "at")
     )
     carried, prints, n_added, n_at_cut = starts.columns, [], 0, 0
     for length in lengths:
         while n_added < length:
             if n_added - n_at_cut >= _WORDS_PER_METHOD:
-                starts, n_at_cut = starts.coalesce(_ALL_PARTITIONS), n_added
+                starts, n_at_cut = _in_new_method(starts), n_added
             stop = min(n_added + 2, length)
             starts, n_added = _add_words(starts, n_added, stop, carried + prints), stop
         prints.append(f"print{length}")
         starts = starts.selectExpr("*", f"{_majority(length)} AS {prints[-1]}")
-    return (
-        starts.select(*carried, *prints)
-        .coalesce(_ALL_PARTITIONS)
-        .select("*", F.posexplode(F.array(*prints)).alias("which", "fingerprint"))
-        .withColumn("length", F.lit(lengths)[F.col("which")])
-        .where("length <= n_left")
-        .select("key", "start", "length", "fingerprint", "ahead")
+    pairs = ", ".join(f"(length{length}, print{length})" for length in lengths)
+    return texts.sparkSession.sql(
+        f"""SELECT key, start, length, fingerprint, hashes, at
+        FROM {{starts}} UNPIVOT INCLUDE NULLS ((length, fingerprint) FOR name IN ({pairs}))
+        WHERE length <= n_left""",
+        starts=starts.withColumns({f"length{length}": F.lit(length) for length in lengths}),
     )
 
 
+def own_hashes(windows: DataFrame) -> DataFrame:
+    """Rows of :func:`window_fingerprints` whose ``hashes`` are those of their own words only."""
+    return windows.withColumn("hashes", F.expr("slice(hashes, at + 1, length)")).drop("at")
+
+
+def with_probes(windows: DataFrame, parts: int) -> DataFrame:
+    """Each window once for each ``probe``: its :func:`hamming_keys`, salted with its length."""
+    keys = _keys(F.col("fingerprint"), F.col("length"), parts, 0)
+    probes = {f"probe{part}": key for part, key in enumerate(keys)}
+    probed = windows.withColumns(probes).unpivot(windows.columns, list(probes), "name", "probe")
+    return probed.drop("name")
+
+
 def hamming_keys(prints: Column, salt: Column, parts: int, radius: int = 0) -> Column:
     """Join keys for fingerprints that are cut into ``parts`` blocks of bits.
 
@@ -104,14 +111,38 @@ def hamming_keys(prints: Column, salt: Column, parts: int, radius: int = 0) -> C
     (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing", 2012). So the keys of
     one, taken with that radius, meet a key of the other, taken with none, if their salts are equal.
     """
-    keys = []
-    for part in range(parts):
-        bits = range(64 * part // parts, 64 * (part + 1) // parts)
-        value = prints.bitwiseAND(_mask(bits))
+    return F.array(*_keys(prints, salt, parts, radius))
+
+
+def first_meeting(difference: Column, parts: int, radius: int) -> Column:
+    """The first part in which the :func:`hamming_keys` of fingerprints with this XOR meet."""
+    meetings = (
+        F.when(F.bit_count(difference.bitwiseAND(_mask(bits))) <= radius // parts, part)
+        for part, bits in enumerate(_blocks(parts))
+    )
+    return F.coalesce(*meetings)
+
+
+def key_parts(parts: int, radius: int) -> list[int]:
+    """The part that each of the :func:`hamming_keys` stands for."""
+    return [part for part, _, _ in _variants(parts, radius)]
+
+
+def _keys(prints: Column, salt: Column, parts: int, radius: int) -> Iterator[Column]:
+    for part, block, flipped in _variants(parts, radius):
+        yield F.xxhash64(salt * parts + part, prints.bitwiseAND(block).bitwiseXOR(flipped))
+
+
+def _variants(parts: int, radius: int) -> Iterator[tuple[int, int, int]]:
+    """For each key, its part, the mask of that block, and the mask of the bits that it flips."""
+    for part, bits in enumerate(_blocks(parts)):
         for n_flips in range(radius // parts + 1):
-            flipped = (value.bitwiseXOR(_mask(flips)) for flips in combinations(bits, n_flips))
-            keys += [F.xxhash64(salt * parts + part, variant) for variant in flipped]
-    return F.array(*keys)
+            for flips in combinations(bits, n_flips):
+                yield part, _mask(bits), _mask(flips)
+
+
+def _blocks(parts: int) -> list[range]:
+    return [range(64 * part // parts, 64 * (part + 1) // parts) for part in range(parts)]
 
 
 def _mask(bits: Collection[int]) -> int:
@@ -123,9 +154,16 @@ def _zero() -> Column:
     return F.lit(0).cast("bigint")
 
 
+def _in_new_method(rows: DataFrame) -> DataFrame:
+    """The same rows. Spark gives an unpivot a method of its own, and copies no value into it."""
+    unpivoted = rows.withColumn("cut", F.lit(0)).unpivot(rows.columns, "cut", "name", "value")
+    return unpivoted.select(*rows.columns)
+
+
 def _add_words(starts: DataFrame, first: int, stop: int, carried: list[str]) -> DataFrame:
-    """Add one or two hashes of ``ahead`` to the tally of those before, by rippling the carry."""
-    one, other = (f"nvl(get(ahead, {at}), 0L)" if at < stop else "0L" for at in (first, first + 1))
+    """Add one or two of the window's hashes to the tally of those before, by rippling the carry."""
+    added = (first, first + 1)
+    one, other = (f"nvl(get(hashes, at + {k}), 0L)" if k < stop else "0L" for k in added)
     old = [f"plane{k}" if k < first.bit_length() else "0L" for k in range(stop.bit_length())]
     new, carry = [f"{old[0]} ^ (one ^ other)"], f"(one & other) | ({old[0]} & (one ^ other))"
     for plane in old[1:]:

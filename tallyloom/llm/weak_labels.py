@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.arrays import sigmoid
 from tallyloom.llm.fitting import cross_entropy, minimise
 from tallyloom.llm.heuristics import BAD, FAULTS, GOOD, Faults, Reading, votes
+from tallyloom.llm.memory import trimmed
 from tallyloom.llm.tables import bounded_sample, limit_arrow_batches
 from tallyloom.llm.texts import Texts, in_slices, slices
 
@@ -69,8 +70,7 @@ class QualityModel:
         """The probability that a text is good."""
         bits = len(self.weights).bit_length() - 1
 
-        @F.arrow_udf("double")
-        def quality(texts: pa.Array) -> pa.Array:
+        def scored(texts: pa.Array) -> pa.Array:
             scores = np.zeros(len(texts))
             for part in slices(texts):
                 reading = Reading(Texts.of(texts[part]))
@@ -79,6 +79,10 @@ class QualityModel:
                 scores[part] *= reading.n_words > 0
             return pa.array(scores)
 
+        @F.arrow_udf("double")
+        def quality(texts: pa.Array) -> pa.Array:
+            return trimmed(scored(texts))
+
         return quality(text)
 
 
@@ -131,13 +135,16 @@ def count_votes(documents: DataFrame, faults: Faults) -> dict[str, tuple[np.ndar
     if not faults or not all(0 < len(group) <= _MAX_LABELLERS for group in faults.values()):
         raise ValueError(f"There must be faults, with 1 to {_MAX_LABELLERS} labellers each")
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def voted(batches: Iterator[pa.RecordBatch]) -> Counter:
         counts = Counter()
         for _, texts in in_slices(batches):
             reading = Reading(texts)
             for fault, labellers in faults.items():
                 counts.update((fault, row.tobytes()) for row in votes(reading, labellers))
-        if counts:
+        return counts
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if counts := trimmed(voted(batches)):
             yield pa.record_batch([*zip(*counts), list(counts.values())], ["fault", "votes", "n"])
 
     tallies = documents.select("text").mapInArrow(tally, "fault string, votes binary, n long")

@@ -55,6 +55,23 @@ def test_all_fingerprints_within_the_radius_share_a_key(spark, parts, radius):
     assert rows.where(F.arrays_overlap(indexed, probed)).count() == len(pairs)
 
 
+def near_windows_of_a_copy(spark):
+    texts = corpus(spark, [prose(5, 24)]).selectExpr("doc_id AS key", "text")
+    items = texts.select("key", plain_words("text"), F.lit(24)).toDF("item", "words", "length")
+    return decontamination.near_windows(texts, items, decontamination.Matching())
+
+
+def test_windows_that_meet_in_every_part_are_paired_once(spark):
+    pairs = near_windows_of_a_copy(spark).select("key", "item", "first_word", "length")
+    assert pairs.collect() == [(0, 0, 0, 24)]
+
+
+def test_windows_reach_a_small_index_without_being_copied(spark):
+    plan = plan_of(near_windows_of_a_copy(spark), "simple")
+    tallying = plan[plan.index("BroadcastHashJoin") : plan.index("transform(")]
+    assert not re.search(r"slice\(|Coalesce|explode\(array\(", tallying)
+
+
 def test_items_of_any_size_are_found_at_any_offset_in_any_layout(spark):
     sizes = [3, 6, 7, 14, 30, 47, 95, 400]
     items = [(size, f"Question{size} " + prose(size, size - 1)) for size in sizes]
